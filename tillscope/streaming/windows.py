@@ -1,0 +1,120 @@
+"""Live, exact distinct counts per window of event time.
+
+Streaming aggregations cannot count distinct values. These jobs turn each event into marks, such as
+"this session viewed in this hour", pass on each mark the first time it is seen, and add those up.
+A watermark lets Spark forget a window's marks once no on-time event can reach it any more, which
+requires that batches come in order of `received_at`.
+"""
+
+from __future__ import annotations
+
+from datetime import timedelta
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from tillscope.domain import PURCHASE
+from tillscope.functions.clock import as_instant, slot_of, slot_start
+from tillscope.functions.labels import all_present, is_true
+from tillscope.funnels.stages import gated_stages
+from tillscope.operators.joins import join_to_stream
+from tillscope.preparation.events import is_event
+from tillscope.sources.warehouse import Warehouse
+from tillscope.streaming.job import ALLOWED_DELAY, StreamingJob, add_to_totals, is_on_time
+
+
+def first_sightings(marks: DataFrame, start: str, length: timedelta) -> DataFrame:
+    """Each distinct row of a stream once, in update mode. `start` is the start of its window.
+
+    `dropDuplicates` would shuffle every repeat of a hot mark to one task. An aggregation merges
+    repeats first, and a mark is new if all its sightings so far bear this batch's timestamp.
+    """
+    return (
+        marks.withColumns({"_event_time": as_instant(start), "_batch": F.current_timestamp()})
+        .withWatermark("_event_time", f"{(length + ALLOWED_DELAY).total_seconds():.0f} seconds")
+        .groupBy("_event_time", *marks.columns)
+        .agg((F.min("_batch") == F.max("_batch")).alias("_is_new"))
+        .where("_is_new")
+        .select(*marks.columns)
+    )
+
+
+class HourlyFunnel(StreamingJob):
+    """The gated funnel per clock hour, over on-time events of known products."""
+
+    name = "hourly_funnel"
+    output_mode = "update"
+    period = timedelta(hours=1)
+
+    def __init__(self, warehouse: Warehouse, products: DataFrame):
+        super().__init__(warehouse)
+        self.products = products.select("product_id", "requires_ffl")
+        self.hours = warehouse.table("hourly_funnel")
+
+    def transform(self, events: DataFrame) -> DataFrame:
+        stages = F.array(*[F.when(holds, stage) for stage, holds in gated_stages().items()])
+        counted = F.when(all_present("session_id"), F.array_compact(stages))
+        # An event that counts in no stage leaves a mark without one, so that its hour is listed.
+        marks = join_to_stream(events.where(is_on_time()), self.products, "product_id").select(
+            slot_start(slot_of("event_timestamp", self.period), self.period).alias("hour_start"),
+            "session_id",
+            F.explode_outer(counted).alias("stage"),
+        )
+        return first_sightings(marks, "hour_start", self.period)
+
+    def commit(self, batch: DataFrame, number: int) -> None:
+        counts = [is_true(F.col("stage") == s).cast("long").alias(s) for s in gated_stages()]
+        add_to_totals(self.hours, batch.select("hour_start", *counts), ["hour_start"], number)
+
+    def result(self) -> DataFrame:
+        return self.hours.read()
+
+
+class SourceTraffic(StreamingJob):
+    """Events, sessions and purchases per traffic source, over a day that slides by six hours."""
+
+    name = "source_traffic"
+    output_mode = "update"
+    slide = timedelta(hours=6)
+    slides_per_window = 4
+
+    def __init__(self, warehouse: Warehouse, sessions: DataFrame):
+        super().__init__(warehouse)
+        self.sessions = sessions.select("session_id", "traffic_source")
+        self.windows = warehouse.table("source_traffic")
+
+    def transform(self, events: DataFrame) -> DataFrame:
+        # An event is new to all its windows at once, so one mark under the last of them serves.
+        # Its session can be new to some windows and not to others, and needs a mark for each.
+        event_mark = F.col("mark") < 0
+        slot = slot_of("event_timestamp", self.slide) - F.greatest("mark", F.lit(0))
+        marks = (
+            events.where(is_on_time() & all_present("session_id"))
+            .withColumn("mark", F.explode(F.lit(list(range(-1, self.slides_per_window)))))
+            .select(
+                slot_start(slot, self.slide).alias("window_start"),
+                "session_id",
+                F.when(event_mark, F.col("event_id")).alias("event_id"),
+                is_true(event_mark & is_event(PURCHASE)).alias("is_purchase"),
+            )
+        )
+        return first_sightings(marks, "window_start", self.slide * self.slides_per_window)
+
+    def commit(self, batch: DataFrame, number: int) -> None:
+        key = ["window_start", "traffic_source"]
+        new = (
+            batch.groupBy("window_start", "session_id")
+            .agg(
+                F.count("event_id").alias("events"),
+                F.count_if(F.col("event_id").isNull()).alias("sessions"),
+                F.count_if("is_purchase").alias("purchases"),
+            )
+            .join(self.sessions, "session_id")
+            .withColumn("back", F.explode(F.lit(list(range(self.slides_per_window)))))
+            .withColumn("window_start", F.col("window_start") - F.lit(self.slide) * F.col("back"))
+            .withColumn("sessions", F.when(F.col("back") == 0, F.col("sessions")).otherwise(0))
+        )
+        add_to_totals(self.windows, new.select(*key, "events", "sessions", "purchases"), key, number)
+
+    def result(self) -> DataFrame:
+        return self.windows.read()
