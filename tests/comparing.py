@@ -54,9 +54,9 @@ def _with_times_as_numbers(table: pa.Table) -> pa.Table:
     return table.cast(pa.schema([(f.name, numbers.get(f.type, f.type)) for f in table.schema]))
 
 
-def assert_matches_sql(result: DataFrame, statement: str, folder: str | Path) -> None:
+def assert_matches_sql(actual: pa.Table, statement: str, folder: str | Path) -> None:
     """The result has the statement's column names, types and rows."""
-    actual, expected = result.toArrow(), duck(folder).sql(statement).to_arrow_table()
+    expected = duck(folder).sql(statement).to_arrow_table()
     columns = [[(f.name, f.type) for f in table.schema] for table in (actual, expected)]
     assert columns[0] == columns[1], f"{columns[0]} != {columns[1]}"
     assert_rows(*[rows_of(_with_times_as_numbers(table)) for table in (actual, expected)])

@@ -28,13 +28,18 @@ _SEGMENT = ["state", "product_type"]
 
 def daily_funnel_sketches(events: DataFrame, users: DataFrame, products: DataFrame) -> DataFrame:
     """Per `event_date`, state and product type: a sketch of the sessions in each basic stage."""
-    usable = events.where(all_present("session_id", "event_timestamp"))
+    actions = (
+        events.where(all_present("session_id", "event_timestamp"))
+        .withColumn("event_date", date_of("event_timestamp"))
+        .select("session_id", "user_id", "product_id", "event_type", "event_date")
+        .distinct()
+    )
     sketches = [
         F.hll_sketch_agg(F.when(in_stage, F.col("session_id")), _HLL_BITS).alias(stage)
         for stage, in_stage in basic_stages().items()
     ]
-    day = date_of("event_timestamp").alias("event_date")
-    return with_user_and_product(usable, users, products).groupBy(day, *_SEGMENT).agg(*sketches)
+    known = with_user_and_product(actions, users, products)
+    return known.groupBy("event_date", *_SEGMENT).agg(*sketches)
 
 
 def monthly_funnel(daily_sketches: DataFrame) -> DataFrame:

@@ -12,17 +12,15 @@ from tillscope.sources.warehouse import Warehouse
 def build_session_facts(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Store one row per session, with its source, shopper, funnel stages, orders and revenue."""
     shop = Extracts(spark, data_dir)
-    table = Warehouse(spark, output).table("session_facts")
-    table.replace(facts.session_facts(shop.sessions, shop.users, shop.events, shop.orders))
-    return table.read()
+    rows = facts.session_facts(shop.sessions, shop.users, shop.events, shop.orders)
+    return Warehouse(spark, output).store("session_facts", rows)
 
 
 def build_user_facts(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Store one row per user, with their activity, orders, revenue and time to first order."""
     shop = Extracts(spark, data_dir)
-    table = Warehouse(spark, output).table("user_facts")
-    table.replace(facts.user_facts(shop.users, shop.sessions, shop.orders))
-    return table.read()
+    rows = facts.user_facts(shop.users, shop.sessions, shop.orders)
+    return Warehouse(spark, output).store("user_facts", rows)
 
 
 def sessionize_events(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -41,9 +39,8 @@ def approx_segment_funnel(
 ) -> DataFrame:
     """Store small daily funnel sketches, and estimate each segment's months from them."""
     shop = Extracts(spark, data_dir)
-    sketches = Warehouse(spark, output).table("daily_funnel_sketches")
-    sketches.replace(estimates.daily_funnel_sketches(shop.events, shop.users, shop.products))
-    return estimates.monthly_funnel(sketches.read())
+    days = estimates.daily_funnel_sketches(shop.events, shop.users, shop.products)
+    return estimates.monthly_funnel(Warehouse(spark, output).store("daily_funnel_sketches", days))
 
 
 def approx_rolling_users(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -63,14 +63,16 @@ def with_profit(channels: DataFrame) -> DataFrame:
     return channels.withColumn("profit", profit.cast(AMOUNT_TOTAL))
 
 
+def by_rank(channels: DataFrame) -> DataFrame:
+    """The channels from the cheapest up, and by name where they tie."""
+    return channels.orderBy(F.asc_nulls_last("cac_rank"), CHANNEL)
+
+
 def channel_report(users: DataFrame, orders: DataFrame, budget: DataFrame) -> DataFrame:
-    """Cost, users, CAC, rank, revenue and profit per channel, by rank and then by name."""
+    """Cost, users, CAC, rank, revenue and profit per channel, in order of rank."""
     channels = channel_cac(users, budget).join(revenue_by_channel(users, orders), CHANNEL, "left")
-    return (
-        with_profit(with_cac_rank(channels))
-        .select(CHANNEL, "cost", "users", "cac", "cac_rank", "total_revenue", "profit")
-        .orderBy("cac_rank", CHANNEL)
-    )
+    columns = [CHANNEL, "cost", "users", "cac", "cac_rank", "total_revenue", "profit"]
+    return by_rank(with_profit(with_cac_rank(channels)).select(*columns))
 
 
 def highlights(report: DataFrame) -> DataFrame:

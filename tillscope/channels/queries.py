@@ -6,12 +6,19 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillscope.channels import acquisition, attribution, cohorts, journeys, sales, spend
 from tillscope.sources.extracts import Extracts
+from tillscope.sources.warehouse import Warehouse
 
 
-def channel_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Acquisition cost, its rank, revenue and profit for each budgeted channel."""
-    shop = Extracts(spark, data_dir)
-    return acquisition.channel_report(shop.users, shop.orders, acquisition.budget_table(spark))
+def channel_report(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Acquisition cost, its rank, revenue and profit for each budgeted channel, cheapest first.
+
+    The report is stored under `output`, beside one that names the best and the worst channel.
+    """
+    shop, warehouse = Extracts(spark, data_dir), Warehouse(spark, output)
+    report = acquisition.channel_report(shop.users, shop.orders, acquisition.budget_table(spark))
+    stored = warehouse.store("reports/channels", report)
+    warehouse.store("reports/channel_highlights", acquisition.highlights(stored))
+    return acquisition.by_rank(stored)
 
 
 def channel_cac(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -21,7 +28,8 @@ def channel_cac(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def channel_highlights(spark: SparkSession, data_dir: str) -> DataFrame:
     """The channels with the best and worst acquisition cost and the top profit and revenue."""
-    return acquisition.highlights(channel_report(spark, data_dir))
+    shop, budget = Extracts(spark, data_dir), acquisition.budget_table(spark)
+    return acquisition.highlights(acquisition.channel_report(shop.users, shop.orders, budget))
 
 
 def users_by_channel(spark: SparkSession, data_dir: str) -> DataFrame:

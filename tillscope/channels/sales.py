@@ -11,6 +11,7 @@ from tillscope.domain import PURCHASE
 from tillscope.functions.clock import date_of
 from tillscope.functions.labels import all_present, is_true
 from tillscope.functions.numbers import money, money_sum, or_zero, ratio
+from tillscope.operators.calendar import every_day
 from tillscope.operators.joins import join_null_safe, union_all
 from tillscope.operators.ranking import top_k
 from tillscope.preparation.events import distinct_events
@@ -90,17 +91,10 @@ def revenue_anomalies(
 ) -> DataFrame:
     """Each channel's daily revenue, idle days included, scored against the days before it."""
     daily = daily_revenue(orders, users)
-    calendar = daily.agg(F.sequence(F.min("order_date"), F.max("order_date"))).scalar()
-    every_day = (
-        daily.select(CHANNEL)
-        .distinct()
-        .withColumn("calendar", calendar)
-        .select(CHANNEL, F.explode("calendar").alias("order_date"))
-    )
     before = Window.partitionBy(CHANNEL).orderBy("order_date").rowsBetween(-baseline_days, -1)
     has_baseline = F.count("*").over(before) == baseline_days
     return (
-        union_all([daily, every_day])
+        union_all([daily, every_day(daily, CHANNEL, "order_date")])
         .groupBy(CHANNEL, "order_date")
         .agg(money_sum("revenue").alias("revenue"))
         .withColumns(

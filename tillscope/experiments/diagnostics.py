@@ -83,7 +83,8 @@ def false_alarms(
     splits = (
         spread(user_activity(sessions, orders), "user_id")
         .select("*", trial)
-        .withColumn("variant", hashed_arm(F.col("trial"), F.col("user_id"), ARMS))
+        .groupBy("trial", hashed_arm(F.col("trial"), F.col("user_id"), ARMS).alias("variant"))
+        .agg(F.sum("sessions").alias("sessions"), F.sum("orders").alias("orders"))
     )
     every_trial = sessions.sparkSession.range(1).select(trial)
     counts = pivot_variants(union_all([splits, every_trial]), ["trial"])

@@ -6,18 +6,28 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillscope.experiments import bayesian, bootstrap, conversion, diagnostics, planning, user_level
 from tillscope.sources.extracts import Extracts
+from tillscope.sources.warehouse import Warehouse
 
 
-def experiment_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The A/B analysis in one row: both arms' conversion rates, lift, z-test and verdict."""
-    shop = Extracts(spark, data_dir)
-    return conversion.experiment_report(shop.sessions, shop.assignments, shop.orders)
+def experiment_report(
+    spark: SparkSession, data_dir: str, output: str | None = None, experiment: str | None = None
+) -> DataFrame:
+    """The A/B analysis in one row: both arms' conversion rates, lift, z-test and verdict.
+
+    The row is stored under `output`, beside a report of every variant's sessions, orders and rate.
+    Without `experiment`, all experiments are pooled.
+    """
+    warehouse = Warehouse(spark, output)
+    variants = warehouse.store("reports/variants", variant_conversion(spark, data_dir, experiment))
+    return warehouse.store("reports/experiment", conversion.compare_variants(variants))
 
 
-def variant_conversion(spark: SparkSession, data_dir: str) -> DataFrame:
+def variant_conversion(
+    spark: SparkSession, data_dir: str, experiment: str | None = None
+) -> DataFrame:
     """The sessions, orders and conversion rate of every variant."""
     shop = Extracts(spark, data_dir)
-    counts = conversion.variant_counts(shop.sessions, shop.assignments, shop.orders)
+    counts = conversion.variant_counts(shop.sessions, shop.assignments, shop.orders, experiment)
     return conversion.with_conversion_rate(counts)
 
 

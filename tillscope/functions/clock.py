@@ -60,13 +60,12 @@ def slot_start(slot: Column | str, width: timedelta) -> Column:
     return _origin() + F.lit(width) * _column(slot)
 
 
-def as_instant(time: Column | str) -> Column:
-    """A zoned timestamp that advances in step with the reading, as watermarks require.
+def slot_instant(slot: Column | str, width: timedelta) -> Column:
+    """A zoned timestamp that advances in step with slots, as watermarks require.
 
-    It counts from year 1 rather than 1970, because a new stream's watermark starts at 1970 and
-    would discard anything earlier.
+    Slots count from year 1, so this lies after 1970, where a new stream's watermark starts.
     """
-    return F.timestamp_seconds(seconds_from(_origin(), time))
+    return F.timestamp_seconds(_column(slot) * int(width.total_seconds()))
 
 
 def within_calendar(time: Column) -> Column:

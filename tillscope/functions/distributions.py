@@ -13,7 +13,7 @@ from functools import reduce
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from tillscope.functions.numbers import as_double
+from tillscope.functions.numbers import as_double, or_zero, ratio
 
 # Standard normal quantiles at 0.975 and 0.8: a two-sided 5% level and 80% power.
 Z_95 = 1.959964
@@ -31,6 +31,14 @@ def two_sided_p(z: Column | str) -> Column:
     return _special("Erf", "erfc", F.abs(as_double(z)) / math.sqrt(2))
 
 
+def positive_mean(mean: Column, deviation: Column) -> Column:
+    """The mean of a normal variable, given that it is positive."""
+    z = ratio(mean, deviation)
+    density = F.exp(-z * z / 2) / math.sqrt(2 * math.pi)
+    is_positive = _special("Erf", "erfc", -z / math.sqrt(2)) / 2
+    return F.greatest(mean + or_zero(deviation * ratio(density, is_positive)), F.lit(0.0))
+
+
 def chi_square_p(statistic: Column | str, degrees: Column | str) -> Column:
     """The upper tail probability of a chi-square statistic."""
     return _special("Gamma", "regularizedGammaQ", as_double(degrees) / 2, as_double(statistic) / 2)

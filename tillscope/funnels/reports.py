@@ -21,6 +21,7 @@ from tillscope.funnels.stages import (
     reached,
     reached_in_any,
     sessions_per_stage,
+    stage_flags,
     with_step_rates,
 )
 from tillscope.operators.joins import union_all
@@ -33,6 +34,8 @@ CUBE_DIMENSIONS = {
     "product_type": "by_type",
 }
 
+_UNIT = ["session_id", "user_id", "product_id"]
+
 
 def _countable(events: DataFrame, stages: Stages) -> DataFrame:
     return events.where(all_present("session_id") & any_of(stages.values()))
@@ -54,7 +57,7 @@ def funnel_report(
     """
     if not by:
         events = _countable(events, flag_stages())
-    known = with_user_and_product(events, users, products)
+    known = with_user_and_product(stage_flags(events, *_UNIT), users, products)
     return with_step_rates(sessions_per_stage(known, gated_stages(), by))
 
 
@@ -86,7 +89,8 @@ def cube(
 
     Events are reduced to one row per session and cell before the subsets multiply them.
     """
-    stages, columns, flags = basic_stages(), list(dimensions), list(dimensions.values())
+    stages = {name: holds for name, holds in gated_stages().items() if name in basic_stages()}
+    columns, flags = list(dimensions), list(dimensions.values())
     subsets = [
         ["session_id", *subset]
         for size in range(len(columns) + 1)
@@ -94,7 +98,7 @@ def cube(
     ]
     grouped = [(F.grouping(column) == 0).alias(flag) for column, flag in dimensions.items()]
     sessions = (
-        with_user_and_product(events, users, products)
+        with_user_and_product(stage_flags(events, *_UNIT), users, products)
         .groupBy("session_id", *columns)
         .agg(*reached(stages))
         .groupingSets(subsets, "session_id", *columns)
@@ -107,15 +111,14 @@ def cube(
 def by_experiment_arm(assignments: DataFrame, events: DataFrame, products: DataFrame) -> DataFrame:
     """The gated funnel of every arm, over its users' events from their assignment date on."""
     stages, arm = gated_stages(), ["experiment_name", "variant"]
+    day = date_of("event_timestamp").alias("event_date")
     sessions = (
-        _countable(events, flag_stages())
+        stage_flags(_countable(events, flag_stages()), *_UNIT, day)
         .join(products, "product_id")
-        .groupBy("user_id", "session_id", date_of("event_timestamp").alias("event_date"))
-        .agg(*reached(stages))
         .join(assignments, "user_id")
         .where(F.col("event_date") >= F.col("assignment_date"))
         .groupBy(*arm, "session_id")
-        .agg(*reached_in_any(stages))
+        .agg(*reached(stages))
     )
     counts = count_sessions(union_all([sessions, assignments.select(*arm)]), stages, arm)
     return with_step_rates(counts, ["add_rate", "ffl_rate", "purchase_rate"])

@@ -28,29 +28,29 @@ STEP_RATES = {
 }
 
 
+def flag_stages() -> Stages:
+    """Whether an event is a view, an add, a dealer form or a purchase, under the flags' names."""
+    return {flag: is_event(event_type) for flag, event_type in STAGE_FLAGS.items()}
+
+
 def basic_stages() -> Stages:
     """View, add and purchase, which the event log alone can tell."""
     return {"views": is_event(VIEW), "adds": is_event(ADD), "purchases": is_event(PURCHASE)}
 
 
 def gated_stages() -> Stages:
-    """The basic stages plus those of regulated products. Events need a `requires_ffl` column."""
+    """The full funnel, for rows that have the stage flags and their product's `requires_ffl`."""
     regulated = F.col("requires_ffl")
     return {
-        "views": is_event(VIEW),
-        "adds": is_event(ADD),
-        "firearm_adds": is_event(ADD) & regulated,
-        "ffl": is_event(DEALER_FORM),
-        "firearm_purchases": is_event(PURCHASE) & regulated,
-        "purchases": is_event(PURCHASE),
+        "views": F.col("viewed"),
+        "adds": F.col("added"),
+        "firearm_adds": F.col("added") & regulated,
+        "ffl": F.col("ffl_submitted"),
+        "firearm_purchases": F.col("purchased") & regulated,
+        "purchases": F.col("purchased"),
     }
 
 
-def flag_stages() -> Stages:
-    """The stages under the names they have as flags: `viewed`, `added` and so on."""
-    return {flag: is_event(event_type) for flag, event_type in STAGE_FLAGS.items()}
-
-
 def reached(stages: Stages) -> list[Column]:
     """Aggregates: for each stage, whether some event of the group is in it."""
     return [F.bool_or(is_true(condition)).alias(name) for name, condition in stages.items()]
@@ -61,6 +61,14 @@ def reached_in_any(flags: Iterable[str]) -> list[Column]:
     return reached({name: F.col(name) for name in flags})
 
 
+def stage_flags(events: DataFrame, *by: Column | str) -> DataFrame:
+    """One row per group of events, with the flags `viewed`, `added` and so on.
+
+    Doing this before a join keeps repeated and copied events out of the join's shuffle.
+    """
+    return events.groupBy(*by).agg(*reached(flag_stages()))
+
+
 def count_sessions(flags: DataFrame, stages: Iterable[str], by: Sequence[str] = ()) -> DataFrame:
     """Count the sessions in each stage, from one row of flags per `by` and session."""
     has_session = all_present("session_id")

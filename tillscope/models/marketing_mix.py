@@ -8,8 +8,9 @@ where `pressure` is recent spend, fading by `carry_over` per day, as a multiple
 average (after Jin et al., 2017). For a given carry-over and half point this is linear, so every
 pair on a grid is fitted at once from covariances, and the closest fit is kept.
 
-The model sees association, not cause. Effects are therefore shrunk by their own uncertainty, and
-the proposal stays near the spend levels that were actually observed.
+Spend often varies too little to pin the ceiling down, so it is a posterior mean: the prior says
+that it is not negative, and that spend explains somewhere around half of a channel's outcome. The
+model sees association, not cause, so the proposal stays near the spend that was actually observed.
 """
 
 from __future__ import annotations
@@ -22,8 +23,10 @@ from pyspark.sql import functions as F
 from tillscope.channels.acquisition import CHANNEL
 from tillscope.channels.sales import daily_revenue
 from tillscope.channels.spend import ledger
+from tillscope.functions.distributions import positive_mean
 from tillscope.functions.labels import all_present
 from tillscope.functions.numbers import as_double, clamp, or_zero, ratio
+from tillscope.operators.calendar import every_day
 from tillscope.operators.joins import union_all
 from tillscope.operators.ranking import first_per_key
 from tillscope.sources.folders import materialize
@@ -34,22 +37,20 @@ _CARRY_OVERS = [0.0, 0.2, 0.4, 0.6, 0.8]
 _HALF_POINTS = [0.5, 1.0, 2.0, 4.0]
 _MEMORY_DAYS = 28
 
-# An effect counts only as far as it exceeds this many standard errors.
-_DOUBT = 2.0
+# The prior mean and deviation of the share of a channel's outcome that its usual spend explains.
+_PRIOR_SHARE = 0.5
+
+# A channel with spend on fewer days than this says too little, and keeps its budget.
+_MIN_SPEND_DAYS = 14
+
+_CURVE = ("carry_over", "half_point", "ceiling", "ceiling_error", "fit")
 
 
 def daily_spend(ad_spend: DataFrame) -> DataFrame:
     """Each paying channel's `spend` on every `day` of the ledger, and its `usual_spend`."""
     lines = ledger(ad_spend).where(all_present("spend_date", "channel", "cost"))
-    calendar = lines.agg(F.sequence(F.min("spend_date"), F.max("spend_date"))).scalar()
-    every_day = (
-        lines.select("channel")
-        .distinct()
-        .withColumn("calendar", calendar)
-        .select("channel", F.explode("calendar").alias("spend_date"))
-    )
     return (
-        union_all([lines, every_day])
+        union_all([lines, every_day(lines, "channel", "spend_date")])
         .groupBy("channel", F.col("spend_date").alias("day"))
         .agg(F.greatest(as_double(F.sum("cost")), F.lit(0.0)).alias("spend"))
         .withColumn("usual_spend", F.avg("spend").over(Window.partitionBy("channel")))
@@ -74,48 +75,28 @@ def daily_outcomes(users: DataFrame, orders: DataFrame) -> DataFrame:
 
 
 def response_curves(spend: DataFrame, outcomes: DataFrame) -> DataFrame:
-    """Per channel and outcome: the best `carry_over`, `half_point` and `ceiling`, and its `fit`."""
-    spans = outcomes.groupBy("outcome").agg(F.min("day").alias("first"), F.max("day").alias("last"))
-    series = (
-        _with_pressure(spend)
-        .withColumn("outcome", F.explode(F.lit(list(OUTCOMES))))
-        .join(spans, "outcome")
-        .where(F.col("day").between(F.col("first"), F.col("last")))
-        .join(outcomes, ["channel", "outcome", "day"], "left")
-        .withColumn("half_point", F.explode(F.lit(_HALF_POINTS)))
-    )
-    variables = {
-        "x": _saturation(F.col("pressure"), F.col("half_point")),
-        "y": or_zero("value"),
-        "t": F.datediff("day", "first"),
-    }
-    moments = series.groupBy("channel", "outcome", "carry_over", "half_point").agg(
-        F.count("*").alias("days"),
-        *[
-            F.covar_pop(variables[a], variables[b]).alias(a + b)
-            for a, b in combinations_with_replacement(variables, 2)
-        ],
-    )
+    """Per channel and outcome: the best curve, and the share of variance it explains as `fit`."""
 
     def detrended(a: str, b: str) -> Column:
         return F.col(a + b) - or_zero(ratio(F.col(f"{a}t") * F.col(f"{b}t"), "tt"))
 
-    xx, xy, yy = detrended("x", "x"), detrended("x", "y"), detrended("y", "y")
-    slope = F.when((xx > 1e-12) & (xy > 0) & (F.col("days") > 3), xy / xx).otherwise(0.0)
-    fits = moments.withColumn("slope", slope).withColumn(
-        "unexplained", F.greatest(yy - F.col("slope") * xy, F.lit(0.0))
-    )
-    squared_error = ratio("unexplained", xx * (F.col("days") - 3))
-    shrunk = F.col("slope") - ratio(_DOUBT**2 * squared_error, "slope")
+    xx, xy, yy = F.abs(detrended("x", "x")), detrended("x", "y"), detrended("y", "y")
+    explained = or_zero(ratio(F.greatest(xy, F.lit(0.0)) ** 2, xx))
+    fits = _moments(spend, outcomes).withColumn("unexplained", F.abs(yy - explained))
     best = first_per_key(fits, ["channel", "outcome"], ["unexplained", "carry_over", "half_point"])
-    return best.select(
-        "channel",
-        "outcome",
-        "carry_over",
-        "half_point",
-        F.greatest(shrunk, F.lit(0.0)).alias("ceiling"),
-        (1 - ratio("unexplained", "yy")).alias("fit"),
-    )
+
+    noise = ratio("unexplained", F.greatest(F.col("days") - 3, F.lit(0)))
+    prior = _PRIOR_SHARE * F.col("mean") / _saturation(F.lit(1.0), F.col("half_point"))
+    weight = xx * prior**2 + noise
+    estimate = ratio(xy * prior**2 + noise * prior, weight)
+    error = F.sqrt(ratio(noise * prior**2, weight))
+    return best.withColumns(
+        {
+            "ceiling": positive_mean(estimate, error),
+            "ceiling_error": error,
+            "fit": 1 - ratio("unexplained", "yy"),
+        }
+    ).select("channel", "outcome", *_CURVE)
 
 
 def propose_budget(spend: DataFrame, curves: DataFrame, max_shift_percent: int = 30) -> DataFrame:
@@ -124,35 +105,31 @@ def propose_budget(spend: DataFrame, curves: DataFrame, max_shift_percent: int =
     Each channel's adjustable spend is cut into steps of 1%, and the steps are funded in order of
     the revenue that they add per dollar. Returns diminish, so that greedy order is the best one.
     """
-    parameters = ("carry_over", "half_point", "ceiling", "fit")
     by_outcome = curves.groupBy("channel").pivot("outcome", list(OUTCOMES))
     channels = (
         spend.groupBy("channel")
-        .agg(F.max("usual_spend").alias("daily_spend"))
-        .join(by_outcome.agg(*[F.max(name).alias(name) for name in parameters]), "channel", "left")
+        .agg(
+            F.count_if(F.col("spend") > 0).alias("spend_days"),
+            F.max("usual_spend").alias("daily_spend"),
+        )
+        .join(by_outcome.agg(*[F.max(name).alias(name) for name in _CURVE]), "channel", "left")
     )
-    percents = F.sequence(F.lit(100 - max_shift_percent), F.lit(100 + max_shift_percent - 1))
-    percent, step_cost = F.col("percent"), F.col("daily_spend") / 100
-    step_return = _gain("revenue", percent / 100, (percent + 1) / 100) / step_cost
-
-    # This window sees a fixed number of steps per channel. Today's spend funds half of them.
-    by_return = Window.orderBy(step_return.desc(), "percent")
-    funded_through = F.sum(step_cost).over(by_return)
-    equally_good = F.sum(step_cost).over(Window.partitionBy(step_return, "percent"))
-    funds = F.sum(step_cost).over(Window.partitionBy()) / 2
-    funded = clamp(1 - (funded_through - funds) / equally_good, 0.0, 1.0)
+    lowest = 100 - max_shift_percent
+    percents = F.sequence(F.lit(lowest), F.lit(100 + max_shift_percent - 1))
+    adjustable = F.col("spend_days") >= _MIN_SPEND_DAYS
     level = F.col("level")
     return (
-        channels.withColumn("percent", F.explode(percents))
-        .withColumn("funded", funded)
+        channels.withColumn("percent", F.explode_outer(F.when(adjustable, percents)))
+        .withColumn("funded", _funded_share())
         .groupBy(*channels.columns)
-        .agg(((100 - max_shift_percent + F.sum("funded")) / 100).alias("level"))
+        .agg(F.coalesce((lowest + F.sum("funded")) / 100, F.lit(1.0)).alias("level"))
         .select(
             "channel",
+            "spend_days",
             "daily_spend",
             (F.col("daily_spend") * level).alias("proposed_daily_spend"),
             *[_gain(name, F.lit(1.0), level).alias(f"daily_{name}_change") for name in OUTCOMES],
-            *[f"{outcome}_{name}" for outcome in OUTCOMES for name in parameters],
+            *[f"{outcome}_{name}" for outcome in OUTCOMES for name in _CURVE],
         )
     )
 
@@ -163,6 +140,46 @@ def budget_plan(ad_spend: DataFrame, users: DataFrame, orders: DataFrame) -> Dat
     return propose_budget(spend, response_curves(spend, materialize(daily_outcomes(users, orders))))
 
 
+def _moments(spend: DataFrame, outcomes: DataFrame) -> DataFrame:
+    """Per point of the grid: the covariances of saturation (x), outcome (y) and time (t)."""
+    spans = outcomes.groupBy("outcome").agg(F.min("day").alias("first"), F.max("day").alias("last"))
+    series = (
+        _with_pressure(spend)
+        .withColumn("outcome", F.explode(F.lit(list(OUTCOMES))))
+        .join(spans, "outcome")
+        .where(F.col("day").between(F.col("first"), F.col("last")))
+        .join(outcomes, ["channel", "outcome", "day"], "left")
+        .withColumn("half_point", F.explode(F.lit(_HALF_POINTS)))
+    )
+    variables = {
+        "x": _saturation(F.col("pressure"), F.col("half_point")),
+        "y": or_zero("value"),
+        "t": F.datediff("day", "first"),
+    }
+    return series.groupBy("channel", "outcome", "carry_over", "half_point").agg(
+        F.count("*").alias("days"),
+        F.avg(variables["y"]).alias("mean"),
+        *[
+            F.covar_pop(variables[a], variables[b]).alias(a + b)
+            for a, b in combinations_with_replacement(variables, 2)
+        ],
+    )
+
+
+def _funded_share() -> Column:
+    """How much of a step is paid for, when today's spend is enough for half of all steps.
+
+    The windows see a fixed number of steps per channel. Equally good steps share what is left.
+    """
+    percent = F.col("percent")
+    cost = F.when(percent.isNotNull(), F.col("daily_spend") / 100)
+    gain_per_dollar = _gain("revenue", percent / 100, (percent + 1) / 100) / cost
+    funds = F.sum(cost).over(Window.partitionBy()) / 2
+    needed = F.sum(cost).over(Window.orderBy(gain_per_dollar.desc(), percent))
+    equally_good = F.sum(cost).over(Window.partitionBy(gain_per_dollar, percent))
+    return clamp(1 - (needed - funds) / equally_good, 0.0, 1.0)
+
+
 def _with_pressure(spend: DataFrame) -> DataFrame:
     """One row per day and `carry_over`, with the weighted mean of recent spend over the usual."""
     lately = Window.partitionBy("channel").orderBy("day").rowsBetween(1 - _MEMORY_DAYS, 0)

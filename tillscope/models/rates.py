@@ -72,12 +72,15 @@ class RateModel:
         if not vocabulary or rate == 0 or (family == BINOMIAL and rate == 1):
             return cls(family, _link(family, rate), {})
 
+        # The solver starts from the labels, and converges far sooner if amounts average 1.
+        unit = rate if family == POISSON else 1.0
         encoder = CountVectorizerModel.from_vocabulary(vocabulary, "terms", "features")
         fitted = GeneralizedLinearRegression(
-            family=family, weightCol="exposure", regParam=prior_examples / size
-        ).fit(encoder.transform(cells).withColumn("label", ratio("outcome", "exposure")))
+            family=family, weightCol="exposure", regParam=prior_examples / size, maxIter=200
+        ).fit(encoder.transform(cells).withColumn("label", ratio("outcome", "exposure") / unit))
+        intercept = round(fitted.intercept + math.log(unit), _DECIMALS)
         weights = [round(float(weight), _DECIMALS) for weight in fitted.coefficients]
-        return cls(family, round(fitted.intercept, _DECIMALS), dict(zip(vocabulary, weights)))
+        return cls(family, intercept, dict(zip(vocabulary, weights)))
 
     def predict(self, features: Features) -> Column:
         """The predicted rate, as an ordinary column expression."""

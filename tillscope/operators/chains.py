@@ -22,7 +22,7 @@ _BYPASS_ALLOWANCE = 5_000_000
 
 
 def expected_gain(
-    moves: DataFrame, labels: Sequence[str] = (), tolerance: float = 1e-11
+    moves: DataFrame, labels: Sequence[str] = (), tolerance: float = 1e-9
 ) -> DataFrame:
     """The `value` of each `state`: the gain that a random walk from there can expect to collect.
 

@@ -145,15 +145,13 @@ def _cut_points(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> D
 
 
 def _with_slice(rows: DataFrame, place: Column) -> DataFrame:
-    """Replace `_cuts` by the number of cut points at or before the row's place.
+    """Replace `_cuts` by `slice`, the number of cut points at or before the row's place.
 
     The search is unrolled because a lambda would end code generation and copy the array per row.
     """
-    rows = rows.withColumn("slice", F.lit(0))
+    rows = rows.withColumns({"_place": place, "slice": F.when(F.col("_cuts").isNotNull(), 0)})
     for step in reversed(range(_SEARCH_STEPS)):
-        further = F.col("slice") + 2**step
-        reached = F.try_element_at("_cuts", further) <= place
-        rows = rows.withColumn("slice", F.when(reached, further).otherwise(F.col("slice")))
+        reached = f"try_element_at(_cuts, slice + {2**step}) <= _place"
+        rows = rows.withColumn("slice", F.expr(f"slice + if({reached}, {2**step}, 0)"))
     # The generator stops filters on `slice` from being inlined through every step of the search.
-    found = F.explode(F.array(F.when(F.col("_cuts").isNotNull(), F.col("slice"))))
-    return rows.withColumn("slice", found).drop("_cuts")
+    return rows.drop("_cuts", "_place").withColumn("slice", F.explode(F.array("slice")))

@@ -9,7 +9,6 @@ from tillscope.functions.labels import all_present
 from tillscope.preparation.conform import conform_catalog, conform_users
 from tillscope.sources import schemas
 from tillscope.sources.event_lines import LOADED, parse_event_lines
-from tillscope.sources.folders import materialize
 from tillscope.sources.warehouse import Warehouse
 
 APP_EVENTS = "app_events"
@@ -24,8 +23,7 @@ def ingest_event_lines(warehouse: Warehouse, lines: DataFrame) -> DataFrame:
     """
     event = schemas.column_names(schemas.EVENTS)
     is_loaded = F.col("outcome") == LOADED
-    raw_if_refused = F.when(~is_loaded, F.col("raw_line"))
-    parsed = materialize(parse_event_lines(lines).withColumn("raw_line", raw_if_refused))
+    parsed = parse_event_lines(lines)
     refused = parsed.where(~is_loaded).drop(*event)
     warehouse.quarantine(APP_EVENTS).append_missing(refused, ["file_name", "line_id"])
     events = warehouse.table(APP_EVENTS)

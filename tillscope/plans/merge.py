@@ -13,7 +13,6 @@ from pyspark.sql import functions as F
 
 from tillscope.functions.labels import all_present, first_that_applies, is_one_of
 from tillscope.operators.batches import batch_limits
-from tillscope.operators.joins import union_all
 from tillscope.operators.ranking import last_per_key
 from tillscope.plans.load import REASON
 from tillscope.preparation.conform import conform_catalog, with_signup_date

@@ -27,15 +27,15 @@ def publish_reports(warehouse: Warehouse, budget: DataFrame) -> dict[str, DataFr
     """
     tables = loaded_tables(warehouse)
     users, orders = tables[schemas.USERS], tables[schemas.ORDERS]
+    sessions, assignments = tables[schemas.SESSIONS], tables[schemas.ASSIGNMENTS]
+    load_id = warehouse.table(schemas.USERS).progress["load_id"]
     published = {}
 
     def publish(name: str, rows: DataFrame) -> DataFrame:
-        table = warehouse.table(f"reports/{name}")
-        table.replace(rows, **warehouse.table(schemas.USERS).progress)
-        published[name] = table.read()
+        published[name] = warehouse.store(f"reports/{name}", rows, load_id=load_id)
         return published[name]
 
-    counts = conversion.variant_counts(tables[schemas.SESSIONS], tables[schemas.ASSIGNMENTS], orders)
+    counts = conversion.variant_counts(sessions, assignments, orders)
     variants = publish("variants", conversion.with_conversion_rate(counts))
     publish("experiment", conversion.compare_variants(variants))
     publish("funnel", funnel_report(tables[schemas.EVENTS], users, tables[schemas.PRODUCTS]))

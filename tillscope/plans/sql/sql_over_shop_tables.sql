@@ -4,11 +4,13 @@ WITH assigned AS (
     SELECT DISTINCT user_id FROM experiment_assignments
 ), visits AS (
     SELECT user_id, count(*) AS sessions FROM shop_sessions GROUP BY user_id
+), adds AS (
+    SELECT DISTINCT event_id, user_id, product_id FROM shop_events WHERE event_type = 'add_to_cart'
 ), carts AS (
-    SELECT e.user_id, count(DISTINCT e.event_id) AS regulated_adds
-    FROM shop_events AS e
+    SELECT e.user_id, count(*) AS regulated_adds
+    FROM adds AS e
     JOIN shop_products AS p ON p.product_id = e.product_id
-    WHERE e.event_type = 'add_to_cart' AND p.requires_ffl
+    WHERE p.requires_ffl
     GROUP BY e.user_id
 ), booked AS (
     SELECT user_id, count(*) AS orders, sum(revenue) AS revenue FROM shop_orders GROUP BY user_id

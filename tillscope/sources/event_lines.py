@@ -9,6 +9,7 @@ from pyspark.sql.types import DataType, LongType, TimestampNTZType
 from tillscope.functions.labels import any_of, first_that_applies
 from tillscope.operators.joins import lookup
 from tillscope.sources import schemas
+from tillscope.sources.folders import materialize
 
 LOADED = "loaded"
 NULL_MARKER = r"\N"
@@ -28,8 +29,8 @@ def parse_event_lines(lines: DataFrame) -> DataFrame:
     `too_long`, or `duplicate_key` if an earlier line loaded the same event id. The event columns
     are null unless the line is loaded. No line can make the parse fail.
     """
-    parsed = _parse_each(lines)
-    reused_ids = (
+    parsed = materialize(_parse_each(lines))
+    reused_ids = materialize(
         parsed.where(F.col("outcome").isNull())
         .groupBy("event_id")
         .agg(F.min("line_id").alias("_first_line"), F.count("*").alias("_lines"))

@@ -10,6 +10,7 @@ A table has one writer at a time. Nothing is ever deleted; `stale_folders` lists
 from __future__ import annotations
 
 import json
+import logging
 import uuid
 from collections.abc import Sequence
 from dataclasses import dataclass
@@ -22,6 +23,8 @@ from tillscope.operators.joins import join_null_safe, union_all
 from tillscope.operators.ranking import last_per_key
 from tillscope.sources.folders import Folder
 
+_log = logging.getLogger(__name__)
+
 
 @dataclass(frozen=True)
 class Draft:
@@ -154,6 +157,7 @@ class StoredTable:
             "progress": progress,
         }
         self._commits.create_text(f"{version:012d}.json", json.dumps(commit))
+        _log.info("committed version %d of %s", version, self.path)
 
 
 class KeyedTable(StoredTable):

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from tillscope.sources.folders import new_folder
 from tillscope.sources.stored import KeyedTable, StoredTable
@@ -25,6 +25,12 @@ class Warehouse:
         """The named table, which need not exist yet."""
         return StoredTable(self.spark, self.path(name))
 
+    def store(self, name: str, rows: DataFrame, **progress: object) -> DataFrame:
+        """Make `rows` the contents of the named table, and continue from what was stored."""
+        table = self.table(name)
+        table.replace(rows, **progress)
+        return table.read()
+
     def keyed_table(self, name: str, key: Sequence[str]) -> KeyedTable:
         """The named table, kept current by upserts on `key`."""
         return KeyedTable(self.spark, self.path(name), key)

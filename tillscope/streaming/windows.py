@@ -14,25 +14,26 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillscope.domain import PURCHASE
-from tillscope.functions.clock import as_instant, slot_of, slot_start
+from tillscope.functions.clock import slot_instant, slot_of, slot_start
 from tillscope.functions.labels import all_present, is_true
-from tillscope.funnels.stages import gated_stages
+from tillscope.funnels.stages import flag_stages, gated_stages
 from tillscope.operators.joins import join_to_stream
 from tillscope.preparation.events import is_event
 from tillscope.sources.warehouse import Warehouse
 from tillscope.streaming.job import ALLOWED_DELAY, StreamingJob, add_to_totals, is_on_time
 
 
-def first_sightings(marks: DataFrame, start: str, length: timedelta) -> DataFrame:
-    """Each distinct row of a stream once, in update mode. `start` is the start of its window.
+def first_sightings(marks: DataFrame, slot_width: timedelta, window: timedelta) -> DataFrame:
+    """Each distinct row of a stream once, in update mode. Its window starts at its `slot`.
 
     `dropDuplicates` would shuffle every repeat of a hot mark to one task. An aggregation merges
     repeats first, and a mark is new if all its sightings so far bear this batch's timestamp.
     """
+    times = {"_start": slot_instant("slot", slot_width), "_batch": F.current_timestamp()}
     return (
-        marks.withColumns({"_event_time": as_instant(start), "_batch": F.current_timestamp()})
-        .withWatermark("_event_time", f"{(length + ALLOWED_DELAY).total_seconds():.0f} seconds")
-        .groupBy("_event_time", *marks.columns)
+        marks.withColumns(times)
+        .withWatermark("_start", f"{(window + ALLOWED_DELAY).total_seconds():.0f} seconds")
+        .groupBy("_start", *marks.columns)
         .agg((F.min("_batch") == F.max("_batch")).alias("_is_new"))
         .where("_is_new")
         .select(*marks.columns)
@@ -52,19 +53,24 @@ class HourlyFunnel(StreamingJob):
         self.hours = warehouse.table("hourly_funnel")
 
     def transform(self, events: DataFrame) -> DataFrame:
-        stages = F.array(*[F.when(holds, stage) for stage, holds in gated_stages().items()])
-        counted = F.when(all_present("session_id"), F.array_compact(stages))
-        # An event that counts in no stage leaves a mark without one, so that its hour is listed.
-        marks = join_to_stream(events.where(is_on_time()), self.products, "product_id").select(
-            slot_start(slot_of("event_timestamp", self.period), self.period).alias("hour_start"),
-            "session_id",
-            F.explode_outer(counted).alias("stage"),
+        flagged = events.where(is_on_time()).withColumns(flag_stages())
+        # A stage that an event is not in leaves a null mark, which gets its hour listed.
+        stages = [F.when(holds, stage) for stage, holds in gated_stages().items()]
+        marks = (
+            join_to_stream(flagged, self.products, "product_id")
+            .withColumn("slot", slot_of("event_timestamp", self.period))
+            .select("slot", "session_id", F.explode(F.array(*stages)).alias("stage"))
+            .withColumn("session_id", F.when(all_present("stage"), F.col("session_id")))
         )
-        return first_sightings(marks, "hour_start", self.period)
+        return first_sightings(marks, self.period, self.period)
 
     def commit(self, batch: DataFrame, number: int) -> None:
-        counts = [is_true(F.col("stage") == s).cast("long").alias(s) for s in gated_stages()]
-        add_to_totals(self.hours, batch.select("hour_start", *counts), ["hour_start"], number)
+        counts = [
+            F.count_if((F.col("stage") == stage) & all_present("session_id")).alias(stage)
+            for stage in gated_stages()
+        ]
+        new = batch.groupBy(slot_start("slot", self.period).alias("hour_start")).agg(*counts)
+        add_to_totals(self.hours, new, ["hour_start"], number)
 
     def result(self) -> DataFrame:
         return self.hours.read()
@@ -86,35 +92,38 @@ class SourceTraffic(StreamingJob):
     def transform(self, events: DataFrame) -> DataFrame:
         # An event is new to all its windows at once, so one mark under the last of them serves.
         # Its session can be new to some windows and not to others, and needs a mark for each.
-        event_mark = F.col("mark") < 0
-        slot = slot_of("event_timestamp", self.slide) - F.greatest("mark", F.lit(0))
+        marks_event = F.col("back").isNull()
         marks = (
             events.where(is_on_time() & all_present("session_id"))
-            .withColumn("mark", F.explode(F.lit(list(range(-1, self.slides_per_window)))))
+            .withColumn("slot", slot_of("event_timestamp", self.slide))
+            .withColumn("back", F.explode(F.lit([None, *range(self.slides_per_window)])))
             .select(
-                slot_start(slot, self.slide).alias("window_start"),
+                (F.col("slot") - or_zero("back")).alias("slot"),
                 "session_id",
-                F.when(event_mark, F.col("event_id")).alias("event_id"),
-                is_true(event_mark & is_event(PURCHASE)).alias("is_purchase"),
+                F.when(marks_event, F.col("event_id")).alias("event_id"),
+                is_true(marks_event & is_event(PURCHASE)).alias("is_purchase"),
             )
         )
-        return first_sightings(marks, "window_start", self.slide * self.slides_per_window)
+        return first_sightings(marks, self.slide, self.slide * self.slides_per_window)
 
     def commit(self, batch: DataFrame, number: int) -> None:
-        key = ["window_start", "traffic_source"]
-        new = (
-            batch.groupBy("window_start", "session_id")
-            .agg(
-                F.count("event_id").alias("events"),
-                F.count_if(F.col("event_id").isNull()).alias("sessions"),
-                F.count_if("is_purchase").alias("purchases"),
-            )
+        per_slot = (
+            batch.groupBy("slot", "session_id", all_present("event_id").alias("of_events"))
+            .agg(F.count("*").alias("marks"), F.count_if("is_purchase").alias("purchases"))
             .join(self.sessions, "session_id")
-            .withColumn("back", F.explode(F.lit(list(range(self.slides_per_window)))))
-            .withColumn("window_start", F.col("window_start") - F.lit(self.slide) * F.col("back"))
-            .withColumn("sessions", F.when(F.col("back") == 0, F.col("sessions")).otherwise(0))
+            .groupBy("slot", "traffic_source", "of_events")
+            .agg(F.sum("marks").alias("marks"), F.sum("purchases").alias("purchases"))
+        )
+        slot, marks, of_events = F.col("slot"), F.col("marks"), F.col("of_events")
+        first_window = F.when(of_events, slot - self.slides_per_window + 1).otherwise(slot)
+        new = per_slot.withColumn("slot", F.explode(F.sequence(first_window, slot))).select(
+            slot_start(slot, self.slide).alias("window_start"),
+            "traffic_source",
+            F.when(of_events, marks).otherwise(0).alias("events"),
+            F.when(of_events, 0).otherwise(marks).alias("sessions"),
+            "purchases",
         )
-        add_to_totals(self.windows, new.select(*key, "events", "sessions", "purchases"), key, number)
+        add_to_totals(self.windows, new, ["window_start", "traffic_source"], number)
 
     def result(self) -> DataFrame:
         return self.windows.read()
