@@ -66,7 +66,8 @@ def write_shop(folder: Path, **tables: Rows) -> str:
 _ODD_TEXT = ["", " ", "Control", "email ", 'a,"b"\r\nc', "\\N", "é" * 10, "😀" * 20, "x" * 51]
 _EXTREME_IDS = [-(2**63), -1, 0, 2**53 + 1, 2**63 - 1]
 _CHANNELS = ["paid_search", "organic", "email", "social", "referral"]
-_EVENT_TYPES = ["view_product", "add_to_cart", "purchase"] * 3 + ["ffl_submitted", "remove_from_cart"]
+_EVENT_TYPES = ["view_product", "add_to_cart", "purchase"] * 3
+_EVENT_TYPES += ["ffl_submitted", "remove_from_cart"]
 _STATUSES = ["pending_ffl", "pending_ffl", "completed", "cancelled", "refunded", "at_dealer"]
 _AMOUNTS = ["0.00", "0.10", "0.30", "19.99", "19.99", "500.00", "-25.50", "99999999.99"]
 _RAW_AMOUNTS = [1.005, -1.005, 2.675, 0.004, -0.0, 99999999.994, 99999999.995, 1e300, 19.99, 25.0]
@@ -228,5 +229,7 @@ def odd_shop(seed: int, size: int = 40) -> dict[str, list[dict]]:
             | {name: dice.flag() for name in ("viewed", "added", "ffl_submitted", "purchased")}
             for n in user_ids
         ],
-        "event_export": [{"line_id": n, "file_name": "a.tsv", "raw_line": line()} for n in session_ids],
+        "event_export": [
+            {"line_id": n, "file_name": "a.tsv", "raw_line": line()} for n in session_ids
+        ],
     }

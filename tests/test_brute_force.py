@@ -82,7 +82,7 @@ def test_markov_attribution_equals_removing_each_source_in_turn(odd, dense_sourc
     effects = {s: 1 - winning_chances(moves, s)[START] / overall for s in containing}
     assert_rows(
         markov_attribution(odd.sessions, odd.orders, dense_sources),
-        [(s, containing[s], effect, effect / sum(effects.values())) for s, effect in effects.items()],
+        [(s, containing[s], effects[s], effects[s] / sum(effects.values())) for s in effects],
     )
 
 
@@ -175,7 +175,8 @@ def test_bootstrap_interval_agrees_with_redrawing_users_one_by_one(spark, sample
     dice = np.random.default_rng(7)
 
     def arm_rates(activity):
-        totals = np.vstack([np.sum(activity, 0), dice.choice(activity, (3000, len(activity))).sum(1)])
+        redrawn = dice.choice(activity, (3000, len(activity)))
+        totals = np.vstack([np.sum(activity, axis=0), redrawn.sum(axis=1)])
         return totals[:, 1] / totals[:, 0]
 
     shop = Extracts(spark, sample_dir)
@@ -185,7 +186,8 @@ def test_bootstrap_interval_agrees_with_redrawing_users_one_by_one(spark, sample
         if not arms[experiment, "control"]:
             assert (lift, low, high) == (None, None, None)
             continue
-        lifts = arm_rates(arms[experiment, "treatment"]) / arm_rates(arms[experiment, "control"]) - 1
+        treatment, control = (arm_rates(arms[experiment, arm]) for arm in ("treatment", "control"))
+        lifts = treatment / control - 1
         assert math.isclose(lift, lifts[0])
         assert 0.01 <= np.mean(lifts < low) <= 0.05 and 0.01 <= np.mean(lifts > high) <= 0.05
 

@@ -94,7 +94,8 @@ def test_a_cart_alert_waits_for_a_delayed_purchase(warehouse, deliver):
 
 
 def test_an_order_counts_whether_it_comes_before_or_after_its_session(warehouse, frame, deliver):
-    job = ExperimentMonitor(warehouse, frame("assignments", [{"user_id": 7, "experiment_name": "x"}]))
+    assignments = frame("assignments", [{"user_id": 7, "experiment_name": "x"}])
+    job = ExperimentMonitor(warehouse, assignments)
     deliver(job, sessions=[], orders=records("order_id session_id", (1, 1), (2, 99), (3, None)))
     assert job.result().isEmpty()
     deliver(job, sessions=records("session_id user_id", (1, 7), (2, None)), orders=[])
@@ -128,9 +129,9 @@ def test_an_undated_change_beats_the_booking_but_no_dated_change(warehouse, fram
     orders, columns = CurrentOrders(warehouse), "feed_id order_id changed_at order_status"
     orders.start_from(frame("orders", records("order_id order_status", (1, "new"), (2, "new"))))
     orders.merge(frame("order_feed", records(columns, (1, 1, T0, "dated"))))
-    undated = frame("order_feed", records(columns, (2, 1, None, "undated"), (3, 2, None, "undated")))
-    orders.merge(undated)
-    orders.merge(undated)
+    undated = records(columns, (2, 1, None, "undated"), (3, 2, None, "undated"))
+    for _ in range(2):
+        orders.merge(frame("order_feed", undated))
     current = orders.table.read().select("order_id", "order_status")
     assert_rows(current, [(1, "dated"), (2, "undated")])
 

@@ -7,10 +7,14 @@ from decimal import Decimal
 
 import pytest
 
-from tests.comparing import assert_rows
+from tests.comparing import assert_matches_sql, assert_rows
 from tests.shops import T0, at, event_log, records
+from tillscope.experiments.queries import variant_conversion
+from tillscope.funnels.queries import funnel_report
 from tillscope.plans import ingest, load, merge, queries
-from tillscope.sources import schemas
+from tillscope.sources import jdbc, schemas
+from tillscope.sources.extracts import Extracts
+from tillscope.statements import plain_sql
 
 
 def quarantined(warehouse, table: str, *columns: str):
@@ -39,6 +43,27 @@ def test_rejections_cascade_and_a_broken_key_changes_no_table(spark, shop, wareh
     assert_rows(load.loaded_tables(warehouse)[schemas.EVENTS].select("event_id"), [(1,), (3,)])
 
 
+def test_a_database_with_foreign_keys_can_be_reloaded_and_analysed(spark, settings, shop):
+    extracts = shop(
+        users=records("user_id state", (1, "TX"), (2, None)),
+        products=records("product_id requires_ffl", (5, True)),
+        assignments=records("user_id experiment_name variant", (1, "a", "control")),
+        sessions=records("session_id user_id session_start", (10, 1, T0), (20, 2, None)),
+        events=event_log("session_id user_id product_id event_type", (10, 1, 5, "add_to_cart")),
+        orders=records("order_id session_id", (1, 10)),
+    )
+    with settings({jdbc.PREFIX_SETTING: ""}), jdbc.embedded_database(spark) as database:
+        for name in (schemas.USERS, schemas.SESSIONS):
+            database.append(name.removeprefix("shop_"), Extracts(spark, extracts).table(name))
+        database.execute('ALTER TABLE users ALTER COLUMN "user_id" NOT NULL')
+        database.execute('ALTER TABLE users ADD PRIMARY KEY ("user_id")')
+        database.execute('ALTER TABLE sessions ADD FOREIGN KEY ("user_id") REFERENCES users')
+
+        queries.reload_shop_tables(spark, extracts, database_url=database.url)
+        for job in (variant_conversion, funnel_report):
+            assert_matches_sql(job(spark, database.url).toArrow(), plain_sql(job), extracts)
+
+
 def test_no_later_row_stands_in_for_a_refused_order(frame, warehouse):
     warehouse.store(schemas.ORDERS, frame("orders", records("order_id user_id", (1, 1))))
     feed = records("feed_id order_id user_id", (1, 1, None), (2, 2, 404), (3, 2, 1), (4, 3, None))

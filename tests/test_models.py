@@ -31,7 +31,8 @@ def test_rate_model_recovers_the_rate_of_each_value(spark, family):
     examples = spark.range(30_000).select(colour.alias("colour"), (n % 10 <= n % 3).alias("hit"))
     features = {"colour": F.col("colour")}
     model = RateModel.fit(examples, features, F.col("hit"), family)
-    probes = literal_table(spark, records("colour", ("red",), ("",), (None,), ("new",)), "colour string")
+    colours = [{"colour": value} for value in ("red", "", None, "new")]
+    probes = literal_table(spark, colours, "colour string")
     found = dict(rows_of(probes.select("colour", model.predict(features))))
     assert 0.1 < found.pop("new") < 0.3
     assert found == pytest.approx({"red": 0.1, "": 0.2, None: 0.3}, abs=0.002)
@@ -126,7 +127,8 @@ def test_marketing_mix_recovers_a_planted_response_and_moves_money_to_it(spark):
     for channel, ceiling in (("works", 900.0), ("idle", 0.0)):
         amounts = dice.gamma(1.0, 100.0, days)
         pressure = pd.Series(amounts).ewm(alpha=1 - 0.4).mean() / amounts.mean()
-        values = 300 + np.arange(days) + ceiling * pressure / (pressure + 1) + dice.normal(0, 5, days)
+        response = ceiling * pressure / (pressure + 1)
+        values = 300 + np.arange(days) + response + dice.normal(0, 5, days)
         dates = [str(date(2026, 1, 1) + timedelta(days=n)) for n in range(days)]
         spend += [(channel, day, amount, amounts.mean()) for day, amount in zip(dates, amounts)]
         outcomes += [(channel, day, "revenue", value) for day, value in zip(dates, values)]

@@ -48,8 +48,9 @@ def test_along_equals_a_plain_window(spark, settings, slice_rows):
         F.first("value", True).over(group.rowsBetween(1, Window.unboundedFollowing)),
     )
     kinds = (ordered.sum_before, ordered.group_total, ordered.previous, ordered.following)
+    measures = {kind.__name__: kind("value") for kind in kinds}
     with settings({ordered.SLICE_ROWS_SETTING: slice_rows}):
-        found = ordered.along(rows, ["key"], ["time", "id"], {m.__name__: m("value") for m in kinds})
+        found = ordered.along(rows, ["key"], ["time", "id"], measures)
     assert_rows(found.drop("slice"), rows_of(expected))
 
 
@@ -90,9 +91,8 @@ def test_a_table_too_large_to_broadcast_is_salted_to_the_same_rows(spark):
 
 
 def test_picking_per_key_puts_null_first_and_keeps_whole_rows(spark):
-    rows = table(
-        spark, "key int, time int, id int, note string", [(1, None, 9, "a"), (1, 2, 1, "b"), (1, 2, 3, None)]
-    )
+    versions = [(1, None, 9, "a"), (1, 2, 1, "b"), (1, 2, 3, None)]
+    rows = table(spark, "key int, time int, id int, note string", versions)
     assert_rows(first_per_key(rows, ["key"], ["time", "id"]), [(1, None, 9, "a")])
     assert_rows(last_per_key(rows, ["key"], ["time", "id"]), [(1, 2, 3, None)])
 

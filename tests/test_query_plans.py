@@ -15,7 +15,10 @@ ANALYSES = jobs("experiments", "funnels", "channels", "preparation")
 @pytest.fixture
 def plan_of(spark, settings, empty_dir):
     """A job's physical plan, as it would be if no table were small enough to broadcast."""
-    large = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.maxMetadataStringLength": "999"}
+    large = {
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.maxMetadataStringLength": "999",
+    }
 
     def plan(job) -> str:
         with settings(large):

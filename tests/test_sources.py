@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from datetime import datetime
 from decimal import Decimal
+from itertools import count, cycle
 from pathlib import Path
 from types import SimpleNamespace
 
@@ -81,8 +82,8 @@ def test_scratch_data_goes_to_the_shared_folder(spark):
 @pytest.mark.parametrize("master", ["yarn", "local-cluster[2,1,1024]"])
 def test_a_cluster_uses_its_configured_folder_and_never_a_local_one(master):
     context = SimpleNamespace(master=master, getCheckpointDir=lambda: None)
-    configured = SimpleNamespace(conf={SHARED_FOLDER_SETTING: "hdfs:///work/"}, sparkContext=context)
-    assert shared_folder(configured) == "hdfs:///work"
+    configured = {SHARED_FOLDER_SETTING: "hdfs:///work/"}
+    assert shared_folder(SimpleNamespace(conf=configured, sparkContext=context)) == "hdfs:///work"
     with pytest.raises(ValueError, match=SHARED_FOLDER_SETTING):
         shared_folder(SimpleNamespace(conf={}, sparkContext=context))
 
@@ -94,12 +95,11 @@ def test_an_extract_without_a_declared_column_is_reported(spark, tmp_path):
 
 
 def test_csv_export_loses_nothing_and_replaces_the_one_before(spark, frame, tmp_path):
-    rows = [
-        (n, AWKWARD_TIMES[n % len(AWKWARD_TIMES)], text, text) for n, text in enumerate(AWKWARD_TEXT)
-    ]
-    sessions = frame("sessions", records("session_id session_start traffic_source device_type", *rows))
+    rows = zip(count(), cycle(AWKWARD_TIMES), AWKWARD_TEXT, AWKWARD_TEXT)
+    columns = "session_id session_start traffic_source device_type"
+    sessions = frame("sessions", records(columns, *rows))
     export = MonthlyCsvTable(spark, str(tmp_path / "export"), "session_start")
-    export.replace(frame("sessions", records("session_id session_start", (99, datetime(2020, 1, 1)))))
+    export.replace(frame("sessions", [{"session_id": 99, "session_start": datetime(2020, 1, 1)}]))
     export.replace(sessions)
 
     assert_rows(export.read(), rows_of(sessions))
@@ -125,12 +125,10 @@ def test_database_keeps_values_and_rows_whatever_the_ids(spark, frame):
         assert_rows(database.read("orders", orders.schema, "order_id"), 2 * rows_of(orders))
 
 
-def test_database_login_comes_from_the_environment(spark, settings, monkeypatch):
-    assert jdbc.Database.from_settings(spark) is None
+def test_database_login_comes_from_the_environment(spark, monkeypatch):
     # The address and password are made up for this test.
     monkeypatch.setenv(jdbc.PASSWORD_VARIABLE, "made-up")
-    with settings({jdbc.URL_SETTING: "jdbc:mysql://db.example/shop"}):
-        database = jdbc.Database.from_settings(spark)
+    database = jdbc.Database.at(spark, "jdbc:mysql://db.example/shop")
     assert database.properties["password"] == "made-up" and "made-up" not in repr(database)
 
 
@@ -159,5 +157,8 @@ def test_each_event_line_gets_the_first_outcome_that_applies(frame):
     assert_rows(parsed.select("raw_line", "outcome"), cases)
     assert_rows(
         parsed.where("user_id IS NOT NULL").drop("line_id", "file_name", "raw_line", "outcome"),
-        [(1, None, -7, "😀" * 50, 8, datetime(2026, 3, 8, 2, 30)), (-(2**63), None, -7, "", 8, None)],
+        [
+            (1, None, -7, "😀" * 50, 8, datetime(2026, 3, 8, 2, 30)),
+            (-(2**63), None, -7, "", 8, None),
+        ],
     )

@@ -65,10 +65,11 @@ def session_facts(
 def user_facts(users: DataFrame, sessions: DataFrame, orders: DataFrame) -> DataFrame:
     """One row per user: activity, first traffic source, orders and time to the first of them."""
     arrival = F.struct("session_start", "session_id", "traffic_source")
+    first_arrival = F.min(F.when(all_present("session_start"), arrival))
     activity = sessions.groupBy("user_id").agg(
         F.count("*").alias("sessions"),
         F.count_distinct(date_of("session_start")).alias("active_days"),
-        F.min(F.when(all_present("session_start"), arrival))["traffic_source"].alias("first_source"),
+        first_arrival["traffic_source"].alias("first_source"),
     )
     return (
         users.join(activity, "user_id", "left")

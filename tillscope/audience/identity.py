@@ -31,7 +31,8 @@ def shared_session_links(users: DataFrame, sessions: DataFrame, events: DataFram
         .where(F.col("accounts") > 1)
         .join(sessions, "session_id", "left_semi")
     )
-    return lookup(involved, shared, ["session_id"], "inner").select("a", F.col("user_id").alias("b"))
+    sharers = lookup(involved, shared, ["session_id"], "inner")
+    return sharers.select("a", F.col("user_id").alias("b"))
 
 
 def linked_accounts(

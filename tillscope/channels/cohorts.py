@@ -20,7 +20,9 @@ def payback(users: DataFrame, orders: DataFrame, ad_spend: DataFrame) -> DataFra
         "cohort_month", month_of("signup_date")
     )
     sizes = members.groupBy(*cohort).agg(F.count("*").alias("users"))
-    costs = monthly_spend(ad_spend).withColumnsRenamed({"channel": CHANNEL, "month": "cohort_month"})
+    costs = monthly_spend(ad_spend).withColumnsRenamed(
+        {"channel": CHANNEL, "month": "cohort_month"}
+    )
     age = F.greatest(months_from("cohort_month", "order_month"), F.lit(0))
     so_far = Window.partitionBy(*cohort).orderBy("age_months")
     return (
@@ -69,3 +71,30 @@ def retention(users: DataFrame, sessions: DataFrame) -> DataFrame:
         "active_users",
         ratio("active_users", "users").alias("retention"),
     )
+
+
+def time_to_first_order(users: DataFrame, orders: DataFrame) -> DataFrame:
+    """Per channel and `day` after signup, the `ordered_share` of users who have bought by then.
+
+    A plain share would count recent signups as lost. This is the Kaplan-Meier estimate: a user is
+    `waiting` only until their first order or the last day that the orders cover. Orders from
+    before signup count on day 0, and only days with a first order are listed.
+    """
+    order_date = date_of("order_timestamp")
+    first_orders = orders.groupBy("user_id").agg(F.min(order_date).alias("first_order"))
+    last_seen = F.coalesce("first_order", "last_day")
+    days = (
+        users.withColumn("last_day", orders.agg(F.max(order_date)).scalar())
+        .where(F.col("signup_date") <= F.col("last_day"))
+        .join(first_orders, "user_id", "left")
+        .groupBy(CHANNEL, F.greatest(F.datediff(last_seen, "signup_date"), F.lit(0)).alias("day"))
+        .agg(F.count("*").alias("leaving"), F.count("first_order").alias("first_orders"))
+    )
+    channel = Window.partitionBy(CHANNEL)
+    still_waiting = F.product(1 - ratio("first_orders", "waiting")).over(channel.orderBy("day"))
+    return (
+        days.withColumn("waiting", F.sum("leaving").over(channel.orderBy(F.desc("day"))))
+        .where(F.col("first_orders") > 0)
+        .select(CHANNEL, "day", "waiting", "first_orders")
+        .withColumn("ordered_share", 1 - still_waiting)
+    )

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillscope.channels import acquisition, attribution, cohorts, journeys, sales, spend
+from tillscope.channels import acquisition, attribution, cohorts, journeys, sales, spend, traffic
 from tillscope.sources.extracts import Extracts
 from tillscope.sources.warehouse import Warehouse
 
@@ -84,6 +84,18 @@ def cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
     return cohorts.retention(shop.users, shop.sessions)
 
 
+def time_to_first_order(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How soon each channel's signups place a first order, allowing for those who are still new."""
+    shop = Extracts(spark, data_dir)
+    return cohorts.time_to_first_order(shop.users, shop.orders)
+
+
+def conversion_change_by_source(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Why conversion moved from month to month: a shift in the traffic mix, or within sources."""
+    shop = Extracts(spark, data_dir)
+    return traffic.conversion_change(shop.sessions, shop.orders)
+
+
 def first_last_touch(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each order with the first and last traffic source of the buyer's preceding 30 days."""
     shop = Extracts(spark, data_dir)

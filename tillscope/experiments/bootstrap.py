@@ -23,6 +23,7 @@ from tillscope.functions.inference import relative_lift
 from tillscope.operators.joins import union_all
 
 _ARM = ["experiment_name", "variant"]
+_ACTIVITY = ["sessions", "orders"]
 _OBSERVED = 0
 
 
@@ -54,7 +55,7 @@ def lift_interval(
 
 def _resample(profiles: DataFrame, replicates: int, shards: int, seed: int) -> DataFrame:
     """Each shard's `sessions` and `orders` per `replicate`. Replicate 0 is what was observed."""
-    sharded = profiles.withColumn("shard", F.pmod(F.xxhash64("sessions", "orders"), F.lit(shards)))
+    sharded = profiles.withColumn("shard", F.pmod(F.xxhash64(*_ACTIVITY), F.lit(shards)))
     shard_users = [F.sum(F.col("users") * (F.col("shard") == n).cast("int")) for n in range(shards)]
     arms = sharded.groupBy(*_ARM).agg(
         F.array(*shard_users).alias("shard_users"),
@@ -64,9 +65,9 @@ def _resample(profiles: DataFrame, replicates: int, shards: int, seed: int) -> D
     # Nested, so that it is shipped by value and executors need not have this package installed.
     def redraw(key: tuple, shard_profiles: pd.DataFrame) -> pd.DataFrame:
         experiment, variant, arm_seed, shard = key
-        shard_profiles = shard_profiles.sort_values(["sessions", "orders"])
+        shard_profiles = shard_profiles.sort_values(_ACTIVITY)
         users = shard_profiles["users"].to_numpy()
-        activity = shard_profiles[["sessions", "orders"]].to_numpy()
+        activity = shard_profiles[_ACTIVITY].to_numpy()
         sizes = np.asarray(shard_profiles["shard_users"].iloc[0])
 
         across = np.random.default_rng(arm_seed)
@@ -76,8 +77,9 @@ def _resample(profiles: DataFrame, replicates: int, shards: int, seed: int) -> D
             within.multinomial(block, users / users.sum()) @ activity
             for block in np.array_split(landed, 64)
         ]
-        totals = pd.DataFrame(np.vstack([users @ activity, *redrawn]), columns=["sessions", "orders"])
+        totals = pd.DataFrame(np.vstack([users @ activity, *redrawn]), columns=_ACTIVITY)
         return totals.assign(experiment_name=experiment, variant=variant, replicate=totals.index)
 
     columns = "experiment_name string, variant string, replicate long, sessions long, orders long"
-    return sharded.join(arms, _ARM).groupBy(*_ARM, "arm_seed", "shard").applyInPandas(redraw, columns)
+    by_shard = sharded.join(arms, _ARM).groupBy(*_ARM, "arm_seed", "shard")
+    return by_shard.applyInPandas(redraw, columns)

@@ -157,15 +157,6 @@ def by_segment(
     return tests.select(*key, *ARM_COUNTS, "lift", "p_value", "q_value")
 
 
-def daily_trend(assignments: DataFrame, sessions: DataFrame, orders: DataFrame) -> DataFrame:
-    """Each experiment's cumulative counts, lift and p-value, uncorrected for repeated looks."""
-    key = ["experiment_name", "session_date"]
-    daily = pivot_variants(exposed_days(assignments.where(in_arm(*ARMS)), sessions, orders), key)
-    so_far = Window.partitionBy("experiment_name").orderBy("session_date")
-    cumulative = daily.withColumns({name: F.sum(name).over(so_far) for name in ARM_COUNTS})
-    return with_z_test(cumulative).select(*key, *ARM_COUNTS, "lift", "p_value")
-
-
 def _including_inactive(members: DataFrame, sessions: DataFrame, orders: DataFrame) -> DataFrame:
     """`exposed_days` plus a countless row per assignment, so that idle groups are reported too."""
     return union_all([exposed_days(members, sessions, orders), members])

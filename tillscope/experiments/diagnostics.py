@@ -4,17 +4,25 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillscope.domain import ALPHA, CONTROL, TREATMENT_ARMS
-from tillscope.experiments.conversion import with_z_test
-from tillscope.experiments.outcomes import ARMS, in_arm, pivot_variants, user_activity, with_bought
-from tillscope.functions.distributions import chi_square_p
-from tillscope.functions.inference import is_significant, sample_variance
+from tillscope.experiments.conversion import SEGMENT_DIMENSIONS, with_z_test
+from tillscope.experiments.outcomes import (
+    ARMS,
+    in_arm,
+    per_arm,
+    pivot_variants,
+    user_activity,
+    with_bought,
+)
+from tillscope.functions.distributions import chi_square_p, two_sided_p
+from tillscope.functions.inference import Proportion, is_significant, pooled_z, sample_variance
 from tillscope.functions.labels import hashed_arm
 from tillscope.functions.numbers import or_zero, ratio, sum_where
 from tillscope.operators.joins import spread, union_all
+from tillscope.operators.multiplicity import with_benjamini_hochberg
 
 
 def split_check(
@@ -40,6 +48,40 @@ def split_check(
     )
 
 
+def balance_check(
+    assignments: DataFrame,
+    users: DataFrame,
+    dimensions: Sequence[str] = SEGMENT_DIMENSIONS,
+    alpha: float = ALPHA,
+) -> DataFrame:
+    """Whether each segment of users makes up the same share of both arms.
+
+    Randomisation implies that it does, whatever the arms' sizes. An `imbalanced` segment points to
+    a fault in enrolment that would pass for a treatment effect.
+    """
+    key = ["experiment_name", "dimension", "segment"]
+    control, treatment = (Proportion(f"{arm}_users", f"{arm}_total") for arm in ARMS)
+    whole_arm = Window.partitionBy("experiment_name", "dimension")
+    tests = (
+        assignments.where(in_arm(*ARMS))
+        .join(users, "user_id")
+        .unpivot(["experiment_name", "variant"], list(dimensions), "dimension", "segment")
+        .groupBy(*key)
+        .agg(*per_arm("users", F.count, F.lit(1)))
+        .withColumns({p.trials: F.sum(p.successes).over(whole_arm) for p in (control, treatment)})
+        .withColumn("z_stat", pooled_z(treatment, control))
+        .withColumn("p_value", two_sided_p("z_stat"))
+    )
+    return with_benjamini_hochberg(tests, "experiment_name").select(
+        *key,
+        control.rate.alias("control_share"),
+        treatment.rate.alias("treatment_share"),
+        "p_value",
+        "q_value",
+        is_significant("q_value", alpha).alias("imbalanced"),
+    )
+
+
 def overlap(assignments: DataFrame, orders: DataFrame) -> DataFrame:
     """The users and buyers that each arm shares with each arm of every other experiment.
 

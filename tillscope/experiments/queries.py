@@ -4,7 +4,15 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillscope.experiments import bayesian, bootstrap, conversion, diagnostics, planning, user_level
+from tillscope.experiments import (
+    bayesian,
+    bootstrap,
+    conversion,
+    diagnostics,
+    over_time,
+    planning,
+    user_level,
+)
 from tillscope.sources.extracts import Extracts
 from tillscope.sources.warehouse import Warehouse
 
@@ -46,7 +54,18 @@ def experiment_by_segment(spark: SparkSession, data_dir: str) -> DataFrame:
 def experiment_daily_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     """How each experiment's cumulative counts, lift and p-value developed day by day."""
     shop = Extracts(spark, data_dir)
-    return conversion.daily_trend(shop.assignments, shop.sessions, shop.orders)
+    return over_time.daily_trend(shop.assignments, shop.sessions, shop.orders)
+
+
+def experiment_sequential_test(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A p-value for each day that stays valid when an experiment is stopped on seeing it."""
+    return over_time.sequential_test(experiment_daily_trend(spark, data_dir))
+
+
+def experiment_effect_by_week(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each experiment's lift by weeks since assignment, to see whether an effect wears off."""
+    shop = Extracts(spark, data_dir)
+    return over_time.effect_by_week(shop.assignments, shop.sessions, shop.orders)
 
 
 def experiment_clustered_test(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -78,6 +97,12 @@ def experiment_split_check(spark: SparkSession, data_dir: str) -> DataFrame:
     return diagnostics.split_check(Extracts(spark, data_dir).assignments)
 
 
+def experiment_balance_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether both arms hold the same mix of states, devices and channels."""
+    shop = Extracts(spark, data_dir)
+    return diagnostics.balance_check(shop.assignments, shop.users)
+
+
 def experiment_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
     """The users and buyer rate that arms of concurrent experiments share."""
     shop = Extracts(spark, data_dir)

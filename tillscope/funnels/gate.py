@@ -101,7 +101,7 @@ def backlog(orders: DataFrame, order_feed: DataFrame) -> DataFrame:
     is_own_day = F.col("backlog_date") == F.col("day")
     return balances.withColumn("backlog_date", F.explode(F.sequence("day", "holds_until"))).select(
         "backlog_date",
-        *[F.when(is_own_day, F.col(name)).otherwise(0).alias(name) for name in ("opened", "closed")],
+        *[F.when(is_own_day, F.col(c)).otherwise(0).alias(c) for c in ("opened", "closed")],
         "waiting",
         "waiting_revenue",
     )

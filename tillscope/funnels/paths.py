@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from string import ascii_lowercase
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillscope.domain import ADD, DEALER_FORM, PURCHASE, REMOVE, VIEW
@@ -66,7 +66,7 @@ def top_session_paths(events: DataFrame, k: int = 50) -> DataFrame:
     )
 
 
-def _joined(text: str, order: list[str]):
+def _joined(text: str, order: list[str]) -> Column:
     """Aggregate: the group's texts, joined in the given order."""
     return F.array_join(F.sort_array(F.collect_list(F.struct(*order, text)))[text], "")
 

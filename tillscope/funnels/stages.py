@@ -11,7 +11,7 @@ from collections.abc import Iterable, Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillscope.domain import ADD, DEALER_FORM, PURCHASE, STAGE_FLAGS, VIEW
+from tillscope.domain import ADD, PURCHASE, STAGE_FLAGS, VIEW
 from tillscope.functions.labels import all_present, is_true
 from tillscope.functions.numbers import ratio
 from tillscope.preparation.events import is_event

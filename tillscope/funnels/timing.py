@@ -71,8 +71,8 @@ def step_times(events: DataFrame, products: DataFrame) -> DataFrame:
     would hold all of a group's durations in one task.
     """
     pair, group = ["session_id", "product_id"], ["product_type", "step"]
-    event_types = STAGE_FLAGS.values()
-    first_times = [F.min(F.when(is_event(t), F.col("event_timestamp"))).alias(t) for t in event_types]
+    event_types, time = STAGE_FLAGS.values(), F.col("event_timestamp")
+    first_times = [F.min(F.when(is_event(kind), time)).alias(kind) for kind in event_types]
     seconds = [as_double(seconds_from(*ends)).alias(step) for step, ends in TIMED_STEPS.items()]
     durations = (
         events.where(is_event(*event_types) & all_present(*pair, "event_timestamp"))

@@ -1,4 +1,4 @@
-"""How likely a session is to end in an order, judged by what is known when it starts."""
+"""How likely a session is to end in an order, given what is known when it starts."""
 
 from __future__ import annotations
 

@@ -101,7 +101,8 @@ def _topped_up(points: DataFrame, centres: list[Point], k: int) -> list[Point]:
     """Add centres as k-means++ does, with a hash of each point in place of a random number."""
     while len(centres) < k:
         distance = F.array_min(_distances(F.col("point"), centres)) if centres else F.lit(1.0)
-        uniform = (F.shiftrightunsigned(F.xxhash64(*MEASURES, F.lit(len(centres))), 12) + 0.5) / 2**52
+        bits = F.xxhash64(*MEASURES, F.lit(len(centres)))
+        uniform = (F.shiftrightunsigned(bits, 12) + 0.5) / 2**52
         odds = F.when(distance > 0, F.col("users") * distance / -F.log(uniform))
         drawn = points.agg(F.max_by("point", odds)).first()[0]
         if drawn is None:

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from datetime import date, timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillscope.functions.clock import date_of
@@ -37,7 +37,7 @@ def _features() -> Features:
 def _as_of(day: date, users: DataFrame, sessions: DataFrame, orders: DataFrame) -> DataFrame:
     """The users who had signed up before `day`, with what they had done by then."""
 
-    def age(time: str):
+    def age(time: str) -> Column:
         return F.datediff(F.lit(day), date_of(time))
 
     session_age = age("session_start")
@@ -72,7 +72,8 @@ def with_actual_revenue(users: DataFrame, orders: DataFrame, start: date) -> Dat
         .groupBy("user_id")
         .agg(money_sum("revenue").alias("actual_revenue"))
     )
-    return users.join(spent, "user_id", "left").withColumn("actual_revenue", money("actual_revenue"))
+    joined = users.join(spent, "user_id", "left")
+    return joined.withColumn("actual_revenue", money("actual_revenue"))
 
 
 def fit(users: DataFrame, sessions: DataFrame, orders: DataFrame, today: date) -> RateModel:

@@ -12,7 +12,8 @@ _ACCURACY = 100
 def batch_limits(rows: DataFrame, position: Column | str, batches: int) -> list[int]:
     """Rising, inclusive upper limits of an integer `position`. The last is its exact maximum."""
     shares = [n / batches for n in range(1, batches + 1)]
-    inner, last = rows.agg(F.percentile_approx(position, shares, _ACCURACY), F.max(position)).first()
+    quantiles = F.percentile_approx(position, shares, _ACCURACY)
+    inner, last = rows.agg(quantiles, F.max(position)).first()
     if last is None:
         return []
     return sorted({last, *(limit for limit in inner[:-1] if limit < last)})

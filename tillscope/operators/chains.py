@@ -66,7 +66,7 @@ def _step(chain: DataFrame, values: DataFrame, labels: Sequence[str]) -> DataFra
 
 
 def _normalized(moves: DataFrame, labels: Sequence[str]) -> DataFrame:
-    """Drop moves from a state to itself, which only delay a walk, and scale the rest to sum to 1."""
+    """Drop moves from a state to itself, which only delay a walk, and make the rest sum to 1."""
     merged = (
         moves.where(~is_true(F.col("state") == F.col("target")))
         .groupBy("state", "target", *labels)

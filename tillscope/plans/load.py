@@ -66,8 +66,8 @@ def reload_tables(warehouse: Warehouse, extracts: Mapping[str, DataFrame]) -> Da
     drafts: dict[str, Draft] = {}
     for name in schemas.SHOP_TABLES:
         parents = {parent: draft.accepted for parent, draft in drafts.items()}
-        judged = _judged(extracts[name], name, parents)
-        drafts[name] = warehouse.table(name).stage(judged, accept=F.col(REASON).isNull())
+        screened = _screened(extracts[name], name, parents)
+        drafts[name] = warehouse.table(name).stage(screened, accept=F.col(REASON).isNull())
     _require_sound_keys(drafts)
 
     load_id = uuid.uuid4().hex
@@ -99,10 +99,11 @@ def append_new_orders(
         order_feed.where(all_present("order_id")), ["order_id"], ["feed_id"]
     ).join(orders.read(), "order_id", "left_anti")
     parents = {schemas.USERS: users, schemas.SESSIONS: sessions}
-    judged = _with_orphaned(candidates, schemas.ORDERS, parents)
-    refused = judged.where("orphaned").select(*order_feed.columns, F.lit("orphaned").alias(REASON))
+    screened = _with_orphaned(candidates, schemas.ORDERS, parents)
+    reason = F.lit("orphaned").alias(REASON)
+    refused = screened.where("orphaned").select(*order_feed.columns, reason)
     warehouse.quarantine("order_feed").append_missing(refused, ["feed_id"])
-    orders.append(judged.where(~F.col("orphaned")))
+    orders.append(screened.where(~F.col("orphaned")))
 
 
 def _with_orphaned(rows: DataFrame, table: str, parents: Mapping[str, DataFrame]) -> DataFrame:
@@ -116,7 +117,7 @@ def _with_orphaned(rows: DataFrame, table: str, parents: Mapping[str, DataFrame]
     return rows
 
 
-def _judged(extract: DataFrame, table: str, parents: Mapping[str, DataFrame]) -> DataFrame:
+def _screened(extract: DataFrame, table: str, parents: Mapping[str, DataFrame]) -> DataFrame:
     """The extract's distinct rows, each with its `occurrences` and its reason for rejection."""
     distinct = (
         conform_types(extract, table)

@@ -1,7 +1,7 @@
 """Loading, merging and publishing jobs over the extracts in one folder.
 
 Each job keeps its tables under `output`, and returns what it stored. Running it again with the
-same `output` resumes or repeats it safely. Without `output`, a new folder in shared storage is used.
+same `output` resumes or repeats it safely. The default is a new folder in shared storage.
 """
 
 from __future__ import annotations
@@ -38,9 +38,18 @@ def create_shop_tables(spark: SparkSession, data_dir: str, output: str | None =
     return load.describe_tables(warehouse)
 
 
-def reload_shop_tables(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Replace the stored shop tables with the extracts' valid rows, and account for every row."""
-    return load.reload_tables(Warehouse(spark, output), Extracts(spark, data_dir).shop_tables())
+def reload_shop_tables(
+    spark: SparkSession, data_dir: str, output: str | None = None, database_url: str | None = None
+) -> DataFrame:
+    """Replace the stored shop tables with the extracts' valid rows, and account for every row.
+
+    With `database_url`, the same rows also replace the contents of that database's tables.
+    """
+    warehouse = Warehouse(spark, output)
+    accounts = load.reload_tables(warehouse, Extracts(spark, data_dir).shop_tables())
+    if database_url:
+        jdbc.Database.at(spark, database_url).replace_shop_tables(load.loaded_tables(warehouse))
+    return accounts
 
 
 def run_all_reports(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
@@ -130,7 +139,9 @@ def sql_over_shop_tables(
     return adhoc.run_sql(spark, statement, Extracts(spark, data_dir).shop_tables())
 
 
-def text_file_round_trip(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def text_file_round_trip(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
     """Export the sessions as monthly CSV folders, and scan them back as a typed table."""
     folder = Warehouse(spark, output).path("session_export")
     export = MonthlyCsvTable(spark, folder, time_column="session_start")
@@ -138,13 +149,16 @@ def text_file_round_trip(spark: SparkSession, data_dir: str, output: str | None
     return export.read()
 
 
-def database_round_trip(spark: SparkSession, data_dir: str, table: str = "shop_orders") -> DataFrame:
+def database_round_trip(
+    spark: SparkSession, data_dir: str, table: str = "shop_orders"
+) -> DataFrame:
     """Replace a database table with the orders, and read them back.
 
     The database is the one that `spark.tillscope.jdbc.url` names, or else an embedded one.
     """
     orders = Extracts(spark, data_dir).orders
-    configured = jdbc.Database.from_settings(spark)
-    with nullcontext(configured) if configured else jdbc.embedded_database(spark) as database:
+    url = spark.conf.get(jdbc.URL_SETTING, None)
+    target = nullcontext(jdbc.Database.at(spark, url)) if url else jdbc.embedded_database(spark)
+    with target as database:
         database.replace(table, orders)
         return materialize(database.read(table, orders.schema, split_on="order_id"))

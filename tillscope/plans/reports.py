@@ -56,18 +56,14 @@ def headlines(reports: Mapping[str, DataFrame], budget: DataFrame) -> DataFrame:
             ratio(numerator, denominator).alias("value"),
         ]
 
-    experiment, funnel = reports["experiment"], reports["funnel"]
+    arms = [line("experiment", F.lit(arm), f"{arm}_orders", f"{arm}_sessions") for arm in ARMS]
+    channels = _per_budgeted_channel(reports["channels"], budget)
     return union_all(
         [
-            *(
-                experiment.select(line("experiment", F.lit(arm), f"{arm}_orders", f"{arm}_sessions"))
-                for arm in ARMS
-            ),
-            funnel.select(line("funnel", F.lit(ADD), "adds", "views")),
-            funnel.select(line("funnel", F.lit(PURCHASE), "purchases", "adds")),
-            _per_budgeted_channel(reports["channels"], budget).select(
-                line("channel", F.col("channel"), "cost", "users")
-            ),
+            *map(reports["experiment"].select, arms),
+            reports["funnel"].select(line("funnel", F.lit(ADD), "adds", "views")),
+            reports["funnel"].select(line("funnel", F.lit(PURCHASE), "purchases", "adds")),
+            channels.select(line("channel", F.col("channel"), "cost", "users")),
         ]
     )
 
@@ -89,7 +85,8 @@ def display_metrics(
     costs = _per_budgeted_channel(channels, budget).select(
         F.concat(F.lit("cac_"), "channel").alias("metric"), dollars("cac").alias("display")
     )
-    return union_all([costs, *(row.unpivot([], None, "metric", "display") for row in (rates, test))])
+    figures = [row.unpivot([], None, "metric", "display") for row in (rates, test)]
+    return union_all([costs, *figures])
 
 
 def _per_budgeted_channel(channels: DataFrame, budget: DataFrame) -> DataFrame:

@@ -15,7 +15,7 @@ WITH fields AS (
         WHEN length(f[4]) > 50 THEN 'too_long'
     END AS fault
     FROM fields
-), judged AS (
+), screened AS (
     SELECT *, fault IS NULL AND row_number() OVER (PARTITION BY id, fault ORDER BY line_id) = 1 AS ok
     FROM checked
 )
@@ -26,4 +26,4 @@ SELECT line_id, coalesce(fault, if(ok, 'loaded', 'duplicate_key')) AS outcome,
     CASE WHEN ok THEN f[4] END AS event_type,
     CASE WHEN ok THEN f[5]::BIGINT END AS product_id,
     CASE WHEN ok THEN f[6]::TIMESTAMP END AS event_timestamp
-FROM judged
+FROM screened

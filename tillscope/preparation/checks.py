@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillscope.domain import PURCHASE
@@ -88,6 +88,28 @@ def _id_and_name(key: Sequence[str]) -> tuple[Column, Column]:
     return F.col(key[0]), F.col(key[1]) if len(key) > 1 else F.lit(None).cast("string")
 
 
+def label_variants(tables: Mapping[str, DataFrame]) -> DataFrame:
+    """Labels that differ only in case or outer blanks from a more common `usual_label`.
+
+    Reports match text exactly, so each such label is `n_rows` that miss their proper group.
+    """
+    labels = union_all(
+        rows.withColumn("table_name", F.lit(name)).unpivot(
+            "table_name", list(schemas.text_limits(name)), "column_name", "label"
+        )
+        for name, rows in tables.items()
+    )
+    column = ["table_name", "column_name"]
+    spellings = Window.partitionBy(*column, F.lower(F.trim("label")))
+    usual = F.first("label").over(spellings.orderBy(F.desc("n_rows"), "label"))
+    return (
+        labels.groupBy(*column, "label")
+        .agg(F.count("*").alias("n_rows"))
+        .withColumn("usual_label", usual)
+        .where(F.col("label") != F.col("usual_label"))
+    )
+
+
 def reconcile_orders(events: DataFrame, orders: DataFrame, products: DataFrame) -> DataFrame:
     """Sessions whose booked orders differ in number or amount from their tracked purchases."""
     tracked = distinct_events(events, "session_id", "product_id", of_type=PURCHASE).join(

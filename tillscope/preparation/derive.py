@@ -9,8 +9,9 @@ from pyspark.sql import functions as F
 
 from tillscope.domain import AWAITING_DEALER, COMPLETED, PURCHASE, REGULATED_TYPES, STAGE_FLAGS
 from tillscope.functions.clock import add_days, add_minutes, date_of, within_calendar
-from tillscope.functions.labels import is_one_of
-from tillscope.operators.ordered import along, sum_before
+from tillscope.functions.labels import all_present, is_one_of
+from tillscope.operators.joins import union_all
+from tillscope.operators.ordered import along, following, sum_before
 from tillscope.preparation.events import distinct_events, with_user_and_product
 from tillscope.sources import schemas
 
@@ -40,6 +41,34 @@ def orders_from_purchases(
     )
 
 
+def order_history(orders: DataFrame, order_feed: DataFrame) -> DataFrame:
+    """Every `version` of every order, with the period in which it was the current one.
+
+    The booking comes first and is valid from the order's own time. Changes follow by `changed_at`,
+    undated ones first, and then by `feed_id`.
+    """
+    state = ["order_status", "revenue"]
+    booked = orders.select("order_id", *state, F.col("order_timestamp").alias("valid_from"))
+    changes = (
+        order_feed.where(all_present("order_id"))
+        .select("order_id", *state, "changed_at", "feed_id")
+        .distinct()
+        .withColumn("valid_from", F.col("changed_at"))
+    )
+    versions = union_all([booked, changes]).withColumns(
+        {"one": F.lit(1), "start": F.struct("valid_from")}
+    )
+    neighbours = {"earlier": sum_before("one"), "next": following("start")}
+    return along(versions, ["order_id"], ["changed_at", "feed_id"], neighbours).select(
+        "order_id",
+        (F.col("earlier") + 1).alias("version"),
+        *state,
+        "valid_from",
+        F.col("next.valid_from").alias("valid_to"),
+        F.col("next").isNull().alias("is_current"),
+    )
+
+
 def enrich_visits(visits: DataFrame, users: DataFrame, products: DataFrame) -> DataFrame:
     """Session-product rows with the shopper's state and the product's type and price."""
     ids = ["session_id", "user_id", "product_id"]

@@ -20,6 +20,11 @@ def check_foreign_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     return checks.foreign_key_violations(Extracts(spark, data_dir).shop_tables())
 
 
+def check_label_variants(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Labels that reports treat as distinct although only their case or blanks differ."""
+    return checks.label_variants(Extracts(spark, data_dir).shop_tables())
+
+
 def reconcile_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sessions where booked orders and tracked purchases disagree in number or amount."""
     shop = Extracts(spark, data_dir)
@@ -32,6 +37,12 @@ def orders_from_purchases(spark: SparkSession, data_dir: str) -> DataFrame:
     return derive.orders_from_purchases(shop.events, shop.products)
 
 
+def order_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each order's successive statuses and revenue, for reporting as of any past date."""
+    shop = Extracts(spark, data_dir)
+    return derive.order_history(shop.orders, shop.order_feed)
+
+
 def enrich_session_products(spark: SparkSession, data_dir: str) -> DataFrame:
     """Kiosk visits with the shopper's state and the product's type and price."""
     shop = Extracts(spark, data_dir)

@@ -37,14 +37,14 @@ def parse_event_lines(lines: DataFrame) -> DataFrame:
         .where(F.col("_lines") > 1)
     )
     duplicate = F.when(F.col("line_id") > F.col("_first_line"), "duplicate_key")
-    judged = lookup(parsed, reused_ids, ["event_id"]).withColumn(
+    screened = lookup(parsed, reused_ids, ["event_id"]).withColumn(
         "outcome", F.coalesce("outcome", duplicate, F.lit(LOADED))
     )
     event = [
         F.when(F.col("outcome") == LOADED, F.col(name)).alias(name)
         for name in schemas.column_names(schemas.EVENTS)
     ]
-    return judged.select(*lines.columns, "outcome", *event)
+    return screened.select(*lines.columns, "outcome", *event)
 
 
 def _parse_each(lines: DataFrame) -> DataFrame:

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from tillscope.functions.labels import constant
 from tillscope.sources import schemas
+from tillscope.sources.jdbc import Database
 
 
 def _path(folder: str, table: str) -> str:
@@ -38,13 +39,18 @@ def _scan_of(table: str) -> property:
 
 @dataclass(frozen=True)
 class Extracts:
-    """The raw tables and feeds that lie together in one folder."""
+    """The raw tables and feeds that lie together in one folder.
+
+    A JDBC address can stand in for the folder. A database holds the six shop tables but no feeds.
+    """
 
     spark: SparkSession
     folder: str
 
     def table(self, name: str) -> DataFrame:
         """A fresh scan of the named table or feed."""
+        if self.folder.startswith("jdbc:"):
+            return Database.at(self.spark, self.folder).read_shop_table(name)
         return scan_table(self.spark, self.folder, name)
 
     def shop_tables(self) -> dict[str, DataFrame]:

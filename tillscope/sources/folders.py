@@ -5,6 +5,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
+from py4j.java_gateway import JavaObject
 from pyspark.sql import DataFrame, SparkSession
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
@@ -51,7 +52,7 @@ class Folder:
         if self.has(name) or not self._files.rename(self._entry(draft), self._entry(name)):
             raise FileExistsError(f"{self._path}/{name} was written by another job")
 
-    def _entry(self, name: str):
+    def _entry(self, name: str) -> JavaObject:
         return self._hadoop_path(self._path, name)
 
 

@@ -5,15 +5,18 @@ from __future__ import annotations
 import os
 import uuid
 from collections.abc import Iterator, Mapping
-from contextlib import contextmanager
+from contextlib import closing, contextmanager
 from dataclasses import dataclass, field
 
 from py4j.protocol import Py4JJavaError
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType, TimestampNTZType
 
+from tillscope.sources import schemas
+
 URL_SETTING = "spark.tillscope.jdbc.url"
+PREFIX_SETTING = "spark.tillscope.jdbc.tablePrefix"
 USER_VARIABLE = "TILLSCOPE_DB_USER"
 PASSWORD_VARIABLE = "TILLSCOPE_DB_PASSWORD"
 
@@ -32,12 +35,11 @@ class Database:
     batch_rows: int = 10_000
 
     @classmethod
-    def from_settings(cls, spark: SparkSession) -> Database | None:
-        """The database that the session names, with the login from the environment; else None."""
-        url = spark.conf.get(URL_SETTING, None)
+    def at(cls, spark: SparkSession, url: str) -> Database:
+        """The database at a JDBC address, with the login that the environment holds."""
         variables = {"user": USER_VARIABLE, "password": PASSWORD_VARIABLE}
         login = {key: os.environ[name] for key, name in variables.items() if name in os.environ}
-        return cls(spark, url, login) if url else None
+        return cls(spark, url, login)
 
     def append(self, table: str, rows: DataFrame) -> None:
         """Insert the rows with columns matched by name, creating the table if it is missing."""
@@ -47,6 +49,33 @@ class Database:
         """Empty the table, keeping its definition, and then insert the rows."""
         self._write(table, rows, "overwrite")
 
+    def replace_shop_tables(self, tables: Mapping[str, DataFrame]) -> None:
+        """Reload shop tables, given parents first, without ever breaking a foreign key.
+
+        Tables with foreign keys cannot be truncated, so their rows are deleted, children first.
+        """
+        for name, rows in reversed(tables.items()):
+            self.append(self._shop_table(name), rows.limit(0))
+            self.execute(f"DELETE FROM {self._shop_table(name)}")
+        for name, rows in tables.items():
+            self.append(self._shop_table(name), rows)
+
+    def read_shop_table(self, name: str) -> DataFrame:
+        """One of the six shop tables, read in parallel ranges of its key."""
+        key = schemas.primary_key(name)[0]
+        return self.read(self._shop_table(name), schemas.SHOP_TABLES[name], key)
+
+    def execute(self, statement: str) -> None:
+        """Run a statement that returns no rows."""
+        sql = self.spark._jvm.org.apache.spark.sql
+        settings = {**self.properties, "url": self.url, "query": statement}
+        options = sql.execution.datasources.jdbc.JDBCOptions(
+            self.spark._jvm.PythonUtils.toScalaMap(settings)
+        )
+        connect = sql.jdbc.JdbcDialects.get(self.url).createConnectionFactory(options)
+        with closing(connect.apply(-1)) as connection:
+            connection.createStatement().executeUpdate(statement)
+
     def query(self, statement: str) -> DataFrame:
         """The result of a statement that the database runs itself, over one connection."""
         return self._reader().option("query", statement).load()
@@ -70,8 +99,17 @@ class Database:
             )
         return reader.load().select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in schema])
 
-    def _reader(self):
-        options = {"url": self.url, "fetchsize": self.batch_rows, "preferTimestampNTZ": True}
+    def _shop_table(self, name: str) -> str:
+        return name.replace("shop_", self.spark.conf.get(PREFIX_SETTING, "shop_"))
+
+    def _reader(self) -> DataFrameReader:
+        options = {
+            "url": self.url,
+            "fetchsize": self.batch_rows,
+            "preferTimestampNTZ": True,
+            # A database's collation may ignore case and blanks, so Spark does the filtering.
+            "pushDownPredicate": False,
+        }
         return self.spark.read.format("jdbc").options(**{**options, **self.properties})
 
     def _write(self, table: str, rows: DataFrame, mode: str) -> None:

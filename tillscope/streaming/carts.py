@@ -85,5 +85,5 @@ class CartTimeouts(StreamingJob):
         return is_true(last_chance < reading(clock))
 
     def _as_alerts(self, adds: DataFrame) -> DataFrame:
-        due_at = F.col("event_timestamp") + F.lit(self.timeout)
-        return adds.select("event_id", "session_id", "user_id", "product_id", due_at.alias("due_at"))
+        due_at = (F.col("event_timestamp") + F.lit(self.timeout)).alias("due_at")
+        return adds.select("event_id", "session_id", "user_id", "product_id", due_at)

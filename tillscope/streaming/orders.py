@@ -75,11 +75,12 @@ class PurchaseOrderMatch(StreamingJob):
         if awaits(self.orders, number):
             self.orders.append(new_orders, batch=number)
         if awaits(self.matches, number):
-            purchases = [batch.where(all_present("event_id"))]
+            purchases = batch.where(all_present("event_id"))
             if self.matches.exists():
                 stored = self.matches.read()
-                purchases.append(self._near(stored, "event_timestamp", new_orders, "order_timestamp"))
-            due = materialize(union_all(purchases).select(*_PURCHASE).distinct())
+                reopened = self._near(stored, "event_timestamp", new_orders, "order_timestamp")
+                purchases = union_all([purchases, reopened])
+            due = materialize(purchases.select(*_PURCHASE).distinct())
             orders = self._near(self.orders.read(), "order_timestamp", due, "event_timestamp")
             matches = nearest_orders(due, materialize(orders), self.tolerance)
             self.matches.upsert(matches, batch=number)

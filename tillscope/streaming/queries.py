@@ -27,7 +27,9 @@ def stream_event_ingest(spark: SparkSession, data_dir: str, output: str | None =
     return job.result()
 
 
-def stream_hourly_funnel(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def stream_hourly_funnel(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
     """A live gated funnel per hour of event time."""
     shop = Extracts(spark, data_dir)
     job = HourlyFunnel(Warehouse(spark, output), shop.products)
@@ -45,7 +47,9 @@ def stream_source_traffic(
     return job.result()
 
 
-def stream_cart_timeouts(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def stream_cart_timeouts(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
     """An alert for each carted product that is neither bought nor removed within 30 minutes."""
     job = CartTimeouts(Warehouse(spark, output))
     replay(job, History.of_events(Extracts(spark, data_dir).events))
@@ -59,7 +63,8 @@ def stream_experiment_monitor(
     """Live conversion per experiment arm from the session and order streams."""
     shop = Extracts(spark, data_dir)
     job = ExperimentMonitor(Warehouse(spark, output), shop.assignments)
-    replay(job, History(shop.sessions, F.col("session_id")), History(shop.orders, F.col("order_id")))
+    sessions = History(shop.sessions, F.col("session_id"))
+    replay(job, sessions, History(shop.orders, F.col("order_id")))
     return job.result()
 
 
