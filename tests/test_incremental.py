@@ -15,6 +15,7 @@ from tillscope.streaming.carts import CartTimeouts
 from tillscope.streaming.experiments import ExperimentMonitor
 from tillscope.streaming.ingest import EventIngest
 from tillscope.streaming.orders import ChannelProfit, PurchaseOrderMatch
+from tillscope.streaming.replay import History, replay
 from tillscope.streaming.windows import HourlyFunnel, SourceTraffic
 
 VIEW, ADD, BUY = "view_product", "add_to_cart", "purchase"
@@ -57,6 +58,14 @@ def test_ingest_drops_redelivered_copies_but_not_events_that_come_out_of_turn(wa
     assert_rows(job.set_apart.read().select("event_id", "lane"), [(2, "late"), (3, "bad_time")])
 
 
+def test_a_second_replay_takes_in_only_what_has_arrived_since(warehouse, frame):
+    job, log = EventIngest(warehouse), [event(n, VIEW, at(days=n)) for n in range(4)]
+    replay(job, History.of_events(frame("events", log[:3])), batches=2)
+    replay(job, History.of_events(frame("events", log)), batches=2)
+    assert_rows(job.result().select("event_id"), zip(range(4)))
+    assert job.on_time.progress == {"batch": 2}
+
+
 def test_hourly_funnel_waits_a_full_day_and_then_forgets(warehouse, frame, deliver):
     job = HourlyFunnel(warehouse, frame("products", [{"product_id": 1}]))
     last_moment, a_day_later = at(hours=1, microseconds=-1), at(hours=25, microseconds=-1)
@@ -66,7 +75,8 @@ def test_hourly_funnel_waits_a_full_day_and_then_forgets(warehouse, frame, deliv
     query = deliver(job, events=[event(5, VIEW, at(days=9))])
     expected = [(T0, 2), (at(hours=24), 0), (at(days=9), 1)]
     assert_rows(job.result().select("hour_start", "views"), expected)
-    assert query.lastProgress.stateOperators[0].numRowsTotal == 1
+    # All that is left are the last event's two marks: one for its stage and one for its hour.
+    assert query.lastProgress.stateOperators[0].numRowsTotal == 2
 
 
 def test_a_session_is_new_only_to_the_windows_it_was_not_in_yet(warehouse, frame, deliver):

@@ -108,8 +108,10 @@ def test_segments_are_tight_stable_and_saved(spark, sample_dir, warehouse):
     assert np.mean(own <= distances.min(axis=1)) > 0.995
     assert own.sum() < 0.2 * (points.to_numpy() ** 2).sum()
 
+    rescored = queries.shopper_segments(spark, sample_dir, trained=warehouse.location)
+    assert sorted(rows_of(rescored)) == sorted(rows_of(result))
     saved = Segmentation.load(warehouse.table("models/shopper_segments"))
-    assert result.where(saved.segment() != F.col("segment")).isEmpty()
+    assert Segmentation.fit(result.repartition(3)) == saved
 
 
 @pytest.mark.parametrize(("revenues", "segments"), [([-5, 0], 1), ([0, 1000, 1001, 1002, 9], 5)])

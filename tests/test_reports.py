@@ -14,7 +14,9 @@ from tillscope.channels import queries as channel_jobs
 from tillscope.cli import main
 from tillscope.experiments import conversion
 from tillscope.experiments import queries as experiment_jobs
+from tillscope.functions.display import dollars
 from tillscope.funnels import gate, reports
+from tillscope.plans.queries import sql_over_shop_tables
 from tillscope.sources.extracts import Extracts, literal_table
 
 SESSION_USERS = {100: 1, 101: 1, 102: 2, 103: 3, 104: 4, 105: 5, 106: 2}
@@ -162,6 +164,46 @@ def test_tied_channels_go_to_opposite_ends_as_best_and_worst(spark, small):
     )
 
 
+def test_the_default_budget_on_a_thousand_users(spark, shop):
+    channels = {
+        "email": (249, "9305.13"),
+        "organic": (233, "8561.96"),
+        "social": (256, "8900.25"),
+        "paid_search": (262, "9906.62"),
+    }
+    signups = [name for name, (users, _) in channels.items() for _ in range(users)]
+    booked = [(signups.index(name), Decimal(revenue)) for name, (_, revenue) in channels.items()]
+    folder = shop(
+        users=records("user_id acquisition_channel", *enumerate(signups)),
+        orders=records("order_id user_id revenue", *[(user, user, paid) for user, paid in booked]),
+    )
+    report = channel_jobs.channel_report(spark, folder)
+    assert rows_of(report.select("acquisition_channel", dollars("cac"), "cac_rank", "profit")) == [
+        ("email", "$1.20", 1, Decimal("9005.13")),
+        ("organic", "$2.15", 2, Decimal("8061.96")),
+        ("social", "$3.12", 3, Decimal("8100.25")),
+        ("paid_search", "$7.63", 4, Decimal("7906.62")),
+    ]
+    winners = acquisition.highlights(report).select("highlight", "acquisition_channel")
+    assert dict(rows_of(winners)) == {
+        "best_cac": "email",
+        "worst_cac": "paid_search",
+        "top_profit": "email",
+        "top_revenue": "paid_search",
+    }
+
+
+def test_an_analysts_statement_can_use_table_names_without_the_prefix(spark, small):
+    statement = """
+        WITH goals AS (SELECT 'CA' AS state, 4 AS goal UNION SELECT 'TX', 6 UNION SELECT 'TX', 6)
+        SELECT g.state, count(*) / g.goal
+        FROM goals g JOIN users u ON u.state = g.state JOIN sessions s ON s.user_id = u.user_id
+        GROUP BY g.state, g.goal;
+    """
+    found = sql_over_shop_tables(spark, small.folder, statement, prefix="")
+    assert_rows(found, [("CA", 0.5), ("TX", 0.5)])
+
+
 def test_report_jobs_also_store_the_variants_and_the_highlights(spark, small, warehouse):
     experiment_jobs.experiment_report(spark, small.folder, warehouse.location)
     channel_jobs.channel_report(spark, small.folder, warehouse.location)

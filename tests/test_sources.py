@@ -64,6 +64,15 @@ def test_a_commit_file_is_never_replaced(spark, tmp_path):
     assert folder.read_text("1.json") == "first é"
 
 
+def test_a_write_that_was_overtaken_fails_rather_than_lose_rows(spark, warehouse, monkeypatch):
+    slow, fast = warehouse.table("numbers"), warehouse.table("numbers")
+    fast.append(spark.range(1))
+    monkeypatch.setattr(slow, "_save", lambda *_: fast.append(spark.range(1, 2)))
+    with pytest.raises(FileExistsError):
+        slow.append(spark.range(2, 3))
+    assert_rows(warehouse.table("numbers").read(), [(0,), (1,)])
+
+
 def test_upserts_win_in_order_before_and_after_compaction(spark, tmp_path):
     table, expected = KeyedTable(spark, str(tmp_path / "t"), ["id"], max_overlays=2), {}
     for version in range(5):
@@ -103,6 +112,8 @@ def test_csv_export_loses_nothing_and_replaces_the_one_before(spark, frame, tmp_
     export.replace(sessions)
 
     assert_rows(export.read(), rows_of(sessions))
+    assert_rows(export.read().select("device_type"), zip(AWKWARD_TEXT))
+    assert export.read().count() == len(AWKWARD_TEXT)
     files = list(Path(export.folders[0]).glob("*/*.csv"))
     months = {file.parent.name.removeprefix("month=") for file in files}
     assert months == {"undated", "2026-03", "2026-11", "1582-10", "0001-01", "9999-12"}
@@ -125,6 +136,17 @@ def test_database_keeps_values_and_rows_whatever_the_ids(spark, frame):
         assert_rows(database.read("orders", orders.schema, "order_id"), 2 * rows_of(orders))
 
 
+def test_a_database_load_with_doubled_rows_is_done_again(spark, monkeypatch):
+    write, rows = jdbc.Database._write, spark.range(3)
+    deliveries = iter([rows.union(rows), rows])
+    monkeypatch.setattr(
+        jdbc.Database, "_write", lambda db, table, _, mode: write(db, table, next(deliveries), mode)
+    )
+    with jdbc.embedded_database(spark) as database:
+        database.replace("numbers", rows)
+        assert_rows(database.read("numbers", rows.schema, "id"), zip(range(3)))
+
+
 def test_database_login_comes_from_the_environment(spark, monkeypatch):
     # The address and password are made up for this test.
     monkeypatch.setenv(jdbc.PASSWORD_VARIABLE, "made-up")

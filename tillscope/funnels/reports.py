@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
-from itertools import combinations
+from itertools import product
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -24,7 +24,7 @@ from tillscope.funnels.stages import (
     stage_flags,
     with_step_rates,
 )
-from tillscope.operators.joins import union_all
+from tillscope.operators.joins import spread, union_all
 from tillscope.preparation.events import is_event, with_user_and_product
 
 # The cube's dimensions, each with the flag that says whether a row is grouped by it.
@@ -87,22 +87,24 @@ def cube(
 ) -> DataFrame:
     """The basic funnel for every subset of the dimensions, with each session once per row.
 
-    Events are reduced to one row per session and cell before the subsets multiply them.
+    Events are reduced to one row per session and cell, and partitioned by session. Only then do
+    the subsets multiply them, so unlike with `DataFrame.cube`, the copies are never shuffled.
     """
     stages = {name: holds for name, holds in gated_stages().items() if name in basic_stages()}
     columns, flags = list(dimensions), list(dimensions.values())
     subsets = [
-        ["session_id", *subset]
-        for size in range(len(columns) + 1)
-        for subset in combinations(columns, size)
+        F.struct(*[F.lit(grouped).alias(flag) for flag, grouped in zip(flags, subset)])
+        for subset in product([False, True], repeat=len(flags))
     ]
-    grouped = [(F.grouping(column) == 0).alias(flag) for column, flag in dimensions.items()]
     sessions = (
         with_user_and_product(stage_flags(events, *_UNIT), users, products)
         .groupBy("session_id", *columns)
         .agg(*reached(stages))
-        .groupingSets(subsets, "session_id", *columns)
-        .agg(*grouped, *reached_in_any(stages))
+        .transform(spread, "session_id")
+        .select("*", F.inline(F.array(*subsets)))
+        .withColumns({name: F.when(F.col(flag), F.col(name)) for name, flag in dimensions.items()})
+        .groupBy("session_id", *flags, *columns)
+        .agg(*reached_in_any(stages))
     )
     grand_total = events.sparkSession.range(1).select(*[F.lit(False).alias(f) for f in flags])
     return count_sessions(union_all([sessions, grand_total]), stages, [*flags, *columns])

@@ -50,7 +50,7 @@ def daily_spend(ad_spend: DataFrame) -> DataFrame:
     """Each paying channel's `spend` on every `day` of the ledger, and its `usual_spend`."""
     lines = ledger(ad_spend).where(all_present("spend_date", "channel", "cost"))
     return (
-        union_all([lines, every_day(lines, "channel", "spend_date")])
+        union_all([lines, every_day(lines, "channel", "spend_date", max_gap=_MEMORY_DAYS)])
         .groupBy("channel", F.col("spend_date").alias("day"))
         .agg(F.greatest(as_double(F.sum("cost")), F.lit(0.0)).alias("spend"))
         .withColumn("usual_spend", F.avg("spend").over(Window.partitionBy("channel")))

@@ -1,8 +1,14 @@
-"""Learning and scoring jobs over the extracts in one folder. Models are saved under `output`."""
+"""Learning and scoring jobs over the extracts in one folder.
+
+A job saves its model under `output`. Given an earlier run's output as `trained`, it only scores.
+"""
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from datetime import date
+from functools import partial
+from typing import TypeVar
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,32 +16,57 @@ from pyspark.sql import functions as F
 from tillscope.audience.facts import user_facts
 from tillscope.functions.clock import reading
 from tillscope.models import marketing_mix, propensity, uplift, user_value
+from tillscope.models.rates import RateModel
 from tillscope.models.segments import MEASURES, Segmentation
 from tillscope.sources.extracts import Extracts
 from tillscope.sources.warehouse import Warehouse
 
 DEFAULT_CUTOFF = "2026-06-01"
 
+Model = TypeVar("Model", RateModel, Segmentation)
+
+
+def _model(
+    spark: SparkSession,
+    name: str,
+    kind: type[Model],
+    fit: Callable[[], Model],
+    output: str | None,
+    trained: str | None,
+) -> Model:
+    table = Warehouse(spark, trained or output).table(f"models/{name}")
+    if not trained:
+        fit().save(table)
+    return kind.load(table)
+
 
 def purchase_propensity(
-    spark: SparkSession, data_dir: str, output: str | None = None, cutoff: str = DEFAULT_CUTOFF
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    trained: str | None = None,
+    cutoff: str = DEFAULT_CUTOFF,
 ) -> DataFrame:
     """Learn from the sessions before a date how likely an order is, and score the later ones."""
     shop = Extracts(spark, data_dir)
     is_past = F.col("session_start") < reading(cutoff)
-    model = propensity.fit(shop.sessions.where(is_past), shop.users, shop.orders)
-    model.save(Warehouse(spark, output).table("models/purchase_propensity"))
+    fit = partial(propensity.fit, shop.sessions.where(is_past), shop.users, shop.orders)
+    model = _model(spark, "purchase_propensity", RateModel, fit, output, trained)
     scored = propensity.score(model, shop.sessions.where(~is_past), shop.users)
     return propensity.with_ordered(scored, shop.orders).select("session_id", "ordered", "score")
 
 
 def forecast_user_value(
-    spark: SparkSession, data_dir: str, output: str | None = None, cutoff: str = DEFAULT_CUTOFF
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    trained: str | None = None,
+    cutoff: str = DEFAULT_CUTOFF,
 ) -> DataFrame:
     """Each user's predicted revenue over the four weeks from a date, beside the actual."""
     shop, today = Extracts(spark, data_dir), date.fromisoformat(cutoff)
-    model = user_value.fit(shop.users, shop.sessions, shop.orders, today)
-    model.save(Warehouse(spark, output).table("models/user_value"))
+    fit = partial(user_value.fit, shop.users, shop.sessions, shop.orders, today)
+    model = _model(spark, "user_value", RateModel, fit, output, trained)
     predicted = user_value.predict(model, shop.users, shop.sessions, shop.orders, today)
     return user_value.with_actual_revenue(predicted, shop.orders, today).select(
         "user_id", "acquisition_channel", "actual_revenue", "predicted_revenue"
@@ -50,12 +81,14 @@ def treatment_uplift(
     return uplift.treatment_uplift(shop.assignments, shop.users, shop.orders, experiment)
 
 
-def shopper_segments(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def shopper_segments(
+    spark: SparkSession, data_dir: str, output: str | None = None, trained: str | None = None
+) -> DataFrame:
     """Every user's segment, one of five found from activity and spending."""
     shop = Extracts(spark, data_dir)
     users = user_facts(shop.users, shop.sessions, shop.orders).select("user_id", *MEASURES)
-    model = Segmentation.fit(users)
-    model.save(Warehouse(spark, output).table("models/shopper_segments"))
+    fit = partial(Segmentation.fit, users)
+    model = _model(spark, "shopper_segments", Segmentation, fit, output, trained)
     return users.withColumn("segment", model.segment())
 
 

@@ -114,6 +114,9 @@ def _topped_up(points: DataFrame, centres: list[Point], k: int) -> list[Point]:
 def _settled_centres(points: DataFrame, k: int) -> list[Point]:
     """Lloyd's algorithm. Each step also counts the users that the step before it moved."""
     point = F.col("point")
+    axes = [point[axis] for axis in range(len(MEASURES))]
+    # Rounding must not move the centre of a lone point, or its close neighbour could take it over.
+    centre = F.array(*[F.greatest(F.min(x), F.least(F.max(x), _mean(x))) for x in axes])
     earlier, centres = [], _topped_up(points, [], k)
     while centres:
         moved = _nearest(point, earlier) != F.col("segment")
@@ -121,7 +124,7 @@ def _settled_centres(points: DataFrame, k: int) -> list[Point]:
             points.withColumn("segment", _nearest(point, centres))
             .groupBy("segment")
             .agg(
-                F.array(*[_mean(point[axis]) for axis in range(len(MEASURES))]).alias("centre"),
+                centre.alias("centre"),
                 F.sum("users").alias("users"),
                 sum_where(moved, "users").alias("moved"),
             )

@@ -6,8 +6,18 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def every_day(rows: DataFrame, series: str, date: str) -> DataFrame:
-    """Each value of `series` with every date from the earliest to the latest in all of `rows`."""
-    calendar = rows.agg(F.sequence(F.min(date), F.max(date))).scalar()
-    with_calendar = rows.select(series).distinct().withColumn(date, calendar)
+def every_day(rows: DataFrame, series: str, date: str, max_gap: int | None = None) -> DataFrame:
+    """Each value of `series` with every date from the earliest to the latest in all of `rows`.
+
+    With `max_gap`, a stretch in which no series has a row is filled for only that many days, so
+    that one stray date does not add centuries.
+    """
+    if max_gap is None:
+        calendar = rows.agg(F.sequence(F.min(date), F.max(date)))
+    else:
+        reach = F.explode(F.sequence(date, F.date_add(date, max_gap))).alias("reached")
+        reached = rows.select(date).distinct().select(date, reach)
+        days = reached.agg(F.collect_set("reached").alias("days"), F.max(date).alias("last"))
+        calendar = days.select(F.filter("days", lambda day: day <= F.col("last")))
+    with_calendar = rows.select(series).distinct().withColumn(date, calendar.scalar())
     return with_calendar.withColumn(date, F.explode(date))

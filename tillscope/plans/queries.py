@@ -132,11 +132,15 @@ def prepare_catalog(spark: SparkSession, data_dir: str, output: str | None = Non
 
 
 def sql_over_shop_tables(
-    spark: SparkSession, data_dir: str, statement: str | None = None
+    spark: SparkSession, data_dir: str, statement: str | None = None, prefix: str = schemas.PREFIX
 ) -> DataFrame:
-    """Run SQL text over the six shop tables; by default, an activity summary per state."""
-    statement = statement or plain_sql(sql_over_shop_tables)
-    return adhoc.run_sql(spark, statement, Extracts(spark, data_dir).shop_tables())
+    """Run SQL text over the six shop tables; by default, an activity summary per state.
+
+    With an empty `prefix`, a statement can call the tables `users`, `sessions` and so on.
+    """
+    tables = Extracts(spark, data_dir).shop_tables()
+    tables |= {schemas.with_prefix(name, prefix): rows for name, rows in tables.items()}
+    return adhoc.run_sql(spark, statement or plain_sql(sql_over_shop_tables), tables)
 
 
 def text_file_round_trip(

@@ -49,7 +49,7 @@ class Extracts:
 
     def table(self, name: str) -> DataFrame:
         """A fresh scan of the named table or feed."""
-        if self.folder.startswith("jdbc:"):
+        if str(self.folder).startswith("jdbc:"):
             return Database.at(self.spark, self.folder).read_shop_table(name)
         return scan_table(self.spark, self.folder, name)
 

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import os
 import uuid
-from collections.abc import Iterator, Mapping
+from collections.abc import Callable, Iterator, Mapping
 from contextlib import closing, contextmanager
 from dataclasses import dataclass, field
 
@@ -20,6 +20,8 @@ PREFIX_SETTING = "spark.tillscope.jdbc.tablePrefix"
 USER_VARIABLE = "TILLSCOPE_DB_USER"
 PASSWORD_VARIABLE = "TILLSCOPE_DB_PASSWORD"
 
+_LOAD_ATTEMPTS = 3
+
 # Derby reports that it has dropped a database by raising this SQL state.
 _DERBY_DROPPED = "08006"
 
@@ -47,18 +49,23 @@ class Database:
 
     def replace(self, table: str, rows: DataFrame) -> None:
         """Empty the table, keeping its definition, and then insert the rows."""
-        self._write(table, rows, "overwrite")
+        self._until_exact({table: rows}, lambda: self._write(table, rows, "overwrite"))
 
     def replace_shop_tables(self, tables: Mapping[str, DataFrame]) -> None:
         """Reload shop tables, given parents first, without ever breaking a foreign key.
 
         Tables with foreign keys cannot be truncated, so their rows are deleted, children first.
         """
-        for name, rows in reversed(tables.items()):
-            self.append(self._shop_table(name), rows.limit(0))
-            self.execute(f"DELETE FROM {self._shop_table(name)}")
-        for name, rows in tables.items():
-            self.append(self._shop_table(name), rows)
+        contents = {self._shop_table(name): rows for name, rows in tables.items()}
+
+        def reload() -> None:
+            for table, rows in reversed(contents.items()):
+                self.append(table, rows.limit(0))
+                self.execute(f"DELETE FROM {table}")
+            for table, rows in contents.items():
+                self.append(table, rows)
+
+        self._until_exact(contents, reload)
 
     def read_shop_table(self, name: str) -> DataFrame:
         """One of the six shop tables, read in parallel ranges of its key."""
@@ -99,8 +106,18 @@ class Database:
             )
         return reader.load().select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in schema])
 
+    def _until_exact(self, contents: Mapping[str, DataFrame], load: Callable[[], None]) -> None:
+        """Load again if row counts are off, as when a lost task had committed before its retry."""
+        expected = {table: rows.count() for table, rows in contents.items()}
+        for _ in range(_LOAD_ATTEMPTS):
+            load()
+            found = {t: self.query(f"SELECT COUNT(*) AS n FROM {t}").first()[0] for t in contents}
+            if found == expected:
+                return
+        raise RuntimeError(f"the database holds {found} rows instead of {expected}")
+
     def _shop_table(self, name: str) -> str:
-        return name.replace("shop_", self.spark.conf.get(PREFIX_SETTING, "shop_"))
+        return schemas.with_prefix(name, self.spark.conf.get(PREFIX_SETTING, schemas.PREFIX))
 
     def _reader(self) -> DataFrameReader:
         options = {

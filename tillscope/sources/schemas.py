@@ -15,6 +15,7 @@ _DATE = T.DateType()
 _TIME = T.TimestampNTZType()
 _MONEY = T.DecimalType(10, 2)
 
+PREFIX = "shop_"
 USERS = "shop_users"
 PRODUCTS = "shop_products"
 ASSIGNMENTS = "experiment_assignments"
@@ -147,6 +148,11 @@ def extract_schema(table: str) -> T.StructType:
     return _unconstrained(**columns)
 
 
+def with_prefix(table: str, prefix: str) -> str:
+    """A shop table's name in a system that uses another prefix, or none, in place of `shop_`."""
+    return table.replace(PREFIX, prefix)
+
+
 def _constraint(table: str, name: str) -> dict:
     return {f.name: f.metadata[name] for f in SHOP_TABLES[table] if name in f.metadata}
 

@@ -4,7 +4,8 @@ Spark's overwrite mode deletes a table before it writes the new one, so a stoppe
 hole. Here Spark always writes a new folder, and a small commit file then names the folders that
 make up the table, together with how far the writer got. Readers follow the newest commit.
 
-A table has one writer at a time. Nothing is ever deleted; `stale_folders` lists what can go.
+A write fails if another was committed while it ran. Nothing is ever deleted; `stale_folders` lists
+what can go.
 """
 
 from __future__ import annotations
@@ -35,6 +36,17 @@ class Draft:
     rejected: DataFrame
 
 
+@dataclass(frozen=True)
+class _Commit:
+    version: int
+    schema: StructType
+    folders: list[str]
+    progress: dict
+
+
+_NOT_CREATED = _Commit(0, StructType(), [], {})
+
+
 class StoredTable:
     """A table at `path`. Every write matches columns by name."""
 
@@ -42,54 +54,57 @@ class StoredTable:
         self.spark = spark
         self.path = path.rstrip("/")
         self._commits = Folder(spark, f"{self.path}/commits")
+        self._last_seen = _NOT_CREATED
 
     def exists(self) -> bool:
         """Whether the table has been created."""
-        return bool(self._commit_names())
+        return self._head() is not _NOT_CREATED
 
     @property
     def schema(self) -> StructType:
         """The stored definition, including each column's constraints."""
-        return StructType.fromJson(self._head()["schema"])
+        return self._existing_head().schema
 
     @property
     def progress(self) -> dict:
         """What the writer noted with its last commit, such as a batch number; empty at first."""
-        return self._head()["progress"] if self.exists() else {}
+        return dict(self._head().progress)
 
     @property
     def folders(self) -> list[str]:
         """The folders that hold the current rows, oldest first, for tools that read files."""
-        return [self._data_path(name) for name in self._head()["folders"]]
+        return [self._data_path(name) for name in self._existing_head().folders]
 
     def stale_folders(self) -> list[str]:
         """Folders of earlier or unfinished writes. They can go once no running job uses them."""
-        live = {name.partition("/")[0] for name in self._head()["folders"]}
+        live = {name.partition("/")[0] for name in self._head().folders}
         present = Folder(self.spark, f"{self.path}/data").names()
         return [self._data_path(name) for name in present if name not in live]
 
     def read(self) -> DataFrame:
         """The rows as of now. Later writes do not change the returned frame."""
-        return self._scan(self.folders, self.schema)
+        head = self._existing_head()
+        return self._scan(head.folders, head.schema)
 
     def create(self, schema: StructType, rows: DataFrame | None = None) -> None:
         """Declare the table, empty or with its first rows, unless it exists already."""
         if not self.exists():
-            self._commit(schema, [] if rows is None else [self._write(rows, schema)], {})
+            folders = [] if rows is None else [self._write(rows, schema)]
+            self._commit(_NOT_CREATED, schema, folders, {})
 
     def replace(self, rows: DataFrame, **progress: object) -> None:
-        """Make `rows` the whole contents. A new table takes its definition from them."""
-        schema = self.schema if self.exists() else rows.schema
-        self._commit(schema, [self._write(rows, schema)], progress)
+        """Make `rows` the whole contents. If their columns or types differ, so will the table's."""
+        head = self._head()
+        declared = {field.name: field.dataType.simpleString() for field in head.schema}
+        schema = head.schema if declared == dict(rows.dtypes) else rows.schema
+        self._commit(head, schema, [self._write(rows, schema)], progress)
 
     def append(self, rows: DataFrame, **progress: object) -> None:
         """Add `rows` to the contents. A new table takes its definition from them."""
-        if not self.exists():
-            self.replace(rows, **progress)
-            return
-        head, schema = self._head(), self.schema
-        folders = [*head["folders"], self._write(rows, schema)]
-        self._commit(schema, folders, {**head["progress"], **progress})
+        head = self._head()
+        schema = rows.schema if head is _NOT_CREATED else head.schema
+        folders = [*head.folders, self._write(rows, schema)]
+        self._commit(head, schema, folders, {**head.progress, **progress})
 
     def append_missing(self, rows: DataFrame, key: Sequence[str]) -> None:
         """Append the rows whose key is not stored yet, so that repeating a load adds nothing."""
@@ -108,15 +123,12 @@ class StoredTable:
             [f"{name}/{part}"] if written.has(part) else []
             for part in ("verdict=accepted", "verdict=rejected")
         )
-        accepted, rejected = (
-            self._scan([self._data_path(part) for part in parts], rows.schema)
-            for parts in (good, bad)
-        )
-        return Draft(good, accepted, rejected)
+        return Draft(good, self._scan(good, rows.schema), self._scan(bad, rows.schema))
 
     def publish(self, draft: Draft, **progress: object) -> None:
         """Make a draft's accepted rows the whole contents."""
-        self._commit(self.schema, draft.folders, progress)
+        head = self._existing_head()
+        self._commit(head, head.schema, draft.folders, progress)
 
     def _save(self, rows: DataFrame, folder: str) -> None:
         rows.write.parquet(folder)
@@ -126,7 +138,7 @@ class StoredTable:
 
     def _scan(self, folders: Sequence[str], schema: StructType) -> DataFrame:
         if folders:
-            return self._load(folders, schema)
+            return self._load([self._data_path(name) for name in folders], schema)
         nulls = [F.lit(None).cast(field.dataType).alias(field.name) for field in schema]
         return self.spark.range(0).select(*nulls).where(F.lit(False))
 
@@ -139,25 +151,35 @@ class StoredTable:
     def _data_path(self, name: str) -> str:
         return f"{self.path}/data/{name}"
 
-    def _commit_names(self) -> list[str]:
-        return [name for name in self._commits.names() if name.endswith(".json")]
-
-    def _head(self) -> dict:
-        names = self._commit_names()
-        if not names:
+    def _head(self) -> _Commit:
+        """The newest commit. Versions have no gaps, so a few probes find it without a listing."""
+        version, stride = self._last_seen.version, 1
+        while stride:
+            if self._commits.has(_commit_file(version + stride)):
+                version, stride = version + stride, stride * 2
+            else:
+                stride //= 2
+        if version > self._last_seen.version:
+            stored = json.loads(self._commits.read_text(_commit_file(version)))
+            self._last_seen = _Commit(version, StructType.fromJson(stored.pop("schema")), **stored)
+        return self._last_seen
+
+    def _existing_head(self) -> _Commit:
+        head = self._head()
+        if head is _NOT_CREATED:
             raise FileNotFoundError(f"there is no table at {self.path}")
-        return json.loads(self._commits.read_text(names[-1]))
+        return head
+
+    def _commit(
+        self, base: _Commit, schema: StructType, folders: list[str], progress: dict
+    ) -> None:
+        contents = {"schema": schema.jsonValue(), "folders": folders, "progress": progress}
+        self._commits.create_text(_commit_file(base.version + 1), json.dumps(contents))
+        _log.info("committed version %d of %s", base.version + 1, self.path)
+
 
-    def _commit(self, schema: StructType, folders: Sequence[str], progress: dict) -> None:
-        version = self._head()["version"] + 1 if self.exists() else 0
-        commit = {
-            "version": version,
-            "schema": schema.jsonValue(),
-            "folders": list(folders),
-            "progress": progress,
-        }
-        self._commits.create_text(f"{version:012d}.json", json.dumps(commit))
-        _log.info("committed version %d of %s", version, self.path)
+def _commit_file(version: int) -> str:
+    return f"{version:012d}.json"
 
 
 class KeyedTable(StoredTable):
@@ -185,8 +207,8 @@ class KeyedTable(StoredTable):
             self.append(changes, **progress)
 
     def _layers(self) -> list[DataFrame]:
-        schema = self.schema
-        return [self._scan([folder], schema) for folder in self.folders] or [self._scan([], schema)]
+        head = self._existing_head()
+        return [self._scan([name], head.schema) for name in head.folders] or [super().read()]
 
     def _overlaid(self, layers: Sequence[DataFrame]) -> DataFrame:
         base, *overlays = layers

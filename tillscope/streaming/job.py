@@ -3,7 +3,8 @@
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame
@@ -68,6 +69,15 @@ def add_to_totals(table: StoredTable, changes: DataFrame, key: Sequence[str], nu
     table.replace(table.read().unionByName(changes).groupBy(*key).agg(*sums), batch=number)
 
 
+@contextmanager
+def cached(rows: DataFrame) -> Iterator[DataFrame]:
+    """Keep rows that one batch uses several times. A lost block is simply computed again."""
+    try:
+        yield rows.persist()
+    finally:
+        rows.unpersist()
+
+
 def arrival_delay() -> Column:
     """How long after it happened an event was received."""
     return F.col("received_at") - F.col("event_timestamp")

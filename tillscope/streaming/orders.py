@@ -16,9 +16,8 @@ from tillscope.operators.joins import lookup, union_all
 from tillscope.operators.ordered import along, following, previous
 from tillscope.plans.merge import CurrentOrders
 from tillscope.preparation.events import is_event
-from tillscope.sources.folders import materialize
 from tillscope.sources.warehouse import Warehouse
-from tillscope.streaming.job import StreamingJob, awaits
+from tillscope.streaming.job import StreamingJob, awaits, cached
 
 _PURCHASE = ["event_id", "session_id", "event_timestamp"]
 _ORDER = ["order_id", "session_id", "order_timestamp", "revenue"]
@@ -74,16 +73,17 @@ class PurchaseOrderMatch(StreamingJob):
         new_orders = batch.where(all_present("order_id")).select(*_ORDER)
         if awaits(self.orders, number):
             self.orders.append(new_orders, batch=number)
-        if awaits(self.matches, number):
-            purchases = batch.where(all_present("event_id"))
-            if self.matches.exists():
-                stored = self.matches.read()
-                reopened = self._near(stored, "event_timestamp", new_orders, "order_timestamp")
-                purchases = union_all([purchases, reopened])
-            due = materialize(purchases.select(*_PURCHASE).distinct())
-            orders = self._near(self.orders.read(), "order_timestamp", due, "event_timestamp")
-            matches = nearest_orders(due, materialize(orders), self.tolerance)
-            self.matches.upsert(matches, batch=number)
+        if not awaits(self.matches, number):
+            return
+        purchases = batch.where(all_present("event_id"))
+        if self.matches.exists():
+            stored = self.matches.read()
+            reopened = self._near(stored, "event_timestamp", new_orders, "order_timestamp")
+            purchases = union_all([purchases, reopened])
+        with cached(purchases.select(*_PURCHASE).distinct()) as due:
+            nearby = self._near(self.orders.read(), "order_timestamp", due, "event_timestamp")
+            with cached(nearby) as orders:
+                self.matches.upsert(nearest_orders(due, orders, self.tolerance), batch=number)
 
     def result(self) -> DataFrame:
         return self.matches.read()
@@ -124,15 +124,15 @@ class ChannelProfit(StreamingJob):
     def commit(self, batch: DataFrame, number: int) -> None:
         if not awaits(self.orders.table, number):
             return
-        revisions = materialize(self.orders.revisions(batch))
-        # The totals go first: after a stop, the orders still show what the batch replaces.
-        if awaits(self.channels, number):
-            entries = union_all(
-                revisions.select(f"{version}.*", F.lit(sign).alias("sign"))
-                for version, sign in (("before", -1), ("after", 1))
-            )
-            self.channels.replace(self._adjusted(self.channels.read(), entries), batch=number)
-        self.orders.table.upsert(revisions.select("after.*"), batch=number)
+        with cached(self.orders.revisions(batch)) as revisions:
+            # The totals go first: after a stop, the orders still show what the batch replaces.
+            if awaits(self.channels, number):
+                entries = union_all(
+                    revisions.select(f"{version}.*", F.lit(sign).alias("sign"))
+                    for version, sign in (("before", -1), ("after", 1))
+                )
+                self.channels.replace(self._adjusted(self.channels.read(), entries), batch=number)
+            self.orders.table.upsert(revisions.select("after.*"), batch=number)
 
     def result(self) -> DataFrame:
         return self.channels.read().drop("priced_orders")

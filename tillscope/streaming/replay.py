@@ -6,9 +6,10 @@ import json
 import uuid
 from dataclasses import dataclass
 from datetime import timedelta
+from itertools import chain, pairwise, starmap, zip_longest
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
 
 from tillscope.functions.clock import slot_of
 from tillscope.operators.batches import batch_limits
@@ -32,46 +33,69 @@ class History:
 def replay(job: StreamingJob, *histories: History, batches: int = 3) -> None:
     """Deliver each history to a landing folder in `batches` parts, and run the job after each.
 
-    The job resumes from its checkpoint every time. A stopped replay can be started again: it keeps
-    its first division into parts, and skips the parts that have landed.
+    The job resumes from its checkpoint every time. A later replay skips the parts that have landed,
+    and goes on with whatever has arrived in the histories since.
     """
     landings = [
-        _Landing(history, job.warehouse.path(f"landing/{job.name}/{n}"), batches)
+        _Landing(history, job.warehouse.path(f"landing/{job.name}/{n}"))
         for n, history in enumerate(histories)
     ]
-    for part in range(batches):
-        for landing in landings:
-            landing.deliver(part)
+    turns = list(zip_longest(*[landing.outstanding(batches) for landing in landings]))
+    # With nothing left to deliver, the job may still have a landed part to take in.
+    for parts in turns or [()]:
+        for landing, part in zip(landings, parts):
+            if part:
+                landing.deliver(part)
         query = job.start(*[landing.stream() for landing in landings], availableNow=True)
         query.awaitTermination()
 
 
+class _Part(NamedTuple):
+    """The rows that arrived later than `after`, up to and including `through`."""
+
+    after: int | None
+    through: int
+
+    @property
+    def name(self) -> str:
+        return f"through_{self.through}"
+
+
 class _Landing:
-    """The folder in which the parts of one history arrive, each whole or not at all."""
+    """The folder in which the parts of one history arrive, each whole or not at all.
 
-    _LIMITS = "limits.json"
+    Spark does not read entries whose names begin with an underscore.
+    """
 
-    def __init__(self, history: History, path: str, parts: int):
+    def __init__(self, history: History, path: str):
         self._history, self._path = history, path
         self._folder = Folder(history.rows.sparkSession, path)
-        if not self._folder.has(self._LIMITS):
-            limits = batch_limits(history.rows, history.arrival, parts)
-            self._folder.create_text(self._LIMITS, json.dumps(limits))
-        self._limits = json.loads(self._folder.read_text(self._LIMITS))
 
-    def deliver(self, part: int) -> None:
-        name, draft = f"part-{part}", f"draft-{uuid.uuid4().hex}"
-        if not self._folder.has(name):
-            self._history.rows.where(self._in_part(part)).write.parquet(f"{self._path}/{draft}")
-            self._folder.rename(draft, name)
+    def outstanding(self, batches: int) -> list[_Part]:
+        """The parts still to land. Rows that no earlier replay planned for form `batches` more."""
+        present = self._folder.names()
+        plans = [json.loads(self._folder.read_text(n)) for n in present if n.startswith("_limits")]
+        limits = sorted(chain(*plans))
+        unplanned = self._later_than(max(limits, default=None))
+        further = batch_limits(unplanned, self._history.arrival, batches)
+        if not plans and not further:
+            # An empty history still makes one batch, in which the job creates its tables.
+            self._history.rows.write.parquet(f"{self._path}/nothing", mode="append")
+        self._folder.create_text(f"_limits_{len(plans)}.json", json.dumps(further))
+        parts = starmap(_Part, pairwise([None, *limits, *further]))
+        return [part for part in parts if part.name not in present]
+
+    def deliver(self, part: _Part) -> None:
+        draft = f"_draft_{uuid.uuid4().hex}"
+        rows = self._later_than(part.after).where(self._history.arrival <= part.through)
+        rows.write.parquet(f"{self._path}/{draft}")
+        self._folder.rename(draft, part.name)
 
     def stream(self) -> DataFrame:
         rows = self._history.rows
-        return rows.sparkSession.readStream.schema(rows.schema).parquet(f"{self._path}/part-*")
-
-    def _in_part(self, part: int) -> Column:
-        if part >= len(self._limits):
-            return F.lit(False)
-        arrival = self._history.arrival
-        after_previous = arrival > self._limits[part - 1] if part else F.lit(True)
-        return after_previous & (arrival <= self._limits[part])
+        reader = rows.sparkSession.readStream.schema(rows.schema)
+        return reader.parquet(self._path, recursiveFileLookup=True)
+
+    def _later_than(self, arrival: int | None) -> DataFrame:
+        rows = self._history.rows
+        return rows if arrival is None else rows.where(self._history.arrival > arrival)
