@@ -25,11 +25,7 @@ def spark():
             # A zone with daylight saving exposes any code that lets it touch a clock reading.
             "spark.sql.session.timeZone": "America/Los_Angeles",
             "spark.driver.memory": "3g",
-            # The tests' queries are too short to repay the JVM's optimizing compiler.
-            "spark.driver.extraJavaOptions": (
-                "-Duser.timezone=America/Los_Angeles"
-                " -XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=400m"
-            ),
+            "spark.driver.extraJavaOptions": "-Duser.timezone=America/Los_Angeles",
         },
     )
     session.sparkContext.setLogLevel("ERROR")

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from datetime import datetime
 from decimal import Decimal
 
 import pytest
@@ -79,6 +80,12 @@ def test_hourly_funnel_waits_a_full_day_and_then_forgets(warehouse, frame, deliv
     assert query.lastProgress.stateOperators[0].numRowsTotal == 2
 
 
+def test_the_first_watermark_discards_no_reading_however_early(warehouse, frame, deliver):
+    job = HourlyFunnel(warehouse, frame("products", [{"product_id": 1}]))
+    deliver(job, events=[event(1, VIEW, datetime.min)])
+    assert_rows(job.result().select("hour_start", "views"), [(datetime.min, 1)])
+
+
 def test_a_session_is_new_only_to_the_windows_it_was_not_in_yet(warehouse, frame, deliver):
     job = SourceTraffic(warehouse, frame("sessions", [{"session_id": 1}]))
     purchase = event(1, BUY, T0)

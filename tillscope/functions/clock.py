@@ -11,6 +11,8 @@ from datetime import timedelta
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+_SECOND = timedelta(seconds=1)
+
 
 def reading(text: str) -> Column:
     """A clock reading from ISO text."""
@@ -63,9 +65,10 @@ def slot_start(slot: Column | str, width: timedelta) -> Column:
 def slot_instant(slot: Column | str, width: timedelta) -> Column:
     """A zoned timestamp that advances in step with slots, as watermarks require.
 
-    Slots count from year 1, so this lies after 1970, where a new stream's watermark starts.
+    A new stream's watermark starts at 1970 and discards anything earlier, so slot 0 lies in 1971.
     """
-    return F.timestamp_seconds(_column(slot) * int(width.total_seconds()))
+    year = timedelta(days=365)
+    return F.timestamp_seconds(_column(slot) * (width // _SECOND) + year // _SECOND)
 
 
 def within_calendar(time: Column) -> Column:

@@ -24,7 +24,7 @@ from tillscope.funnels.stages import (
     stage_flags,
     with_step_rates,
 )
-from tillscope.operators.joins import spread, union_all
+from tillscope.operators.joins import union_all
 from tillscope.preparation.events import is_event, with_user_and_product
 
 # The cube's dimensions, each with the flag that says whether a row is grouped by it.
@@ -100,7 +100,7 @@ def cube(
         with_user_and_product(stage_flags(events, *_UNIT), users, products)
         .groupBy("session_id", *columns)
         .agg(*reached(stages))
-        .transform(spread, "session_id")
+        .repartition("session_id")
         .select("*", F.inline(F.array(*subsets)))
         .withColumns({name: F.when(F.col(flag), F.col(name)) for name, flag in dimensions.items()})
         .groupBy("session_id", *flags, *columns)

@@ -3,19 +3,25 @@
 from __future__ import annotations
 
 import json
+import threading
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
 from datetime import timedelta
 from itertools import chain, pairwise, starmap, zip_longest
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 
 from tillscope.functions.clock import slot_of
 from tillscope.operators.batches import batch_limits
 from tillscope.sources.folders import Folder
 from tillscope.streaming.job import StreamingJob
 
+_PARTITIONS_SETTING = "spark.sql.shuffle.partitions"
+_STARTING = threading.Lock()
+
 
 @dataclass(frozen=True)
 class History:
@@ -40,16 +46,34 @@ def replay(job: StreamingJob, *histories: History, batches: int = 3) -> None:
         _Landing(history, job.warehouse.path(f"landing/{job.name}/{n}"))
         for n, history in enumerate(histories)
     ]
+    files = sum(len(history.rows.inputFiles()) for history in histories)
     turns = list(zip_longest(*[landing.outstanding(batches) for landing in landings]))
     # With nothing left to deliver, the job may still have a landed part to take in.
     for parts in turns or [()]:
         for landing, part in zip(landings, parts):
             if part:
                 landing.deliver(part)
-        query = job.start(*[landing.stream() for landing in landings], availableNow=True)
+        with _partitions_for(job.warehouse.spark, files):
+            query = job.start(*[landing.stream() for landing in landings], availableNow=True)
         query.awaitTermination()
 
 
+@contextmanager
+def _partitions_for(spark: SparkSession, files: int) -> Iterator[None]:
+    """Lower the shuffle partitions to what the input or the cores can use, while a query starts.
+
+    A stateful query keeps the number it starts with, and each partition writes files every batch.
+    """
+    with _STARTING:
+        configured = spark.conf.get(_PARTITIONS_SETTING)
+        useful = max(files, spark.sparkContext.defaultParallelism)
+        spark.conf.set(_PARTITIONS_SETTING, min(useful, int(configured)))
+        try:
+            yield
+        finally:
+            spark.conf.set(_PARTITIONS_SETTING, configured)
+
+
 class _Part(NamedTuple):
     """The rows that arrived later than `after`, up to and including `through`."""
 
