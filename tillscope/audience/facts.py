@@ -12,7 +12,7 @@ from tillscope.domain import STAGE_FLAGS
 from tillscope.functions.clock import date_of, seconds_from
 from tillscope.functions.labels import all_present, is_true
 from tillscope.functions.numbers import as_double, money, money_sum, or_zero
-from tillscope.funnels.stages import flag_stages, reached, reached_in_any
+from tillscope.funnels.stages import event_flags, reached, reached_in_any
 from tillscope.preparation.events import distinct_events
 
 
@@ -32,7 +32,7 @@ def session_facts(
     activity = (
         distinct_events(events, "session_id", "product_id", "event_type")
         .groupBy("session_id", "product_id")
-        .agg(F.count("*").alias("events"), *reached(flag_stages()))
+        .agg(F.count("*").alias("events"), *reached(event_flags()))
         .groupBy("session_id")
         .agg(
             F.sum("events").alias("events"),

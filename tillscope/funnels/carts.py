@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tillscope.domain import ADD, PURCHASE
 from tillscope.functions.labels import all_present
 from tillscope.functions.numbers import money
-from tillscope.funnels.stages import stage_flags
+from tillscope.funnels.stages import flags_per
 from tillscope.operators.joins import union_all
 from tillscope.operators.ordered import along, following
 from tillscope.operators.ranking import top_k
@@ -26,7 +26,7 @@ def _cart_events(events: DataFrame) -> DataFrame:
 def leakiest_products(events: DataFrame, products: DataFrame, k: int = 10) -> DataFrame:
     """Per product type, the `k` products that lose the most value between cart and purchase."""
     losses = (
-        stage_flags(_cart_events(events), *_CART)
+        flags_per(_cart_events(events), *_CART)
         .where("added")
         .groupBy("product_id")
         .agg(F.count("*").alias("carts"), F.count_if(~F.col("purchased")).alias("lost_carts"))

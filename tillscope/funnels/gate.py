@@ -9,7 +9,7 @@ from tillscope.domain import AWAITING_DEALER, DEALER_FORM, FINAL_STATUSES, PURCH
 from tillscope.functions.clock import date_of
 from tillscope.functions.labels import all_present, first_that_applies, is_true
 from tillscope.functions.numbers import money
-from tillscope.funnels.stages import stage_flags
+from tillscope.funnels.stages import flags_per
 from tillscope.operators.joins import lookup
 from tillscope.preparation.events import distinct_events, is_event
 
@@ -25,7 +25,7 @@ def strict_flags(events: DataFrame, products: DataFrame) -> DataFrame:
     added = F.col("viewed") & F.col("added")
     past_gate = added & (F.col("ffl_submitted") | ~regulated)
     return (
-        stage_flags(events.where(all_present(*_PAIR)), *_PAIR)
+        flags_per(events.where(all_present(*_PAIR)), *_PAIR)
         .join(products, "product_id")
         .select(
             *_PAIR,

@@ -19,7 +19,7 @@ from tillscope.domain import (
 from tillscope.functions.inference import Proportion, pooled_z
 from tillscope.functions.labels import all_present, is_one_of, translate
 from tillscope.functions.numbers import ratio, sum_where
-from tillscope.funnels.stages import stage_flags
+from tillscope.funnels.stages import flags_per
 from tillscope.preparation.events import is_event, with_user_and_product
 
 # The restricted factor is sought between exp(-64) and exp(64), by halving the step this often.
@@ -71,7 +71,7 @@ def observed_steps(
     """
     unit = ["session_id", "user_id", "product_id"]
     usable = events.where(is_event(VIEW, ADD, PURCHASE) & all_present(*unit))
-    viewers = stage_flags(usable, *unit).where("viewed")
+    viewers = flags_per(usable, *unit).where("viewed")
     steps = F.stack(F.lit(2), F.lit("add"), "views", "adds", F.lit("purchase"), "adds", "purchases")
     return (
         with_user_and_product(viewers, users, products)

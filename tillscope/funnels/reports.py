@@ -16,12 +16,12 @@ from tillscope.funnels.stages import (
     Stages,
     basic_stages,
     count_sessions,
-    flag_stages,
+    event_flags,
+    flags_per,
     gated_stages,
     reached,
     reached_in_any,
     sessions_per_stage,
-    stage_flags,
     with_step_rates,
 )
 from tillscope.operators.joins import union_all
@@ -44,7 +44,7 @@ def _countable(events: DataFrame, stages: Stages) -> DataFrame:
 def funnel_counts(events: DataFrame, stages: Stages | None = None) -> DataFrame:
     """One row with the sessions in each stage; by default those that viewed, added and bought."""
     stages = stages or basic_stages()
-    return sessions_per_stage(_countable(events, stages), stages)
+    return sessions_per_stage(_countable(events.withColumns(event_flags()), stages), stages)
 
 
 def funnel_report(
@@ -56,8 +56,8 @@ def funnel_report(
     session counts in every segment it touches, so segments do not add up to the whole.
     """
     if not by:
-        events = _countable(events, flag_stages())
-    known = with_user_and_product(stage_flags(events, *_UNIT), users, products)
+        events = _countable(events, event_flags())
+    known = with_user_and_product(flags_per(events, *_UNIT), users, products)
     return with_step_rates(sessions_per_stage(known, gated_stages(), by))
 
 
@@ -90,14 +90,13 @@ def cube(
     Events are reduced to one row per session and cell, and partitioned by session. Only then do
     the subsets multiply them, so unlike with `DataFrame.cube`, the copies are never shuffled.
     """
-    stages = {name: holds for name, holds in gated_stages().items() if name in basic_stages()}
-    columns, flags = list(dimensions), list(dimensions.values())
+    stages, columns, flags = basic_stages(), list(dimensions), list(dimensions.values())
     subsets = [
         F.struct(*[F.lit(grouped).alias(flag) for flag, grouped in zip(flags, subset)])
         for subset in product([False, True], repeat=len(flags))
     ]
     sessions = (
-        with_user_and_product(stage_flags(events, *_UNIT), users, products)
+        with_user_and_product(flags_per(events, *_UNIT), users, products)
         .groupBy("session_id", *columns)
         .agg(*reached(stages))
         .repartition("session_id")
@@ -115,7 +114,7 @@ def by_experiment_arm(assignments: DataFrame, events: DataFrame, products: DataF
     stages, arm = gated_stages(), ["experiment_name", "variant"]
     day = date_of("event_timestamp").alias("event_date")
     sessions = (
-        stage_flags(_countable(events, flag_stages()), *_UNIT, day)
+        flags_per(_countable(events, event_flags()), *_UNIT, day)
         .join(products, "product_id")
         .join(assignments, "user_id")
         .where(F.col("event_date") >= F.col("assignment_date"))

@@ -1,7 +1,8 @@
 """Funnel stages, and exact counts of the sessions that reach them.
 
-A stage is a named condition on an event. Stages are independent: neither the order of events nor
-the presence of earlier stages matters, so a rate between two stages can exceed 1.
+Events carry four flags (`viewed`, `added` and so on), and so does any group of them. A stage is a
+named condition on such a row. Stages are independent: neither the order of events nor the presence
+of earlier stages matters, so a rate between two stages can exceed 1.
 """
 
 from __future__ import annotations
@@ -11,7 +12,7 @@ from collections.abc import Iterable, Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillscope.domain import ADD, PURCHASE, STAGE_FLAGS, VIEW
+from tillscope.domain import STAGE_FLAGS
 from tillscope.functions.labels import all_present, is_true
 from tillscope.functions.numbers import ratio
 from tillscope.preparation.events import is_event
@@ -28,18 +29,18 @@ STEP_RATES = {
 }
 
 
-def flag_stages() -> Stages:
-    """Whether an event is a view, an add, a dealer form or a purchase, under the flags' names."""
+def event_flags() -> Stages:
+    """The flags of a single event, from its type."""
     return {flag: is_event(event_type) for flag, event_type in STAGE_FLAGS.items()}
 
 
 def basic_stages() -> Stages:
     """View, add and purchase, which the event log alone can tell."""
-    return {"views": is_event(VIEW), "adds": is_event(ADD), "purchases": is_event(PURCHASE)}
+    return {"views": F.col("viewed"), "adds": F.col("added"), "purchases": F.col("purchased")}
 
 
 def gated_stages() -> Stages:
-    """The full funnel, for rows that have the stage flags and their product's `requires_ffl`."""
+    """The full funnel, for rows that also have their product's `requires_ffl`."""
     regulated = F.col("requires_ffl")
     return {
         "views": F.col("viewed"),
@@ -61,12 +62,12 @@ def reached_in_any(flags: Iterable[str]) -> list[Column]:
     return reached({name: F.col(name) for name in flags})
 
 
-def stage_flags(events: DataFrame, *by: Column | str) -> DataFrame:
+def flags_per(events: DataFrame, *by: Column | str) -> DataFrame:
     """One row per group of events, with the flags `viewed`, `added` and so on.
 
     Doing this before a join keeps repeated and copied events out of the join's shuffle.
     """
-    return events.groupBy(*by).agg(*reached(flag_stages()))
+    return events.groupBy(*by).agg(*reached(event_flags()))
 
 
 def count_sessions(flags: DataFrame, stages: Iterable[str], by: Sequence[str] = ()) -> DataFrame:

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tillscope.functions.clock import date_of, reading
 from tillscope.functions.labels import all_present
-from tillscope.funnels.stages import basic_stages, reached, reached_in_any
+from tillscope.funnels.stages import basic_stages, event_flags, reached
 from tillscope.preparation.events import distinct_events
 from tillscope.sources.stored import StoredTable
 from tillscope.sources.warehouse import Warehouse
@@ -41,11 +41,13 @@ class DailyFunnel:
 
     def _restated_days(self) -> DataFrame:
         stages, seen = basic_stages(), self.sessions.read()
-        touched = seen.where(_unread_by(self.days)).select("event_date").distinct()
+        # As a list of constants, which the calendar bounds, the days let the scan skip all others.
+        new = seen.where(_unread_by(self.days))
+        touched = new.agg(F.collect_set(F.col("event_date").cast("string"))).first()[0]
         return (
-            seen.join(touched, "event_date", "left_semi")
+            seen.where(F.col("event_date").isin([date_of(F.lit(day)) for day in touched]))
             .groupBy("event_date", "session_id")
-            .agg(F.sum("events").alias("events"), *reached_in_any(stages))
+            .agg(F.sum("events").alias("events"), *reached(stages))
             .groupBy("event_date")
             .agg(
                 F.sum("events").alias("events"),
@@ -69,6 +71,7 @@ def _session_days(events: DataFrame) -> DataFrame:
         .agg(
             F.count("*").alias("events"),
             F.max("received_at").alias("received_at"),
-            *reached(basic_stages()),
+            *reached(event_flags()),
         )
+        .sortWithinPartitions("event_date")
     )

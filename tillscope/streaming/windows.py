@@ -17,7 +17,7 @@ from tillscope.domain import PURCHASE
 from tillscope.functions.clock import slot_instant, slot_of, slot_start
 from tillscope.functions.labels import all_present, is_true
 from tillscope.functions.numbers import or_zero
-from tillscope.funnels.stages import flag_stages, gated_stages
+from tillscope.funnels.stages import event_flags, gated_stages
 from tillscope.operators.joins import join_to_stream
 from tillscope.preparation.events import is_event
 from tillscope.sources.warehouse import Warehouse
@@ -54,7 +54,7 @@ class HourlyFunnel(StreamingJob):
         self.hours = warehouse.table("hourly_funnel")
 
     def transform(self, events: DataFrame) -> DataFrame:
-        flagged = events.where(is_on_time()).withColumns(flag_stages())
+        flagged = events.where(is_on_time()).withColumns(event_flags())
         # A stage that an event is not in leaves a null mark, which gets its hour listed.
         stages = [F.when(holds, stage) for stage, holds in gated_stages().items()]
         marks = (
