@@ -14,10 +14,11 @@ from tillscope.plans.merge import CurrentOrders
 from tillscope.plans.refresh import DailyFunnel
 from tillscope.streaming.carts import CartTimeouts
 from tillscope.streaming.experiments import ExperimentMonitor
+from tillscope.streaming.funnel import HourlyFunnel
 from tillscope.streaming.ingest import EventIngest
 from tillscope.streaming.orders import ChannelProfit, PurchaseOrderMatch
 from tillscope.streaming.replay import History, replay
-from tillscope.streaming.windows import HourlyFunnel, SourceTraffic
+from tillscope.streaming.traffic import SourceTraffic
 
 VIEW, ADD, BUY = "view_product", "add_to_cart", "purchase"
 
@@ -95,6 +96,18 @@ def test_a_session_is_new_only_to_the_windows_it_was_not_in_yet(warehouse, frame
     assert_rows(job.result(), [(at(hours=h), None, *values) for h, values in counts.items()])
 
 
+def test_traffic_remembers_a_session_as_long_as_a_straggler_can_share_a_window(
+    warehouse, frame, deliver
+):
+    job, now = SourceTraffic(warehouse, frame("sessions", [{"session_id": 1}])), at(hours=45)
+    deliver(job, events=[event(1, VIEW, T0), event(2, VIEW, now, session_id=2)])
+    deliver(job, events=[event(3, VIEW, at(hours=21), now), event(4, VIEW, at(days=9))])
+    deliver(job, events=[event(1, VIEW, T0)])
+    shared_window = job.result().where(f"window_start = '{at(hours=-2)}'")
+    assert_rows(shared_window.select("events", "sessions"), [(2, 1)])
+    assert_rows(job.recent.read().select("event_id"), [(4,)])
+
+
 def test_a_cart_alert_waits_for_a_delayed_purchase(warehouse, deliver):
     job, deadline = CartTimeouts(warehouse), at(hours=24, minutes=30)
     adds = [event(n, ADD, T0, session_id=n) for n in (1, 2)]

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
-from itertools import product
+from itertools import combinations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from tillscope.domain import ADD, PURCHASE, VIEW
 from tillscope.functions.clock import date_of
 from tillscope.functions.labels import all_present, any_of, is_true
-from tillscope.functions.numbers import ratio
+from tillscope.functions.numbers import ratio, sum_where
 from tillscope.funnels.stages import (
     Stages,
     basic_stages,
@@ -87,26 +87,34 @@ def cube(
 ) -> DataFrame:
     """The basic funnel for every subset of the dimensions, with each session once per row.
 
-    Events are reduced to one row per session and cell, and partitioned by session. Only then do
-    the subsets multiply them, so unlike with `DataFrame.cube`, the copies are never shuffled.
+    A session is summed up as the set of cells that it touched, which the cube's size bounds. Most
+    sessions look alike in that, so the subsets multiply one weighted example of each kind.
     """
     stages, columns, flags = basic_stages(), list(dimensions), list(dimensions.values())
+    cell = F.struct(*columns, *[holds.alias(name) for name, holds in stages.items()])
+    example = ["example", "sessions"]
     subsets = [
-        F.struct(*[F.lit(grouped).alias(flag) for flag, grouped in zip(flags, subset)])
-        for subset in product([False, True], repeat=len(flags))
+        [*example, *subset]
+        for size in range(len(columns) + 1)
+        for subset in combinations(columns, size)
     ]
-    sessions = (
+    grouped = [(F.grouping(column) == 0).alias(flag) for column, flag in dimensions.items()]
+    examples = (
         with_user_and_product(flags_per(events, *_UNIT), users, products)
-        .groupBy("session_id", *columns)
-        .agg(*reached(stages))
-        .repartition("session_id")
-        .select("*", F.inline(F.array(*subsets)))
-        .withColumns({name: F.when(F.col(flag), F.col(name)) for name, flag in dimensions.items()})
-        .groupBy("session_id", *flags, *columns)
-        .agg(*reached_in_any(stages))
+        .groupBy("session_id")
+        .agg(F.sort_array(F.collect_set(cell)).alias("cells"))
+        .groupBy("cells")
+        .agg(F.min("session_id").alias("example"), F.count("session_id").alias("sessions"))
+        .select(*example, F.inline("cells"))
+        .groupingSets(subsets, *example, *columns)
+        .agg(*grouped, *reached_in_any(stages))
     )
     grand_total = events.sparkSession.range(1).select(*[F.lit(False).alias(f) for f in flags])
-    return count_sessions(union_all([sessions, grand_total]), stages, [*flags, *columns])
+    return (
+        union_all([examples, grand_total])
+        .groupBy(*flags, *columns)
+        .agg(*[sum_where(F.col(stage), "sessions").alias(stage) for stage in stages])
+    )
 
 
 def by_experiment_arm(assignments: DataFrame, events: DataFrame, products: DataFrame) -> DataFrame:

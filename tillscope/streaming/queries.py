@@ -14,10 +14,11 @@ from tillscope.sources.extracts import Extracts
 from tillscope.sources.warehouse import Warehouse
 from tillscope.streaming.carts import CartTimeouts
 from tillscope.streaming.experiments import ExperimentMonitor
+from tillscope.streaming.funnel import HourlyFunnel
 from tillscope.streaming.ingest import EventIngest
 from tillscope.streaming.orders import ChannelProfit, PurchaseOrderMatch
 from tillscope.streaming.replay import History, replay
-from tillscope.streaming.windows import HourlyFunnel, SourceTraffic
+from tillscope.streaming.traffic import SourceTraffic
 
 
 def stream_event_ingest(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:

@@ -19,6 +19,7 @@ from tillscope.operators.batches import batch_limits
 from tillscope.sources.folders import Folder
 from tillscope.streaming.job import StreamingJob
 
+_FILES_PER_CORE = 2
 _PARTITIONS_SETTING = "spark.sql.shuffle.partitions"
 _STARTING = threading.Lock()
 
@@ -36,37 +37,40 @@ class History:
         return cls(events, slot_of("received_at", timedelta(seconds=1)))
 
 
-def replay(job: StreamingJob, *histories: History, batches: int = 3) -> None:
+def replay(job: StreamingJob, *histories: History, batches: int | None = None) -> None:
     """Deliver each history to a landing folder in `batches` parts, and run the job after each.
 
+    By default there are at least three parts, and enough that each gives a core only a few files.
     The job resumes from its checkpoint every time. A later replay skips the parts that have landed,
     and goes on with whatever has arrived in the histories since.
     """
+    spark = job.warehouse.spark
+    cores = spark.sparkContext.defaultParallelism
+    files = sum(len(history.rows.inputFiles()) for history in histories)
+    batches = batches or max(3, files // (cores * _FILES_PER_CORE))
     landings = [
         _Landing(history, job.warehouse.path(f"landing/{job.name}/{n}"))
         for n, history in enumerate(histories)
     ]
-    files = sum(len(history.rows.inputFiles()) for history in histories)
     turns = list(zip_longest(*[landing.outstanding(batches) for landing in landings]))
     # With nothing left to deliver, the job may still have a landed part to take in.
     for parts in turns or [()]:
         for landing, part in zip(landings, parts):
             if part:
                 landing.deliver(part)
-        with _partitions_for(job.warehouse.spark, files):
+        with _partitions_at_most(spark, max(cores, files // batches)):
             query = job.start(*[landing.stream() for landing in landings], availableNow=True)
         query.awaitTermination()
 
 
 @contextmanager
-def _partitions_for(spark: SparkSession, files: int) -> Iterator[None]:
-    """Lower the shuffle partitions to what the input or the cores can use, while a query starts.
+def _partitions_at_most(spark: SparkSession, useful: int) -> Iterator[None]:
+    """Lower the session's shuffle partitions to what a batch can use, while a query starts.
 
     A stateful query keeps the number it starts with, and each partition writes files every batch.
     """
     with _STARTING:
         configured = spark.conf.get(_PARTITIONS_SETTING)
-        useful = max(files, spark.sparkContext.defaultParallelism)
         spark.conf.set(_PARTITIONS_SETTING, min(useful, int(configured)))
         try:
             yield
