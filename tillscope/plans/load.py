@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 import uuid
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
+from concurrent.futures import Future, ThreadPoolExecutor
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -63,16 +65,32 @@ def reload_tables(warehouse: Warehouse, extracts: Mapping[str, DataFrame]) -> Da
     changes until all six have been checked.
     """
     create_tables(warehouse)
-    drafts: dict[str, Draft] = {}
-    for name in schemas.SHOP_TABLES:
-        parents = {parent: draft.accepted for parent, draft in drafts.items()}
+    load_id = uuid.uuid4().hex
+    staging: dict[str, Future[Draft]] = {}
+
+    def stage(name: str) -> Draft:
+        parents = {p: staging[p].result().accepted for p in schemas.foreign_keys(name).values()}
         screened = _screened(extracts[name], name, parents)
-        drafts[name] = warehouse.table(name).stage(screened, accept=F.col(REASON).isNull())
-    _require_sound_keys(drafts)
+        return warehouse.table(name).stage(screened, accept=F.col(REASON).isNull())
+
+    def set_aside(name: str) -> None:
+        warehouse.quarantine(name).replace(staging[name].result().rejected, load_id=load_id)
+
+    # A table waits only for its own parents, so that small ones do not leave the cluster idle.
+    with ThreadPoolExecutor(len(schemas.SHOP_TABLES)) as pool:
+
+        def start(step: Callable, name: str) -> Future:
+            # Spark hands back no decorator when its threads are not pinned to Python's.
+            inherit = inheritable_thread_target(warehouse.spark)
+            return pool.submit(inherit(step) if callable(inherit) else step, name)
+
+        for name in schemas.SHOP_TABLES:
+            staging[name] = start(stage, name)
+        drafts = {name: staged.result() for name, staged in staging.items()}
+        _require_sound_keys(drafts)
+        for quarantined in [start(set_aside, name) for name in drafts]:
+            quarantined.result()
 
-    load_id = uuid.uuid4().hex
-    for name, draft in drafts.items():
-        warehouse.quarantine(name).replace(draft.rejected, load_id=load_id)
     for name, draft in drafts.items():
         warehouse.table(name).publish(draft, load_id=load_id)
     return _row_accounts(warehouse, drafts)

@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, LongType, TimestampNTZType
 
 from tillscope.functions.labels import any_of, first_that_applies
-from tillscope.operators.joins import lookup
 from tillscope.sources import schemas
 from tillscope.sources.folders import materialize
 
@@ -30,21 +29,20 @@ def parse_event_lines(lines: DataFrame) -> DataFrame:
     are null unless the line is loaded. No line can make the parse fail.
     """
     parsed = materialize(_parse_each(lines))
-    reused_ids = materialize(
+    # Matching on the line, not on the event id, keeps the join even however often an id repeats.
+    first_lines = (
         parsed.where(F.col("outcome").isNull())
         .groupBy("event_id")
-        .agg(F.min("line_id").alias("_first_line"), F.count("*").alias("_lines"))
-        .where(F.col("_lines") > 1)
-    )
-    duplicate = F.when(F.col("line_id") > F.col("_first_line"), "duplicate_key")
-    screened = lookup(parsed, reused_ids, ["event_id"]).withColumn(
-        "outcome", F.coalesce("outcome", duplicate, F.lit(LOADED))
+        .agg(F.min("line_id").alias("line_id"))
+        .select("line_id", F.lit(LOADED).alias("_if_first"))
     )
+    outcome = F.coalesce("outcome", "_if_first", F.lit("duplicate_key"))
+    screened = parsed.join(first_lines, "line_id", "left").withColumn("outcome", outcome)
     event = [
         F.when(F.col("outcome") == LOADED, F.col(name)).alias(name)
         for name in schemas.column_names(schemas.EVENTS)
     ]
-    return screened.select(*lines.columns, "outcome", *event)
+    return materialize(screened.select(*lines.columns, "outcome", *event))
 
 
 def _parse_each(lines: DataFrame) -> DataFrame:
