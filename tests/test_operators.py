@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import random
+from datetime import date
+from itertools import product
 
 import numpy as np
 import pytest
@@ -12,6 +14,7 @@ from pyspark.sql import functions as F
 from tests.comparing import assert_rows, rows_of
 from tillscope.operators import ordered
 from tillscope.operators.batches import batch_limits
+from tillscope.operators.calendar import every_day
 from tillscope.operators.chains import expected_gain
 from tillscope.operators.components import connected_components
 from tillscope.operators.joins import join_null_safe, join_to_stream, lookup
@@ -61,6 +64,23 @@ def test_along_cuts_a_hot_group_even_within_one_instant(spark):
     assert largest < 60_000
 
 
+def test_slices_do_not_depend_on_how_the_input_is_partitioned(spark, settings):
+    rows, measures = skewed(spark, 3000), {"before": ordered.previous("value")}
+    with settings({ordered.SLICE_ROWS_SETTING: "20"}):
+        first, again = (
+            rows_of(ordered.along(layout, ["key"], ["time", "id"], measures).select("id", "slice"))
+            for layout in (rows, rows.repartition(5))
+        )
+    assert len({number for _, number in first}) > 20
+    assert_rows(again, first)
+
+
+def test_a_stray_date_adds_no_more_days_than_the_gap_limit(spark):
+    rows = table(spark, "series string, day date", [("a", "1900-01-01"), (None, "2026-03-08")])
+    days = [date(1900, 1, 1), date(1900, 1, 2), date(2026, 3, 8)]
+    assert_rows(every_day(rows, "series", "day", max_gap=1), product(["a", None], days))
+
+
 def test_lookup_lets_spark_split_a_hot_key_beside_an_aggregation(spark, settings):
     facts = skewed(spark, 60_000).withColumn("key", F.col("key") * F.col("id"))
     totals = facts.groupBy("key").agg(F.count("*").alias("rows"))

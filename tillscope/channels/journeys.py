@@ -23,8 +23,9 @@ from tillscope.operators.ordered import along, following, sum_before
 from tillscope.sources.extracts import literal_table
 from tillscope.sources.folders import materialize
 
-# Up to this many sources, the chain is a small matrix and is simply inverted.
-DENSE_SOURCES = 500
+# Up to this many sources and distinct moves, the chain is a small matrix and is simply inverted.
+DENSE_SOURCES = 3000
+_DENSE_MOVES = 250_000
 
 
 def markov_attribution(
@@ -38,7 +39,8 @@ def markov_attribution(
         )
     )
     sources = moves.groupBy("state").agg(F.sum("weight").alias("sessions"))
-    solved = _invert(moves) if sources.count() <= dense_sources else _iterate(moves, sources)
+    is_small = sources.count() <= dense_sources and moves.count() <= _DENSE_MOVES
+    solved = _invert(moves) if is_small else _iterate(moves, sources)
 
     # A chain fitted to whole journeys reproduces their totals: per journey, it expects the
     # observed sessions of each source and the observed conversions.

@@ -1,6 +1,7 @@
 """Learning and scoring jobs over the extracts in one folder.
 
-A job saves its model under `output`. Given an earlier run's output as `trained`, it only scores.
+A job that takes `output` saves its model there. Given an earlier run's output as `trained`, it
+skips the fit and only scores.
 """
 
 from __future__ import annotations

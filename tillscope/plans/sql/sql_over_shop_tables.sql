@@ -5,9 +5,12 @@ WITH assigned AS (
 ), visits AS (
     SELECT user_id, count(*) AS sessions FROM shop_sessions GROUP BY user_id
 ), adds AS (
-    SELECT DISTINCT event_id, user_id, product_id FROM shop_events WHERE event_type = 'add_to_cart'
+    SELECT user_id, product_id, count(DISTINCT event_id) AS events
+    FROM shop_events
+    WHERE event_type = 'add_to_cart'
+    GROUP BY user_id, product_id
 ), carts AS (
-    SELECT e.user_id, count(*) AS regulated_adds
+    SELECT e.user_id, sum(e.events) AS regulated_adds
     FROM adds AS e
     JOIN shop_products AS p ON p.product_id = e.product_id
     WHERE p.requires_ffl
