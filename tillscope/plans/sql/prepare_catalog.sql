@@ -8,8 +8,9 @@ WITH typed AS (
             WHEN product_id IS NULL THEN 'null_key'
             WHEN length(caliber) > 20 OR length(product_type) > 50 OR length(manufacturer) > 50
                 THEN 'too_long'
-            WHEN NOT isnan(price) AND abs(price) >= 99999999.995
-                OR NOT isnan(cost) AND abs(cost) >= 99999999.995 THEN 'out_of_range'
+            -- NaN is told by its text, because DuckDB can optimise isnan() on Parquet to false.
+            WHEN price::VARCHAR NOT LIKE '%nan' AND abs(price) >= 99999999.995
+                OR cost::VARCHAR NOT LIKE '%nan' AND abs(cost) >= 99999999.995 THEN 'out_of_range'
         END AS reject_reason
     FROM catalog_feed
 )
