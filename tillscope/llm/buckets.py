@@ -30,20 +30,22 @@ _TILE_SIDE = 128
 
 
 def linked_groups(
-    sketches: DataFrame, texts: DataFrame, plausible: PairTest, similar: PairTest
+    nodes: DataFrame,
+    texts_of: Callable[[DataFrame], DataFrame],
+    plausible: PairTest,
+    similar: PairTest,
 ) -> DataFrame:
     """The components of linked nodes, as `star_components` gives them.
 
-    `sketches` is a staged table with one row per `node`, its `buckets` (an array of keys) and a
-    small `sketch`. `texts` has a `text` for each node. Two nodes are linked if they share a
-    bucket, their sketches are `plausible` and their texts are `similar`.
+    `nodes` is a staged table with one row per `node`, its `buckets` (an array of keys) and a small
+    `sketch`. `texts_of` gives the `node` and `text` for some of those rows. Two nodes are linked
+    if they share a bucket, their sketches are `plausible` and their texts are `similar`.
     """
-    members = stage(_followers(sketches))
-    involved = members.select(F.explode(F.array("node", "first")).alias("node")).distinct()
-    involved = broadcast_if_few(materialize(involved))
-    sketches = materialize(sketches.select("node", "sketch").join(involved, "node", "left_semi"))
-    texts = texts.select("node", "text").join(involved, "node", "left_semi")
-    texts = stage(texts.dropDuplicates(["node"]))
+    members = stage(_followers(nodes))
+    named = materialize(members.select(F.explode(F.array("node", "first")).alias("node")).distinct())
+    involved = materialize(nodes.drop("buckets").join(broadcast_if_few(named), "node", "left_semi"))
+    sketches = involved.select("node", "sketch")
+    texts = stage(texts_of(involved).groupBy("node").agg(F.any_value("text").alias("text")))
 
     spokes = members.select(F.col("node").alias("high"), F.col("first").alias("low")).distinct()
     stars = star_components(_passing(_passing(spokes, sketches, plausible), texts, similar))
@@ -105,11 +107,11 @@ def _across_groups(
         )
 
     a, b = F.col("a"), F.col("b")
-    once = (a.group != b.group) & (~a.outsider | (a.node < b.node))
+    new = (a.group != b.group) & (~a.outsider | (a.node < b.node))
     return (
         tiled(unsettled, "rows", "columns", "a")
         .join(tiled(unsettled.where(outsider), "columns", "rows", "b"), ["bucket", "rows", "columns"])
-        .where(once & plausible(a.sketch, b.sketch))
+        .where(new & plausible(a.sketch, b.sketch))
         .select(F.greatest(a.node, b.node).alias("high"), F.least(a.node, b.node).alias("low"))
         .distinct()
     )

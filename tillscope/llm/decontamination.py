@@ -18,7 +18,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillscope.llm.staging import broadcast_if_few
+from tillscope.llm.staging import broadcast_if_few, once
 from tillscope.sources.folders import materialize
 
 _WORD = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
@@ -84,9 +84,8 @@ def _row_key(docs: DataFrame) -> Column:
 
 
 def _words() -> Column:
-    """The words of `text`. The generator keeps Spark from inlining the split into each lambda."""
     lowered = F.translate("text", string.ascii_uppercase, string.ascii_lowercase)
-    return F.explode(F.array(F.regexp_extract_all(lowered, F.lit(_WORD), 0))).alias("words")
+    return once(F.regexp_extract_all(lowered, F.lit(_WORD), 0)).alias("words")
 
 
 def _overlaps(

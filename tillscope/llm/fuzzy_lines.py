@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillscope.llm.buckets import linked_groups
-from tillscope.llm.staging import broadcast_if_few, stage
+from tillscope.llm.staging import broadcast_if_few, once, stage
 from tillscope.operators.joins import lookup
 from tillscope.sources.folders import materialize
 
@@ -27,13 +27,13 @@ _LETTER = r"\p{L}\p{N}\p{M}"
 # Any gap between words that is not already a single space.
 _UNTIDY_GAP = rf"[^{_LETTER}](?:[^{_LETTER}]+|(?<! ))"
 
-# One 64-bit sum counts the votes for four bits, in lanes of 16 bits. Words are hashed to fewer
-# features than a lane can count, so no line is long enough to overflow one.
-_LANES = 4
-_LANE_BITS = 16
-_EACH_LANE = 0x0001_0001_0001_0001
-_FEATURES = 2**15 - 1
-_MAJORITY_BIT = 14
+# One 64-bit sum counts the votes for eight bits, in a byte each. A line with more distinct words
+# than a byte can count is represented by those of lowest hash. They lie all over the line and are
+# the same in its near copies, so this costs no recall.
+_LANES = 8
+_EACH_LANE = 0x0101_0101_0101_0101
+_VOTERS = 127
+_MAJORITY_BIT = 6
 
 
 @dataclass(frozen=True)
@@ -41,8 +41,8 @@ class SimHash:
     """Link lines that agree in one of `blocks` blocks and are `min_percent` alike by edits.
 
     Edit similarity is one minus the Levenshtein distance over the longer line's length. Unrelated
-    lines share a block by chance; beyond a billion distinct lines, add four `block_bits` for each
-    sixteenfold growth to keep that rare.
+    lines share a block by chance; beyond a billion distinct lines, raise `block_bits` to 40 or 48 to
+    keep that rare.
     """
 
     min_percent: int = 80
@@ -53,29 +53,38 @@ class SimHash:
         if self.blocks < 1 or not 0 < self.min_percent <= 100:
             raise ValueError("blocks must be positive and min_percent from 1 to 100")
         if self.block_bits % _LANES or not 0 < self.block_bits <= 64:
-            raise ValueError("block_bits must be a multiple of 4, from 4 to 64")
+            raise ValueError("block_bits must be a multiple of 8, from 8 to 64")
 
     def fingerprints(self, lines: DataFrame) -> DataFrame:
-        """The `blocks` of the SimHash of each `node`'s normalised `text`."""
-        per_block = self.block_bits // _LANES
-        counters = range(self.blocks * per_block)
-        features = F.transform(F.split("text", " "), lambda w: F.pmod(F.hash(w), F.lit(_FEATURES)))
-        votes = lines.select("node", F.explode(F.array_distinct(features)).alias("feature"))
-        bits = {f"bits_{n}": F.xxhash64(F.lit(n), "feature") for n in counters[::_LANE_BITS]}
-
-        def majorities(counter: int) -> str:
-            shift = counter % _LANE_BITS
-            tally = f"sum((bits_{counter - shift} >>> {shift}) & {_EACH_LANE})"
-            # With this padding, a lane reaches the majority bit once over half the votes are in.
-            padding = f"({2**_MAJORITY_BIT - 1} - count(*) div 2) * {_EACH_LANE}"
-            won = f"(({tally} + {padding}) >>> {_MAJORITY_BIT}) & {_EACH_LANE}"
-            return f"(({won}) << {counter % per_block})"
+        """Replace each distinct row's normalised `text` by `sketch`, the blocks of its SimHash."""
+        keys = lines.drop("text").columns
+        words = F.array_distinct(F.transform(F.split("text", " "), lambda word: F.xxhash64(word)))
+        lowest = F.slice(F.sort_array("words"), 1, _VOTERS)
+        voters = F.when(F.size("words") > _VOTERS, lowest).otherwise(F.col("words"))
 
+        per_block = self.block_bits // _LANES
+        counters = [divmod(n, _LANES) for n in range(self.blocks * per_block)]
+        ballots = {f"ballot_{n}": F.xxhash64(F.lit(n), "voter") for n, _ in counters}
+        tallies = [F.expr(f"sum((ballot_{n} >>> {bit}) & {_EACH_LANE})") for n, bit in counters]
+        # With this padding, a lane reaches the majority bit once over half the votes are in.
+        padding = F.expr(f"({2**_MAJORITY_BIT - 1} - count(*) div 2) * {_EACH_LANE}")
+        majorities = [
+            f"((((tallies[{n}] + padding) >>> {_MAJORITY_BIT}) & {_EACH_LANE}) << {n % per_block})"
+            for n in range(len(counters))
+        ]
         blocks = [
-            F.expr(" | ".join(map(majorities, counters[start : start + per_block])))
-            for start in counters[::per_block]
+            F.expr(" | ".join(majorities[start : start + per_block]))
+            for start in range(0, len(counters), per_block)
         ]
-        return votes.withColumns(bits).groupBy("node").agg(F.array(*blocks).alias("blocks"))
+        return (
+            lines.select(*keys, words.alias("words"))
+            .select(*keys, F.explode(voters).alias("voter"))
+            .withColumns(ballots)
+            .groupBy(*keys)
+            .agg(F.array(*tallies).alias("tallies"), padding.alias("padding"))
+            .withColumn("tallies", once(F.col("tallies")))
+            .select(*keys, F.array(*blocks).alias("sketch"))
+        )
 
     def plausible(self, a: Column, b: Column) -> Column:
         """Whether two SimHashes differ in at most a quarter of their bits; chance gives half."""
@@ -106,24 +115,25 @@ def surviving_lines(docs: DataFrame, simhash: SimHash = SimHash()) -> DataFrame:
 
     `version` is a hash of the document's text, which tells apart rows that share an id.
     """
+    texts = docs.where(F.col("doc_id").isNotNull()).select(
+        "doc_id", F.xxhash64("text").alias("version"), "text"
+    )
     place = F.struct("doc_id", "version", "line_number")
-    occurrences = (
-        docs.where(F.col("doc_id").isNotNull())
-        .select("doc_id", F.xxhash64("text").alias("version"), "text")
-        .select("doc_id", "version", F.posexplode(F.split("text", "\n")).alias("line_number", "line"))
-        .select(place.alias("place"), F.explode(F.array(normalised(F.col("line")))).alias("text"))
+    distinct = (
+        texts.select("*", F.posexplode(F.split("text", "\n")).alias("line_number", "line"))
+        .select(place.alias("place"), once(normalised(F.col("line"))).alias("text"))
         .where(F.col("text") != "")
+        .groupBy(F.xxhash64("text").alias("node"))
+        .agg(F.min("place").alias("place"), F.any_value("text").alias("text"))
     )
-    lines = stage(
-        occurrences.groupBy(F.xxhash64("text").alias("node")).agg(
-            F.min("place").alias("place"), F.any_value("text").alias("text")
-        )
-    )
-    keys = F.transform("blocks", lambda block, number: F.xxhash64(number, block))
-    sketches = stage(simhash.fingerprints(lines)).select(
-        "node", keys.alias("buckets"), F.col("blocks").alias("sketch")
+    lines = stage(simhash.fingerprints(distinct))
+    keys = [F.xxhash64(F.lit(n), F.col("sketch")[n]) for n in range(simhash.blocks)]
+    stars = linked_groups(
+        lines.withColumn("buckets", F.array(*keys)),
+        lambda wanted: _line_texts(texts, wanted),
+        simhash.plausible,
+        simhash.similar,
     )
-    stars = linked_groups(sketches, lines, simhash.plausible, simhash.similar)
 
     members = stars.select(F.explode(F.array("high", "low")).alias("node"), "low").distinct()
     placed = lines.select("node", "place").join(broadcast_if_few(materialize(members)), "node")
@@ -132,6 +142,19 @@ def surviving_lines(docs: DataFrame, simhash: SimHash = SimHash()) -> DataFrame:
     return lines.join(broadcast_if_few(materialize(later)), "node", "left_anti").select("place.*")
 
 
+def _line_texts(texts: DataFrame, wanted: DataFrame) -> DataFrame:
+    """Read the `wanted` lines from their documents again, which is cheaper than storing all."""
+    by_document = wanted.groupBy("place.doc_id", "place.version").agg(
+        F.collect_list(F.struct("node", "place.line_number")).alias("wanted")
+    )
+    return (
+        texts.join(broadcast_if_few(by_document, counted=wanted), ["doc_id", "version"])
+        .withColumn("lines", once(F.split("text", "\n")))
+        .select("lines", F.inline("wanted"))
+        .select("node", normalised(F.get("lines", "line_number")).alias("text"))
+    )
+
+
 def deduplicate_lines(docs: DataFrame, simhash: SimHash = SimHash()) -> DataFrame:
     """Every row of `docs`, with repeated lines taken out of `text`.
 
@@ -163,8 +186,8 @@ def deduplicate_lines(docs: DataFrame, simhash: SimHash = SimHash()) -> DataFram
     )
     return (
         rows.join(kept.hint("shuffle_hash"), ["doc_id", "version"], "left")
-        .withColumn("lines", F.explode(F.array(F.split("row.text", "\n"))))
+        .withColumn("lines", once(F.split("row.text", "\n")))
         .withColumn("numbers", numbers)
-        .select(cleaned.alias("row"))
+        .select(once(cleaned).alias("row"))
         .select("row.*")
     )

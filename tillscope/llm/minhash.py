@@ -199,7 +199,11 @@ def _classified(docs: DataFrame, minhash: MinHash) -> DataFrame:
             F.any_value("sketch").alias("sketch"),
         )
     )
-    stars = linked_groups(classes, texts, minhash.plausible, minhash.similar)
+
+    def texts_of(wanted: DataFrame) -> DataFrame:
+        return texts.join(broadcast_if_few(wanted.select("node")), "node", "left_semi")
+
+    stars = linked_groups(classes, texts_of, minhash.plausible, minhash.similar)
     grouped = with_component(classes.select("digest", "node", "first_id"), stars, "node", "group")
     firsts = grouped.groupBy("group").agg(F.min("first_id").alias("component_id"))
     components = lookup(grouped, firsts, ["group"]).select("digest", "component_id")

@@ -5,8 +5,18 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillscope.llm import decontamination, fuzzy_lines, minhash, packing, sharding
-from tillscope.llm.tables import read_table
+from tillscope.llm import (
+    decontamination,
+    fuzzy_lines,
+    main_text,
+    minhash,
+    neighbours,
+    packing,
+    quality,
+    sharding,
+    toxicity,
+)
+from tillscope.llm.tables import ratings, read_table
 from tillscope.llm.token_counts import with_token_counts
 from tillscope.llm.tokenizer_files import tokenizer_path
 
@@ -17,6 +27,9 @@ PACKING_TOKENIZER = "word_bpe_49k.json"
 SEQUENCE_TOKENS = 2048
 END_OF_DOCUMENT = 0
 
+NEIGHBOURS = 20
+QUERY_EVERY = 20
+
 SHARDS = 24
 RECORD_HEADER_BYTES = 8
 
@@ -37,6 +50,14 @@ def benchmark_contamination(spark: SparkSession, sf_dir: str) -> DataFrame:
     )
 
 
+def document_quality(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each document's expected quality grade, its chance of being good, and whether it is kept."""
+    docs = read_table(spark, sf_dir, "documents")
+    model = quality.fit_quality(docs, ratings(spark, sf_dir, "quality"))
+    graded = quality.with_quality(docs, model)
+    return graded.select("doc_id", "expected_grade", "tail_probability", "kept")
+
+
 def token_counts(spark: SparkSession, sf_dir: str, tokenizers: str | None = None) -> DataFrame:
     """Each document's bytes and tokens, and whether it exceeds a 1,024-token context."""
     counted = with_token_counts(
@@ -74,6 +95,13 @@ def packing_manifest(docs: DataFrame, tokenizers: str | None = None) -> DataFram
     return packing.pack(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"), SEQUENCE_TOKENS)
 
 
+def nearest_neighbours(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """For every twentieth embedding, the 20 others found with the largest inner product."""
+    vectors = read_table(spark, sf_dir, "embeddings")
+    queries = vectors.where(F.col("vec_id") % QUERY_EVERY == 0)
+    return neighbours.nearest_neighbours(vectors, queries, NEIGHBOURS)
+
+
 def mixture_shards(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each document's place in 24 shards of equal row counts that all have the source mixture."""
     content = F.coalesce("text", F.lit("")).cast("binary")
@@ -91,3 +119,19 @@ def mixture_shards(spark: SparkSession, sf_dir: str) -> DataFrame:
         F.lit(None).cast("int").alias("grown_shard"),
         "source",
     )
+
+
+def toxicity_severity(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each document's expected severity, its chance of being toxic, and whether it is flagged."""
+    docs = read_table(spark, sf_dir, "documents")
+    model = toxicity.fit_severity(docs, ratings(spark, sf_dir, "toxic"))
+    graded = toxicity.with_severity(docs, model)
+    return graded.select("doc_id", "expected_severity", "toxic_probability", "toxic")
+
+
+def page_text(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The article of each web page, without menus, adverts, comments or markup."""
+    pages = read_table(spark, sf_dir, "pages")
+    extracted = main_text.with_main_text(pages, main_text.fit_labeller(pages))
+    n_chars = F.length("text").cast("long").alias("n_chars")
+    return extracted.select("page_id", "url", "text", n_chars)

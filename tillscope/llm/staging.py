@@ -1,8 +1,8 @@
-"""Intermediate tables of jobs with many steps, and joins to them."""
+"""Intermediate results of jobs with many steps, and joins to them."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillscope.sources.folders import materialize
@@ -22,7 +22,16 @@ def stage(rows: DataFrame) -> DataFrame:
     return staged
 
 
-def broadcast_if_few(keys: DataFrame) -> DataFrame:
-    """A staged table of fixed-width keys, broadcast if a count allows it and shuffled if not."""
+def once(value: Column) -> Column:
+    """`value` behind a generator, so that Spark cannot repeat its work in filters and lambdas."""
+    return F.explode(F.array(value))
+
+
+def broadcast_if_few(keys: DataFrame, counted: DataFrame | None = None) -> DataFrame:
+    """A staged table of fixed-width keys, broadcast if a count allows it and shuffled if not.
+
+    Where the keys have been gathered into lists, `counted` is the table they came from.
+    """
     limit = keys.sparkSession.conf.get(BROADCAST_KEYS_SETTING, str(_DEFAULT_BROADCAST_KEYS))
-    return F.broadcast(keys) if keys.count() <= int(limit) else keys
+    count = (keys if counted is None else counted).count()
+    return F.broadcast(keys) if count <= int(limit) else keys

@@ -15,3 +15,8 @@ from pyspark.sql import DataFrame, SparkSession
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """Scan `<folder>/<name>.parquet`, a file or a folder of files."""
     return spark.read.parquet(f"{folder}/{name}.parquet")
+
+
+def ratings(spark: SparkSession, folder: str, label: str) -> DataFrame:
+    """One column of the `labels` table as `doc_id` and `grade`."""
+    return read_table(spark, folder, "labels").select("doc_id", label).toDF("doc_id", "grade")
