@@ -25,7 +25,6 @@ from tillscope.llm.words import WordCache, Words
 # Classes of bytes. In UTF-8, all white space starts with one of the first class.
 _MAY_START_SPACE = np.isin(np.arange(256), [*range(0x21), 0xC2, 0xE1, 0xE2, 0xE3])
 _IS_LETTER = np.isin(np.arange(256), list(string.ascii_letters.encode()))
-_IS_PUNCTUATION = np.isin(np.arange(256), list(string.punctuation.encode()))
 
 # Settings of a tokenizer file that would change the counts.
 _MODEL_EXTRAS = ("dropout", "continuing_subword_prefix", "end_of_word_suffix", "ignore_merges")
@@ -40,10 +39,13 @@ def with_token_counts(docs: DataFrame, tokenizer_file: str) -> DataFrame:
     already named `n_tokens` is replaced. Other kinds of tokenizer raise a ValueError.
     """
     definition = broadcast_tokenizer(docs.sparkSession, tokenizer_file)
-    _require_plain_byte_level(json.loads(definition.value))
+    settings = json.loads(definition.value)
+    _require_plain_byte_level(settings)
+    marks = set(string.punctuation).difference(*_added_tokens(settings))
+    is_mark = np.isin(np.arange(256), [ord(mark) for mark in marks])
 
     def count(texts: pa.Array) -> pa.Array:
-        chunks = _chunks(texts)
+        chunks = _chunks(texts, is_mark)
         counts = np.array(_chunk_counter(definition.value)(chunks.vocabulary), np.int64)
         running = np.concatenate([[0], np.cumsum(counts[chunks.codes])])
         return pa.array(np.diff(running[chunks.offsets]))
@@ -76,11 +78,12 @@ def count_symbols(piece: str, ranks: Mapping[tuple[str, str], int]) -> int:
     return len(piece) - merges
 
 
-def _chunks(texts: pa.Array) -> Words:
+def _chunks(texts: pa.Array, is_mark: np.ndarray) -> Words:
     """Cut texts into word-sized chunks that can be counted apart, and so be remembered.
 
     The tokenizer always starts a new piece at the last white space before a visible character,
-    after it too unless it is a plain space, and at punctuation that follows a letter.
+    after it too unless it is a plain space, and at punctuation that follows a letter. `is_mark`
+    tells the punctuation that occurs in no special token, and so cannot cut one apart.
     """
     texts = texts.cast(pa.large_binary())
     _, offsets, data = texts.buffers()
@@ -94,7 +97,7 @@ def _chunks(texts: pa.Array) -> Words:
     gaps = gaps[~(_MAY_START_SPACE[content[gaps + 1]] | is_cut[gaps + 1])]
     is_cut[gaps] = True
     is_cut[gaps[content[gaps] != ord(" ")] + 1] = True
-    marks = np.flatnonzero(_IS_PUNCTUATION[content[1:]]) + 1
+    marks = np.flatnonzero(is_mark[content[1:]]) + 1
     is_cut[marks[_IS_LETTER[content[marks - 1]]]] = True
     cuts = np.flatnonzero(is_cut)
     buffers = [None, pa.py_buffer(cuts), pa.py_buffer(content)]
@@ -107,8 +110,7 @@ def _chunk_counter(definition: str) -> WordCache:
     settings = json.loads(definition)
     merges = (m.split(" ") if isinstance(m, str) else m for m in settings["model"]["merges"])
     ranks = {tuple(pair): rank for rank, pair in enumerate(merges)}
-    added = sorted((token["content"] for token in settings["added_tokens"]), key=len, reverse=True)
-    special = re.compile("|".join(map(re.escape, added)) or "(?!)")
+    special = re.compile("|".join(map(re.escape, _added_tokens(settings))) or "(?!)")
     pieces_of = ByteLevel(add_prefix_space=False).pre_tokenize_str
 
     def count(chunk: bytes) -> int:
@@ -119,6 +121,10 @@ def _chunk_counter(definition: str) -> WordCache:
     return WordCache(lambda chunks: map(count, chunks))
 
 
+def _added_tokens(settings: dict) -> list[str]:
+    return sorted((token["content"] for token in settings["added_tokens"]), key=len, reverse=True)
+
+
 def _require_plain_byte_level(settings: dict) -> None:
     model, splitter = settings["model"], settings.get("pre_tokenizer") or {}
     extras = [
@@ -126,6 +132,7 @@ def _require_plain_byte_level(settings: dict) -> None:
         splitter.get("add_prefix_space"),
         not splitter.get("use_regex", True),
         *map(model.get, _MODEL_EXTRAS),
+        *(re.search(r"\s", token) for token in _added_tokens(settings)),
         *(token.get(name) for token in settings["added_tokens"] for name in _ADDED_TOKEN_EXTRAS),
     ]
     if model.get("type") != "BPE" or splitter.get("type") != "ByteLevel" or any(extras):
