@@ -59,9 +59,24 @@ def tighten(bins: list[list[int]], capacity: int) -> list[list[int]]:
 
     An exchange is a move, one for one, or two for one in either direction. It always shifts weight
     from a bin to one that is at least as full, so the sum of squared fills rises and the search
-    ends. It ends sooner if the bins are already as few as their contents allow.
+    ends. It then starts afresh on the bins that are still underfull, for as long as that gains.
     """
-    bins = [list(held) for held in bins]
+    bins = _descend([list(held) for held in bins], capacity)
+    while True:
+        loose = [length for held in bins if sum(held) < capacity for length in held]
+        other = [held for held in bins if sum(held) == capacity]
+        other += _descend(best_fit(loose, capacity), capacity)
+        if len(other) >= len(bins) or _squared_fill(other) <= _squared_fill(bins):
+            return bins
+        bins = other
+
+
+def _squared_fill(bins: list[list[int]]) -> int:
+    return sum(sum(held) ** 2 for held in bins)
+
+
+def _descend(bins: list[list[int]], capacity: int) -> list[list[int]]:
+    """Sweep until nothing changes, or the bins are as few as their contents allow."""
     fewest = -(-sum(map(sum, bins)) // capacity)
     while len(bins) > fewest and _sweep(bins, capacity):
         bins = [held for held in bins if held]
