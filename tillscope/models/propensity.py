@@ -38,5 +38,5 @@ def fit(sessions: DataFrame, users: DataFrame, orders: DataFrame) -> RateModel:
 
 def score(model: RateModel, sessions: DataFrame, users: DataFrame) -> DataFrame:
     """Add `score`, the probability of an order. It needs no orders and is never null."""
-    probability = model.predict(_features()).alias("score")
-    return _with_user(sessions, users).select(*sessions.columns, probability)
+    scored = model.with_prediction(_with_user(sessions, users), _features(), "score")
+    return scored.select(*sessions.columns, "score")

@@ -4,15 +4,16 @@ from __future__ import annotations
 
 import math
 from collections.abc import Mapping
-from dataclasses import asdict, dataclass
+from dataclasses import dataclass
 
-from pyspark.ml.feature import CountVectorizerModel
-from pyspark.ml.regression import GeneralizedLinearRegression
+import pyarrow as pa
+from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.feature import CountVectorizer
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillscope.functions.labels import translate
-from tillscope.functions.numbers import as_double, or_zero, ratio
+from tillscope.functions.numbers import as_double, or_zero
+from tillscope.operators.joins import lookup, union_all
 from tillscope.sources.extracts import literal_table
 from tillscope.sources.folders import materialize
 from tillscope.sources.stored import StoredTable
@@ -20,21 +21,25 @@ from tillscope.sources.stored import StoredTable
 BINOMIAL = "binomial"
 POISSON = "poisson"
 
-# The most frequent feature values get a weight of their own. Rarer ones act as the baseline.
-_MAX_TERMS = 1000
+# A log-linear rate is a logistic regression of outcomes against a background that outweighs them
+# (Fithian and Hastie, 2013). This many times is enough to make the two estimates agree.
+_BACKGROUND = 100
 
 # Weights are rounded, so that the order in which tasks add up floats leaves no trace in them.
 _DECIMALS = 6
+_CELLS_PER_TASK = 250_000
 
 # The rate assumed where the examples hold no outcome at all.
 _NEGLIGIBLE = 1e-9
 
+_WEIGHTS = "term string, weight double"
+
 Features = Mapping[str, Column]
 
 
-@dataclass(frozen=True)
+@dataclass(frozen=True, eq=False)
 class RateModel:
-    """A generalised linear model with one weight per `feature=value` term.
+    """A generalised linear model whose table of `weights` has a row per `feature=value` term.
 
     The binomial family predicts a probability, and the Poisson family a non-negative amount per
     unit of exposure. Null is a value like any other, and an unseen value adds nothing.
@@ -42,7 +47,7 @@ class RateModel:
 
     family: str
     intercept: float
-    weights: dict[str, float]
+    weights: DataFrame
 
     @classmethod
     def fit(
@@ -54,49 +59,60 @@ class RateModel:
         exposure: Column | None = None,
         prior_examples: int = 50,
     ) -> RateModel:
-        """Fit on all examples, with each weight shrunk as if by `prior_examples` neutral ones.
+        """Fit every term on all examples, shrinking each as if by `prior_examples` neutral ones.
 
         Examples with equal features are summed up first, which loses nothing, so the iterations
         run over far fewer rows than the input has.
         """
+
+        def exact_sum(value: Column) -> Column:
+            return F.sum(as_double(value).cast("decimal(28,6)"))
+
         cells = materialize(
             examples.groupBy(F.array(*_terms(features)).alias("terms")).agg(
                 F.count("*").alias("examples"),
-                F.sum(as_double(outcome)).alias("outcome"),
-                F.sum(as_double(F.lit(1) if exposure is None else exposure)).alias("exposure"),
+                exact_sum(outcome).alias("outcome"),
+                exact_sum(F.lit(1) if exposure is None else exposure).alias("exposure"),
             )
         )
-        mean = or_zero(ratio(F.sum("outcome"), F.sum("exposure")))
-        size, rate = cells.agg(or_zero(F.sum("examples")), mean).first()
-        vocabulary = _vocabulary(cells, size)
-        if not vocabulary or rate == 0 or (family == BINOMIAL and rate == 1):
-            return cls(family, _link(family, rate), {})
-
-        # The solver starts from the labels, and converges far sooner if amounts average 1.
-        unit = rate if family == POISSON else 1.0
-        encoder = CountVectorizerModel.from_vocabulary(vocabulary, "terms", "features")
-        fitted = GeneralizedLinearRegression(
-            family=family, weightCol="exposure", regParam=prior_examples / size, maxIter=200
-        ).fit(encoder.transform(cells).withColumn("label", ratio("outcome", "exposure") / unit))
-        intercept = round(fitted.intercept + math.log(unit), _DECIMALS)
-        weights = [round(float(weight), _DECIMALS) for weight in fitted.coefficients]
-        return cls(family, intercept, dict(zip(vocabulary, weights)))
-
-    def predict(self, features: Features) -> Column:
-        """The predicted rate, as an ordinary column expression."""
-        weights = [translate(term, self.weights, "double") for term in _terms(features)]
-        score = self.intercept + sum(map(or_zero, weights))
-        return 1 / (1 + F.exp(-score)) if self.family == BINOMIAL else F.exp(score)
+        sums = [as_double(or_zero(F.sum(name))) for name in ("examples", "outcome", "exposure")]
+        size, outcomes, exposures = cells.agg(*sums).first()
+        rate = outcomes / exposures if exposures else 0.0
+        if rate == 0 or (family == BINOMIAL and rate == 1):
+            return cls(family, _link(family, rate), literal_table(cells.sparkSession, [], _WEIGHTS))
+
+        hits, trials = as_double("outcome"), as_double("exposure")
+        if family == BINOMIAL:
+            sides, information, offset = (trials - hits, hits), rate * (1 - rate), 0.0
+        else:
+            sides, information = (trials * _BACKGROUND, hits / rate), 1 / (_BACKGROUND + 1)
+            offset = math.log(rate * _BACKGROUND)
+        intercept, weights = _logistic(cells, sides, information * prior_examples / size)
+        return cls(family, round(intercept + offset, _DECIMALS), weights)
+
+    def with_prediction(self, rows: DataFrame, features: Features, name: str) -> DataFrame:
+        """Add the predicted rate as the column `name`."""
+        scored = rows.withColumn("_score", F.lit(self.intercept))
+        weights = self.weights.toDF("_term", "_weight")
+        for term in _terms(features):
+            scored = lookup(scored.withColumn("_term", term), weights, ["_term"])
+            scored = scored.withColumn("_score", F.col("_score") + or_zero("_weight")).drop("_weight")
+        score = F.col("_score")
+        rate = 1 / (1 + F.exp(-score)) if self.family == BINOMIAL else F.exp(score)
+        return scored.withColumn(name, rate).drop("_term", "_score")
 
     def save(self, table: StoredTable) -> None:
-        """Store the model as a table of one row."""
-        columns = "family string, intercept double, weights map<string, double>"
-        table.replace(literal_table(table.spark, [asdict(self)], columns))
+        """Store the model as one table, in which the row without a term is the intercept."""
+        header = [{"family": self.family, "weight": self.intercept}]
+        intercept = literal_table(table.spark, header, "family string, weight double")
+        table.replace(union_all([self.weights, intercept]))
 
     @classmethod
     def load(cls, table: StoredTable) -> RateModel:
         """The model that `save` stored."""
-        return cls(**table.read().first().asDict())
+        stored, is_intercept = table.read(), F.col("term").isNull()
+        header = stored.where(is_intercept).first()
+        return cls(header.family, header.weight, stored.where(~is_intercept).drop("family"))
 
 
 def band(value: Column | str) -> Column:
@@ -110,16 +126,27 @@ def _terms(features: Features) -> list[Column]:
     ]
 
 
-def _vocabulary(cells: DataFrame, size: int) -> list[str]:
-    """The most frequent terms, other than those that every example has."""
-    frequent = (
-        cells.select(F.explode("terms").alias("term"), "examples")
-        .groupBy("term")
-        .agg(F.sum("examples").alias("examples"))
-        .where(F.col("examples") < size)
-        .orderBy(F.desc("examples"), "term")
+def _logistic(
+    cells: DataFrame, sides: tuple[Column, Column], penalty: float
+) -> tuple[float, DataFrame]:
+    """The intercept and weights, when each cell weighs `sides` as a failure and as a success."""
+    tasks = math.ceil(cells.count() / _CELLS_PER_TASK)
+    labelled = (
+        cells.repartition(tasks, "terms")
+        .sortWithinPartitions("terms")
+        .select("terms", F.posexplode(F.array(*sides)).alias("label", "weight"))
     )
-    return [row.term for row in frequent.head(_MAX_TERMS)]
+    encoder = CountVectorizer(inputCol="terms", outputCol="features", vocabSize=2**30).fit(labelled)
+    fitted = LogisticRegression(
+        family=BINOMIAL,
+        weightCol="weight",
+        regParam=penalty,
+        standardization=False,
+        maxIter=1000,
+        tol=1e-7,
+    ).fit(encoder.transform(labelled))
+    weights = {"term": encoder.vocabulary, "weight": fitted.coefficients.toArray().round(_DECIMALS)}
+    return fitted.intercept, materialize(cells.sparkSession.createDataFrame(pa.table(weights)))
 
 
 def _link(family: str, rate: float) -> float:

@@ -36,5 +36,7 @@ def treatment_uplift(
     model = RateModel.fit(
         units, features(F.col("variant")), F.col("bought"), BINOMIAL, prior_examples=200
     )
-    uplift = model.predict(features(F.lit(TREATMENT))) - model.predict(features(F.lit(CONTROL)))
-    return units.select("user_id", "variant", "bought", uplift.alias("uplift"))
+    for arm in ARMS:
+        units = model.with_prediction(units, features(F.lit(arm)), arm)
+    uplift = (F.col(TREATMENT) - F.col(CONTROL)).alias("uplift")
+    return units.select("user_id", "variant", "bought", uplift)

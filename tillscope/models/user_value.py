@@ -90,5 +90,6 @@ def predict(
     model: RateModel, users: DataFrame, sessions: DataFrame, orders: DataFrame, today: date
 ) -> DataFrame:
     """The users known before `today`, with their `predicted_revenue` for the next four weeks."""
-    predicted = (F.col("exposure") * model.predict(_features())).alias("predicted_revenue")
-    return _as_of(today, users, sessions, orders).select(*users.columns, predicted)
+    rated = model.with_prediction(_as_of(today, users, sessions, orders), _features(), "rate")
+    predicted = (F.col("exposure") * F.col("rate")).alias("predicted_revenue")
+    return rated.select(*users.columns, predicted)
