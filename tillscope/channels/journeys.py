@@ -4,32 +4,25 @@ A user's sessions are cut into journeys after each one that converts. The moves
 form a Markov chain that ends in conversion or loss (Anderl et al., 2016).
 
 Removing a source loses exactly the walks that reach it and then convert. The chance of reaching it
-is its expected visits from the start over its expected visits from itself, so one solution of the
-chain serves all the sources.
+is its expected visits from the start over its expected visits from itself, so the chain never has to
+be rebuilt without it.
 """
 
 from __future__ import annotations
 
-import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillscope.experiments.outcomes import with_order_count
 from tillscope.functions.labels import all_present
-from tillscope.functions.numbers import clamp, ratio, sum_where
-from tillscope.operators.chains import expected_gain
-from tillscope.operators.joins import union_all
+from tillscope.functions.numbers import clamp, ratio
+from tillscope.operators.chains import returns_and_gains
 from tillscope.operators.ordered import along, following, sum_before
-from tillscope.sources.extracts import literal_table
 from tillscope.sources.folders import materialize
 
-# Up to this many sources and distinct moves, the chain is a small matrix and is simply inverted.
-DENSE_SOURCES = 3000
-_DENSE_MOVES = 250_000
-
 
 def markov_attribution(
-    sessions: DataFrame, orders: DataFrame, dense_sources: int = DENSE_SOURCES
+    sessions: DataFrame, orders: DataFrame, sources_per_task: int = 256
 ) -> DataFrame:
     """Per source: the `journeys` it is on, its `removal_effect`, and its `share` of all effects."""
     steps = materialize(_journey_steps(sessions, orders))
@@ -39,12 +32,11 @@ def markov_attribution(
         )
     )
     sources = moves.groupBy("state").agg(F.sum("weight").alias("sessions"))
-    is_small = sources.count() <= dense_sources and moves.count() <= _DENSE_MOVES
-    solved = _invert(moves) if is_small else _iterate(moves, sources)
+    solved = materialize(returns_and_gains(moves, sources_per_task))
 
     # A chain fitted to whole journeys reproduces their totals: per journey, it expects the
     # observed sessions of each source and the observed conversions.
-    lost = ratio("sessions", "visits") * F.col("conversion")
+    lost = ratio("sessions", "visits") * F.col("gain")
     effect = clamp(ratio(lost, moves.agg(F.sum("gain")).scalar()), 0.0, 1.0)
     effects = sources.join(solved, "state").withColumn("removal_effect", effect)
     journeys = steps.groupBy("state").agg(F.count_distinct("user_id", "journey").alias("journeys"))
@@ -72,46 +64,3 @@ def _journey_steps(sessions: DataFrame, orders: DataFrame) -> DataFrame:
         F.col("traffic_source").alias("state"),
         F.when(F.col("converts") == 0, F.col("next_source")).alias("target"),
     )
-
-
-def _invert(moves: DataFrame) -> DataFrame:
-    """Per source, the chance of `conversion` from it and the expected `visits` to itself."""
-    counts = moves.collect()
-    index = {state: n for n, state in enumerate(sorted({move.state for move in counts}))}
-    balance, gains = np.zeros((len(index), len(index))), np.zeros(len(index))
-    totals = np.zeros(len(index))
-    for move in counts:
-        totals[index[move.state]] += move.weight
-        gains[index[move.state]] += move.gain
-        if move.target is not None:
-            balance[index[move.state], index[move.target]] -= move.weight
-    inverse = np.linalg.inv(balance + np.diag(totals))
-    rows = [
-        {"state": state, "conversion": conversion, "visits": visits}
-        for state, conversion, visits in zip(index, inverse @ gains, inverse.diagonal() * totals)
-    ]
-    return literal_table(moves.sparkSession, rows, "state string, conversion double, visits double")
-
-
-def _iterate(moves: DataFrame, sources: DataFrame) -> DataFrame:
-    """The same figures as `_invert`, computed on the cluster for any number of sources."""
-    ends = F.col("target").isNull()
-    conversions = moves.withColumns(
-        {"kind": F.when(ends, "conversion"), "source": F.when(ends, "")}
-    )
-    visits = sources.select(
-        "state",
-        F.lit(0).alias("weight"),
-        F.col("sessions").alias("gain"),
-        F.lit("visit").alias("kind"),
-        F.col("state").alias("source"),
-    )
-    returns = (F.col("kind") == "visit") & (F.col("source") == F.col("state"))
-    return (
-        expected_gain(union_all([conversions, visits]), ["kind", "source"])
-        .groupBy("state")
-        .agg(
-            sum_where(F.col("kind") == "conversion", "value").alias("conversion"),
-            sum_where(returns, "value").alias("visits"),
-        )
-    )

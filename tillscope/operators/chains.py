@@ -1,75 +1,95 @@
-"""Solving absorbing Markov chains whose states are too many for one machine."""
+"""Solving absorbing Markov chains on the cluster.
+
+A row of `moves` leads from `state` to `target` with odds in proportion to its `weight`. A null
+target ends the walk, and only such rows have a `gain`, on the same scale as the weights. Every
+state must be able to reach an end.
+"""
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillscope.functions.labels import all_present, is_true
-from tillscope.functions.numbers import or_zero
-from tillscope.operators.joins import lookup, union_all
+from tillscope.functions.numbers import as_double, or_zero
+from tillscope.operators.joins import lookup, spread, union_all
+from tillscope.operators.ordered import along, sum_before
 from tillscope.sources.folders import materialize
+from tillscope.sources.shipping import ship_library
 
 _STEPS_PER_PASS = 10
 
 # A state is slow if more than this share of the walks from it is still going after a pass.
 _SLOW = 0.05
 
-# Bypassing may add this many moves, or as many as the chain had at the start if that is more.
-_BYPASS_ALLOWANCE = 5_000_000
+_SMALLEST_BASIS = 32
+_PRECISION = 1e-14
 
 
 def expected_gain(
-    moves: DataFrame, labels: Sequence[str] = (), tolerance: float = 1e-11
+    moves: DataFrame, tolerance: float = 1e-11, shortcuts_per_pass: int = 5_000_000
 ) -> DataFrame:
     """The `value` of each `state`: the gain that a random walk from there can expect to collect.
 
-    A row of `moves` leads from `state` to `target` with odds in proportion to its `weight`. A null
-    target ends the walk, and only such rows have a `gain`, on the same scale as the weights. Every
-    state must be able to reach an end. Gains of different kinds can be told apart by the `labels`
-    columns, which are null on the other rows.
-
     This is value iteration that also tracks the share of walks still `open`, which bounds the
-    error, and it stops only when that share is below `tolerance` everywhere.
+    error, and it stops only when that share is below `tolerance` everywhere. Every pass bypasses
+    some slow states, adding up to `shortcuts_per_pass` moves or as many as the chain began with.
     """
-    chain = _normalized(moves, labels)
-    allowance = max(_BYPASS_ALLOWANCE, chain.count())
-    unlabelled = [F.lit(None).cast(chain.schema[name].dataType).alias(name) for name in labels]
-    values = chain.select("state", *unlabelled).distinct()
-    values = values.withColumns({"value": F.lit(0.0), "open": F.lit(1.0)})
+    chain = _normalized(moves)
+    allowance = max(shortcuts_per_pass, chain.count())
+    values = chain.select("state").distinct().withColumns({"value": F.lit(0.0), "open": F.lit(1.0)})
+    was_open = 1.0
     while True:
         for _ in range(_STEPS_PER_PASS):
-            values = _step(chain, values, labels)
+            values = _step(chain, values)
         values = materialize(values)
         most_open = values.agg(or_zero(F.max("open"))).first()[0]
         if most_open <= tolerance:
-            known = values.where(all_present("state", *labels))
-            return known.select("state", *labels, or_zero("value").alias("value"))
-        if most_open > _SLOW:
-            slow = values.where(F.col("open") > _SLOW).select("state")
-            chain = _bypassed(chain, slow, labels, allowance)
+            return values.where(all_present("state")).select("state", or_zero("value").alias("value"))
+        if most_open > _SLOW * was_open:
+            slow = values.where(F.col("open") > _SLOW * was_open).select("state")
+            chain = _bypassed(chain, slow, allowance)
+        was_open = most_open
+
+
+def returns_and_gains(moves: DataFrame, states_per_task: int = 256) -> DataFrame:
+    """For a walk from each `state`: its expected `visits` to that state, and its expected `gain`.
+
+    This takes a linear system per state. A task holds the distinct moves as a sparse matrix and
+    solves a block of states one after another, so no value is ever kept per pair of states.
+    """
+    ship_library(moves.sparkSession)
+    blocks = moves.select("state").distinct().count() // states_per_task + 1
+    dealt = moves.select("state", "target", "weight", "gain").withColumns(
+        {"home": F.pmod(F.hash("state"), F.lit(blocks))}
+    )
+    dealt = dealt.withColumn("block", F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))))
+    schema = moves.select("state").schema.add("visits", "double").add("gain", "double")
+    return spread(dealt, "block").groupBy("block").applyInPandas(_solve_block, schema)
 
 
-def _step(chain: DataFrame, values: DataFrame, labels: Sequence[str]) -> DataFrame:
+def _step(chain: DataFrame, values: DataFrame) -> DataFrame:
     """Lengthen every walk by one move at its front."""
     onward = chain.where(all_present("target")).select("state", "target", "weight")
     reached = lookup(onward, values.withColumnRenamed("state", "target"), ["target"], "inner")
     weighted = [(F.col("weight") * F.col(name)).alias(name) for name in ("value", "open")]
     ending = chain.where(F.col("target").isNull()).withColumnRenamed("gain", "value")
     return (
-        union_all([reached.select("state", *labels, *weighted), ending])
-        .groupBy("state", *labels)
+        union_all([reached.select("state", *weighted), ending])
+        .groupBy("state")
         .agg(F.sum("value").alias("value"), F.sum("open").alias("open"))
     )
 
 
-def _normalized(moves: DataFrame, labels: Sequence[str]) -> DataFrame:
+def _normalized(moves: DataFrame) -> DataFrame:
     """Drop moves from a state to itself, which only delay a walk, and make the rest sum to 1."""
     merged = (
         moves.where(~is_true(F.col("state") == F.col("target")))
-        .groupBy("state", "target", *labels)
+        .groupBy("state", "target")
         .agg(F.sum("weight").alias("weight"), F.sum("gain").alias("gain"))
     )
     totals = merged.groupBy("state").agg(F.sum("weight").alias("total"))
@@ -77,27 +97,76 @@ def _normalized(moves: DataFrame, labels: Sequence[str]) -> DataFrame:
     return materialize(lookup(merged, totals, ["state"]).withColumns(shares).drop("total"))
 
 
-def _bypassed(
-    chain: DataFrame, slow: DataFrame, labels: Sequence[str], allowance: int
-) -> DataFrame:
-    """Replace each move between slow states by the moves that follow it, if that is affordable.
+def _bypassed(chain: DataFrame, slow: DataFrame, allowance: int) -> DataFrame:
+    """Replace the moves into some slow states by the moves that follow them, cheapest first.
 
-    The solution stays the same, but long corridors and tight loops take half as many steps.
+    The solution stays the same, but corridors and loops take fewer steps. A state that no slow
+    move leads to is on no slow loop, so its moves stay. That is what makes a hub cheap to bypass
+    once its small neighbours have been.
     """
-    flagged = chain
-    for end in ("state", "target"):
-        flags = slow.select(F.col("state").alias(end), F.lit(True).alias(f"slow_{end}"))
-        flagged = lookup(flagged, flags, [end])
-    between_slow = all_present("slow_state", "slow_target")
-    entries = flagged.where(between_slow).select(
-        "state", F.col("target").alias("via"), F.col("weight").alias("share")
-    )
-    exits = chain.withColumnRenamed("state", "via")
 
-    fan_out = lookup(entries, exits.groupBy("via").count(), ["via"])
-    if not 0 < fan_out.agg(or_zero(F.sum("count"))).first()[0] <= allowance:
-        return chain
-    shortcuts = entries.join(exits, "via").withColumns(
-        {name: F.col(name) * F.col("share") for name in ("weight", "gain")}
+    def flagged(rows: DataFrame, end: str, states: DataFrame, flag: str) -> DataFrame:
+        return lookup(rows, states.toDF(end).withColumn(flag, F.lit(True)), [end])
+
+    marked = flagged(flagged(chain, "state", slow, "from_slow"), "target", slow, "to_slow")
+    entered = marked.where(all_present("from_slow", "to_slow")).select("target").distinct()
+    marked = materialize(flagged(marked, "state", entered, "from_entered"))
+
+    entries = marked.where(all_present("from_entered", "to_slow")).groupBy("target").count()
+    exits = chain.groupBy(F.col("state").alias("target")).agg(F.count("*").alias("exits"))
+    costs = entries.join(exits, "target").select(
+        "target", (as_double("count") * F.col("exits")).alias("cost"), F.lit(0).alias("all")
+    )
+    chosen = along(materialize(costs), ["all"], ["cost", "target"], {"spent": sum_before("cost")})
+    chosen = chosen.where((F.col("spent") == 0) | (F.col("spent") + F.col("cost") <= allowance))
+
+    marked = flagged(marked, "target", chosen.select("target"), "to_chosen")
+    replaced = all_present("from_entered", "to_chosen")
+    shortcuts = (
+        marked.where(replaced)
+        .select("state", F.col("target").alias("via"), F.col("weight").alias("share"))
+        .join(chain.withColumnRenamed("state", "via"), "via")
+        .withColumns({name: F.col(name) * F.col("share") for name in ("weight", "gain")})
     )
-    return _normalized(union_all([flagged.where(~between_slow), shortcuts]), labels)
+    return _normalized(union_all([marked.where(~replaced), shortcuts]))
+
+
+def _solve_block(moves: pd.DataFrame) -> pd.DataFrame:
+    moves = moves.sort_values(["state", "target"])
+    origins, states = pd.factorize(moves.state)
+    targets, totals = states.get_indexer(moves.target), np.bincount(origins, moves.weight)
+    gains = np.bincount(origins, moves.gain.fillna(0)) / totals
+    shares = np.where(targets < 0, 0, moves.weight / totals[origins])
+
+    def unexplained(visits: np.ndarray) -> np.ndarray:
+        """The visits to each state, less those that come by a move."""
+        return visits - np.bincount(targets.clip(0), visits[origins] * shares, len(states))
+
+    solved = []
+    for state in np.unique(origins[moves.home == moves.block]):
+        visits = _solve(unexplained, np.eye(1, len(states), state)[0])
+        solved.append((states[state], visits[state], visits @ gains))
+    return pd.DataFrame(solved, columns=["state", "visits", "gain"])
+
+
+def _solve(times: Callable[[np.ndarray], np.ndarray], wanted: np.ndarray) -> np.ndarray:
+    """The x with times(x) = wanted, by restarted GMRES, whose basis grows if progress is slow."""
+    solution, residual, size = np.zeros_like(wanted), wanted, _SMALLEST_BASIS
+    while (error := np.linalg.norm(residual)) > _PRECISION * (1 + np.abs(solution).sum()):
+        basis, projected = np.zeros((size + 1, len(wanted))), np.zeros((size + 1, size))
+        basis[0] = residual / error
+        for n in range(1, size + 1):
+            image = times(basis[n - 1])
+            for _ in range(2):
+                projected[:n, n - 1] += (parts := basis[:n] @ image)
+                image -= parts @ basis[:n]
+            projected[n, n - 1] = np.linalg.norm(image)
+            if projected[n, n - 1] <= _PRECISION:
+                break
+            basis[n] = image / projected[n, n - 1]
+        steps = np.linalg.lstsq(projected[: n + 1, :n], error * np.eye(n + 1)[0], rcond=0)[0]
+        solution = solution + steps @ basis[:n]
+        residual = wanted - times(solution)
+        if np.linalg.norm(residual) > error / 10:
+            size = min(2 * size, max(size, len(wanted)))
+    return solution
