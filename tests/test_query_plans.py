@@ -8,6 +8,7 @@ import pytest
 
 from tillscope.catalog import jobs
 from tillscope.funnels import queries as funnels
+from tillscope.operators.ordered import SLICE_ROWS_SETTING
 
 ANALYSES = jobs("experiments", "funnels", "channels", "preparation")
 
@@ -48,3 +49,15 @@ def test_tables_that_grow_are_never_forced_into_a_broadcast(plan_of):
 
 def test_top_lists_are_cut_before_the_shuffle(plan_of):
     assert re.search(r"WindowGroupLimit.*Partial", plan_of(funnels.leakiest_products))
+
+
+@pytest.mark.parametrize("slice_rows, most", [("100000", 2), ("3", 4)])
+@pytest.mark.parametrize(
+    "name, table", [("abandoned_carts", "shop_events"), ("first_last_touch", "shop_orders")]
+)
+def test_sliced_windows_scan_their_input_few_times(
+    spark, settings, sample_dir, name, table, slice_rows, most
+):
+    with settings({SLICE_ROWS_SETTING: slice_rows, "spark.sql.maxMetadataStringLength": "999"}):
+        plan = ANALYSES[name](spark, sample_dir)._jdf.queryExecution().executedPlan().toString()
+    assert 0 < plan.count(f"{table}.parquet") <= most

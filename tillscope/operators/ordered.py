@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 from tillscope.functions.numbers import or_zero
 from tillscope.operators.joins import join_null_safe
 from tillscope.operators.ranking import top_k
+from tillscope.sources.folders import materialize
 
 SLICE_ROWS_SETTING = "spark.tillscope.sliceRows"
 _DEFAULT_SLICE_ROWS = 8192
@@ -99,10 +100,16 @@ def along(
     `order` must tell the rows of a group apart, so remove copies first. Null keys form groups of
     their own. The result is partitioned by the keys and by a further column, `slice`, which rises
     along a group that was cut and is null in one that stayed whole.
+
+    The cut points are found at once, in a pass over only the key and order columns.
     """
-    cuts = F.broadcast(_cut_points(rows, keys, order))
-    place = F.struct(*order)
+    within_slice = Window.partitionBy(*keys, "slice").orderBy(*order)
+    windowed = {name: m.over(m.column, within_slice) for name, m in measures.items()}
+    cuts = materialize(_cut_points(rows, keys, order))
+    if cuts.isEmpty():
+        return rows.withColumn("slice", F.lit(None).cast("int")).withColumns(windowed)
 
+    cuts, place = F.broadcast(cuts), F.struct(*order)
     summaries = (
         _with_slice(join_null_safe(rows, cuts, keys), place)
         .groupBy(*keys, "slice")
@@ -115,10 +122,7 @@ def along(
         *[m.over(name, across_slices).alias(f"_outside_{name}") for name, m in measures.items()],
     )
 
-    within_slice = Window.partitionBy(*keys, "slice").orderBy(*order)
-    inside = _with_slice(join_null_safe(rows, cuts, keys, "left"), place).withColumns(
-        {name: m.over(m.column, within_slice) for name, m in measures.items()}
-    )
+    inside = _with_slice(join_null_safe(rows, cuts, keys, "left"), place).withColumns(windowed)
     stitched = {
         name: m.stitch(F.col(name), F.col(f"_outside_{name}")) for name, m in measures.items()
     }
