@@ -8,6 +8,7 @@ from pathlib import Path
 import pytest
 
 from tests.comparing import assert_matches_sql, rows_of
+from tests.shops import event_log, records
 from tillscope.catalog import jobs
 from tillscope.channels.acquisition import budget_table
 from tillscope.plans import load, queries, reports
@@ -91,8 +92,35 @@ def test_no_report_is_published_from_an_unfinished_load(
     with pytest.raises(load.LoadError, match="did not finish"):
         reports.publish_reports(warehouse, budget_table(spark))
     assert not warehouse.table("reports/variants").exists()
+    with pytest.raises(load.LoadError, match="did not finish"):
+        queries.sql_over_shop_tables(spark, warehouse.location)
 
     commits_left[warehouse.location] = math.inf
     headlines = queries.run_all_reports(spark, odd_dir, warehouse.location)
     assert_matches_sql(headlines.toArrow(), plain_sql(queries.run_all_reports), odd_dir)
     assert warehouse.table("shop_users").read().where("user_id = 4242").isEmpty()
+
+
+def test_an_erasure_that_is_stopped_between_tables_leaves_no_reference(
+    spark, shop, warehouse, commits_left
+):
+    folder = shop(
+        user_feed=records("feed_id user_id change_type", (1, 1, "delete")),
+        users=records("user_id", (1,), (2,)),
+        sessions=records("session_id user_id", (10, 1), (20, 2)),
+        events=event_log("user_id session_id", (1, 20), (2, 10), (2, 20)),
+        orders=records("order_id user_id session_id", (1, 1, 20), (2, 2, 10)),
+    )
+    for allowed in (6, 3):
+        commits_left[warehouse.location] = allowed
+        with pytest.raises(InterruptedError):
+            queries.erase_deleted_users(spark, folder, warehouse.location)
+    commits_left[warehouse.location] = math.inf
+    queries.erase_deleted_users(spark, folder, warehouse.location)
+
+    def references(table: str) -> set[tuple]:
+        return set(rows_of(warehouse.table(table).read().select("user_id", "session_id")))
+
+    assert references("shop_orders") == {(None, 20), (2, None)}
+    assert references("shop_events") == {(2, None), (2, 20)}
+    assert references("shop_sessions") == {(2, 20)}

@@ -19,8 +19,18 @@ from tillscope.sources.extracts import literal_table
 CHANNEL = "acquisition_channel"
 
 
-def budget_table(spark: SparkSession, costs: Mapping[str, int] = CHANNEL_BUDGET) -> DataFrame:
-    """A budget as rows of `channel` and `cost`. Any frame of that shape can stand in for it."""
+def budget_table(spark: SparkSession, costs: Mapping[str, int] | str | None = None) -> DataFrame:
+    """A budget as rows of `channel` and `cost`. Any frame of that shape can stand in for it.
+
+    As text, a budget reads like `email=450,social=900`. The default is the shop's standing budget.
+    """
+    if costs is None:
+        costs = CHANNEL_BUDGET
+    elif isinstance(costs, str):
+        entries = [entry.partition("=") for entry in costs.split(",")]
+        if not all(cost.strip().isdecimal() for _, _, cost in entries):
+            raise ValueError(f"a budget reads like email=450,social=900, not {costs!r}")
+        costs = {channel.strip(): int(cost) for channel, _, cost in entries}
     rows = [{"channel": channel, "cost": cost} for channel, cost in costs.items()]
     return literal_table(spark, rows, "channel string, cost bigint")
 

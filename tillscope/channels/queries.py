@@ -1,4 +1,4 @@
-"""Channel analyses over the extracts in one folder."""
+"""Channel analyses over the tables in one folder. A `budget` reads like `email=450,social=900`."""
 
 from __future__ import annotations
 
@@ -9,27 +9,31 @@ from tillscope.sources.extracts import Extracts
 from tillscope.sources.warehouse import Warehouse
 
 
-def channel_report(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def channel_report(
+    spark: SparkSession, data_dir: str, output: str | None = None, budget: str | None = None
+) -> DataFrame:
     """Acquisition cost, its rank, revenue and profit for each budgeted channel, cheapest first.
 
     The report is stored under `output`, beside one that names the best and the worst channel.
     """
     shop, warehouse = Extracts(spark, data_dir), Warehouse(spark, output)
-    report = acquisition.channel_report(shop.users, shop.orders, acquisition.budget_table(spark))
+    costs = acquisition.budget_table(spark, budget)
+    report = acquisition.channel_report(shop.users, shop.orders, costs)
     stored = warehouse.store("reports/channels", report)
     warehouse.store("reports/channel_highlights", acquisition.highlights(stored))
     return acquisition.by_rank(stored)
 
 
-def channel_cac(spark: SparkSession, data_dir: str) -> DataFrame:
+def channel_cac(spark: SparkSession, data_dir: str, budget: str | None = None) -> DataFrame:
     """The budgeted spend per signed-up user of each channel."""
-    return acquisition.channel_cac(Extracts(spark, data_dir).users, acquisition.budget_table(spark))
+    costs = acquisition.budget_table(spark, budget)
+    return acquisition.channel_cac(Extracts(spark, data_dir).users, costs)
 
 
-def channel_highlights(spark: SparkSession, data_dir: str) -> DataFrame:
+def channel_highlights(spark: SparkSession, data_dir: str, budget: str | None = None) -> DataFrame:
     """The channels with the best and worst acquisition cost and the top profit and revenue."""
-    shop, budget = Extracts(spark, data_dir), acquisition.budget_table(spark)
-    return acquisition.highlights(acquisition.channel_report(shop.users, shop.orders, budget))
+    shop, costs = Extracts(spark, data_dir), acquisition.budget_table(spark, budget)
+    return acquisition.highlights(acquisition.channel_report(shop.users, shop.orders, costs))
 
 
 def users_by_channel(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -84,10 +88,12 @@ def cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
     return cohorts.retention(shop.users, shop.sessions)
 
 
-def time_to_first_order(spark: SparkSession, data_dir: str) -> DataFrame:
+def time_to_first_order(
+    spark: SparkSession, data_dir: str, log_start: str | None = None, as_of: str | None = None
+) -> DataFrame:
     """How soon each channel's signups place a first order, allowing for those who are still new."""
     shop = Extracts(spark, data_dir)
-    return cohorts.time_to_first_order(shop.users, shop.orders)
+    return cohorts.time_to_first_order(shop.users, shop.orders, log_start, as_of)
 
 
 def conversion_change_by_source(spark: SparkSession, data_dir: str) -> DataFrame:

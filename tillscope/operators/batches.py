@@ -1,19 +1,50 @@
-"""Dividing rows into successive batches of similar size."""
+"""Dividing rows into successive batches, and finding the stored rows that a batch can touch."""
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillscope.functions.labels import any_of
+
 # The batches' sizes are within about one part in this many of each other.
 _ACCURACY = 100
 
+_KEY_RANGES = 32
+
 
 def batch_limits(rows: DataFrame, position: Column | str, batches: int) -> list[int]:
     """Rising, inclusive upper limits of an integer `position`. The last is its exact maximum."""
     shares = [n / batches for n in range(1, batches + 1)]
-    quantiles = F.percentile_approx(position, shares, _ACCURACY)
+    quantiles = F.percentile_approx(position, shares, _ACCURACY * batches)
     inner, last = rows.agg(quantiles, F.max(position)).first()
     if last is None:
         return []
     return sorted({last, *(limit for limit in inner[:-1] if limit < last)})
+
+
+def batch_number(position: Column, limits: Sequence[int], first: int = 0) -> Column:
+    """The number of the first of the `limits` that `position` does not exceed, by binary search."""
+    half = len(limits) // 2
+    if not half:
+        return F.lit(first)
+    earlier = batch_number(position, limits[:half], first)
+    later = batch_number(position, limits[half:], first + half)
+    return F.when(position <= limits[half - 1], earlier).otherwise(later)
+
+
+def within_keys_of(batch: DataFrame, key: str) -> Column:
+    """A few ranges that hold all the batch's values of an integer `key`, as a condition.
+
+    Unlike a join, this reaches the Parquet scan of a stored table, which then skips the files and
+    pages whose keys lie elsewhere. Where ids rise with time, that is most of the table's history.
+    """
+    value = F.col(key).cast("double")
+    low, high = batch.agg(F.min(value), F.max(value)).first()
+    if low is None:
+        return F.lit(False)
+    part = F.floor((value - low) / (high - low + 1) * _KEY_RANGES)
+    ranges = batch.where(value.isNotNull()).groupBy(part).agg(F.min(key), F.max(key)).collect()
+    return any_of(F.col(key).between(start, end) for _, start, end in ranges)

@@ -34,6 +34,19 @@ def lookup(facts: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "
     return join_null_safe(facts, table.where(all_present(*keys)), keys, how)
 
 
+def salted_lookup(
+    facts: DataFrame, table: DataFrame, keys: Sequence[str], by: str, how: str = "left"
+) -> DataFrame:
+    """`lookup` that splits hot keys itself, by a hash of the facts' column `by`.
+
+    A row of `table` is repeated only for the salts that its own facts have.
+    """
+    salts = int(facts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    salted = facts.withColumn("_salt", F.pmod(F.xxhash64(by), F.lit(salts)))
+    copies = lookup(salted.select(*keys, "_salt").distinct(), table, keys, "inner")
+    return lookup(salted, copies, [*keys, "_salt"], how).drop("_salt")
+
+
 def join_to_stream(
     stream: DataFrame, table: DataFrame, key: str, broadcast_rows: int = _BROADCAST_ROWS
 ) -> DataFrame:

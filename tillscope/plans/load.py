@@ -19,15 +19,11 @@ from tillscope.preparation.conform import conform_types, over_limit
 from tillscope.sources import schemas
 from tillscope.sources.extracts import literal_table
 from tillscope.sources.stored import Draft
-from tillscope.sources.warehouse import Warehouse
+from tillscope.sources.warehouse import LoadError, Warehouse
 
 REASON = "reject_reason"
 
 
-class LoadError(Exception):
-    """The extracts cannot be loaded, or the stored tables are not those of one finished load."""
-
-
 def create_tables(warehouse: Warehouse) -> None:
     """Declare the six shop tables, empty. A table that exists already is left alone."""
     for name, schema in schemas.SHOP_TABLES.items():
@@ -98,11 +94,18 @@ def reload_tables(warehouse: Warehouse, extracts: Mapping[str, DataFrame]) -> Da
 
 def loaded_tables(warehouse: Warehouse) -> dict[str, DataFrame]:
     """The six stored tables, provided that they all come from the same load."""
-    tables = {name: warehouse.table(name) for name in schemas.SHOP_TABLES}
-    loads = {table.progress.get("load_id") for table in tables.values()}
-    if len(loads) > 1 or None in loads:
+    if warehouse.require_one_load() is None:
         raise LoadError(f"the last load into {warehouse.location} did not finish")
-    return {name: table.read() for name, table in tables.items()}
+    return {name: warehouse.table(name).read() for name in schemas.SHOP_TABLES}
+
+
+def store_unchecked(warehouse: Warehouse, extracts: Mapping[str, DataFrame]) -> None:
+    """Replace the six stored tables with all the extracts' rows, holding exact copies once."""
+    create_tables(warehouse)
+    load_id = uuid.uuid4().hex
+    for name, rows in extracts.items():
+        distinct = rows.select(*schemas.column_names(name)).distinct()
+        warehouse.table(name).replace(distinct, load_id=load_id)
 
 
 def append_new_orders(

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillscope.functions.labels import all_present, first_that_applies, is_one_of
-from tillscope.operators.batches import batch_limits
+from tillscope.operators.batches import batch_limits, within_keys_of
 from tillscope.operators.ranking import last_per_key
 from tillscope.plans.load import REASON
 from tillscope.preparation.conform import conform_catalog, with_signup_date
@@ -44,6 +44,14 @@ def upsert_catalog(warehouse: Warehouse, catalog_feed: DataFrame) -> None:
     _rewrite(warehouse.table(schemas.PRODUCTS), ["product_id"], changed=valid, new_rows=winners)
 
 
+def upsert_orders(warehouse: Warehouse, order_feed: DataFrame) -> None:
+    """Put each order's latest feed row into the stored orders, all at once."""
+    reason = F.when(F.col("order_id").isNull(), "null_key")
+    usable = _set_aside(order_feed.withColumn(REASON, reason), warehouse.quarantine("order_feed"))
+    winners = last_per_key(usable, ["order_id"], VERSION)
+    _rewrite(warehouse.table(schemas.ORDERS), ["order_id"], changed=usable, new_rows=winners)
+
+
 def _set_aside(feed: DataFrame, quarantine: StoredTable) -> DataFrame:
     """Quarantine the feed rows that have a reason for rejection, and return the others."""
     quarantine.append_missing(feed.where(all_present(REASON)).distinct(), ["feed_id"])
@@ -54,7 +62,7 @@ def _rewrite(
     table: StoredTable, key: Sequence[str], changed: DataFrame, new_rows: DataFrame
 ) -> None:
     kept = table.read().join(changed.select(*key).distinct(), list(key), "left_anti")
-    table.replace(kept.unionByName(new_rows.select(*kept.columns)))
+    table.replace(kept.unionByName(new_rows.select(*kept.columns)), **table.progress)
 
 
 class CurrentOrders:
@@ -77,7 +85,7 @@ class CurrentOrders:
 
     def revisions(self, changes: DataFrame) -> DataFrame:
         """For each order that `changes` names, its row `before` them, if any, and `after` them."""
-        stored = self.table.read()
+        stored = self.table.read().where(within_keys_of(changes, "order_id"))
         row = F.struct(*stored.columns)
         offered = last_per_key(changes.where(all_present("order_id")), ["order_id"], VERSION)
         paired = offered.select("order_id", row.alias("offer")).join(

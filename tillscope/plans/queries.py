@@ -12,8 +12,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillscope.channels import acquisition
 from tillscope.experiments.conversion import experiment_report
-from tillscope.funnels.reports import funnel_counts
-from tillscope.plans import adhoc, ingest, load, merge, refresh, reports
+from tillscope.funnels.reports import funnel_counts, funnel_report
+from tillscope.plans import adhoc, erasure, ingest, load, merge, refresh, reports
 from tillscope.sources import jdbc, schemas
 from tillscope.sources.csv_export import MonthlyCsvTable
 from tillscope.sources.extracts import Extracts
@@ -26,10 +26,19 @@ from tillscope.statements import plain_sql
 def _stored_copy(warehouse: Warehouse, shop: Extracts, name: str) -> StoredTable:
     """The stored shop table. If the warehouse lacks it, it starts as a copy of the extract."""
     table = warehouse.table(name)
-    table.create(schemas.SHOP_TABLES[name], shop.table(name))
+    if not table.exists():
+        shop.require_declared_columns(name)
+        table.create(schemas.SHOP_TABLES[name], shop.table(name).distinct())
     return table
 
 
+def _complete(spark: SparkSession, data_dir: str, *tables: str) -> Extracts:
+    """The extracts, once it is certain that the named ones, or the shop tables, lack no column."""
+    shop = Extracts(spark, data_dir)
+    shop.require_declared_columns(*tables)
+    return shop
+
+
 def create_shop_tables(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Set up the six typed, empty shop tables, and list their columns, keys and limits."""
     warehouse = Warehouse(spark, output)
@@ -46,33 +55,82 @@ def reload_shop_tables(
     With `database_url`, the same rows also replace the contents of that database's tables.
     """
     warehouse = Warehouse(spark, output)
-    accounts = load.reload_tables(warehouse, Extracts(spark, data_dir).shop_tables())
+    accounts = load.reload_tables(warehouse, _complete(spark, data_dir).shop_tables())
     if database_url:
         jdbc.Database.at(spark, database_url).replace_shop_tables(load.loaded_tables(warehouse))
     return accounts
 
 
-def run_all_reports(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def run_all_reports(
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    budget: str | None = None,
+    experiment: str | None = None,
+) -> DataFrame:
     """Go from raw extracts to published reports, and return the reports' headline ratios."""
-    warehouse, budget = Warehouse(spark, output), acquisition.budget_table(spark)
-    load.reload_tables(warehouse, Extracts(spark, data_dir).shop_tables())
-    return reports.headlines(reports.publish_reports(warehouse, budget), budget)
+    warehouse, costs = Warehouse(spark, output), acquisition.budget_table(spark, budget)
+    load.reload_tables(warehouse, _complete(spark, data_dir).shop_tables())
+    return reports.headlines(reports.publish_reports(warehouse, costs, experiment), costs)
+
+
+def analyse_updated_tables(
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    budget: str = "paid_search=9000,email=1200,affiliate=700",
+    experiment: str = "dealer_picker",
+) -> DataFrame:
+    """Store the tables, merge the user and order feeds, and show how the reports' figures move.
+
+    No row is rejected. The full reports are published from the stored tables, and afterwards any
+    analysis can be run alone by giving it `output` as its data folder.
+    """
+    shop = _complete(spark, data_dir, *schemas.SHOP_TABLES, "user_feed", "order_feed")
+    warehouse, costs = Warehouse(spark, output), acquisition.budget_table(spark, budget)
 
+    def figures(name: str) -> DataFrame:
+        published = reports.publish_reports(warehouse, costs, experiment)
+        return reports.key_figures(published, costs).withColumnRenamed("value", name)
 
-def format_report_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
+    load.store_unchecked(warehouse, shop.shop_tables())
+    before = figures("value_before")
+    merge.upsert_users(warehouse, shop.user_feed)
+    merge.upsert_orders(warehouse, shop.order_feed)
+    return before.join(figures("value_after"), "metric")
+
+
+def erase_deleted_users(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Carry account deletions through the stored tables, keeping booked revenue."""
+    shop, warehouse = _complete(spark, data_dir, "user_feed"), Warehouse(spark, output)
+    for name in erasure.TABLES:
+        _stored_copy(warehouse, shop, name)
+    return erasure.erase_users(warehouse, erasure.deleted_users(shop.user_feed))
+
+
+def format_report_metrics(
+    spark: SparkSession, data_dir: str, budget: str | None = None, experiment: str | None = None
+) -> DataFrame:
     """The three reports' headline figures as display text."""
-    shop, budget = Extracts(spark, data_dir), acquisition.budget_table(spark)
+    shop, costs = Extracts(spark, data_dir), acquisition.budget_table(spark, budget)
     return reports.display_metrics(
-        experiment_report(shop.sessions, shop.assignments, shop.orders),
+        experiment_report(shop.sessions, shop.assignments, shop.orders, experiment),
         funnel_counts(shop.events),
-        acquisition.channel_cac(shop.users, budget),
-        budget,
+        acquisition.channel_cac(shop.users, costs),
+        costs,
     )
 
 
+def format_report_lines(spark: SparkSession, data_dir: str, budget: str | None = None) -> DataFrame:
+    """The gated funnel with its percentages, and the best and worst channel, as display text."""
+    shop, costs = Extracts(spark, data_dir), acquisition.budget_table(spark, budget)
+    funnel = funnel_report(shop.events, shop.users, shop.products)
+    return reports.display_lines(funnel, acquisition.channel_cac(shop.users, costs))
+
+
 def append_new_orders(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Add late-booked orders to the stored orders, keeping their keys sound."""
-    shop, warehouse = Extracts(spark, data_dir), Warehouse(spark, output)
+    shop, warehouse = _complete(spark, data_dir, "order_feed"), Warehouse(spark, output)
     orders = _stored_copy(warehouse, shop, schemas.ORDERS)
     load.append_new_orders(warehouse, shop.order_feed, shop.users, shop.sessions)
     return orders.read()
@@ -80,7 +138,7 @@ def append_new_orders(spark: SparkSession, data_dir: str, output: str | None = N
 
 def upsert_users(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Merge the user feed's inserts, updates and deletes into the stored users."""
-    shop, warehouse = Extracts(spark, data_dir), Warehouse(spark, output)
+    shop, warehouse = _complete(spark, data_dir, "user_feed"), Warehouse(spark, output)
     users = _stored_copy(warehouse, shop, schemas.USERS)
     merge.upsert_users(warehouse, shop.user_feed)
     return users.read()
@@ -88,7 +146,7 @@ def upsert_users(spark: SparkSession, data_dir: str, output: str | None = None)
 
 def upsert_catalog(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Merge each product's latest valid catalogue row into the stored products."""
-    shop, warehouse = Extracts(spark, data_dir), Warehouse(spark, output)
+    shop, warehouse = _complete(spark, data_dir, "catalog_feed"), Warehouse(spark, output)
     products = _stored_copy(warehouse, shop, schemas.PRODUCTS)
     merge.upsert_catalog(warehouse, shop.catalog_feed)
     return products.read()

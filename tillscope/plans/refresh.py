@@ -9,7 +9,6 @@ from tillscope.functions.clock import date_of, reading
 from tillscope.functions.labels import all_present
 from tillscope.funnels.stages import basic_stages, event_flags, reached
 from tillscope.preparation.events import distinct_events
-from tillscope.sources.stored import StoredTable
 from tillscope.sources.warehouse import Warehouse
 
 
@@ -18,7 +17,8 @@ class DailyFunnel:
 
     Distinct sessions cannot be added up across runs, so each run first stores what it saw per day
     and session, and then restates the days that it touched from those rows. Both tables note the
-    latest `received_at` they cover, which lets a stopped run pick up at either step.
+    last run they cover, which lets a stopped run pick up at either step. The events of a run's last
+    instant are stored with their ids, because more may yet be received at that same instant.
     """
 
     def __init__(self, warehouse: Warehouse):
@@ -30,19 +30,25 @@ class DailyFunnel:
 
         On a log that is still being written, give a time before which it is known to be complete.
         """
-        new = events.where(_unread_by(self.sessions))
+        progress, new = self.sessions.progress, events
         if received_before is not None:
             new = new.where(F.col("received_at") < reading(received_before))
+        if progress.get("read_through"):
+            recent = F.col("received_at") >= reading(progress["read_through"])
+            new = new.where(recent).join(self.sessions.read().where(recent), "event_id", "left_anti")
+        new = new.where(all_present("event_timestamp"))
         newest = new.agg(F.max("received_at").cast("string")).first()[0]
         if newest is not None or not self.sessions.exists():
-            self.sessions.append(_session_days(new), read_through=newest)
+            run = progress.get("run", 0) + 1
+            seen = _session_days(new, reading(newest)).withColumn("run", F.lit(run))
+            self.sessions.append(seen, read_through=newest, run=run)
         if self.days.progress != self.sessions.progress:
             self.days.upsert(self._restated_days(), **self.sessions.progress)
 
     def _restated_days(self) -> DataFrame:
         stages, seen = basic_stages(), self.sessions.read()
         # As a list of constants, which the calendar bounds, the days let the scan skip all others.
-        new = seen.where(_unread_by(self.days))
+        new = seen.where(F.col("run") > self.days.progress.get("run", 0))
         touched = new.agg(F.collect_set(F.col("event_date").cast("string"))).first()[0]
         return (
             seen.where(F.col("event_date").isin([date_of(F.lit(day)) for day in touched]))
@@ -56,18 +62,14 @@ class DailyFunnel:
         )
 
 
-def _unread_by(table: StoredTable) -> Column:
-    read_through = table.progress.get("read_through")
-    return F.lit(True) if read_through is None else F.col("received_at") > reading(read_through)
-
-
-def _session_days(events: DataFrame) -> DataFrame:
+def _session_days(events: DataFrame, newest: Column) -> DataFrame:
     """Copies of an event share their `received_at`, so no two runs ever count the same event."""
     dated = events.withColumn("event_date", date_of("event_timestamp"))
     columns = ["event_date", "session_id", "event_type", "received_at"]
     return (
-        distinct_events(dated.where(all_present("event_timestamp")), *columns)
-        .groupBy("event_date", "session_id")
+        distinct_events(dated, *columns)
+        .withColumn("event_id", F.when(F.col("received_at") == newest, F.col("event_id")))
+        .groupBy("event_date", "session_id", "event_id")
         .agg(
             F.count("*").alias("events"),
             F.max("received_at").alias("received_at"),

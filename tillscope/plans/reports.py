@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Mapping
+from itertools import starmap
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -19,8 +20,19 @@ from tillscope.plans.load import loaded_tables
 from tillscope.sources import schemas
 from tillscope.sources.warehouse import Warehouse
 
+# The stage that each stage of the gated funnel is shown as a share of.
+_STAGE_BEFORE = {
+    "adds": "views",
+    "firearm_adds": "views",
+    "ffl": "firearm_adds",
+    "firearm_purchases": "ffl",
+    "purchases": "adds",
+}
 
-def publish_reports(warehouse: Warehouse, budget: DataFrame) -> dict[str, DataFrame]:
+
+def publish_reports(
+    warehouse: Warehouse, budget: DataFrame, experiment: str | None = None
+) -> dict[str, DataFrame]:
     """Write the three analyses under `reports/`, and return the stored reports by name.
 
     Raises `LoadError`, before writing anything, unless the tables come from one finished load.
@@ -35,7 +47,7 @@ def publish_reports(warehouse: Warehouse, budget: DataFrame) -> dict[str, DataFr
         published[name] = warehouse.store(f"reports/{name}", rows, load_id=load_id)
         return published[name]
 
-    counts = conversion.variant_counts(sessions, assignments, orders)
+    counts = conversion.variant_counts(sessions, assignments, orders, experiment)
     variants = publish("variants", conversion.with_conversion_rate(counts))
     publish("experiment", conversion.compare_variants(variants))
     publish("funnel", funnel_report(tables[schemas.EVENTS], users, tables[schemas.PRODUCTS]))
@@ -68,6 +80,41 @@ def headlines(reports: Mapping[str, DataFrame], budget: DataFrame) -> DataFrame:
     )
 
 
+def key_figures(reports: Mapping[str, DataFrame], budget: DataFrame) -> DataFrame:
+    """The published rates, funnel counts and channel figures, one `metric` and `value` per row."""
+
+    def stacked(rows: DataFrame, names: dict[str, Column | str], *ids: str) -> DataFrame:
+        figures = [as_double(value).alias(name) for name, value in names.items()]
+        return rows.select(*ids, *figures).unpivot(list(ids), None, "metric", "value")
+
+    figures = {"users": or_zero("users"), "cac": "cac", "revenue": "total_revenue", "profit": "profit"}
+    channels = stacked(_per_budgeted_channel(reports["channels"], budget), figures, "channel")
+    return union_all(
+        [
+            stacked(reports["experiment"], {f"{arm}_rate": f"{arm}_rate" for arm in ARMS}),
+            stacked(reports["funnel"], {name: name for name in ("views", "adds", "purchases")}),
+            channels.select(F.concat_ws("_", "metric", "channel").alias("metric"), "value"),
+        ]
+    )
+
+
+def display_lines(funnel: DataFrame, channels: DataFrame) -> DataFrame:
+    """The gated funnel and the cheapest and dearest channel as text, by `item` and `display`."""
+
+    def step(stage: str, before: str) -> Column:
+        share = F.concat(F.lit("("), percent(stage, before), F.lit(")"))
+        return F.concat_ws(" ", F.col(stage).cast("string"), share).alias(stage)
+
+    stages = funnel.select(F.col("views").cast("string"), *starmap(step, _STAGE_BEFORE.items()))
+    text = F.concat(acquisition.CHANNEL, F.lit(" ("), dollars("cac"), F.lit(")"))
+    standing = F.struct("cac", acquisition.CHANNEL)
+    extremes = channels.agg(
+        F.min_by(text, standing).alias("best_channel"),
+        F.max_by(text, standing).alias("worst_channel"),
+    )
+    return union_all(row.unpivot([], None, "item", "display") for row in (stages, extremes))
+
+
 def display_metrics(
     experiment: DataFrame, funnel: DataFrame, channels: DataFrame, budget: DataFrame
 ) -> DataFrame:
@@ -90,6 +137,6 @@ def display_metrics(
 
 
 def _per_budgeted_channel(channels: DataFrame, budget: DataFrame) -> DataFrame:
-    """Every channel of the budget with its `users` and `cac`, which are null if it has no user."""
-    acquired = channels.select(F.col(acquisition.CHANNEL).alias("channel"), "users", "cac")
+    """Every channel of the budget with its figures, which are null if it has no user."""
+    acquired = channels.drop("cost").withColumnRenamed(acquisition.CHANNEL, "channel")
     return budget.join(acquired, "channel", "left")

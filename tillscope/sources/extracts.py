@@ -4,13 +4,16 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Mapping
 from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillscope.functions.labels import constant
 from tillscope.sources import schemas
+from tillscope.sources.folders import Folder
 from tillscope.sources.jdbc import Database
+from tillscope.sources.warehouse import Warehouse
 
 
 def _path(folder: str, table: str) -> str:
@@ -41,7 +44,8 @@ def _scan_of(table: str) -> property:
 class Extracts:
     """The raw tables and feeds that lie together in one folder.
 
-    A JDBC address can stand in for the folder. A database holds the six shop tables but no feeds.
+    A warehouse's location or a JDBC address can stand in for the folder, to analyse what has been
+    loaded and merged there. Both hold the six shop tables but no feeds.
     """
 
     spark: SparkSession
@@ -49,22 +53,50 @@ class Extracts:
 
     def table(self, name: str) -> DataFrame:
         """A fresh scan of the named table or feed."""
-        if str(self.folder).startswith("jdbc:"):
+        if self._is_database:
             return Database.at(self.spark, self.folder).read_shop_table(name)
+        if self._is_stored(name):
+            self._warehouse.require_one_load()
+            return self._warehouse.table(name).read()
         return scan_table(self.spark, self.folder, name)
 
     def shop_tables(self) -> dict[str, DataFrame]:
         """The six shop tables by name, parents first."""
         return {name: self.table(name) for name in schemas.SHOP_TABLES}
 
-    def require_declared_columns(self) -> None:
-        """Fail if a shop table's files lack a declared column, which would be read as all nulls."""
-        for name in schemas.SHOP_TABLES:
-            found = self.spark.read.parquet(_path(self.folder, name)).columns
-            missing = set(schemas.column_names(name)) - {column.lower() for column in found}
+    def require_declared_columns(self, *tables: str) -> None:
+        """Fail if a table lacks a declared column, which would be read as all nulls.
+
+        Without names, this checks the six shop tables.
+        """
+        for name in tables or schemas.SHOP_TABLES:
+            declared = (schemas.SHOP_TABLES | schemas.FEEDS)[name].fieldNames()
+            missing = set(declared) - {column.lower() for column in self._columns_found(name)}
             if missing:
                 raise ValueError(f"the extract of {name} lacks {', '.join(sorted(missing))}")
 
+    def _columns_found(self, name: str) -> list[str]:
+        if self._is_database:
+            return Database.at(self.spark, self.folder).shop_table_columns(name)
+        if self._is_stored(name):
+            return self.table(name).columns
+        return self.spark.read.parquet(_path(self.folder, name)).columns
+
+    @property
+    def _is_database(self) -> bool:
+        return str(self.folder).startswith("jdbc:")
+
+    @property
+    def _warehouse(self) -> Warehouse:
+        return Warehouse(self.spark, str(self.folder))
+
+    @cached_property
+    def _entries(self) -> Folder:
+        return Folder(self.spark, str(self.folder))
+
+    def _is_stored(self, name: str) -> bool:
+        return self._entries.has(name) and not self._entries.has(f"{name}.parquet")
+
     users = _scan_of(schemas.USERS)
     products = _scan_of(schemas.PRODUCTS)
     assignments = _scan_of(schemas.ASSIGNMENTS)
@@ -77,3 +109,5 @@ class Extracts:
     order_feed = _scan_of("order_feed")
     kiosk_visits = _scan_of("kiosk_visits")
     event_export = _scan_of("event_export")
+    market_spend = _scan_of("market_spend")
+    market_results = _scan_of("market_results")

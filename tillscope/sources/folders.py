@@ -29,6 +29,10 @@ class Folder:
         """Whether the folder holds an entry of that name."""
         return self._files.exists(self._entry(name))
 
+    def make(self, name: str) -> None:
+        """Make an empty folder of that name, unless there is one."""
+        self._files.mkdirs(self._entry(name))
+
     def read_text(self, name: str) -> str:
         """The contents of a small UTF-8 file."""
         stream = self._files.open(self._entry(name))

@@ -72,6 +72,10 @@ class Database:
         key = schemas.primary_key(name)[0]
         return self.read(self._shop_table(name), schemas.SHOP_TABLES[name], key)
 
+    def shop_table_columns(self, name: str) -> list[str]:
+        """The columns that one of the six shop tables really has."""
+        return self._reader().option("dbtable", self._shop_table(name)).load().columns
+
     def execute(self, statement: str) -> None:
         """Run a statement that returns no rows."""
         sql = self.spark._jvm.org.apache.spark.sql

@@ -135,6 +135,12 @@ FEEDS = {
         purchased=_FLAG,
     ),
     "event_export": _unconstrained(line_id=_ID, file_name=_TEXT, raw_line=_TEXT),
+    "market_spend": _unconstrained(
+        line_id=_ID, market_id=_ID, channel=_TEXT, spend_date=_DATE, cost=_MONEY
+    ),
+    "market_results": _unconstrained(
+        result_id=_ID, market_id=_ID, channel=_TEXT, result_date=_DATE, signups=_ID, revenue=_MONEY
+    ),
 }
 
 

@@ -6,10 +6,15 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tillscope.sources import schemas
 from tillscope.sources.folders import new_folder
 from tillscope.sources.stored import KeyedTable, StoredTable
 
 
+class LoadError(Exception):
+    """The extracts cannot be loaded, or the stored tables are not those of one finished load."""
+
+
 class Warehouse:
     """Named tables under one `location`; without one, under a new folder in shared storage."""
 
@@ -38,3 +43,10 @@ class Warehouse:
     def quarantine(self, name: str) -> StoredTable:
         """The rows that were refused on their way into the named table, each with its reason."""
         return self.table(f"quarantine/{name}")
+
+    def require_one_load(self) -> str | None:
+        """The id of the load that the shop tables come from; an error if they mix several."""
+        loads = {self.table(name).progress.get("load_id") for name in schemas.SHOP_TABLES}
+        if len(loads) > 1:
+            raise LoadError(f"the last load into {self.location} did not finish")
+        return loads.pop()
