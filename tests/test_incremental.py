@@ -7,16 +7,19 @@ from decimal import Decimal
 
 import pytest
 
-from tests.comparing import assert_rows
+from tests.comparing import assert_matches_sql, assert_rows
 from tests.shops import T0, at, records
 from tillscope.channels.acquisition import budget_table
 from tillscope.plans.merge import CurrentOrders
 from tillscope.plans.refresh import DailyFunnel
+from tillscope.sources.extracts import Extracts
+from tillscope.statements import plain_sql
 from tillscope.streaming.carts import CartTimeouts
 from tillscope.streaming.experiments import ExperimentMonitor
 from tillscope.streaming.funnel import HourlyFunnel
 from tillscope.streaming.ingest import EventIngest
 from tillscope.streaming.orders import ChannelProfit, PurchaseOrderMatch
+from tillscope.streaming.queries import stream_experiment_monitor
 from tillscope.streaming.replay import History, replay
 from tillscope.streaming.traffic import SourceTraffic
 
@@ -68,6 +71,38 @@ def test_a_second_replay_takes_in_only_what_has_arrived_since(warehouse, frame):
     assert job.on_time.progress == {"batch": 2}
 
 
+def test_events_of_one_second_survive_a_restart_between_them(warehouse, frame):
+    job, funnel = EventIngest(warehouse), DailyFunnel(warehouse)
+    log = [event(2, VIEW, T0), event(1, BUY, T0)]
+    for known in (log[:1], log, log):
+        replay(job, History.of_events(frame("events", known)))
+        funnel.refresh(frame("events", known))
+    assert_rows(job.result().select("event_id"), [(1,), (2,)])
+    assert_rows(funnel.days.read(), [(T0.date(), 2, 1, 0, 1)])
+
+
+def test_half_and_then_all_sessions_give_the_result_of_one_run(spark, sample_dir, warehouse):
+    shop = Extracts(spark, sample_dir)
+    job, orders = ExperimentMonitor(warehouse, shop.assignments), shop.orders
+    half = shop.sessions.where("hash(session_id) > 0")
+    replay(job, History.by_id(half, "session_id"), History.by_id(orders, "order_id"), min_batches=1)
+    result = stream_experiment_monitor(spark, sample_dir, warehouse.location)
+    assert_matches_sql(result.toArrow(), plain_sql(stream_experiment_monitor), sample_dir)
+
+
+def test_more_batches_take_no_more_scans_of_the_input(spark, frame, warehouse):
+    rows_read = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            rows_read.add(batch.num_rows)
+            yield batch
+
+    job, log = EventIngest(warehouse), frame("events", [event(n, VIEW, at(days=n)) for n in range(6)])
+    replay(job, History.of_events(log.mapInArrow(counted, log.schema)), batch_rows=1)
+    assert job.on_time.progress == {"batch": 5} and rows_read.value <= 3 * 6
+
+
 def test_hourly_funnel_waits_a_full_day_and_then_forgets(warehouse, frame, deliver):
     job = HourlyFunnel(warehouse, frame("products", [{"product_id": 1}]))
     last_moment, a_day_later = at(hours=1, microseconds=-1), at(hours=25, microseconds=-1)
@@ -106,6 +141,7 @@ def test_traffic_remembers_a_session_as_long_as_a_straggler_can_share_a_window(
     shared_window = job.result().where(f"window_start = '{at(hours=-2)}'")
     assert_rows(shared_window.select("events", "sessions"), [(2, 1)])
     assert_rows(job.recent.read().select("event_id"), [(4,)])
+    assert_rows(job.out_of_turn.read().select("event_id"), [(1,)])
 
 
 def test_a_cart_alert_waits_for_a_delayed_purchase(warehouse, deliver):

@@ -10,10 +10,10 @@ from pyspark.sql import functions as F
 from tillscope.domain import ADD, PURCHASE, REMOVE
 from tillscope.functions.clock import reading, slot_of
 from tillscope.functions.labels import all_present, is_true
-from tillscope.operators.joins import lookup
+from tillscope.operators.joins import salted_lookup
 from tillscope.preparation.events import is_event
 from tillscope.sources.warehouse import Warehouse
-from tillscope.streaming.job import ALLOWED_DELAY, StreamingJob, awaits, is_on_time
+from tillscope.streaming.job import ALLOWED_DELAY, StreamingJob, awaits, is_on_time, set_aside
 
 _CART = ["session_id", "product_id"]
 
@@ -35,7 +35,8 @@ def unsettled_adds(events: DataFrame, timeout: timedelta) -> DataFrame:
     )
     settled = (F.col("last_in_slot") >= time) | (F.col("first_in_next") <= time + F.lit(timeout))
     adds = events.where(is_event(ADD)).distinct().withColumn("slot", slot)
-    return lookup(adds, settlers, [*_CART, "slot"]).where(~is_true(settled)).select(*events.columns)
+    paired = salted_lookup(adds, settlers, [*_CART, "slot"], by="event_id")
+    return paired.where(~is_true(settled)).select(*events.columns)
 
 
 class CartTimeouts(StreamingJob):
@@ -43,7 +44,8 @@ class CartTimeouts(StreamingJob):
 
     An alert is never withdrawn, so it waits out the allowed delay as well as the timeout. Until
     then the add stays in a table of recent cart events, which holds about a day of them. Batches
-    must come in order of `received_at`.
+    must come in order of `received_at`; events that come after their cart was decided go to
+    quarantine.
     """
 
     name = "cart_timeouts"
@@ -53,6 +55,7 @@ class CartTimeouts(StreamingJob):
         self.timeout = timeout
         self.recent = warehouse.table("recent_cart_events")
         self.alerts = warehouse.table("cart_alerts")
+        self.out_of_turn = warehouse.quarantine(self.name)
 
     def transform(self, events: DataFrame) -> DataFrame:
         return events.where(is_event(ADD, PURCHASE, REMOVE) & all_present(*_CART) & is_on_time())
@@ -66,6 +69,7 @@ class CartTimeouts(StreamingJob):
         before = self.recent.progress.get("clock")
         now = batch.agg(F.greatest(F.max("received_at"), reading(before)).cast("string")).first()[0]
         known = self.recent.read().unionByName(batch.where(~self._decided_by(before)))
+        set_aside(self.out_of_turn, batch.where(self._decided_by(before)), number)
         if awaits(self.alerts, number):
             due = unsettled_adds(known, self.timeout).where(self._decided_by(now))
             self.alerts.append(self._as_alerts(due), batch=number)

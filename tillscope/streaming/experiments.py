@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tillscope.experiments.conversion import with_conversion_rate
 from tillscope.functions.numbers import or_zero
+from tillscope.operators.batches import within_keys_of
 from tillscope.operators.joins import union_all
 from tillscope.sources.warehouse import Warehouse
 from tillscope.streaming.job import StreamingJob, add_to_totals, awaits
@@ -45,7 +46,8 @@ class ExperimentMonitor(StreamingJob):
                 F.count("sessions").alias("sessions"),
                 F.count("orders").alias("orders"),
             )
-            self.arrivals.append(per_session.withColumn("batch", F.lit(number)), batch=number)
+            noted = per_session.withColumn("batch", F.lit(number))
+            self.arrivals.append(noted.sortWithinPartitions("session_id"), batch=number)
         if awaits(self.arms, number):
             changes = self._changes_per_user(number).join(self.assignments, "user_id")
             add_to_totals(self.arms, changes.select(*_ARM, "sessions", "orders"), _ARM, number)
@@ -58,8 +60,10 @@ class ExperimentMonitor(StreamingJob):
         arrivals, is_new = self.arrivals.read(), F.col("batch") == number
         arrives_now = F.bool_or(is_new & (F.col("sessions") > 0))
         new_orders = or_zero(F.sum(F.when(is_new, F.col("orders"))))
+        named = arrivals.where(is_new)
         return (
-            arrivals.join(arrivals.where(is_new), "session_id", "left_semi")
+            arrivals.where(within_keys_of(named, "session_id"))
+            .join(named, "session_id", "left_semi")
             .groupBy("session_id")
             .agg(
                 F.max("user_id").alias("user_id"),

@@ -20,21 +20,23 @@ from tillscope.operators.joins import join_to_stream
 from tillscope.sources.warehouse import Warehouse
 from tillscope.streaming.job import ALLOWED_DELAY, StreamingJob, add_to_totals, is_on_time
 
+_SALTS = 64
+
 
 def first_sightings(marks: DataFrame, slot_width: timedelta) -> DataFrame:
-    """Each distinct row of a stream once, in update mode. Rows are timed by their `slot`.
+    """Each distinct mark of a stream once. Marks are timed by `slot` and come with an `event_id`.
 
-    `dropDuplicates` would shuffle every repeat of a hot mark to one task. An aggregation merges
-    repeats first, and a mark is new if all its sightings so far bear this batch's timestamp.
+    Repeats are first thinned out among several tasks, so that a hot mark cannot flood one.
     """
-    times = {"_start": slot_instant("slot", slot_width), "_batch": F.current_timestamp()}
+    salt = F.pmod(F.xxhash64("event_id"), F.lit(_SALTS))
     return (
-        marks.withColumns(times)
+        marks.withColumns({"_start": slot_instant("slot", slot_width), "_salt": salt})
+        .drop("event_id")
         .withWatermark("_start", f"{(slot_width + ALLOWED_DELAY).total_seconds():.0f} seconds")
-        .groupBy("_start", *marks.columns)
-        .agg((F.min("_batch") == F.max("_batch")).alias("_is_new"))
-        .where("_is_new")
-        .select(*marks.columns)
+        .dropDuplicates()
+        .drop("_salt")
+        .dropDuplicates()
+        .drop("_start")
     )
 
 
@@ -42,7 +44,6 @@ class HourlyFunnel(StreamingJob):
     """The gated funnel per clock hour, over on-time events of known products."""
 
     name = "hourly_funnel"
-    output_mode = "update"
     period = timedelta(hours=1)
 
     def __init__(self, warehouse: Warehouse, products: DataFrame):
@@ -57,7 +58,7 @@ class HourlyFunnel(StreamingJob):
         marks = (
             join_to_stream(flagged, self.products, "product_id")
             .withColumn("slot", slot_of("event_timestamp", self.period))
-            .select("slot", "session_id", F.explode(F.array(*stages)).alias("stage"))
+            .select("event_id", "slot", "session_id", F.explode(F.array(*stages)).alias("stage"))
             .withColumn("session_id", F.when(all_present("stage"), F.col("session_id")))
         )
         return first_sightings(marks, self.period)

@@ -25,7 +25,6 @@ class StreamingJob(ABC):
     """
 
     name: str
-    output_mode = "append"
 
     def __init__(self, warehouse: Warehouse):
         self.warehouse = warehouse
@@ -34,8 +33,7 @@ class StreamingJob(ABC):
         """Start or resume on streams from any source. `trigger` goes to Spark's `trigger`."""
         writer = (
             self.transform(*streams)
-            .writeStream.outputMode(self.output_mode)
-            .option("checkpointLocation", self.warehouse.path(f"checkpoints/{self.name}"))
+            .writeStream.option("checkpointLocation", self.warehouse.path(f"checkpoints/{self.name}"))
             .foreachBatch(self.commit)
         )
         return (writer.trigger(**trigger) if trigger else writer).start()
@@ -69,6 +67,12 @@ def add_to_totals(table: StoredTable, changes: DataFrame, key: Sequence[str], nu
     table.replace(table.read().unionByName(changes).groupBy(*key).agg(*sums), batch=number)
 
 
+def set_aside(quarantine: StoredTable, rows: DataFrame, number: int) -> None:
+    """Keep the rows that a batch brought too far out of turn to be counted, if there are any."""
+    if awaits(quarantine, number) and not rows.isEmpty():
+        quarantine.append(rows.withColumn("reject_reason", F.lit("out_of_turn")), batch=number)
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep rows that one batch uses several times. A lost block is simply computed again."""

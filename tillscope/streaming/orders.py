@@ -12,7 +12,8 @@ from tillscope.domain import PURCHASE
 from tillscope.functions.clock import slot_of
 from tillscope.functions.labels import all_present
 from tillscope.functions.numbers import money, or_zero
-from tillscope.operators.joins import lookup, union_all
+from tillscope.operators.batches import within_keys_of
+from tillscope.operators.joins import salted_lookup, union_all
 from tillscope.operators.ordered import along, following, previous
 from tillscope.plans.merge import CurrentOrders
 from tillscope.preparation.events import is_event
@@ -72,7 +73,7 @@ class PurchaseOrderMatch(StreamingJob):
     def commit(self, batch: DataFrame, number: int) -> None:
         new_orders = batch.where(all_present("order_id")).select(*_ORDER)
         if awaits(self.orders, number):
-            self.orders.append(new_orders, batch=number)
+            self.orders.append(new_orders.sortWithinPartitions("session_id"), batch=number)
         if not awaits(self.matches, number):
             return
         purchases = batch.where(all_present("event_id"))
@@ -92,8 +93,11 @@ class PurchaseOrderMatch(StreamingJob):
         """The rows that lie in the same or a neighbouring time slot of a session as some other."""
         slot = slot_of(other_time, self.tolerance)
         reach = others.select("session_id", F.explode(F.sequence(slot - 1, slot + 1)).alias("slot"))
-        slotted = rows.withColumn("slot", slot_of(time, self.tolerance))
-        return lookup(slotted, reach.distinct(), ["session_id", "slot"], "left_semi").drop("slot")
+        slotted = rows.where(within_keys_of(others, "session_id")).withColumns(
+            {"slot": slot_of(time, self.tolerance), "row": F.struct(*rows.columns)}
+        )
+        near = salted_lookup(slotted, reach.distinct(), ["session_id", "slot"], "row", "left_semi")
+        return near.select(*rows.columns)
 
 
 class ChannelProfit(StreamingJob):

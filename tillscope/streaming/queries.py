@@ -7,7 +7,6 @@ Each replays its inputs as streams in several batches, keeps its tables and chec
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tillscope.channels.acquisition import budget_table
 from tillscope.sources.extracts import Extracts
@@ -64,8 +63,8 @@ def stream_experiment_monitor(
     """Live conversion per experiment arm from the session and order streams."""
     shop = Extracts(spark, data_dir)
     job = ExperimentMonitor(Warehouse(spark, output), shop.assignments)
-    sessions = History(shop.sessions, F.col("session_id"))
-    replay(job, sessions, History(shop.orders, F.col("order_id")))
+    sessions = History.by_id(shop.sessions, "session_id")
+    replay(job, sessions, History.by_id(shop.orders, "order_id"))
     return job.result()
 
 
@@ -75,16 +74,16 @@ def stream_purchase_order_match(
     """Tracked purchases matched to booked orders as both arrive, to expose those without one."""
     shop = Extracts(spark, data_dir)
     job = PurchaseOrderMatch(Warehouse(spark, output))
-    replay(job, History.of_events(shop.events), History(shop.orders, F.col("order_id")))
+    replay(job, History.of_events(shop.events), History.by_id(shop.orders, "order_id"))
     return job.result()
 
 
 def stream_channel_profit(
-    spark: SparkSession, data_dir: str, output: str | None = None
+    spark: SparkSession, data_dir: str, output: str | None = None, budget: str | None = None
 ) -> DataFrame:
     """Channel revenue and profit, kept current as order changes, refunds and bookings arrive."""
     shop = Extracts(spark, data_dir)
     job = ChannelProfit(Warehouse(spark, output), shop.users)
-    job.start_from(shop.orders, budget_table(spark))
-    replay(job, History(shop.order_feed, F.col("feed_id")))
+    job.start_from(shop.orders, budget_table(spark, budget))
+    replay(job, History.by_id(shop.order_feed, "feed_id"))
     return job.result()

@@ -2,128 +2,122 @@
 
 from __future__ import annotations
 
-import json
-import threading
+import math
 import uuid
-from collections.abc import Iterator
-from contextlib import contextmanager
 from dataclasses import dataclass
 from datetime import timedelta
-from itertools import chain, pairwise, starmap, zip_longest
-from typing import NamedTuple
+from itertools import zip_longest
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from tillscope.functions.clock import slot_of
-from tillscope.operators.batches import batch_limits
+from tillscope.operators.batches import batch_limits, batch_number
+from tillscope.operators.joins import join_null_safe
 from tillscope.sources.folders import Folder
 from tillscope.streaming.job import StreamingJob
 
-_FILES_PER_CORE = 2
-_PARTITIONS_SETTING = "spark.sql.shuffle.partitions"
-_STARTING = threading.Lock()
+BATCH_ROWS = 500_000_000
 
 
 @dataclass(frozen=True)
 class History:
-    """The stored rows of one stream, with a never-null integer that rises as they arrived."""
+    """The stored rows of one stream.
+
+    Rows that agree in `key` are copies, and `arrival` is a never-null integer that orders batches.
+    """
 
     rows: DataFrame
+    key: str
     arrival: Column
 
     @classmethod
     def of_events(cls, events: DataFrame) -> History:
         """The event log, in the order in which it was received."""
-        return cls(events, slot_of("received_at", timedelta(seconds=1)))
+        return cls(events, "event_id", slot_of("received_at", timedelta(seconds=1)))
+
+    @classmethod
+    def by_id(cls, rows: DataFrame, key: str) -> History:
+        """A table without arrival times, in the order of its ids."""
+        return cls(rows, key, F.col(key))
 
 
-def replay(job: StreamingJob, *histories: History, batches: int | None = None) -> None:
-    """Deliver each history to a landing folder in `batches` parts, and run the job after each.
+def replay(
+    job: StreamingJob, *histories: History, batch_rows: int = BATCH_ROWS, min_batches: int = 3
+) -> None:
+    """Feed the histories to one run of the job, in batches of up to about `batch_rows` rows.
 
-    By default there are at least three parts, and enough that each gives a core only a few files.
-    The job resumes from its checkpoint every time. A later replay skips the parts that have landed,
-    and goes on with whatever has arrived in the histories since.
+    A history is split into all its batches by a single write, and a batch is then delivered by
+    renaming its folder. A later replay first finishes what an earlier one left, and goes on with
+    every row whose key it has not seen, whenever that row claims to have arrived.
     """
-    spark = job.warehouse.spark
-    cores = spark.sparkContext.defaultParallelism
-    files = sum(len(history.rows.inputFiles()) for history in histories)
-    batches = batches or max(3, files // (cores * _FILES_PER_CORE))
     landings = [
         _Landing(history, job.warehouse.path(f"landing/{job.name}/{n}"))
         for n, history in enumerate(histories)
     ]
-    turns = list(zip_longest(*[landing.outstanding(batches) for landing in landings]))
-    # With nothing left to deliver, the job may still have a landed part to take in.
-    for parts in turns or [()]:
-        for landing, part in zip(landings, parts):
-            if part:
-                landing.deliver(part)
-        with _partitions_at_most(spark, max(cores, files // batches)):
-            query = job.start(*[landing.stream() for landing in landings], availableNow=True)
-        query.awaitTermination()
-
-
-@contextmanager
-def _partitions_at_most(spark: SparkSession, useful: int) -> Iterator[None]:
-    """Lower the session's shuffle partitions to what a batch can use, while a query starts.
-
-    A stateful query keeps the number it starts with, and each partition writes files every batch.
-    """
-    with _STARTING:
-        configured = spark.conf.get(_PARTITIONS_SETTING)
-        spark.conf.set(_PARTITIONS_SETTING, min(useful, int(configured)))
-        try:
-            yield
-        finally:
-            spark.conf.set(_PARTITIONS_SETTING, configured)
-
-
-class _Part(NamedTuple):
-    """The rows that arrived later than `after`, up to and including `through`."""
-
-    after: int | None
-    through: int
-
-    @property
-    def name(self) -> str:
-        return f"through_{self.through}"
+    for landing in landings:
+        landing.split_new_rows(batch_rows, min_batches)
+    first, *later = list(zip_longest(*[landing.waiting() for landing in landings])) or [()]
+
+    def deliver(batches: tuple[str | None, ...]) -> None:
+        for landing, batch in zip(landings, batches):
+            if batch:
+                landing.deliver(batch)
+
+    deliver(first)
+    query = job.start(*[landing.stream() for landing in landings])
+    try:
+        query.processAllAvailable()
+        for batches in later:
+            deliver(batches)
+            query.processAllAvailable()
+    finally:
+        query.stop()
 
 
 class _Landing:
-    """The folder in which the parts of one history arrive, each whole or not at all.
-
-    Spark does not read entries whose names begin with an underscore.
-    """
+    """The batches of one history, which move from `waiting` to `delivered` whole or not at all."""
 
     def __init__(self, history: History, path: str):
         self._history, self._path = history, path
-        self._folder = Folder(history.rows.sparkSession, path)
-
-    def outstanding(self, batches: int) -> list[_Part]:
-        """The parts still to land. Rows that no earlier replay planned for form `batches` more."""
-        present = self._folder.names()
-        plans = [json.loads(self._folder.read_text(n)) for n in present if n.startswith("_limits")]
-        limits = sorted(chain(*plans))
-        unplanned = self._later_than(max(limits, default=None))
-        further = batch_limits(unplanned, self._history.arrival, batches)
-        if not plans and not further:
-            # An empty history still makes one batch, in which the job creates its tables.
-            self._history.rows.write.parquet(f"{self._path}/nothing", mode="append")
-        self._folder.create_text(f"_limits_{len(plans)}.json", json.dumps(further))
-        parts = starmap(_Part, pairwise([None, *limits, *further]))
-        return [part for part in parts if part.name not in present]
-
-    def deliver(self, part: _Part) -> None:
-        draft = f"_draft_{uuid.uuid4().hex}"
-        rows = self._later_than(part.after).where(self._history.arrival <= part.through)
-        rows.write.parquet(f"{self._path}/{draft}")
-        self._folder.rename(draft, part.name)
+        self._spark, self._schema = history.rows.sparkSession, history.rows.schema
+        self._folder = Folder(self._spark, path)
+
+    def split_new_rows(self, batch_rows: int, min_batches: int) -> None:
+        """Add the rows that are neither waiting nor delivered, as further waiting batches."""
+        rows, key, arrival = self._history.rows, self._history.key, self._history.arrival
+        if self._folder.has("delivered"):
+            places = f"{self._path}/waiting", f"{self._path}/delivered"
+            seen = self._spark.read.schema(self._schema).parquet(*places, recursiveFileLookup=True)
+            rows = join_null_safe(rows, seen.select(key).distinct(), [key], "left_anti")
+        else:
+            # An empty file gives even an empty history a batch, in which the job makes its tables.
+            self._folder.make("waiting")
+            rows.limit(0).write.parquet(f"{self._path}/{(draft := uuid.uuid4().hex)}")
+            self._folder.rename(draft, "delivered")
+
+        limits = batch_limits(rows, arrival, max(min_batches, math.ceil(rows.count() / batch_rows)))
+        if limits:
+            number = F.format_string("%09d", batch_number(arrival, limits))
+            writer = rows.withColumn("batch", number).write.partitionBy("batch")
+            writer.parquet(f"{self._path}/{(draft := uuid.uuid4().hex)}")
+            self._folder.rename(draft, f"waiting/{len(self._names('waiting')):09d}")
+
+    def waiting(self) -> list[str]:
+        """The batches still to be delivered, in order."""
+        return [
+            f"{split}/{name}"
+            for split in self._names("waiting")
+            for name in self._names(f"waiting/{split}")
+            if name.startswith("batch=")
+        ]
+
+    def deliver(self, batch: str) -> None:
+        self._folder.rename(f"waiting/{batch}", f"delivered/{batch.replace('/batch=', '-')}")
 
     def stream(self) -> DataFrame:
-        rows = self._history.rows
-        reader = rows.sparkSession.readStream.schema(rows.schema)
-        return reader.parquet(self._path, recursiveFileLookup=True)
+        reader = self._spark.readStream.schema(self._schema)
+        return reader.parquet(f"{self._path}/delivered", recursiveFileLookup=True)
 
-    def _later_than(self, arrival: int | None) -> DataFrame:
-        rows = self._history.rows
-        return rows if arrival is None else rows.where(self._history.arrival > arrival)
+    def _names(self, inside: str) -> list[str]:
+        return Folder(self._spark, f"{self._path}/{inside}").names()

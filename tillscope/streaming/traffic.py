@@ -13,7 +13,14 @@ from tillscope.functions.labels import all_present, is_true
 from tillscope.operators.joins import union_all
 from tillscope.preparation.events import is_event
 from tillscope.sources.warehouse import Warehouse
-from tillscope.streaming.job import ALLOWED_DELAY, StreamingJob, add_to_totals, awaits, is_on_time
+from tillscope.streaming.job import (
+    ALLOWED_DELAY,
+    StreamingJob,
+    add_to_totals,
+    awaits,
+    is_on_time,
+    set_aside,
+)
 
 _SLIDE = timedelta(hours=6)
 _SLIDES_PER_WINDOW = 4
@@ -31,7 +38,7 @@ class SourceTraffic(StreamingJob):
 
     A batch adds what it brings beyond the events of the last two days. Those are kept in a stored
     table, because Spark's state store would take an entry for each event and each of its windows.
-    Batches must come in order of `received_at`.
+    Batches must come in order of `received_at`; events of closed windows go to quarantine.
     """
 
     name = "source_traffic"
@@ -41,6 +48,7 @@ class SourceTraffic(StreamingJob):
         self.sessions = sessions.select("session_id", "traffic_source")
         self.recent = warehouse.table("recent_traffic_events")
         self.windows = warehouse.table("source_traffic")
+        self.out_of_turn = warehouse.quarantine(self.name)
 
     def transform(self, events: DataFrame) -> DataFrame:
         return events.where(is_on_time() & all_present("session_id")).select(
@@ -55,7 +63,9 @@ class SourceTraffic(StreamingJob):
             return
         self.recent.create(batch.schema)
         before = self.recent.progress.get("newest_slot", 0)
-        counted, arrived = self.recent.read(), batch.where(F.col("slot") >= before - _OPEN_SLOTS)
+        is_open = F.col("slot") >= before - _OPEN_SLOTS
+        counted, arrived = self.recent.read(), batch.where(is_open)
+        set_aside(self.out_of_turn, batch.where(~is_open), number)
         if awaits(self.windows, number):
             add_to_totals(self.windows, self._additions(arrived, counted), _KEY, number)
         newest = batch.agg(F.greatest(F.max("slot"), F.lit(before))).first()[0]
