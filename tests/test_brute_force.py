@@ -59,8 +59,8 @@ def test_purchase_chance_by_product(odd):
     )
 
 
-@pytest.mark.parametrize("dense_sources", [500, 0])
-def test_markov_attribution_equals_removing_each_source_in_turn(odd, dense_sources):
+@pytest.mark.parametrize("sources_per_task", [500, 2])
+def test_markov_attribution_equals_removing_each_source_in_turn(odd, sources_per_task):
     sessions = duck(odd.folder).sql("""
         SELECT user_id, traffic_source, session_id IN (SELECT session_id FROM shop_orders)
         FROM shop_sessions
@@ -81,7 +81,7 @@ def test_markov_attribution_equals_removing_each_source_in_turn(odd, dense_sourc
     overall = winning_chances(moves)[START]
     effects = {s: 1 - winning_chances(moves, s)[START] / overall for s in containing}
     assert_rows(
-        markov_attribution(odd.sessions, odd.orders, dense_sources),
+        markov_attribution(odd.sessions, odd.orders, sources_per_task),
         [(s, containing[s], effects[s], effects[s] / sum(effects.values())) for s in effects],
     )
 
@@ -214,3 +214,14 @@ def test_flags_become_events_with_unique_and_stable_ids(frame, last_id):
     assert_rows([event[1:] for event in events], expected)
     assert len({event[0] for event in events} - {None}) == len(events)
     assert_rows(flags_to_events(frame("kiosk_visits", visits[::-1]).repartition(3)), events)
+
+
+def test_a_huge_session_id_changes_no_other_event_id_even_if_it_draws_a_taken_block(frame):
+    def event_ids(*sessions: int) -> dict[int, int]:
+        visits = frame("kiosk_visits", [{"session_id": n, "viewed": True} for n in sessions])
+        return dict(rows_of(flags_to_events(visits).select("session_id", "event_id")))
+
+    first_draw = event_ids(2**62)[2**62] // len(STAGE_FLAGS)
+    together = event_ids(7, first_draw, 2**62)
+    assert event_ids(7, first_draw).items() < together.items()
+    assert len(set(together.values())) == 3

@@ -2,8 +2,7 @@
 
 from __future__ import annotations
 
-import numpy as np
-import pandas as pd
+import duckdb
 import pytest
 from pyspark.sql import functions as F
 
@@ -11,29 +10,38 @@ from tests.comparing import assert_rows, duck
 from tests.shops import T0, at, event_log, records
 from tillscope.channels import cohorts
 from tillscope.channels import queries as channel_jobs
-from tillscope.experiments.conversion import with_z_test
+from tillscope.experiments.outcomes import ARMS
 from tillscope.experiments.over_time import sequential_test
+from tillscope.experiments.planning import assign_variants
+from tillscope.functions.labels import hashed_arm
 from tillscope.funnels.paths import top_session_paths
 from tillscope.operators.multiplicity import with_benjamini_hochberg, with_holm
 from tillscope.operators.ordered import SLICE_ROWS_SETTING
-from tillscope.sources.extracts import literal_table
+from tillscope.preparation.queries import order_history
+from tillscope.sources.extracts import Extracts, literal_table
 
 
-def test_daily_checks_raise_false_alarms_with_the_plain_test_but_not_the_sequential(spark):
-    dice, shape = np.random.default_rng(9), (400, 60)
-    experiment, day = np.indices(shape)
-    rates = {"control": np.full(shape, 0.2), "treatment": np.where(experiment < 300, 0.2, 0.22)}
-    columns = {"experiment_name": experiment, "session_date": day}
-    for arm, rate in rates.items():
-        columns[f"{arm}_sessions"] = 500 * (day + 1)
-        columns[f"{arm}_orders"] = dice.binomial(500, rate).cumsum(axis=1)
-    days = spark.createDataFrame(pd.DataFrame({name: x.ravel() for name, x in columns.items()}))
+def test_daily_checks_raise_false_alarms_with_the_plain_test_but_not_the_sequential(
+    spark, large_dir
+):
+    shop, name = Extracts(spark, large_dir), F.col("experiment_name")
+    placebos = shop.users.select(
+        "user_id",
+        F.explode(F.sequence(F.lit(1), F.lit(100))).alias("experiment_name"),
+        F.lit(T0.date()).alias("assignment_date"),
+    ).withColumn("variant", hashed_arm(name, F.col("user_id"), ARMS))
+    tested = sequential_test(placebos, shop.sessions, shop.orders).toPandas()
+    splits = tested.groupby("experiment_name")
+    assert (splits.p_value.min() < 0.05).sum() > 20
+    assert splits.can_stop.any().sum() <= 5
 
-    tested = sequential_test(with_z_test(days)).toPandas().groupby("experiment_name")
-    plain, sequential = tested.p_value.min() < 0.05, tested.can_stop.any()
-    assert plain.iloc[:300].mean() > 0.2
-    assert sequential.iloc[:300].mean() <= 0.05
-    assert sequential.iloc[300:].mean() > 0.95
+
+def test_the_sequential_test_finds_a_planted_loss_of_a_tenth_of_the_orders(spark, large_dir):
+    shop = Extracts(spark, large_dir)
+    arms = assign_variants(shop.users)
+    is_lost = (F.col("variant") == "treatment") & (F.hash("order_id") % 10 == 0)
+    tested = sequential_test(arms, shop.sessions, shop.orders.join(arms, "user_id").where(~is_lost))
+    assert tested.toPandas().can_stop.any()
 
 
 def test_adjusted_p_values_handle_ties_and_skip_undefined_tests(spark):
@@ -76,6 +84,29 @@ def test_a_recent_signup_does_not_count_as_lost(frame):
     assert_rows(curve, [(None, 1, 4, 1, 0.25), (None, 10, 2, 1, 0.625)])
 
 
+def test_users_wait_only_on_days_that_the_log_covers_whatever_a_stray_order_says(frame):
+    signups = [(1, 0), (2, 0), (3, -5), (4, -5), (5, 8)]
+    orders = [(1, 1, at(days=0)), (2, 3, at(days=1)), (3, 2, at(days=10)), (4, 5, at(days=1400))]
+    curve = cohorts.time_to_first_order(
+        frame("users", [{"user_id": n, "signup_date": at(days=d).date()} for n, d in signups]),
+        frame("orders", records("order_id user_id order_timestamp", *orders)),
+    )
+    # Users 3 and 4 enter on their day 5, and user 5 is seen only until their day 2.
+    assert_rows(curve, [(None, 0, 3, 1, 1 / 3), (None, 6, 3, 1, 5 / 9), (None, 10, 2, 1, 7 / 9)])
+
+
+@pytest.mark.parametrize("folder", ["sample_dir", "odd_dir"])
+def test_an_order_has_one_valid_version_at_a_time(spark, request, folder):
+    versions = order_history(spark, request.getfixturevalue(folder)).toArrow()
+    faults = duckdb.from_arrow(versions).query(
+        "versions",
+        """FROM versions QUALIFY valid_from IS NULL OR valid_to < valid_from
+            OR is_current <> (valid_to IS NULL) OR valid_to IS DISTINCT FROM
+            lead(valid_from) OVER (PARTITION BY order_id ORDER BY version)""",
+    )
+    assert versions.num_rows and faults.fetchall() == []
+
+
 def test_a_long_path_is_listed_whole_when_it_is_among_the_most_common(frame, settings):
     long_path = ["view_product", "add_to_cart"] * 200
     visits = {1: long_path, 2: long_path, 3: ["purchase"], 4: [*long_path, "purchase"]}

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillscope.channels.acquisition import CHANNEL
@@ -73,28 +73,60 @@ def retention(users: DataFrame, sessions: DataFrame) -> DataFrame:
     )
 
 
-def time_to_first_order(users: DataFrame, orders: DataFrame) -> DataFrame:
+def time_to_first_order(
+    users: DataFrame, orders: DataFrame, log_start: str | None = None, as_of: str | None = None
+) -> DataFrame:
     """Per channel and `day` after signup, the `ordered_share` of users who have bought by then.
 
-    A plain share would count recent signups as lost. This is the Kaplan-Meier estimate: a user is
-    `waiting` only until their first order or the last day that the orders cover. Orders from
-    before signup count on day 0, and only days with a first order are listed.
+    A plain share would count recent signups as lost. This is the Kaplan-Meier estimate with late
+    entry: a user is `waiting` only on days from `log_start` to `as_of`, and until their first
+    order. Orders from before signup count on day 0, and only days with a first order are listed.
+
+    The two dates default to the ends of the busiest stretch of orders without a gap of over four
+    weeks, so that an order with a stray date does not move them.
     """
     order_date = date_of("order_timestamp")
-    first_orders = orders.groupBy("user_id").agg(F.min(order_date).alias("first_order"))
-    last_seen = F.coalesce("first_order", "last_day")
+    found = _busiest_stretch(orders) if None in (log_start, as_of) else (None, None)
+    start, end = (F.lit(day).cast("date") for day in (log_start or found[0], as_of or found[1]))
+
+    def day(date: Column) -> Column:
+        return F.greatest(F.datediff(date, "signup_date"), F.lit(0))
+
+    first_orders = (
+        orders.where(order_date <= end).groupBy("user_id").agg(F.min(order_date).alias("first_order"))
+    )
+    last_seen, ordered = F.coalesce("first_order", end), F.col("first_order").isNotNull()
+    # Counted from the last day backwards, a user appears where they leave and goes before entry.
+    changes = F.stack(
+        F.lit(2), day(last_seen), F.lit(1), ordered, day(start) - 1, F.lit(-1), F.lit(False)
+    )
     days = (
-        users.withColumn("last_day", orders.agg(F.max(order_date)).scalar())
-        .where(F.col("signup_date") <= F.col("last_day"))
+        users.where(F.col("signup_date") <= end)
         .join(first_orders, "user_id", "left")
-        .groupBy(CHANNEL, F.greatest(F.datediff(last_seen, "signup_date"), F.lit(0)).alias("day"))
-        .agg(F.count("*").alias("leaving"), F.count("first_order").alias("first_orders"))
+        .where(last_seen >= start)
+        .select(CHANNEL, changes.alias("day", "change", "ordered"))
+        .groupBy(CHANNEL, "day")
+        .agg(F.sum("change").alias("change"), F.count_if("ordered").alias("first_orders"))
     )
     channel = Window.partitionBy(CHANNEL)
     still_waiting = F.product(1 - ratio("first_orders", "waiting")).over(channel.orderBy("day"))
     return (
-        days.withColumn("waiting", F.sum("leaving").over(channel.orderBy(F.desc("day"))))
+        days.withColumn("waiting", F.sum("change").over(channel.orderBy(F.desc("day"))))
         .where(F.col("first_orders") > 0)
         .select(CHANNEL, "day", "waiting", "first_orders")
         .withColumn("ordered_share", 1 - still_waiting)
     )
+
+
+def _busiest_stretch(orders: DataFrame, longest_gap: int = 28) -> tuple[str | None, str | None]:
+    """The first and last date of the run of order days that holds the most orders."""
+    days = orders.groupBy(date_of("order_timestamp").alias("day")).count().where(all_present("day"))
+    calendar = Window.orderBy("day")
+    stretch = (
+        days.withColumn("gap", F.datediff("day", F.lag("day").over(calendar)))
+        .withColumn("stretch", F.count_if(F.col("gap") > longest_gap).over(calendar))
+        .groupBy("stretch")
+        .agg(F.sum("count").alias("orders"), F.min("day").alias("a"), F.max("day").alias("z"))
+        .agg(F.max(F.struct("orders", "a", "z")).alias("best"))
+    )
+    return tuple(stretch.selectExpr("string(best.a)", "string(best.z)").first())

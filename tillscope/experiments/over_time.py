@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillscope.domain import ALPHA
@@ -13,10 +13,11 @@ from tillscope.experiments.outcomes import (
     TREATMENT_CONVERSION,
     exposed_days,
     in_arm,
+    per_arm,
     pivot_variants,
 )
-from tillscope.functions.inference import is_significant, unpooled_error
-from tillscope.functions.numbers import ratio
+from tillscope.functions.inference import is_significant
+from tillscope.functions.numbers import as_double, or_zero, ratio
 
 
 def daily_trend(assignments: DataFrame, sessions: DataFrame, orders: DataFrame) -> DataFrame:
@@ -29,14 +30,21 @@ def daily_trend(assignments: DataFrame, sessions: DataFrame, orders: DataFrame)
 
 
 def sequential_test(
-    trend: DataFrame, typical_effect: float = 0.01, alpha: float = ALPHA
+    assignments: DataFrame,
+    sessions: DataFrame,
+    orders: DataFrame,
+    typical_effect: float = 0.01,
+    alpha: float = ALPHA,
 ) -> DataFrame:
-    """From `daily_trend`: `sequential_p`, which can be checked daily at no extra risk.
+    """Per experiment and day: `sequential_p`, which can be checked daily at no extra risk.
 
     This is the mixture sequential probability ratio test (Johari et al., 2017). It is most
     sensitive to differences in conversion of about `typical_effect`, and valid for any choice.
+    Users are what is randomised, so its variance treats all of a user's sessions as one cluster.
     """
-    variance = unpooled_error(TREATMENT_CONVERSION, CONTROL_CONVERSION) ** 2
+    days = exposed_days(assignments.where(in_arm(*ARMS)), sessions, orders)
+    trend = with_z_test(_running_moments(days))
+    variance = sum(map(_clustered_variance, ARMS))
     widening = ratio(variance + typical_effect**2, variance)
     z_squared = ratio((TREATMENT_CONVERSION.rate - CONTROL_CONVERSION.rate) ** 2, variance)
     doubt = F.sqrt(widening) * F.exp(-z_squared / 2 * (1 - 1 / widening))
@@ -47,6 +55,35 @@ def sequential_test(
     ).withColumn("can_stop", is_significant("sequential_p", alpha))
 
 
+def _running_moments(days: DataFrame) -> DataFrame:
+    """Per experiment, day and arm: sums over users of their totals so far, and of products."""
+    key = ["experiment_name", "session_date"]
+    own_days = Window.partitionBy("experiment_name", "user_id").orderBy("session_date")
+    sessions, orders = F.col("total_sessions"), F.col("total_orders")
+    earlier_sessions, earlier_orders = sessions - F.col("sessions"), orders - F.col("orders")
+    growth = {
+        "users": (earlier_sessions == 0).cast("long"),
+        "sessions": F.col("sessions"),
+        "orders": F.col("orders"),
+        "sessions_squared": sessions**2 - earlier_sessions**2,
+        "orders_squared": orders**2 - earlier_orders**2,
+        "products": sessions * orders - earlier_sessions * earlier_orders,
+    }
+    totals = {f"total_{n}": as_double(F.sum(n).over(own_days)) for n in ("sessions", "orders")}
+    sums = [column for name, value in growth.items() for column in per_arm(name, F.sum, value)]
+    daily = days.withColumns(totals).groupBy(*key).agg(*sums)
+    so_far = Window.partitionBy("experiment_name").orderBy("session_date")
+    return daily.withColumns({n: or_zero(F.sum(n).over(so_far)) for n in daily.drop(*key).columns})
+
+
+def _clustered_variance(arm: str) -> Column:
+    """The delta-method variance of an arm's orders per session."""
+    names = "users sessions orders sessions_squared orders_squared products"
+    users, sessions, orders, ss, oo, so = (as_double(f"{arm}_{name}") for name in names.split())
+    residuals = F.abs(oo * sessions**2 - 2 * so * sessions * orders + ss * orders**2)
+    return ratio(users * residuals, (users - 1) * sessions**4)
+
+
 def effect_by_week(assignments: DataFrame, sessions: DataFrame, orders: DataFrame) -> DataFrame:
     """The counts, lift and p-value within each week after users' own assignment, from week 0."""
     key = ["experiment_name", "week_number"]

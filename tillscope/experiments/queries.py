@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tillscope.domain import DEFAULT_ASSIGNMENT_DATE, DEFAULT_EXPERIMENT
 from tillscope.experiments import (
     bayesian,
     bootstrap,
@@ -13,6 +14,7 @@ from tillscope.experiments import (
     planning,
     user_level,
 )
+from tillscope.experiments.outcomes import ARMS
 from tillscope.sources.extracts import Extracts
 from tillscope.sources.warehouse import Warehouse
 
@@ -59,7 +61,8 @@ def experiment_daily_trend(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def experiment_sequential_test(spark: SparkSession, data_dir: str) -> DataFrame:
     """A p-value for each day that stays valid when an experiment is stopped on seeing it."""
-    return over_time.sequential_test(experiment_daily_trend(spark, data_dir))
+    shop = Extracts(spark, data_dir)
+    return over_time.sequential_test(shop.assignments, shop.sessions, shop.orders)
 
 
 def experiment_effect_by_week(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -121,9 +124,16 @@ def experiment_sample_size(spark: SparkSession, data_dir: str) -> DataFrame:
     return planning.sample_size(shop.users, shop.orders)
 
 
-def assign_variants(spark: SparkSession, data_dir: str) -> DataFrame:
+def assign_variants(
+    spark: SparkSession,
+    data_dir: str,
+    experiment: str = DEFAULT_EXPERIMENT,
+    variants: str = ",".join(ARMS),
+    date: str = DEFAULT_ASSIGNMENT_DATE,
+) -> DataFrame:
     """One experiment arm per user, with equal odds and recomputable by any other system."""
-    return planning.assign_variants(Extracts(spark, data_dir).users)
+    users = Extracts(spark, data_dir).users
+    return planning.assign_variants(users, experiment, variants.split(","), date)
 
 
 def bootstrap_lift_interval(spark: SparkSession, data_dir: str) -> DataFrame:

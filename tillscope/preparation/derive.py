@@ -8,12 +8,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillscope.domain import AWAITING_DEALER, COMPLETED, PURCHASE, REGULATED_TYPES, STAGE_FLAGS
-from tillscope.functions.clock import add_days, add_minutes, date_of, within_calendar
+from tillscope.functions.clock import add_days, add_minutes, date_of, reading, within_calendar
 from tillscope.functions.labels import all_present, is_one_of
-from tillscope.operators.joins import union_all
+from tillscope.operators.joins import lookup, union_all
 from tillscope.operators.ordered import along, following, sum_before
+from tillscope.operators.ranking import first_per_key
 from tillscope.preparation.events import distinct_events, with_user_and_product
 from tillscope.sources import schemas
+from tillscope.sources.folders import materialize
 
 # Session ids of smaller magnitude leave room in 64 bits for one event id per stage.
 _ROOMY_IDS = 2**63 // len(STAGE_FLAGS)
@@ -45,27 +47,29 @@ def order_history(orders: DataFrame, order_feed: DataFrame) -> DataFrame:
     """Every `version` of every order, with the period in which it was the current one.
 
     The booking comes first and is valid from the order's own time. Changes follow by `changed_at`,
-    undated ones first, and then by `feed_id`.
+    undated ones first, and then by `feed_id`. A change that is undated or predates its order takes
+    effect with the order. An order without a time begins with its earliest dated change, or else
+    on 0001-01-01. So periods never overlap, and only the current version has no `valid_to`.
     """
     state = ["order_status", "revenue"]
-    booked = orders.select("order_id", *state, F.col("order_timestamp").alias("valid_from"))
-    changes = (
-        order_feed.where(all_present("order_id"))
-        .select("order_id", *state, "changed_at", "feed_id")
-        .distinct()
-        .withColumn("valid_from", F.col("changed_at"))
+    changes = order_feed.where(all_present("order_id")).distinct()
+    versions = union_all([orders, changes])
+    booked_at = F.when(F.col("feed_id").isNull(), F.col("order_timestamp"))
+    began = F.coalesce(
+        F.min(booked_at), F.min("order_timestamp"), F.min("changed_at"), reading("0001-01-01")
     )
-    versions = union_all([booked, changes]).withColumns(
-        {"one": F.lit(1), "start": F.struct("valid_from")}
+    beginnings = versions.groupBy("order_id").agg(began.alias("began"))
+    versions = lookup(versions, beginnings, ["order_id"]).withColumns(
+        {"one": F.lit(1), "valid_from": F.greatest("changed_at", "began")}
     )
-    neighbours = {"earlier": sum_before("one"), "next": following("start")}
+    neighbours = {"earlier": sum_before("one"), "valid_to": following("valid_from")}
     return along(versions, ["order_id"], ["changed_at", "feed_id"], neighbours).select(
         "order_id",
         (F.col("earlier") + 1).alias("version"),
         *state,
         "valid_from",
-        F.col("next.valid_from").alias("valid_to"),
-        F.col("next").isNull().alias("is_current"),
+        "valid_to",
+        F.col("valid_to").isNull().alias("is_current"),
     )
 
 
@@ -79,7 +83,8 @@ def enrich_visits(visits: DataFrame, users: DataFrame, products: DataFrame) -> D
 def flags_to_events(visits: DataFrame) -> DataFrame:
     """One event per stage flag that is true, stamped with the visit's start.
 
-    Each visit owns a block of event ids, one per stage, so ids are unique and reproducible.
+    Each visit owns a block of event ids, one per stage, so ids are unique and reproducible. A
+    visit's ids do not depend on the other visits, unless its session id is beyond 2^61.
     """
     stages = F.array(
         *[F.when(F.col(flag), event_type) for flag, event_type in STAGE_FLAGS.items()]
@@ -95,11 +100,16 @@ def flags_to_events(visits: DataFrame) -> DataFrame:
 
 
 def _with_id_block(visits: DataFrame) -> DataFrame:
-    """Number the visits by their session id, or by its rank if some id is too large for that."""
-    if visits.where(~F.col("session_id").between(-_ROOMY_IDS, _ROOMY_IDS - 1)).isEmpty():
-        return visits.withColumn("id_block", F.col("session_id"))
-    counted = visits.withColumn("visit", F.lit(1))
-    return along(counted, ["visit"], ["session_id"], {"id_block": sum_before("visit")})
+    """A visit's block is its session id. One whose id is too large draws until a block is free."""
+    fits = F.col("session_id").between(-_ROOMY_IDS, _ROOMY_IDS - 1)
+    placed = [visits.where(fits).withColumn("id_block", F.col("session_id"))]
+    homeless = visits.where(~fits)
+    while not homeless.isEmpty():
+        draw = F.xxhash64("session_id", F.lit(len(placed))) % _ROOMY_IDS
+        claims = first_per_key(homeless.withColumn("id_block", draw), ["id_block"], ["session_id"])
+        placed.append(materialize(claims.join(union_all(placed), "id_block", "left_anti")))
+        homeless = homeless.join(placed[-1], "session_id", "left_anti")
+    return union_all(placed)
 
 
 def offset_visit_times(visits: DataFrame) -> DataFrame:
