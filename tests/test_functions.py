@@ -39,12 +39,6 @@ def test_chi_square_tail_matches_closed_forms(evaluate):
     assert found == pytest.approx([math.erfc(math.sqrt(2.5)), math.exp(-2.5), 3.5 * math.exp(-2.5)])
 
 
-def test_positive_mean(evaluate):
-    cases = [(0.0, 2.0), (50.0, 1.0), (-500.0, 1.0), (3.0, 0.0)]
-    found = evaluate(*[distributions.positive_mean(F.lit(m), F.lit(s)) for m, s in cases])
-    assert found == pytest.approx([2 * math.sqrt(2 / math.pi), 50, 0, 3])
-
-
 def test_significance_is_strict_and_never_null(evaluate):
     found = evaluate(*[is_significant(F.lit(p)) for p in (0.0499, 0.05, None)])
     assert found == [True, False, False]

@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from datetime import date, timedelta
+from datetime import date
+from decimal import Decimal
 
 import numpy as np
 import pandas as pd
@@ -10,8 +11,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.comparing import rows_of
-from tests.shops import records
-from tillscope.models import marketing_mix, propensity, queries, user_value
+from tests.shops import at, records
+from tillscope.models import propensity, queries, user_value
 from tillscope.models.rates import BINOMIAL, POISSON, RateModel
 from tillscope.models.segments import MEASURES, Segmentation
 from tillscope.sources.extracts import Extracts, literal_table
@@ -24,6 +25,10 @@ def area_under_roc(positive: pd.Series, score: pd.Series) -> float:
     return (score.rank()[positive].sum() - hits * (hits + 1) / 2) / (hits * misses)
 
 
+def contents(model: RateModel) -> tuple:
+    return model.family, model.intercept, sorted(rows_of(model.weights))
+
+
 @pytest.mark.parametrize("family", [BINOMIAL, POISSON])
 def test_rate_model_recovers_the_rate_of_each_value(spark, family):
     n = F.col("id")
@@ -33,7 +38,7 @@ def test_rate_model_recovers_the_rate_of_each_value(spark, family):
     model = RateModel.fit(examples, features, F.col("hit"), family)
     colours = [{"colour": value} for value in ("red", "", None, "new")]
     probes = literal_table(spark, colours, "colour string")
-    found = dict(rows_of(probes.select("colour", model.predict(features))))
+    found = dict(rows_of(model.with_prediction(probes, features, "rate")))
     assert 0.1 < found.pop("new") < 0.3
     assert found == pytest.approx({"red": 0.1, "": 0.2, None: 0.3}, abs=0.002)
 
@@ -42,7 +47,17 @@ def test_rate_model_recovers_the_rate_of_each_value(spark, family):
 def test_rate_model_copes_with_an_outcome_that_never_varies(spark, outcome):
     examples, features = spark.range(4), {"id": F.col("id")}
     model = RateModel.fit(examples, features, F.lit(outcome), BINOMIAL)
-    assert examples.select(model.predict(features)).first()[0] == pytest.approx(outcome, abs=1e-6)
+    predicted = model.with_prediction(examples, features, "rate").first().rate
+    assert predicted == pytest.approx(outcome, abs=1e-6)
+
+
+@pytest.mark.parametrize("family", [BINOMIAL, POISSON])
+def test_rate_model_gives_each_of_thousands_of_values_its_own_rate(spark, family):
+    n, features = F.col("id"), {"value": F.col("id") % 5000}
+    hit = (F.floor(n / 5000) % 10 == 0) == (n % 2 == 0)
+    model = RateModel.fit(spark.range(5000 * 400), features, hit, family, prior_examples=1)
+    found = dict(rows_of(model.with_prediction(spark.range(5000), features, "rate")))
+    assert found == pytest.approx({v: 0.9 if v % 2 else 0.1 for v in range(5000)}, abs=0.01)
 
 
 def test_propensity_ranks_later_sessions_and_can_score_alone(spark, sample_dir, warehouse):
@@ -59,7 +74,7 @@ def test_propensity_ranks_later_sessions_and_can_score_alone(spark, sample_dir,
 
     past = shop.sessions.where(F.col("session_start").cast("date") < CUTOFF).repartition(3)
     past_orders = shop.orders.join(past, "session_id", "left_semi")
-    assert propensity.fit(past, shop.users, past_orders) == saved
+    assert contents(propensity.fit(past, shop.users, past_orders)) == contents(saved)
 
 
 def test_user_value_is_forecast_from_the_past_alone(spark, sample_dir, warehouse):
@@ -76,7 +91,7 @@ def test_user_value_is_forecast_from_the_past_alone(spark, sample_dir, warehouse
         shop.orders.where(F.col("order_timestamp").cast("date") < CUTOFF),
     )
     model = user_value.fit(*past, CUTOFF)
-    assert model == RateModel.load(warehouse.table("models/user_value"))
+    assert contents(model) == contents(RateModel.load(warehouse.table("models/user_value")))
     blind = user_value.predict(model, *past, CUTOFF).select("user_id", "predicted_revenue")
     assert dict(rows_of(blind)) == dict(zip(forecast.user_id, predicted))
 
@@ -123,36 +138,54 @@ def test_few_points_get_a_segment_each(spark, revenues, segments):
     assert sorted(rows_of(found)) == [(n,) for n in range(1, segments + 1)]
 
 
-def test_marketing_mix_recovers_a_planted_response_and_moves_money_to_it(spark):
-    dice, days = np.random.default_rng(8), 200
-    spend, outcomes = [], []
-    for channel, ceiling in (("works", 900.0), ("idle", 0.0)):
-        amounts = dice.gamma(1.0, 100.0, days)
-        pressure = pd.Series(amounts).ewm(alpha=1 - 0.4).mean() / amounts.mean()
-        response = ceiling * pressure / (pressure + 1)
-        values = 300 + np.arange(days) + response + dice.normal(0, 5, days)
-        dates = [str(date(2026, 1, 1) + timedelta(days=n)) for n in range(days)]
-        spend += [(channel, day, amount, amounts.mean()) for day, amount in zip(dates, amounts)]
-        outcomes += [(channel, day, "revenue", value) for day, value in zip(dates, values)]
-    spend = literal_table(
-        spark,
-        records("channel day spend usual_spend", *spend),
-        "channel string, day date, spend double, usual_spend double",
-    )
-    outcomes = literal_table(
-        spark,
-        records("channel day outcome value", *outcomes),
-        "channel string, day date, outcome string, value double",
-    )
+@pytest.fixture
+def planted(shop):
+    """Writes a shop in which one channel's revenue responds to spend and the other's does not."""
 
-    curves = marketing_mix.response_curves(spend, outcomes)
-    idle, works = marketing_mix.propose_budget(spend, curves).orderBy("channel").collect()
+    def write(scrambled: bool) -> str:
+        dice, days, lines = np.random.default_rng(8), 200, []
+        for user, (channel, ceiling) in enumerate({"works": 900.0, "idle": 0.0}.items()):
+            amounts = dice.gamma(1.0, 100.0, days)
+            pressure = pd.Series(amounts).ewm(alpha=1 - 0.4).mean() / amounts.mean()
+            response = ceiling * pressure / (pressure + 1)
+            values = 300 + np.arange(days) + response + dice.normal(0, 5, days)
+            amounts = dice.permutation(amounts) if scrambled else amounts
+            for n, (cost, revenue) in enumerate(zip(amounts, values)):
+                lines.append(
+                    dict.fromkeys(["order_id", "line_id", "result_id"], len(lines))
+                    | dict.fromkeys(["spend_date", "result_date"], at(days=n).date())
+                    | {"user_id": user, "market_id": 1, "order_timestamp": at(days=n)}
+                    | {"channel": channel, "acquisition_channel": channel}
+                    | {"cost": Decimal(f"{cost:.2f}"), "revenue": Decimal(f"{revenue:.2f}")}
+                )
+        stray = {**lines[0], "line_id": -1, "spend_date": date(1900, 1, 1)}
+        spend = dict.fromkeys(["ad_spend", "market_spend"], [*lines, stray])
+        return shop(users=lines[::days], orders=lines, market_results=lines[5:], **spend)
+
+    return write
+
+
+MIX_JOBS = [queries.marketing_mix_budget, queries.regional_mix_budget]
+
+
+@pytest.mark.parametrize("job", MIX_JOBS)
+def test_marketing_mix_recovers_a_planted_response_and_moves_money_to_it(spark, planted, job):
+    idle, works = sorted(job(spark, planted(scrambled=False)).collect())
     assert (works.revenue_carry_over, works.revenue_half_point) == (0.4, 1.0)
     assert (works.revenue_ceiling, idle.revenue_ceiling) == pytest.approx((900, 0), abs=25)
+    assert works.revenue_responds and works.revenue_fit > 0.95 and not idle.revenue_responds
     assert works.proposed_daily_spend > 1.2 * works.daily_spend
     assert works.daily_revenue_change + idle.daily_revenue_change > 40
 
 
+@pytest.mark.parametrize("job", MIX_JOBS)
+def test_scrambled_spend_promises_no_gain(spark, planted, job):
+    for channel in job(spark, planted(scrambled=True)).collect():
+        assert not channel.revenue_responds and channel.revenue_fit < 0.1
+        assert channel.proposed_daily_spend == channel.daily_spend
+        assert channel.daily_revenue_change == 0
+
+
 def test_the_proposed_budget_keeps_the_total_and_stays_near_observed_spend(spark, sample_dir):
     plan = queries.marketing_mix_budget(spark, sample_dir).toPandas()
     assert plan.proposed_daily_spend.sum() == pytest.approx(plan.daily_spend.sum())

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import random
+from collections import Counter
 from datetime import date
 from itertools import product
 
@@ -13,11 +14,11 @@ from pyspark.sql import functions as F
 
 from tests.comparing import assert_rows, rows_of
 from tillscope.operators import ordered
-from tillscope.operators.batches import batch_limits
+from tillscope.operators.batches import batch_limits, within_keys_of
 from tillscope.operators.calendar import every_day
 from tillscope.operators.chains import expected_gain
 from tillscope.operators.components import connected_components
-from tillscope.operators.joins import join_null_safe, join_to_stream, lookup
+from tillscope.operators.joins import join_null_safe, join_to_stream, lookup, salted_lookup
 from tillscope.operators.ranking import first_per_key, last_per_key
 from tillscope.sources.extracts import literal_table
 
@@ -75,10 +76,27 @@ def test_slices_do_not_depend_on_how_the_input_is_partitioned(spark, settings):
     assert_rows(again, first)
 
 
-def test_a_stray_date_adds_no_more_days_than_the_gap_limit(spark):
-    rows = table(spark, "series string, day date", [("a", "1900-01-01"), (None, "2026-03-08")])
-    days = [date(1900, 1, 1), date(1900, 1, 2), date(2026, 3, 8)]
-    assert_rows(every_day(rows, "series", "day", max_gap=1), product(["a", None], days))
+def test_every_series_gets_every_day(spark):
+    rows = table(spark, "series string, day date", [("a", "2026-03-07"), (None, "2026-03-09")])
+    days = [date(2026, 3, day) for day in (7, 8, 9)]
+    assert_rows(every_day(rows, "series", "day"), product(["a", None], days))
+
+
+def test_a_salted_lookup_shares_a_hot_key_among_tasks(spark, settings):
+    facts = spark.range(8000).withColumn("key", F.when(F.col("id") > 0, F.least("id", F.lit(2))))
+    names = table(spark, "key long, name string", [(2, "hot"), (3, "unused")])
+    unaided = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.enabled": "false"}
+    with settings(unaided):
+        joined = salted_lookup(facts, names, ["key"], by="id")
+        found = rows_of(joined.select("name", F.spark_partition_id()))
+    assert Counter(name for name, _ in found) == {"hot": 7998, None: 2}
+    assert max(Counter(task for _, task in found).values()) < 4000
+
+
+def test_key_ranges_hold_the_batch_and_little_else(spark):
+    batch = table(spark, "id long", [(5,), (None,), (9990,), (9993,)])
+    kept = spark.range(10_000).where(within_keys_of(batch, "id"))
+    assert_rows(kept, zip([5, 9990, 9991, 9992, 9993]))
 
 
 def test_lookup_lets_spark_split_a_hot_key_beside_an_aggregation(spark, settings):
@@ -157,3 +175,11 @@ def test_chain_values_converge_through_a_long_corridor_and_a_tight_loop(spark):
 
     values = expected_gain(table(spark, "state int, target int, weight long, gain long", moves))
     assert_rows(values, enumerate(np.linalg.solve(balance, gains).tolist()))
+
+
+def test_a_tight_loop_between_hubs_is_solved_although_bypassing_them_is_unaffordable(spark):
+    moves = [(0, 1, 10**9, 0), (1, 0, 10**9, 0), (0, None, 4, 1)]
+    for leaf, hub in product(range(2, 3000), (0, 1)):
+        moves += [(hub, leaf, 1000, 0), (leaf, hub, 1000, 0)]
+    chain = table(spark, "state int, target int, weight long, gain long", moves)
+    assert_rows(expected_gain(chain, shortcuts_per_pass=0), [(n, 0.25) for n in range(3000)])

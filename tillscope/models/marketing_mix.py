@@ -4,13 +4,15 @@ For each channel and outcome, the model is
 
     outcome = base + trend * day + ceiling * pressure / (pressure + half_point)
 
-where `pressure` is recent spend, fading by `carry_over` per day, as a multiple of the channel's
-average (after Jin et al., 2017). For a given carry-over and half point this is linear, so every
-pair on a grid is fitted at once from covariances, and the closest fit is kept.
+where `pressure` is all earlier spend, fading by `carry_over` per day, as a multiple of the
+channel's average (after Jin et al., 2017). For a given carry-over and half point this is linear,
+so every pair on a grid is fitted at once from covariances, and the closest fit is kept.
 
-Spend often varies too little to pin the ceiling down, so it is a posterior mean: the prior says
-that it is not negative, and that spend explains somewhere around half of a channel's outcome. The
-model sees association, not cause, so the proposal stays near the spend that was actually observed.
+A curve counts as evidence only if, chosen on two weeks in three, it also explains the third. Money
+moves only where the low estimate of what it adds beats the high estimate of what it takes away.
+The model sees association, not cause, so the proposal also stays near the observed spend.
+
+Where the inputs have a `market_id`, each market has its own curves and keeps its own total.
 """
 
 from __future__ import annotations
@@ -23,37 +25,70 @@ from pyspark.sql import functions as F
 from tillscope.channels.acquisition import CHANNEL
 from tillscope.channels.sales import daily_revenue
 from tillscope.channels.spend import ledger
-from tillscope.functions.distributions import positive_mean
-from tillscope.functions.labels import all_present
+from tillscope.functions.labels import all_present, is_true
 from tillscope.functions.numbers import as_double, clamp, or_zero, ratio
-from tillscope.operators.calendar import every_day
-from tillscope.operators.joins import union_all
-from tillscope.operators.ranking import first_per_key
+from tillscope.operators.joins import spread, union_all
 from tillscope.sources.folders import materialize
 
 OUTCOMES = ("signups", "revenue")
 
 _CARRY_OVERS = [0.0, 0.2, 0.4, 0.6, 0.8]
 _HALF_POINTS = [0.5, 1.0, 2.0, 4.0]
-_MEMORY_DAYS = 28
+_HELD_OUT_WEEKS = 3
+
+# Standard errors that separate evidence from chance, and low and high estimates from the best.
+_DOUBT = 2.5
+
+_CURVE = ("carry_over", "half_point", "ceiling", "ceiling_error", "fit", "responds")
 
-# The prior mean and deviation of the share of a channel's outcome that its usual spend explains.
-_PRIOR_SHARE = 0.5
 
-# A channel with spend on fewer days than this says too little, and keeps its budget.
-_MIN_SPEND_DAYS = 14
+def budget_plan(ad_spend: DataFrame, users: DataFrame, orders: DataFrame) -> DataFrame:
+    """Per channel: its current and proposed daily spend, the expected change, and both curves."""
+    outcomes = materialize(daily_outcomes(users, orders))
+    spend = materialize(daily_spend(ledger(ad_spend), outcomes))
+    return propose_budget(spend, response_curves(spend, _with_zeros(outcomes, spend)))
+
+
+def market_budget_plan(market_spend: DataFrame, market_results: DataFrame) -> DataFrame:
+    """`budget_plan` per regional market. Days without a report are left out, not read as zero."""
+    reported = market_results.distinct().withColumnRenamed("result_date", "day")
+    outcomes = materialize(
+        reported.withColumns({name: as_double(name) for name in OUTCOMES})
+        .unpivot(["market_id", "channel", "day"], list(OUTCOMES), "outcome", "value")
+        .where(all_present("market_id", "day", "value"))
+    )
+    spend = materialize(daily_spend(market_spend.distinct(), outcomes))
+    return propose_budget(spend, response_curves(spend, outcomes))
 
-_CURVE = ("carry_over", "half_point", "ceiling", "ceiling_error", "fit")
 
+def daily_spend(lines: DataFrame, outcomes: DataFrame) -> DataFrame:
+    """Each paying channel's `spend` on every observed `day`, and its `usual_spend`.
 
-def daily_spend(ad_spend: DataFrame) -> DataFrame:
-    """Each paying channel's `spend` on every `day` of the ledger, and its `usual_spend`."""
-    lines = ledger(ad_spend).where(all_present("spend_date", "channel", "cost"))
+    A day is observed if it lies within the ledger's dates and has any line or outcome, so a stray
+    date adds one day rather than centuries.
+    """
+    market = _market(lines)
+    lines = lines.withColumnRenamed("spend_date", "day")
+    lines = lines.where(all_present(*market, "channel", "day", "cost"))
+    billed = F.when(all_present("cost"), F.col("day"))
+    observed = (
+        union_all([lines, outcomes])
+        .groupBy(*market)
+        .agg(
+            F.collect_set(F.when(all_present("cost"), F.col("channel"))).alias("channels"),
+            F.collect_set("day").alias("days"),
+            F.min(billed).alias("first"),
+            F.max(billed).alias("last"),
+        )
+        .withColumn("day", F.explode("days"))
+        .where(F.col("day").between(F.col("first"), F.col("last")))
+        .select(*market, "day", F.explode("channels").alias("channel"))
+    )
     return (
-        union_all([lines, every_day(lines, "channel", "spend_date", max_gap=_MEMORY_DAYS)])
-        .groupBy("channel", F.col("spend_date").alias("day"))
+        union_all([lines, observed])
+        .groupBy(*market, "channel", "day")
         .agg(F.greatest(as_double(F.sum("cost")), F.lit(0.0)).alias("spend"))
-        .withColumn("usual_spend", F.avg("spend").over(Window.partitionBy("channel")))
+        .withColumn("usual_spend", F.avg("spend").over(Window.partitionBy(*market, "channel")))
         .where(F.col("usual_spend") > 0)
     )
 
@@ -75,122 +110,162 @@ def daily_outcomes(users: DataFrame, orders: DataFrame) -> DataFrame:
 
 
 def response_curves(spend: DataFrame, outcomes: DataFrame) -> DataFrame:
-    """Per channel and outcome: the best curve, and the share of variance it explains as `fit`."""
-
-    def detrended(a: str, b: str) -> Column:
-        return F.col(a + b) - or_zero(ratio(F.col(f"{a}t") * F.col(f"{b}t"), "tt"))
-
-    xx, xy, yy = F.abs(detrended("x", "x")), detrended("x", "y"), detrended("y", "y")
-    explained = or_zero(ratio(F.greatest(xy, F.lit(0.0)) ** 2, xx))
-    fits = _moments(spend, outcomes).withColumn("unexplained", F.abs(yy - explained))
-    best = first_per_key(fits, ["channel", "outcome"], ["unexplained", "carry_over", "half_point"])
-
-    noise = ratio("unexplained", F.greatest(F.col("days") - 3, F.lit(0)))
-    prior = _PRIOR_SHARE * F.col("mean") / _saturation(F.lit(1.0), F.col("half_point"))
-    weight = xx * prior**2 + noise
-    estimate = ratio(xy * prior**2 + noise * prior, weight)
-    error = F.sqrt(ratio(noise * prior**2, weight))
-    return best.withColumns(
-        {
-            "ceiling": positive_mean(estimate, error),
-            "ceiling_error": error,
-            "fit": 1 - ratio("unexplained", "yy"),
-        }
-    ).select("channel", "outcome", *_CURVE)
+    """Per channel and outcome: the best curve on all days, and the evidence for it.
+
+    `fit` is the share of the variance around the trend that spend explains on held-out days, which
+    can be negative. `responds` says that the held-out effect is too large to be chance.
+    """
+
+    def slope(days: Column) -> Column:
+        return ratio(F.greatest(days.xy, F.lit(0.0)), days.xx)
+
+    def unexplained(days: Column) -> Column:
+        return F.abs(days.yy - or_zero(slope(days)) * days.xy)
+
+    def error(days: Column) -> Column:
+        return F.sqrt(ratio(unexplained(days), days.xx * F.greatest(days.days - 3, F.lit(0))))
+
+    def best_on(days: str) -> Column:
+        grid_point = F.struct("carry_over", "half_point", "every", "training", "held_out")
+        closeness = F.struct(unexplained(F.col(days)), "carry_over", "half_point")
+        return F.min_by(grid_point, closeness)
+
+    best, trial = F.col("best"), F.col("trial")
+    learned, held_out = slope(trial.training), trial.held_out
+    fit = ratio(learned * (2 * held_out.xy - learned * held_out.xx), held_out.yy)
+    key = [*_market(spend), "channel", "outcome"]
+    return (
+        _moments(spend, outcomes)
+        .groupBy(*key)
+        .agg(best_on("every").alias("best"), best_on("training").alias("trial"))
+        .select(
+            *key,
+            "best.carry_over",
+            "best.half_point",
+            slope(best.every).alias("ceiling"),
+            error(best.every).alias("ceiling_error"),
+            fit.alias("fit"),
+            is_true((fit > 0) & (slope(held_out) > _DOUBT * error(held_out))).alias("responds"),
+        )
+    )
 
 
 def propose_budget(spend: DataFrame, curves: DataFrame, max_shift_percent: int = 30) -> DataFrame:
-    """Move daily spend to where it earns the most revenue, keeping the total as it is.
+    """Move daily spend to where it is shown to earn more revenue, keeping the total as it is.
 
     Each channel's adjustable spend is cut into steps of 1%, and the steps are funded in order of
     the revenue that they add per dollar. Returns diminish, so that greedy order is the best one.
     """
-    by_outcome = curves.groupBy("channel").pivot("outcome", list(OUTCOMES))
+    market = _market(spend)
+    series = [*market, "channel"]
+    by_outcome = curves.groupBy(*series).pivot("outcome", list(OUTCOMES))
     channels = (
-        spend.groupBy("channel")
+        spend.groupBy(*series)
         .agg(
             F.count_if(F.col("spend") > 0).alias("spend_days"),
             F.max("usual_spend").alias("daily_spend"),
         )
-        .join(by_outcome.agg(*[F.max(name).alias(name) for name in _CURVE]), "channel", "left")
+        .join(by_outcome.agg(*[F.max(name).alias(name) for name in _CURVE]), series, "left")
     )
     lowest = 100 - max_shift_percent
     percents = F.sequence(F.lit(lowest), F.lit(100 + max_shift_percent - 1))
-    adjustable = F.col("spend_days") >= _MIN_SPEND_DAYS
     level = F.col("level")
+    changes = {
+        f"daily_{name}_change": or_zero(F.col(f"{name}_ceiling") * _rise(name, F.lit(1.0), level))
+        for name in OUTCOMES
+    }
     return (
-        channels.withColumn("percent", F.explode_outer(F.when(adjustable, percents)))
-        .withColumn("funded", _funded_share())
+        channels.withColumn("percent", F.explode(percents))
+        .withColumn("funded", _funded_share(market))
         .groupBy(*channels.columns)
-        .agg(F.coalesce((lowest + F.sum("funded")) / 100, F.lit(1.0)).alias("level"))
+        .agg(F.round((lowest + F.sum("funded")) / 100, 9).alias("level"))
         .select(
-            "channel",
+            *series,
             "spend_days",
             "daily_spend",
             (F.col("daily_spend") * level).alias("proposed_daily_spend"),
-            *[_gain(name, F.lit(1.0), level).alias(f"daily_{name}_change") for name in OUTCOMES],
+            *[change.alias(name) for name, change in changes.items()],
             *[f"{outcome}_{name}" for outcome in OUTCOMES for name in _CURVE],
         )
     )
 
 
-def budget_plan(ad_spend: DataFrame, users: DataFrame, orders: DataFrame) -> DataFrame:
-    """Per channel: its current and proposed daily spend, the expected change, and both curves."""
-    spend = materialize(daily_spend(ad_spend))
-    return propose_budget(spend, response_curves(spend, materialize(daily_outcomes(users, orders))))
+def _market(rows: DataFrame) -> list[str]:
+    return [name for name in rows.columns if name == "market_id"]
+
+
+def _with_zeros(outcomes: DataFrame, spend: DataFrame) -> DataFrame:
+    """The outcomes on all days of `spend` on which some channel has one, with zero for none."""
+    recorded = outcomes.select("outcome", "day").distinct()
+    days = spend.select("channel", "day").join(recorded, "day")
+    return days.join(outcomes, days.columns, "left").withColumn("value", or_zero("value"))
 
 
 def _moments(spend: DataFrame, outcomes: DataFrame) -> DataFrame:
-    """Per point of the grid: the covariances of saturation (x), outcome (y) and time (t)."""
-    spans = outcomes.groupBy("outcome").agg(F.min("day").alias("first"), F.max("day").alias("last"))
-    series = (
-        _with_pressure(spend)
-        .withColumn("outcome", F.explode(F.lit(list(OUTCOMES))))
-        .join(spans, "outcome")
-        .where(F.col("day").between(F.col("first"), F.col("last")))
-        .join(outcomes, ["channel", "outcome", "day"], "left")
-        .withColumn("half_point", F.explode(F.lit(_HALF_POINTS)))
-    )
+    """Per grid point and set of days: covariances of saturation (x) and outcome (y), detrended."""
+    series = [*_market(spend), "channel"]
     variables = {
         "x": _saturation(F.col("pressure"), F.col("half_point")),
-        "y": or_zero("value"),
-        "t": F.datediff("day", "first"),
+        "y": F.col("value"),
+        "t": F.unix_date("day"),
     }
-    return series.groupBy("channel", "outcome", "carry_over", "half_point").agg(
-        F.count("*").alias("days"),
-        F.avg(variables["y"]).alias("mean"),
-        *[
-            F.covar_pop(variables[a], variables[b]).alias(a + b)
-            for a, b in combinations_with_replacement(variables, 2)
-        ],
+
+    def on(days: Column) -> Column:
+        def covariance(a: str, b: str) -> Column:
+            return F.covar_pop(F.when(days, variables[a]), variables[b])
+
+        def detrended(a: str, b: str) -> Column:
+            trend = ratio(covariance(a, "t") * covariance(b, "t"), covariance("t", "t"))
+            # Rounding keeps arithmetic error from passing for variation.
+            return F.round(covariance(a, b) - or_zero(trend), 12).alias(a + b)
+
+        pairs = combinations_with_replacement("xy", 2)
+        return F.struct(F.count_if(days).alias("days"), *[detrended(a, b) for a, b in pairs])
+
+    held_out = F.floor(variables["t"] / 7) % _HELD_OUT_WEEKS == 0
+    sets = {"every": F.lit(True), "training": ~held_out, "held_out": held_out}
+    return (
+        _with_pressure(spend, series)
+        .join(outcomes, [*series, "day"])
+        .withColumn("half_point", F.explode(F.lit(_HALF_POINTS)))
+        .groupBy(*series, "outcome", "carry_over", "half_point")
+        .agg(*[on(days).alias(name) for name, days in sets.items()])
     )
 
 
-def _funded_share() -> Column:
+def _funded_share(market: list[str]) -> Column:
     """How much of a step is paid for, when today's spend is enough for half of all steps.
 
+    Steps that are paid for today get the benefit of the doubt, and new ones must prove themselves.
     The windows see a fixed number of steps per channel. Equally good steps share what is left.
     """
-    percent = F.col("percent")
-    cost = F.when(percent.isNotNull(), F.col("daily_spend") / 100)
-    gain_per_dollar = _gain("revenue", percent / 100, (percent + 1) / 100) / cost
-    funds = F.sum(cost).over(Window.partitionBy()) / 2
-    needed = F.sum(cost).over(Window.orderBy(gain_per_dollar.desc(), percent))
-    equally_good = F.sum(cost).over(Window.partitionBy(gain_per_dollar, percent))
+    percent, cost = F.col("percent"), F.col("daily_spend") / 100
+    ceiling, margin = F.col("revenue_ceiling"), _DOUBT * F.col("revenue_ceiling_error")
+    rise = _rise("revenue", percent / 100, (percent + 1) / 100) / cost
+    gain_per_dollar = (
+        F.when(percent < 100, F.coalesce((ceiling + margin) * rise, F.lit(float("inf"))))
+        .when(F.col("revenue_responds"), F.greatest((ceiling - margin) * rise, F.lit(0.0)))
+        .otherwise(0.0)
+    )
+    steps = Window.partitionBy(*market)
+    funds = F.sum(cost).over(steps) / 2
+    needed = F.sum(cost).over(steps.orderBy(gain_per_dollar.desc(), percent))
+    equally_good = F.sum(cost).over(Window.partitionBy(*market, gain_per_dollar, percent))
     return clamp(1 - (needed - funds) / equally_good, 0.0, 1.0)
 
 
-def _with_pressure(spend: DataFrame) -> DataFrame:
-    """One row per day and `carry_over`, with the weighted mean of recent spend over the usual."""
-    lately = Window.partitionBy("channel").orderBy("day").rowsBetween(1 - _MEMORY_DAYS, 0)
-    carry_over, recent = F.col("carry_over"), F.col("recent")
-    faded = F.aggregate(recent, F.lit(0.0), lambda total, amount: total * carry_over + amount)
-    weights = (1 - F.pow(carry_over, F.size(recent))) / (1 - carry_over)
+def _with_pressure(spend: DataFrame, series: list[str]) -> DataFrame:
+    """One row per day and `carry_over`, with the fading mean of spend so far over the usual."""
+    so_far = Window.partitionBy(*series).orderBy("day")
+    carry_over, past = F.col("carry_over"), F.col("past")
+    faded = F.aggregate(past, F.lit(0.0), lambda total, amount: total * carry_over + amount)
+    weights = (1 - F.pow(carry_over, F.size(past))) / (1 - carry_over)
     return (
-        spend.withColumn("recent", F.collect_list("spend").over(lately))
+        spread(spend, *series)
+        .withColumn("past", F.collect_list("spend").over(so_far))
         .withColumn("carry_over", F.explode(F.lit(_CARRY_OVERS)))
         .withColumn("pressure", faded / weights / F.col("usual_spend"))
-        .drop("recent")
+        .drop("past")
     )
 
 
@@ -198,8 +273,7 @@ def _saturation(pressure: Column, half_point: Column) -> Column:
     return pressure / (pressure + half_point)
 
 
-def _gain(outcome: str, level: Column, new_level: Column) -> Column:
-    """The daily change in an outcome when spend settles at a new multiple of the usual."""
+def _rise(outcome: str, level: Column, new_level: Column) -> Column:
+    """The change in saturation when spend settles at a new multiple of the usual."""
     half_point = F.col(f"{outcome}_half_point")
-    change = _saturation(new_level, half_point) - _saturation(level, half_point)
-    return or_zero(F.col(f"{outcome}_ceiling") * change)
+    return _saturation(new_level, half_point) - _saturation(level, half_point)

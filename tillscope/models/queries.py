@@ -97,3 +97,9 @@ def marketing_mix_budget(spark: SparkSession, data_dir: str) -> DataFrame:
     """How each channel's spend drives signups and revenue, and a better split of the budget."""
     shop = Extracts(spark, data_dir)
     return marketing_mix.budget_plan(shop.ad_spend, shop.users, shop.orders)
+
+
+def regional_mix_budget(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How spend drives results in each regional market, and a better split of its budget."""
+    shop = Extracts(spark, data_dir)
+    return marketing_mix.market_budget_plan(shop.market_spend, shop.market_results)
