@@ -21,6 +21,7 @@ DEFAULT_ASSIGNMENT_DATE = "2025-02-01"
 # Product types that ship through a licensed dealer ("FFL"), and the order statuses of that step.
 REGULATED_TYPES = ("handgun", "rifle")
 AWAITING_DEALER = "pending_ffl"
+AT_DEALER = "at_dealer"
 COMPLETED = "completed"
 FINAL_STATUSES = (COMPLETED, "cancelled", "refunded")
 

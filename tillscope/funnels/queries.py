@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillscope.funnels import carts, gate, paths, rates, reports, timing
+from tillscope.funnels import baskets, carts, gate, paths, rates, reports, timing, waits
 from tillscope.sources.extracts import Extracts
 
 
@@ -109,3 +109,15 @@ def fit_stage_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     """The planning rates, learned from real traffic."""
     shop = Extracts(spark, data_dir)
     return rates.fit_rates(rates.observed_steps(shop.events, shop.users, shop.products))
+
+
+def dealer_wait_times(spark: SparkSession, data_dir: str, cutoff: str = "2026-06-29") -> DataFrame:
+    """How long orders wait for and at the dealer in each state, counting those still open."""
+    shop = Extracts(spark, data_dir)
+    return waits.dealer_wait_times(shop.orders, shop.order_feed, shop.users, cutoff)
+
+
+def products_carted_together(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each product, the five most often carted with it, as candidates for cross-selling."""
+    shop = Extracts(spark, data_dir)
+    return baskets.carted_together(shop.events, shop.products)

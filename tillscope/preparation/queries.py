@@ -5,7 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tillscope.preparation import checks, derive
+from tillscope.preparation.pricing import sales_facts
 from tillscope.sources.extracts import Extracts
+from tillscope.sources.warehouse import Warehouse
 
 
 def check_primary_keys(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -57,3 +59,10 @@ def flags_to_events(spark: SparkSession, data_dir: str) -> DataFrame:
 def offset_visit_times(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each kiosk visit's end time, date and reservation deadline."""
     return derive.offset_visit_times(Extracts(spark, data_dir).kiosk_visits)
+
+
+def build_sales_facts(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Store one row per purchase, with the price, cost and margin that applied at the time."""
+    shop = Extracts(spark, data_dir)
+    facts = sales_facts(shop.events, shop.products, shop.catalog_feed)
+    return Warehouse(spark, output).store("sales_facts", facts)
