@@ -20,10 +20,11 @@ from tokenizers import Tokenizer
 
 from tillscope.llm.bins import best_fit, tighten
 from tillscope.llm.staging import broadcast_if_few
-from tillscope.llm.tasks import ship_library, slices
+from tillscope.llm.tasks import slices
 from tillscope.llm.tokenizer_files import broadcast_tokenizer
 from tillscope.llm.words import WordCache, Words, offsets_of, ranges
 from tillscope.sources.folders import materialize
+from tillscope.sources.shipping import ship_library
 
 TOKEN_ID = np.dtype("<u4")
 
