@@ -107,7 +107,8 @@ def along(
     windowed = {name: m.over(m.column, within_slice) for name, m in measures.items()}
     cuts = materialize(_cut_points(rows, keys, order))
     if cuts.isEmpty():
-        return rows.withColumn("slice", F.lit(None).cast("int")).withColumns(windowed)
+        whole = {name: m.stitch(windowed[name], F.lit(None)) for name, m in measures.items()}
+        return rows.withColumn("slice", F.lit(None).cast("int")).withColumns(whole)
 
     cuts, place = F.broadcast(cuts), F.struct(*order)
     summaries = (
