@@ -10,7 +10,7 @@ import heapq
 import json
 import re
 import string
-from collections.abc import Mapping
+from collections.abc import Iterable, Mapping
 from functools import lru_cache
 
 import numpy as np
@@ -22,9 +22,8 @@ from tillscope.llm.tasks import per_text
 from tillscope.llm.tokenizer_files import broadcast_tokenizer
 from tillscope.llm.words import WordCache, Words
 
-# Classes of bytes. In UTF-8, all white space starts with one of the first class.
-_MAY_START_SPACE = np.isin(np.arange(256), [*range(0x21), 0xC2, 0xE1, 0xE2, 0xE3])
-_IS_LETTER = np.isin(np.arange(256), list(string.ascii_letters.encode()))
+# The first bytes, in UTF-8, of all white space and control characters.
+_SPACE_STARTS = (*range(0x21), 0xC2, 0xE1, 0xE2, 0xE3)
 
 # Settings of a tokenizer file that would change the counts.
 _MODEL_EXTRAS = ("dropout", "continuing_subword_prefix", "end_of_word_suffix", "ignore_merges")
@@ -41,11 +40,10 @@ def with_token_counts(docs: DataFrame, tokenizer_file: str) -> DataFrame:
     definition = broadcast_tokenizer(docs.sparkSession, tokenizer_file)
     settings = json.loads(definition.value)
     _require_plain_byte_level(settings)
-    marks = set(string.punctuation).difference(*_added_tokens(settings))
-    is_mark = np.isin(np.arange(256), [ord(mark) for mark in marks])
+    special = [token.encode() for token in _added_tokens(settings)]
 
     def count(texts: pa.Array) -> pa.Array:
-        chunks = _chunks(texts, is_mark)
+        chunks = _chunks(texts, special)
         counts = np.array(_chunk_counter(definition.value)(chunks.vocabulary), np.int64)
         running = np.concatenate([[0], np.cumsum(counts[chunks.codes])])
         return pa.array(np.diff(running[chunks.offsets]))
@@ -78,13 +76,21 @@ def count_symbols(piece: str, ranks: Mapping[tuple[str, str], int]) -> int:
     return len(piece) - merges
 
 
-def _chunks(texts: pa.Array, is_mark: np.ndarray) -> Words:
+def _byte_class(members: Iterable[int]) -> np.ndarray:
+    return np.isin(np.arange(256), list(members))
+
+
+def _chunks(texts: pa.Array, special: list[bytes]) -> Words:
     """Cut texts into word-sized chunks that can be counted apart, and so be remembered.
 
     The tokenizer always starts a new piece at the last white space before a visible character,
-    after it too unless it is a plain space, and at punctuation that follows a letter. `is_mark`
-    tells the punctuation that occurs in no special token, and so cannot cut one apart.
+    after it too unless it is a plain space, and at punctuation that follows a letter. No cut is
+    made that could lie inside one of the `special` tokens, or in the white space before one.
     """
+    is_unsure = _byte_class([*_SPACE_STARTS, *(token[0] for token in special)])
+    is_mark = _byte_class(set(string.punctuation.encode()).difference(*special))
+    is_letter = _byte_class(string.ascii_letters.encode())
+
     texts = texts.cast(pa.large_binary())
     _, offsets, data = texts.buffers()
     bounds = np.frombuffer(offsets, np.int64)[texts.offset : texts.offset + len(texts) + 1]
@@ -94,11 +100,11 @@ def _chunks(texts: pa.Array, is_mark: np.ndarray) -> Words:
     is_cut = np.zeros(len(content) + 1, bool)
     is_cut[bounds] = True
     gaps = np.flatnonzero((content[:-1] == ord(" ")) | (content[:-1] == ord("\n")))
-    gaps = gaps[~(_MAY_START_SPACE[content[gaps + 1]] | is_cut[gaps + 1])]
+    gaps = gaps[~(is_unsure[content[gaps + 1]] | is_cut[gaps + 1])]
     is_cut[gaps] = True
     is_cut[gaps[content[gaps] != ord(" ")] + 1] = True
     marks = np.flatnonzero(is_mark[content[1:]]) + 1
-    is_cut[marks[_IS_LETTER[content[marks - 1]]]] = True
+    is_cut[marks[is_letter[content[marks - 1]]]] = True
     cuts = np.flatnonzero(is_cut)
     buffers = [None, pa.py_buffer(cuts), pa.py_buffer(content)]
     chunks = pa.Array.from_buffers(pa.large_binary(), len(cuts) - 1, buffers)
