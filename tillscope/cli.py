@@ -16,10 +16,10 @@ def _options(job: Callable) -> list[inspect.Parameter]:
     return list(inspect.signature(job).parameters.values())[2:]
 
 
-def _parser() -> argparse.ArgumentParser:
+def _parser(areas: Sequence[str]) -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="tillscope", description="Shop analytics on Spark.")
     commands = parser.add_subparsers(metavar="JOB", required=True)
-    for name, job in jobs().items():
+    for name, job in jobs(*areas).items():
         about = inspect.getdoc(job)
         summary = about.splitlines()[0].replace("%", "%%")
         command = commands.add_parser(name, help=summary, description=about)
@@ -34,9 +34,9 @@ def _parser() -> argparse.ArgumentParser:
     return parser
 
 
-def main(argv: Sequence[str] | None = None) -> None:
-    """Run the job that the arguments name."""
-    arguments = _parser().parse_args(argv)
+def main(argv: Sequence[str] | None = None, areas: Sequence[str] = ()) -> None:
+    """Run the job that the arguments name, from the given areas or from all the shop's."""
+    arguments = _parser(areas).parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(message)s")
     logging.getLogger("tillscope").setLevel(logging.INFO)
 
