@@ -100,6 +100,17 @@ def assemble(placed: DataFrame) -> DataFrame:
     )
 
 
+def manifest(
+    docs: DataFrame, tokenizer_file: str, capacity: int, end_id: int, by_word: bool = False
+) -> DataFrame:
+    """`tokenize` and `pack`, with the checksum `ids_crc32` in place of each piece's ids.
+
+    Only a few numbers per piece are stored and shuffled, never the tokens.
+    """
+    pieces = tokenize(docs, tokenizer_file, capacity, end_id, by_word)
+    return pack(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"), capacity)
+
+
 class _Encoder:
     """A tokenizer that gives ids as bytes."""
 

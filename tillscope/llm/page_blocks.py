@@ -8,6 +8,7 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import lru_cache
 from html.parser import HTMLParser
+from itertools import filterfalse
 
 import numpy as np
 import pyarrow as pa
@@ -59,8 +60,8 @@ _TAG_BITS, _NAME_BITS = (
     {word: 1 << ROLES.index(role) for role, words in table.items() for word in words.split()}
     for table in (TAGS_BY_ROLE, NAMES_BY_ROLE)
 )
-# A class such as "has-sidebar" tells of an element's neighbours, not of the element.
-_MODIFIER = re.compile(r"\S*\b(?:has|no|with|without|tag|category)[-_]\S*")
+# Classes such as "has-sidebar" and "border-bottom" do not say what the element is.
+_MODIFIER = re.compile(r"\b(?:has|no|with|without|tag|category|align|border|margin|padding)[-_]")
 _NAME_PART = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 
@@ -154,7 +155,7 @@ def _measures(page: Sequence[Block]) -> list[tuple[float, ...]]:
 
 @lru_cache(maxsize=4096)
 def _named_roles(names: str) -> int:
-    parts = _NAME_PART.findall(_MODIFIER.sub("", names))
+    parts = _NAME_PART.findall(" ".join(filterfalse(_MODIFIER.search, names.split())))
     return sum({_NAME_BITS.get(part.lower(), 0) for part in parts})
 
 

@@ -85,14 +85,9 @@ def near_duplicates(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def sequence_packing(spark: SparkSession, sf_dir: str, tokenizers: str | None = None) -> DataFrame:
     """Where each piece of each document lies in 2,048-token training sequences."""
-    return packing_manifest(read_table(spark, sf_dir, "documents"), tokenizers)
-
-
-def packing_manifest(docs: DataFrame, tokenizers: str | None = None) -> DataFrame:
-    """The packed pieces of `docs`, with a checksum in place of each piece's token ids."""
+    docs = read_table(spark, sf_dir, "documents")
     tokenizer = tokenizer_path(PACKING_TOKENIZER, tokenizers)
-    pieces = packing.tokenize(docs, tokenizer, SEQUENCE_TOKENS, END_OF_DOCUMENT, by_word=True)
-    return packing.pack(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"), SEQUENCE_TOKENS)
+    return packing.manifest(docs, tokenizer, SEQUENCE_TOKENS, END_OF_DOCUMENT, by_word=True)
 
 
 def nearest_neighbours(spark: SparkSession, sf_dir: str) -> DataFrame:
