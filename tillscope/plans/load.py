@@ -14,10 +14,11 @@ from tillscope.functions.labels import all_present, any_of, first_that_applies
 from tillscope.functions.numbers import or_zero
 from tillscope.operators.joins import lookup, union_all
 from tillscope.operators.ranking import first_per_key
-from tillscope.preparation.checks import broken_keys
+from tillscope.preparation.checks import broken_keys, check_foreign_key
 from tillscope.preparation.conform import conform_types, over_limit
 from tillscope.sources import schemas
 from tillscope.sources.extracts import literal_table
+from tillscope.sources.folders import materialize
 from tillscope.sources.stored import Draft
 from tillscope.sources.warehouse import LoadError, Warehouse
 
@@ -120,35 +121,46 @@ def append_new_orders(
         order_feed.where(all_present("order_id")), ["order_id"], ["feed_id"]
     ).join(orders.read(), "order_id", "left_anti")
     parents = {schemas.USERS: users, schemas.SESSIONS: sessions}
-    screened = _with_orphaned(candidates, schemas.ORDERS, parents)
+    screened = _with_orphaned(candidates, order_feed, schemas.ORDERS, parents)
     reason = F.lit("orphaned").alias(REASON)
     refused = screened.where("orphaned").select(*order_feed.columns, reason)
     warehouse.quarantine("order_feed").append_missing(refused, ["feed_id"])
     orders.append(screened.where(~F.col("orphaned")))
 
 
-def _with_orphaned(rows: DataFrame, table: str, parents: Mapping[str, DataFrame]) -> DataFrame:
-    """Add `orphaned`: whether one of the table's foreign keys names no row of its parent."""
+def _with_orphaned(
+    rows: DataFrame, source: DataFrame, table: str, parents: Mapping[str, DataFrame]
+) -> DataFrame:
+    """Add `orphaned`: whether one of the table's foreign keys names no row of its parent.
+
+    The unknown ids are found first, from the distinct keys of the rows' `source`. They are few, so
+    the rows themselves need not be shuffled however large the parents are.
+    """
+    references = schemas.foreign_keys(table)
     rows = rows.withColumn("orphaned", F.lit(False))
-    for column, parent in schemas.foreign_keys(table).items():
-        known = parents[parent].select(column, F.lit(True).alias("_known"))
-        broken = all_present(column) & F.col("_known").isNull()
-        rows = lookup(rows, known, [column]).withColumn("orphaned", F.col("orphaned") | broken)
-        rows = rows.drop("_known")
+    if not references:
+        return rows
+    unknown = materialize(
+        union_all(
+            check_foreign_key(source.select(column).distinct(), parents[parent], column)
+            for column, parent in references.items()
+        )
+    )
+    for column in references:
+        rows = lookup(rows, unknown.select(column, F.lit(True).alias("_unknown")), [column])
+        rows = rows.withColumn("orphaned", F.coalesce("_unknown", "orphaned")).drop("_unknown")
     return rows
 
 
 def _screened(extract: DataFrame, table: str, parents: Mapping[str, DataFrame]) -> DataFrame:
     """The extract's distinct rows, each with its `occurrences` and its reason for rejection."""
-    distinct = (
-        conform_types(extract, table)
-        .groupBy(*schemas.column_names(table))
-        .agg(F.count("*").alias("occurrences"))
-    )
+    typed = conform_types(extract, table)
+    distinct = typed.groupBy(*schemas.column_names(table)).agg(F.count("*").alias("occurrences"))
     reason = first_that_applies(
         {"too_long": any_of(over_limit(table).values()), "orphaned": F.col("orphaned")}
     )
-    return _with_orphaned(distinct, table, parents).withColumn(REASON, reason).drop("orphaned")
+    marked = _with_orphaned(distinct, typed, table, parents)
+    return marked.withColumn(REASON, reason).drop("orphaned")
 
 
 def _require_sound_keys(drafts: Mapping[str, Draft]) -> None:

@@ -10,9 +10,10 @@ from pyspark.sql import functions as F
 from tillscope.domain import PURCHASE
 from tillscope.functions.labels import all_present, any_of, first_that_applies
 from tillscope.functions.numbers import money_sum
-from tillscope.operators.joins import lookup, union_all
+from tillscope.operators.joins import join_null_safe, lookup, union_all
 from tillscope.preparation.events import distinct_events
 from tillscope.sources import schemas
+from tillscope.sources.folders import materialize
 
 # The shop table that each change feed is loaded into.
 FEED_TARGETS = {
@@ -32,13 +33,17 @@ def broken_keys(rows: DataFrame, key: Sequence[str]) -> DataFrame:
 
 
 def check_primary_key(rows: DataFrame, key: Sequence[str]) -> DataFrame:
-    """As `broken_keys`, but also tells copies from conflicts by counting distinct `n_versions`."""
+    """As `broken_keys`, but also tells copies from conflicts by counting distinct `n_versions`.
+
+    Whole rows are compared only for the broken keys.
+    """
+    broken = materialize(broken_keys(rows, key).select(*key))
     return (
-        rows.groupBy(*rows.columns)
+        join_null_safe(rows, broken, key, "left_semi")
+        .groupBy(*rows.columns)
         .agg(F.count("*").alias("_copies"))
         .groupBy(*key)
         .agg(F.sum("_copies").alias("n_rows"), F.count("*").alias("n_versions"))
-        .where(_is_broken(key))
     )
 
 
