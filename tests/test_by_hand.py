@@ -54,8 +54,8 @@ def run(spark, shop):
 
 def test_scorecard_counts_sessions_from_the_first_instant_of_the_assignment_day(run):
     control = [(1, day(0) - TICK, 1), (1, day(0), 1), *[(1, T0, 0)] * 3, (1, None, 1)]
-    treatment = [*[(2, T0, 1)] * 3, (2, T0, 0)]
-    result = run("experiment_scorecard", assignments=enrolled([1], [2]), **visits(*control, *treatment))
+    tables = visits(*control, *[(2, T0, 1)] * 3, (2, T0, 0))
+    result = run("experiment_scorecard", assignments=enrolled([1], [2]), **tables)
     margin, p = 1.959964 * math.sqrt(3 / 32), two_sided(math.sqrt(2))
     assert_rows(result, [("x", "treatment", 4, 1, 4, 3, 2.0, 0.5 - margin, 0.5 + margin, p, p)])
 
@@ -146,8 +146,8 @@ def test_a_cart_is_recovered_from_its_own_instant_to_exactly_a_week_later(run):
 
 def test_a_chain_may_take_no_time_or_exactly_a_week(run):
     week = at(hours=168)
-    paths = [(T0, T0, T0), (T0, week, week), (T0, week, week + TICK), (T0, week + TICK, week + TICK)]
-    paths += [(T0, T0 - TICK, T0)]
+    paths = [(T0, T0, T0), (T0, week, week), (T0, week, week + TICK)]
+    paths += [(T0, week + TICK, week + TICK), (T0, T0 - TICK, T0)]
     rows = [(n, 1, *step) for n, path in enumerate(paths) for step in zip((VIEW, ADD, BUY), path)]
     events = event_log("user_id product_id event_type event_timestamp", *rows)
     assert_rows(run("funnel_in_time_order", events=events), [(1, 5, 3, 2)])
@@ -159,14 +159,15 @@ def test_planning_rates_follow_the_state_of_the_sessions_user(run):
         users=records("user_id state", (1, "CA"), (2, "ca")),
         sessions=records("session_id user_id", (1, 1), (2, 2), (3, 9)),
         products=records("product_id product_type", (1, "handgun"), (2, None)),
-        events=event_log("session_id product_id user_id", (1, 1, 2), (1, 1, 2), (2, 2, 1), (3, 1, 1)),
+        events=event_log("session_id product_id user_id", (1, 1, 2), (2, 2, 1), (3, 1, 1)) * 2,
     )
     assert_rows(result, [(1, 1, 0.7, 0.2975, 0.175), (2, 2, 0.85, 0.55, 0.5)])
 
 
 def test_a_gap_of_exactly_thirty_minutes_stays_within_a_visit(run):
     later = at(minutes=60) + TICK
-    rows = [(1, 7, VIEW, T0), (1, 8, BUY, at(minutes=30)), (1, None, VIEW, later), (1, 7, BUY, None)]
+    rows = [(1, 7, VIEW, T0), (1, 8, BUY, at(minutes=30)), (1, None, VIEW, later)]
+    rows += [(1, 7, BUY, None)]
     events = event_log("user_id session_id event_type event_timestamp", *rows)
     assert_rows(
         run("sessionize_events", events=events * 2),
@@ -231,13 +232,14 @@ def test_a_label_variant_points_to_the_commonest_spelling(run):
 
 
 def test_the_default_statement_counts_each_row_once(run):
+    events = event_log("user_id product_id event_type", (1, 1, ADD), (1, 2, ADD), (1, 1, BUY))
     result = run(
         "sql_over_shop_tables",
         users=records("user_id state", (1, "CA"), (2, "CA"), (3, None)),
         assignments=records("user_id experiment_name", (1, "x"), (1, "y")),
         sessions=records("session_id user_id", (1, 1), (2, 1), (3, 9)),
         products=records("product_id requires_ffl", (1, True), (2, None)),
-        events=event_log("user_id product_id event_type", (1, 1, ADD), (1, 2, ADD), (1, 1, BUY)) * 2,
+        events=events * 2,
         orders=spending((1, T0, 5), (1, T0, 5)),
     )
     assert_rows(result, [("CA", 2, 1, 2, 1, 2, 10), (None, 1, 0, 0, 0, 0, None)])
@@ -245,13 +247,12 @@ def test_the_default_statement_counts_each_row_once(run):
 
 def test_a_price_applies_from_the_instant_of_its_change(run):
     changes = [(1, 1, T0, 7.0, 1.0), (2, 1, T0, 2.675, 1.0), (3, 1, T0, 8.0, math.nan)]
+    purchases = [(1, BUY, time) for time in (T0 - TICK, T0, None)]
     result = run(
         "build_sales_facts",
         products=records("product_id price cost", (1, Decimal(5), None)),
         catalog_feed=records("feed_id product_id changed_at price cost", *changes),
-        events=event_log(
-            "product_id event_type event_timestamp", (1, BUY, T0 - TICK), (1, BUY, T0), (1, BUY, None)
-        ),
+        events=event_log("product_id event_type event_timestamp", *purchases),
     )
     assert_rows(
         result.select("event_id", "feed_id", "price", "margin"),

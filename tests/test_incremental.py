@@ -65,8 +65,8 @@ def test_ingest_drops_redelivered_copies_but_not_events_that_come_out_of_turn(wa
 
 def test_a_second_replay_takes_in_only_what_has_arrived_since(warehouse, frame):
     job, log = EventIngest(warehouse), [event(n, VIEW, at(days=n)) for n in range(4)]
-    replay(job, History.of_events(frame("events", log[:3])), batches=2)
-    replay(job, History.of_events(frame("events", log)), batches=2)
+    replay(job, History.of_events(frame("events", log[:3])), min_batches=2)
+    replay(job, History.of_events(frame("events", log)), min_batches=2)
     assert_rows(job.result().select("event_id"), zip(range(4)))
     assert job.on_time.progress == {"batch": 2}
 
@@ -98,7 +98,8 @@ def test_more_batches_take_no_more_scans_of_the_input(spark, frame, warehouse):
             rows_read.add(batch.num_rows)
             yield batch
 
-    job, log = EventIngest(warehouse), frame("events", [event(n, VIEW, at(days=n)) for n in range(6)])
+    job = EventIngest(warehouse)
+    log = frame("events", [event(n, VIEW, at(days=n)) for n in range(6)])
     replay(job, History.of_events(log.mapInArrow(counted, log.schema)), batch_rows=1)
     assert job.on_time.progress == {"batch": 5} and rows_read.value <= 3 * 6
 

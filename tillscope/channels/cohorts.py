@@ -92,9 +92,8 @@ def time_to_first_order(
     def day(date: Column) -> Column:
         return F.greatest(F.datediff(date, "signup_date"), F.lit(0))
 
-    first_orders = (
-        orders.where(order_date <= end).groupBy("user_id").agg(F.min(order_date).alias("first_order"))
-    )
+    known = orders.where(order_date <= end)
+    first_orders = known.groupBy("user_id").agg(F.min(order_date).alias("first_order"))
     last_seen, ordered = F.coalesce("first_order", end), F.col("first_order").isNotNull()
     # Counted from the last day backwards, a user appears where they leave and goes before entry.
     changes = F.stack(

@@ -4,8 +4,8 @@ A user's sessions are cut into journeys after each one that converts. The moves
 form a Markov chain that ends in conversion or loss (Anderl et al., 2016).
 
 Removing a source loses exactly the walks that reach it and then convert. The chance of reaching it
-is its expected visits from the start over its expected visits from itself, so the chain never has to
-be rebuilt without it.
+is its expected visits from the start over its expected visits from itself, so the chain never has
+to be rebuilt without it.
 """
 
 from __future__ import annotations

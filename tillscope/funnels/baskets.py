@@ -21,8 +21,9 @@ def carted_together(events: DataFrame, products: DataFrame, k: int = 5) -> DataF
     `confidence` is the share of the product's carts that hold the partner, and `lift` compares
     that with the partner's share of all carts.
     """
-    adds = events.where(is_event(ADD) & all_present("session_id")).select("session_id", "product_id")
-    items = materialize(lookup(adds.distinct(), products, ["product_id"], "left_semi"))
+    adds = events.where(is_event(ADD) & all_present("session_id"))
+    added = adds.select("session_id", "product_id").distinct()
+    items = materialize(lookup(added, products, ["product_id"], "left_semi"))
     carts = materialize(items.groupBy("session_id").agg(F.count("*").alias("size")))
     totals = materialize(
         lookup(items, carts, ["session_id"])
@@ -35,7 +36,8 @@ def carted_together(events: DataFrame, products: DataFrame, k: int = 5) -> DataF
     pairs = _pair_counts(items, totals.drop("carts")).where(F.col("together") >= 2)
     best = top_k(pairs, ["product_id"], [F.desc("together"), "partner_id"], k)
     for side in ("product", "partner"):
-        best = lookup(best, totals.drop("largest").toDF(f"{side}_id", f"{side}_carts"), [f"{side}_id"])
+        counts = totals.drop("largest").toDF(f"{side}_id", f"{side}_carts")
+        best = lookup(best, counts, [f"{side}_id"])
     by_chance = as_double("product_carts") * F.col("partner_carts")
     return best.select(
         "product_id",

@@ -65,15 +65,19 @@ def _waits(orders: DataFrame, order_feed: DataFrame, cutoff: Column) -> DataFram
         return F.min(F.when(is_one_of("order_status", statuses), F.col("time")))
 
     periods = [
-        F.struct(F.lit(status).alias("order_status"), first(status).alias("a"), first(*ends).alias("z"))
+        F.struct(
+            F.lit(status).alias("order_status"),
+            first(status).alias("start"),
+            first(*ends).alias("end"),
+        )
         for status, ends in _ENDED_BY.items()
     ]
     user = F.min_by("user_id", F.struct("time", "feed_id")).alias("user_id")
-    seconds = seconds_from("a", F.greatest("a", F.coalesce("z", cutoff)))
+    seconds = seconds_from("start", F.greatest("start", F.coalesce("end", cutoff)))
     return (
         history.groupBy("order_id")
         .agg(user, F.array(*periods).alias("periods"))
         .select("user_id", F.inline("periods"))
-        .where(all_present("a"))
-        .withColumns({"seconds": seconds, "ended": all_present("z")})
+        .where(all_present("start"))
+        .withColumns({"seconds": seconds, "ended": all_present("end")})
     )

@@ -93,11 +93,10 @@ class RateModel:
     def with_prediction(self, rows: DataFrame, features: Features, name: str) -> DataFrame:
         """Add the predicted rate as the column `name`."""
         scored = rows.withColumn("_score", F.lit(self.intercept))
-        weights = self.weights.toDF("_term", "_weight")
+        weights, score = self.weights.toDF("_term", "_weight"), F.col("_score")
         for term in _terms(features):
             scored = lookup(scored.withColumn("_term", term), weights, ["_term"])
-            scored = scored.withColumn("_score", F.col("_score") + or_zero("_weight")).drop("_weight")
-        score = F.col("_score")
+            scored = scored.withColumn("_score", score + or_zero("_weight")).drop("_weight")
         rate = 1 / (1 + F.exp(-score)) if self.family == BINOMIAL else F.exp(score)
         return scored.withColumn(name, rate).drop("_term", "_score")
 

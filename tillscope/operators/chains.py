@@ -49,7 +49,7 @@ def expected_gain(
         values = materialize(values)
         most_open = values.agg(or_zero(F.max("open"))).first()[0]
         if most_open <= tolerance:
-            return values.where(all_present("state")).select("state", or_zero("value").alias("value"))
+            return values.select("state", or_zero("value").alias("value"))
         if most_open > _SLOW * was_open:
             slow = values.where(F.col("open") > _SLOW * was_open).select("state")
             chain = _bypassed(chain, slow, allowance)

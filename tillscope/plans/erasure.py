@@ -19,7 +19,8 @@ TABLES = (schemas.ORDERS, schemas.EVENTS, schemas.SESSIONS, schemas.ASSIGNMENTS,
 
 def deleted_users(user_feed: DataFrame) -> DataFrame:
     """The `user_id` of each account whose latest upsert or delete is a delete."""
-    changes = user_feed.where(all_present("user_id") & is_one_of("change_type", ["upsert", "delete"]))
+    competes = all_present("user_id") & is_one_of("change_type", ["upsert", "delete"])
+    changes = user_feed.where(competes)
     latest = last_per_key(changes.select("user_id", "change_type", *VERSION), ["user_id"], VERSION)
     return latest.where(F.col("change_type") == "delete").select("user_id")
 

@@ -35,7 +35,8 @@ class DailyFunnel:
             new = new.where(F.col("received_at") < reading(received_before))
         if progress.get("read_through"):
             recent = F.col("received_at") >= reading(progress["read_through"])
-            new = new.where(recent).join(self.sessions.read().where(recent), "event_id", "left_anti")
+            counted = self.sessions.read().where(recent)
+            new = new.where(recent).join(counted, "event_id", "left_anti")
         new = new.where(all_present("event_timestamp"))
         newest = new.agg(F.max("received_at").cast("string")).first()[0]
         if newest is not None or not self.sessions.exists():

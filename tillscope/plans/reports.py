@@ -87,7 +87,7 @@ def key_figures(reports: Mapping[str, DataFrame], budget: DataFrame) -> DataFram
         figures = [as_double(value).alias(name) for name, value in names.items()]
         return rows.select(*ids, *figures).unpivot(list(ids), None, "metric", "value")
 
-    figures = {"users": or_zero("users"), "cac": "cac", "revenue": "total_revenue", "profit": "profit"}
+    figures = dict(users=or_zero("users"), cac="cac", revenue="total_revenue", profit="profit")
     channels = stacked(_per_budgeted_channel(reports["channels"], budget), figures, "channel")
     return union_all(
         [

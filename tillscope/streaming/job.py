@@ -31,11 +31,9 @@ class StreamingJob(ABC):
 
     def start(self, *streams: DataFrame, **trigger: object) -> StreamingQuery:
         """Start or resume on streams from any source. `trigger` goes to Spark's `trigger`."""
-        writer = (
-            self.transform(*streams)
-            .writeStream.option("checkpointLocation", self.warehouse.path(f"checkpoints/{self.name}"))
-            .foreachBatch(self.commit)
-        )
+        checkpoint = self.warehouse.path(f"checkpoints/{self.name}")
+        writer = self.transform(*streams).writeStream.foreachBatch(self.commit)
+        writer = writer.option("checkpointLocation", checkpoint)
         return (writer.trigger(**trigger) if trigger else writer).start()
 
     @abstractmethod
