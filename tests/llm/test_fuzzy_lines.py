@@ -78,9 +78,9 @@ def test_groups_match_comparing_all_pairs(spark, corpus):
 
 def test_each_bit_is_the_majority_of_the_words_bits(spark):
     letters = list(string.ascii_lowercase)
-    *singles, odd, even = np.array(
-        [b for _, b in sorted(fingerprints(spark, [*letters, "a b c c", " ".join(letters)]).items())]
-    )[:, :, None] >> np.arange(64) & 1
+    blocks = fingerprints(spark, [*letters, "a b c c", " ".join(letters)])
+    in_order = np.array([blocks[n] for n in sorted(blocks)])
+    *singles, odd, even = in_order[:, :, None] >> np.arange(64) & 1
     assert (odd == (np.sum(singles[:3], axis=0) >= 2)).all()
     assert (even == (np.sum(singles, axis=0) > 13)).all()
     assert (np.max(singles, axis=0).sum(axis=1) == 32).all()
@@ -93,5 +93,7 @@ def test_most_paragraphs_with_one_changed_word_share_a_block(spark):
 
 
 def test_edit_similarity_is_inclusive(spark):
-    pairs = spark.createDataFrame([("abcdefghij", "abcdefgh"), ("abcdefghi", "abcdefg")], "a string, b string")
-    assert rows_of(pairs.select(SimHash().similar(F.col("a"), F.col("b")))) == [(True,), (False,)]
+    cases = [("abcdefghij", "abcdefgh", True), ("abcdefghi", "abcdefg", False)]
+    cases += [("abcdefgh j", "abcdefgh", True), ("abcdefg i", "abcdefg", False)]
+    pairs = spark.createDataFrame(cases, "a string, b string, alike boolean")
+    assert_rows(pairs.withColumn("alike", SimHash().similar(F.col("a"), F.col("b"))), cases)

@@ -20,7 +20,7 @@ VECTOR = "struct<indices: array<int>, values: array<float>>"
 
 @dataclass(frozen=True)
 class SparseRows:
-    """A matrix whose row i has `values` at `indices`, both from `offsets[i]` to `offsets[i + 1]`."""
+    """A matrix whose row i has the `indices` and `values` from `offsets[i]` to `offsets[i + 1]`."""
 
     indices: np.ndarray
     values: np.ndarray

@@ -43,7 +43,8 @@ class _Reading:
         for now, past in self._steps:
             gates = self._gates[now]
             gates += self._hidden[past] @ loop
-            gates[:, :-size], gates[:, -size:] = _sigmoid(gates[:, :-size]), np.tanh(gates[:, -size:])
+            gates[:, :-size] = _sigmoid(gates[:, :-size])
+            gates[:, -size:] = np.tanh(gates[:, -size:])
             admit, keep, show, new = self._parts(gates)
             self._cells[now] = keep * self._cells[past] + admit * new
             self._hidden[now] = show * np.tanh(self._cells[now])

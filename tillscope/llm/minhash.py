@@ -4,9 +4,9 @@ A document is the set of its word shingles. Words are runs between ASCII white s
 lower case, and a document shorter than a shingle has its whole word sequence as its only one. Two
 documents are linked if their sets' Jaccard similarity reaches a threshold.
 
-Documents with equal sets are first reduced to one. The others meet if a band of their signatures
-is equal, are screened by their whole signatures, and are linked only once their full sets confirm
-it. So there are no false links, and a pair right at the threshold is missed about once in 100,000.
+Documents whose sets have the same 64-bit digest are first reduced to one. The others meet if a band
+of their signatures is equal, are screened by their whole signatures, and are linked only once their
+full sets confirm it. A pair right at the threshold is missed about once in 100,000.
 """
 
 from __future__ import annotations
@@ -104,7 +104,8 @@ class MinHash:
             F.bit_count(a.parity[n].bitwiseXOR(b.parity[n])) for n in range(_PARITY_BITS // 64)
         )
         fewest_unshared = F.greatest(apart, F.abs(a["size"] - b["size"]))
-        within_reach = (100 + percent) * fewest_unshared <= (100 - percent) * (a["size"] + b["size"])
+        both_sizes = a["size"] + b["size"]
+        within_reach = (100 + percent) * fewest_unshared <= (100 - percent) * both_sizes
         return (unequal <= allowed) & within_reach
 
     def similar(self, a: Column, b: Column) -> Column:

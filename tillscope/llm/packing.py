@@ -55,7 +55,8 @@ def tokenize(
 
     id_type = docs.schema["doc_id"].dataType.simpleString()
     texts = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
-    return texts.mapInArrow(cut, f"doc_id {id_type}, piece int, start long, length long, ids binary")
+    columns = f"doc_id {id_type}, piece int, start long, length long, ids binary"
+    return texts.mapInArrow(cut, columns)
 
 
 def pack(pieces: DataFrame, capacity: int, pool_size: int = 16_384) -> DataFrame:

@@ -42,7 +42,8 @@ NAMES_BY_ROLE = {
     "menu": "breadcrumb breadcrumbs menu nav navbar navigation pager pagination skip tags toolbar",
     "header": "banner head header logo masthead top topbar",
     "footer": "bottom contentinfo copyright foot footer legal",
-    "sidebar": "aside complementary popular rail recommended related share side sidebar social widget",
+    "sidebar": "aside complementary popular rail recommended related share side sidebar "
+    "social widget",
     "notice": "alert consent cookie cookies dialog disclaimer gdpr modal notice paywall popup",
     "advert": "ad ads advert advertisement advertising promo sponsor sponsored",
     "form": "form login newsletter search signup subscribe",
@@ -186,7 +187,8 @@ class _BlockReader(HTMLParser):
         for name, value in attrs if tag not in ("html", "body") else ():
             if name in ("class", "id", "role", "itemprop"):
                 own |= _named_roles(value or "")
-            unseen |= name == "hidden" or name == "style" and bool(_HIDING_STYLE.search(value or ""))
+            elif name == "hidden" or name == "style" and _HIDING_STYLE.search(value or ""):
+                unseen = True
         is_container = own & _CONTAINERS
         self._containers += bool(is_container)
         element = Element(

@@ -93,7 +93,7 @@ class Layouts:
         return self._random.choices(forms, [weight for weight, _ in forms])[0][1]()
 
     def _header(self) -> str:
-        tag = self._random.choice(["h1", "div", "p", "a"] if self._style != "bare" else ["div", "a"])
+        tag = self._random.choice(["div", "a"] + ["h1", "p"] * (self._style != "bare"))
         name = f"<{tag}>{self._text(1, 5)}</{tag}>{self._line(3, 15) * self._chance(0.3)}"
         return self._region("header", name + self._some(self._menu, 0.5))
 

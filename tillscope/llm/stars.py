@@ -35,7 +35,8 @@ def with_component(rows: DataFrame, stars: DataFrame, node: str, name: str) -> D
 def _large_star(edges: DataFrame) -> DataFrame:
     """Tie each node's larger neighbours to the smallest node of its neighbourhood."""
     smallest = edges.groupBy(F.col("high").alias("low")).agg(F.min("low").alias("smallest"))
-    return lookup(edges, smallest, ["low"]).select("high", F.coalesce("smallest", "low").alias("low"))
+    moved = F.coalesce("smallest", "low").alias("low")
+    return lookup(edges, smallest, ["low"]).select("high", moved)
 
 
 def _small_star(edges: DataFrame) -> DataFrame:
