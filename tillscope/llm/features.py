@@ -4,14 +4,13 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterable
 from dataclasses import dataclass
-from functools import lru_cache
 from struct import pack
 from zlib import crc32
 
 import numpy as np
 import pyarrow as pa
 
-from tillscope.llm.tasks import lists
+from tillscope.llm.tasks import lists, per_worker
 from tillscope.llm.words import WordCache, Words, offsets_of, ranges
 
 DIMENSION = 1 << 20
@@ -67,7 +66,7 @@ class TextFeatures:
 
     def __call__(self, texts: pa.Array) -> SparseRows:
         words = Words.split(texts)
-        hashed = _trait_cache(self.of_word)(words.vocabulary)
+        hashed = per_worker(_trait_cache, self.of_word)(words.vocabulary)
         traits = np.frombuffer(b"".join(hashed), np.uint32) % DIMENSION
         sizes = np.fromiter(map(len, hashed), np.int64) // traits.itemsize
 
@@ -84,7 +83,6 @@ class TextFeatures:
         return SparseRows(indices, np.sqrt(shares), np.searchsorted(rows, range(len(texts) + 1)))
 
 
-@lru_cache(maxsize=1)
 def _trait_cache(of_word: Callable[[str], Iterable[str]]) -> WordCache:
     def hashed(word: bytes) -> bytes:
         codes = [crc32(trait.encode()) for trait in of_word(word.decode(errors="replace"))]

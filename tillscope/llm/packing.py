@@ -8,7 +8,6 @@ unsigned 32-bit integers in a binary column, which a training job can map straig
 from __future__ import annotations
 
 from collections.abc import Iterator
-from functools import lru_cache
 from itertools import chain
 
 import numpy as np
@@ -20,7 +19,7 @@ from tokenizers import Tokenizer
 
 from tillscope.llm.bins import best_fit, tighten
 from tillscope.llm.staging import broadcast_if_few
-from tillscope.llm.tasks import slices
+from tillscope.llm.tasks import per_worker, slices
 from tillscope.llm.tokenizer_files import broadcast_tokenizer
 from tillscope.llm.words import WordCache, Words, offsets_of, ranges
 from tillscope.sources.folders import materialize
@@ -139,12 +138,9 @@ class _Encoder:
             yield from parts if whole else map(self.text, some)
 
 
-_encoder = lru_cache(maxsize=1)(_Encoder)
-
-
 def _encode(texts: pa.Array, definition: str, by_word: bool) -> tuple[np.ndarray, np.ndarray]:
     """All texts' ids in one array, and the offsets at which the texts begin and end in it."""
-    encoder = _encoder(definition)
+    encoder = per_worker(_Encoder, definition)
     if by_word:
         units = Words.split(texts)
         encoded = encoder.words(units.vocabulary)

@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Hashable, Iterator
+from functools import lru_cache
+from typing import TypeVar
 
 import numpy as np
 import pyarrow as pa
@@ -15,6 +17,14 @@ from tillscope.sources.shipping import ship_library
 # Work on text needs some tens of bytes per byte, so a task takes this much of it at a time.
 _SLICE_BYTES = 2 << 20
 
+Helper = TypeVar("Helper")
+
+
+@lru_cache(maxsize=1)
+def per_worker(make: Callable[..., Helper], setting: Hashable) -> Helper:
+    """`make(setting)`, kept from task to task. A worker holds only the latest such helper."""
+    return make(setting)
+
 
 def slices(texts: pa.Array) -> Iterator[slice]:
     """Consecutive runs of whole texts, each of a few megabytes unless one text is longer."""

@@ -11,14 +11,13 @@ import json
 import re
 import string
 from collections.abc import Iterable, Mapping
-from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from tokenizers.pre_tokenizers import ByteLevel
 
-from tillscope.llm.tasks import per_text
+from tillscope.llm.tasks import per_text, per_worker
 from tillscope.llm.tokenizer_files import broadcast_tokenizer
 from tillscope.llm.words import WordCache, Words
 
@@ -44,7 +43,8 @@ def with_token_counts(docs: DataFrame, tokenizer_file: str) -> DataFrame:
 
     def count(texts: pa.Array) -> pa.Array:
         chunks = _chunks(texts, special)
-        counts = np.array(_chunk_counter(definition.value)(chunks.vocabulary), np.int64)
+        counter = per_worker(_chunk_counter, definition.value)
+        counts = np.array(counter(chunks.vocabulary), np.int64)
         running = np.concatenate([[0], np.cumsum(counts[chunks.codes])])
         return pa.array(np.diff(running[chunks.offsets]))
 
@@ -111,7 +111,6 @@ def _chunks(texts: pa.Array, special: list[bytes]) -> Words:
     return Words.of(chunks, np.searchsorted(cuts, bounds))
 
 
-@lru_cache(maxsize=1)
 def _chunk_counter(definition: str) -> WordCache:
     settings = json.loads(definition)
     merges = (m.split(" ") if isinstance(m, str) else m for m in settings["model"]["merges"])
