@@ -42,6 +42,13 @@ LAYOUTS = {
         <form><p>Get our weekly letter.</p><input><button>Send</button></form></article>""",
     "no hints": f"""<div>{LINKS}</div><div><div><h1>{TITLE}</h1>{BODY}</div>
         <div><h3>More</h3>{LINKS}</div></div><div>&copy; Valley Post. All rights reserved.</div>""",
+    "a table": f"""<table><tr><td colspan=3><b>Valley Post</b><tr><td>{LINKS}<td><h1>{TITLE}</h1>
+        {BODY}<td><p>Boots for wet weather, now at half price. <a href="/b">Shop</a></p>{LINKS}
+        <tr><td colspan=3>Valley Post, Mill Lane. All rights reserved.</table>""",
+    "unmarked comments": f"""<div id="a">{LINKS}</div><div class="x2"><h1>{TITLE}</h1>{BODY}</div>
+        <div class="x3"><h3>Replies</h3>{f"<div><b>Sam</b><p>{REMARK}</p></div>" * 6}</div>""",
+    "names run together": f"""<div id="topnav">Home News</div><div id="maincontent"><h2>{TITLE}</h2>
+        {"<br><br>".join(PARAGRAPHS)}<ol class="commentlist"><li>{REMARK}</ol></div>""",
     "nothing but the article": f"<html><body><h1>{TITLE}</h1>{BODY}</body></html>",
 }
 

@@ -23,8 +23,8 @@ def fit_labeller(
     pages: DataFrame,
     max_pages: int = 200,
     max_page_bytes: int = 200_000,
-    layouts: int = 1500,
-    steps: int = 400,
+    layouts: int = 2000,
+    steps: int = 500,
 ) -> SequenceLabeller:
     """Train on a sample of the `html` of `pages`, and on `layouts` pages recomposed from it.
 

@@ -56,7 +56,8 @@ _EMPTY = set("area base br col embed hr img input link meta param source track w
 _ENDS = {"li": ("li",), "dt": ("dt", "dd"), "dd": ("dt", "dd"), "tr": ("td", "th", "tr")}
 _ENDS |= dict.fromkeys(("td", "th"), ("td", "th"))
 
-ROLES = tuple({**TAGS_BY_ROLE, **NAMES_BY_ROLE})
+# An element is "titled" from the point where it gets an h1 of its own.
+ROLES = (*(TAGS_BY_ROLE | NAMES_BY_ROLE), "titled")
 _TAG_BITS, _NAME_BITS = (
     {word: 1 << ROLES.index(role) for role, words in table.items() for word in words.split()}
     for table in (TAGS_BY_ROLE, NAMES_BY_ROLE)
@@ -64,6 +65,8 @@ _TAG_BITS, _NAME_BITS = (
 # Classes such as "has-sidebar" and "border-bottom" do not say what the element is.
 _MODIFIER = re.compile(r"\b(?:has|no|with|without|tag|category|align|border|margin|padding)[-_]")
 _NAME_PART = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
+# Names that are telling even when run together with others, as in "topnav" or "commentlist".
+_STEM = re.compile("advert|article|comment(?!ary)|content|cookie|footer|header|menu|nav$|sidebar")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 
 _WORD_BUCKETS = 32
@@ -77,6 +80,7 @@ def role_bits(*roles: str) -> int:
 
 
 _CONTAINERS = ~role_bits("title", "heading", "paragraph", "list", "quotation", "table", "figure")
+_TITLED = role_bits("titled")
 
 
 @dataclass(slots=True, eq=False)
@@ -156,8 +160,10 @@ def _measures(page: Sequence[Block]) -> list[tuple[float, ...]]:
 
 @lru_cache(maxsize=4096)
 def _named_roles(names: str) -> int:
-    parts = _NAME_PART.findall(" ".join(filterfalse(_MODIFIER.search, names.split())))
-    return sum({_NAME_BITS.get(part.lower(), 0) for part in parts})
+    telling = " ".join(filterfalse(_MODIFIER.search, names.split()))
+    parts = [part.lower() for part in _NAME_PART.findall(telling)]
+    parts += [stem for part in parts if part not in _NAME_BITS for stem in _STEM.findall(part)]
+    return sum({_NAME_BITS.get(part, 0) for part in parts})
 
 
 class _BlockReader(HTMLParser):
@@ -189,6 +195,12 @@ class _BlockReader(HTMLParser):
                 own |= _named_roles(value or "")
             elif name == "hidden" or name == "style" and _HIDING_STYLE.search(value or ""):
                 unseen = True
+        if is_block and parent.tag == "td" and parent.container == self._open[-2].container:
+            # A cell that holds blocks lays out the page rather than a table of data.
+            self._containers += 1
+            parent.container, parent.depth = self._containers, parent.depth + 1
+        if tag == "h1":
+            parent.path |= _TITLED
         is_container = own & _CONTAINERS
         self._containers += bool(is_container)
         element = Element(

@@ -21,6 +21,7 @@ _FURNITURE = role_bits("menu", "footer", "sidebar", "notice", "advert", "form",
 
 # A character of private use, which marks the article's blocks on their way through the parser.
 _MARK = "\ue000"
+_BOXES = ("<div>{}</div>", "<table><tr><td>{}</td></tr></table>")
 _FILLER = "Some words that stand in for the text of an article, where no page has any to offer."
 
 
@@ -36,11 +37,12 @@ class Layouts:
     def __init__(self, texts: Sequence[str], seed: int = 0):
         self._words = escape(" ".join(texts).replace(_MARK, " ")).split() or _FILLER.split()
         self._random = Random(seed)
-        self._style = "tags"
+        self._style, self._box = "tags", _BOXES[0]
 
     def page(self) -> LabelledPage:
         """A new page in a random layout."""
-        self._style = self._random.choices(["tags", "names", "mixed", "bare"], [3, 3, 3, 2])[0]
+        self._style = self._random.choices(["tags", "names", "mixed", "bare"], [2, 2, 2, 3])[0]
+        self._box = self._random.choices(_BOXES, [3, 1])[0]
         top = self._some(self._notice, 0.3) + self._some(self._header, 0.6)
         top += self._some(self._menu, 0.7) + self._some(self._advert, 0.3)
         centre = self._some(self._menu, 0.15) + self._article() + self._some(self._advert, 0.15)
@@ -57,12 +59,13 @@ class Layouts:
     def _article(self) -> str:
         tag = self._random.choices(["h1", "h2"], [9, 1])[0]
         title = f"<{tag}>{_MARK}{self._text(2, 12)}</{tag}>" * self._chance(0.9)
-        parts = [self._passage() for _ in range(self._size(1, 14))]
+        passage = self._random.choices([self._passage, self._boxed, self._broken], [8, 1, 1])[0]
+        parts = [passage() for _ in range(self._size(1, 14))]
         for insert in (self._advert, self._sidebar, self._form, self._menu, self._notice):
             parts.insert(self._random.randint(0, len(parts)), self._some(insert, 0.12))
         body = self._wrapped("".join(parts))
         if self._style == "bare":
-            return f"<div>{title}{body}</div>"
+            return self._box.format(title + body)
         tail = self._some(self._footer, 0.15) + self._some(self._comments, 0.15)
         if self._chance(0.15):
             title = f"<header>{title}</header>"
@@ -87,11 +90,18 @@ class Layouts:
             (1, lambda: f"<blockquote>{each(self._random.choice('pb'), 1, 60)}</blockquote>"),
             (0.5, lambda: f"<table><tr>{each('td', self._size(2, 8), 6)}</table>"),
             (0.5, lambda: f"<figure>{each('figcaption', 1, 20)}</figure>"),
-            (0.7, lambda: f"<div>{_MARK}{self._text(15, 120)}</div>" * self._size(1, 5)),
-            (0.7, lambda: f"<br>{_MARK}{self._text(5, 120)}<br>" * self._size(1, 4)),
+            (0.3, self._boxed),
+            (0.3, self._broken),
         ]
         return self._random.choices(forms, [weight for weight, _ in forms])[0][1]()
 
+    def _boxed(self) -> str:
+        tag = self._random.choice("pb")
+        return f"<div><{tag}>{_MARK}{self._text(10, 120)}</{tag}></div>"
+
+    def _broken(self) -> str:
+        return f"<br>{_MARK}{self._text(3, 120)}<br>"
+
     def _header(self) -> str:
         tag = self._random.choice(["div", "a"] + ["h1", "p"] * (self._style != "bare"))
         name = f"<{tag}>{self._text(1, 5)}</{tag}>{self._line(3, 15) * self._chance(0.3)}"
@@ -117,11 +127,10 @@ class Layouts:
 
     def _comments(self) -> str:
         tag = self._random.choice(["div", "li", "article" if self._uses_tags() else "div"])
-        signed = self._style == "bare" or self._chance(0.6)
-        posts = [
-            f"<{tag}>{f'<a>{self._text(1, 2)}</a>' * signed}<p>{self._text(3, 80)}</p></{tag}>"
-            for _ in range(self._size(1, 8))
-        ]
+        name = self._random.choices(["a", "b", "div", "p"], [4, 2, 1, 1])[0]
+        signed = self._chance(0.85 if self._style == "bare" else 0.6)
+        authors = [f"<{name}>{self._text(1, 5)}</{name}>" * signed for _ in range(self._size(1, 8))]
+        posts = [f"<{tag}>{author}<p>{self._text(3, 80)}</p></{tag}>" for author in authors]
         heading = f"<h3>{self._text(1, 3)}</h3>" * self._chance(0.6)
         return self._region("comments", heading + "".join(posts))
 
@@ -132,7 +141,7 @@ class Layouts:
 
     def _region(self, role: str, inner: str) -> str:
         if self._style == "bare":
-            return f"<div>{inner}</div>"
+            return self._box.format(inner)
         if role in TAGS_BY_ROLE and self._uses_tags():
             tag = TAGS_BY_ROLE[role].split()[0]
             return f"<{tag}>{self._wrapped(inner)}</{tag}>"
@@ -143,7 +152,7 @@ class Layouts:
     def _wrapped(self, inner: str) -> str:
         """Now and then, put a wrapper around `inner` that says nothing about it."""
         if self._chance(0.04):
-            return f"<table><tr><td>{inner}</td></tr></table>"
+            return _BOXES[1].format(inner)
         if self._style != "bare" and self._chance(0.08):
             return f'<div class="content">{inner}</div>'
         return f"<div>{inner}</div>" if self._chance(0.2) else inner
