@@ -12,7 +12,7 @@ from tillscope.channels.acquisition import CHANNEL
 from tillscope.domain import CHANNEL_BUDGET
 from tillscope.functions.clock import date_of, month_of
 from tillscope.functions.labels import all_present
-from tillscope.funnels.stages import basic_stages, flags_per
+from tillscope.funnels.stages import basic_stages, event_flags
 from tillscope.preparation.events import with_user_and_product
 
 # HyperLogLog with 2**15 registers and theta sketches with 2**16 entries have standard errors of
@@ -29,8 +29,7 @@ _SEGMENT = ["state", "product_type"]
 def daily_funnel_sketches(events: DataFrame, users: DataFrame, products: DataFrame) -> DataFrame:
     """Per `event_date`, state and product type: a sketch of the sessions in each basic stage."""
     usable = events.where(all_present("session_id", "event_timestamp"))
-    day = date_of("event_timestamp").alias("event_date")
-    actions = flags_per(usable, "session_id", "user_id", "product_id", day)
+    actions = usable.withColumns({"event_date": date_of("event_timestamp"), **event_flags()})
     sketches = [
         F.hll_sketch_agg(F.when(in_stage, F.col("session_id")), _HLL_BITS).alias(stage)
         for stage, in_stage in basic_stages().items()
