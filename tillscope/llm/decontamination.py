@@ -109,11 +109,10 @@ def _overlaps(
     widths = sorted(widths) or [window]
     hinted = F.broadcast if (size or 0) <= broadcast_bytes else lambda table: table
 
-    wanted = _fingerprints(items, widths, gram).where(F.col("width") == F.col("own_width"))
+    own = _fingerprints(items, widths, gram).where(F.col("width") == F.col("own_width"))
+    wanted = materialize(own.select("fingerprint").distinct())
     corpus = docs.select(_row_key(docs).alias("key"), _words())
-    seeds = _fingerprints(corpus, widths, gram).join(
-        hinted(wanted.select("fingerprint").distinct()), "fingerprint", "left_semi"
-    )
+    seeds = _fingerprints(corpus, widths, gram).join(hinted(wanted), "fingerprint", "left_semi")
     found = _extended(seeds).join(hinted(windows), ["width", "passage"])
     return _per_document(found)
 

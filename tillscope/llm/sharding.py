@@ -23,9 +23,9 @@ def with_shards(docs: DataFrame, shards: int, seed: int = 0, by: str = "source")
     """Add `shard` (from 0) and `slot` (the row's place in it, gapless from 0) to every row.
 
     Row counts of shards differ by at most one. The layout depends only on the seed and on the
-    columns `doc_id` and `by`, which alone are ranked. Null is a source and an id
-    like any other. Rows that agree in both columns each get a slot, in no particular order.
-    Columns already named `shard` or `slot` are replaced, and no rows give no rows.
+    columns `doc_id` and `by`, which alone are ranked. Null is a source and an id like any other.
+    Rows that agree in both columns each get a slot, but one task numbers them, so ids should be
+    mostly distinct. Columns already named `shard` or `slot` are replaced, and no rows give no rows.
     """
     if shards < 1:
         raise ValueError("shards must be positive")
