@@ -17,7 +17,7 @@ def _options(job: Callable) -> list[inspect.Parameter]:
 
 
 def _parser(areas: Sequence[str]) -> argparse.ArgumentParser:
-    parser = argparse.ArgumentParser(prog="tillscope", description="Shop analytics on Spark.")
+    parser = argparse.ArgumentParser(prog="tillscope", description="Run a job on Spark.")
     commands = parser.add_subparsers(metavar="JOB", required=True)
     for name, job in jobs(*areas).items():
         about = inspect.getdoc(job)

@@ -13,5 +13,7 @@ from importlib.resources import files
 def plain_sql(job: Callable) -> str | None:
     """The statement named after `job`, or None if SQL cannot state its result."""
     package = job.__module__.rpartition(".")[0]
+    if not package:
+        return None
     statement = files(package) / "sql" / f"{job.__name__}.sql"
     return statement.read_text(encoding="utf-8") if statement.is_file() else None
