@@ -97,3 +97,24 @@ def test_edit_similarity_is_inclusive(spark):
     cases += [("abcdefgh j", "abcdefgh", True), ("abcdefg i", "abcdefg", False)]
     pairs = spark.createDataFrame(cases, "a string, b string, alike boolean")
     assert_rows(pairs.withColumn("alike", SimHash().similar(F.col("a"), F.col("b"))), cases)
+
+
+def test_the_shortcuts_never_disagree_with_the_true_distance(spark):
+    random, cases = Random(0), []
+    for seed in range(1500):
+        line = random.choices(words(seed, random.choice([2, 50])), k=random.randint(1, 40))
+        other = list(line)
+        for _ in range(random.randint(1, 4)):
+            start = random.randrange(len(other) + 1)
+            other[start : start + random.randrange(3)] = random.choices(line, k=random.randrange(3))
+        cases.append((" ".join(line), " ".join(other) or "x"))
+    pairs = spark.createDataFrame(cases, "a string, b string")
+    truth = "a, b, 5 * levenshtein(a, b) <= greatest(length(a), length(b))"
+    expected = duckdb.from_arrow(pairs.toArrow()).project(truth).fetchall()
+    assert_rows(pairs.withColumn("alike", SimHash().similar(F.col("a"), F.col("b"))), expected)
+
+
+def test_a_megabyte_line_with_insertions_needs_no_quadratic_comparison(spark):
+    start, end = prose(1, 70_000), prose(2, 70_000)
+    pair = spark.createDataFrame([(f"{start} {end}", f"new {start} words {end}")], ["a", "b"])
+    assert rows_of(pair.select(SimHash().similar(F.col("a"), F.col("b")))) == [(True,)]

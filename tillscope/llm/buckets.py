@@ -42,20 +42,25 @@ def linked_groups(
     if they share a bucket, their sketches are `plausible` and their texts are `similar`.
     """
     members = stage(_followers(nodes))
-    named = materialize(members.select(F.explode(F.array("node", "first")).alias("node")).distinct())
-    involved = materialize(nodes.drop("buckets").join(broadcast_if_few(named), "node", "left_semi"))
+    named = members.select(F.explode(F.array("node", "first")).alias("node")).distinct()
+    named = broadcast_if_few(materialize(named))
+    involved = materialize(nodes.drop("buckets").join(named, "node", "left_semi"))
     sketches = involved.select("node", "sketch")
     texts = stage(texts_of(involved).groupBy("node").agg(F.any_value("text").alias("text")))
 
     spokes = members.select(F.col("node").alias("high"), F.col("first").alias("low")).distinct()
     stars = star_components(_passing(_passing(spokes, sketches, plausible), texts, similar))
 
-    pending = materialize(_across_groups(members, stars, sketches, plausible))
+    pending = _across_groups(members, stars, sketches, plausible)
     for choose in (_one_for_each_two_groups, lambda pairs: pairs):
+        pending = materialize(pending)
         if pending.isEmpty():
             break
-        links = _passing(choose(_still_apart(pending, stars)), texts, similar)
-        stars = star_components(stars.unionByName(links))
+        links = _passing(choose(pending), texts, similar).select("high_group", "low_group")
+        merges = star_components(links.toDF("high", "low"))
+        stars = materialize(_renamed(stars, "low", merges).unionByName(merges))
+        pending = _renamed(_renamed(pending, "high_group", merges), "low_group", merges)
+        pending = pending.where(F.col("high_group") != F.col("low_group"))
     return stars
 
 
@@ -73,16 +78,16 @@ def _followers(sketches: DataFrame) -> DataFrame:
 
 def _passing(pairs: DataFrame, values: DataFrame, test: PairTest) -> DataFrame:
     """The pairs whose two rows in `values` (a node and one more column) pass the test."""
-    pairs = pairs.select("high", "low")
+    joined = pairs
     for end in ("low", "high"):
-        pairs = lookup(pairs, values.toDF(end, f"{end}_value"), [end], "inner")
-    return pairs.where(test(F.col("high_value"), F.col("low_value"))).select("high", "low")
+        joined = lookup(joined, values.toDF(end, f"{end}_value"), [end], "inner")
+    return joined.where(test(F.col("high_value"), F.col("low_value"))).select(*pairs.columns)
 
 
 def _across_groups(
     members: DataFrame, stars: DataFrame, sketches: DataFrame, plausible: PairTest
 ) -> DataFrame:
-    """The plausible pairs that share a bucket but not yet a group."""
+    """The plausible pairs that share a bucket but not yet a group, with their two groups."""
     grouped = materialize(with_component(members.drop("first"), stars, "node", "group"))
     mixed = (
         grouped.groupBy("bucket", "group")
@@ -107,22 +112,25 @@ def _across_groups(
         )
 
     a, b = F.col("a"), F.col("b")
+    high, low = F.when(a.node > b.node, a).otherwise(b), F.when(a.node > b.node, b).otherwise(a)
     new = (a.group != b.group) & (~a.outsider | (a.node < b.node))
+    outsiders = tiled(unsettled.where(outsider), "columns", "rows", "b")
     return (
         tiled(unsettled, "rows", "columns", "a")
-        .join(tiled(unsettled.where(outsider), "columns", "rows", "b"), ["bucket", "rows", "columns"])
+        .join(outsiders, ["bucket", "rows", "columns"])
         .where(new & plausible(a.sketch, b.sketch))
-        .select(F.greatest(a.node, b.node).alias("high"), F.least(a.node, b.node).alias("low"))
+        .select(high.node, low.node, high.group, low.group)
+        .toDF("high", "low", "high_group", "low_group")
         .distinct()
     )
 
 
-def _still_apart(pairs: DataFrame, stars: DataFrame) -> DataFrame:
-    for end in ("high", "low"):
-        pairs = with_component(pairs, stars, end, f"{end}_group")
-    return pairs.where(F.col("high_group") != F.col("low_group"))
+def _renamed(rows: DataFrame, group: str, merges: DataFrame) -> DataFrame:
+    """Replace the column `group` by the group that it has been merged into, if any."""
+    merged = with_component(rows, merges, group, "merged")
+    return merged.withColumn(group, F.col("merged")).drop("merged")
 
 
 def _one_for_each_two_groups(pairs: DataFrame) -> DataFrame:
-    first = F.min(F.struct("high", "low")).alias("pair")
+    first = F.min(F.struct(*pairs.columns)).alias("pair")
     return pairs.groupBy("high_group", "low_group").agg(first).select("pair.*")

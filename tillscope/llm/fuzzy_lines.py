@@ -8,7 +8,7 @@ too. Lines with an equal block are linked if their edit similarity is high enoug
 connected group only the first occurrence stays.
 
 Copies that are equal once normalised are always found. An edited copy is found with a chance that
-rises with the line's length and with the number of blocks. Everything runs in Spark's own functions.
+rises with the line's length and with the number of blocks. No Python runs on the executors.
 """
 
 from __future__ import annotations
@@ -41,8 +41,8 @@ class SimHash:
     """Link lines that agree in one of `blocks` blocks and are `min_percent` alike by edits.
 
     Edit similarity is one minus the Levenshtein distance over the longer line's length. Unrelated
-    lines share a block by chance; beyond a billion distinct lines, raise `block_bits` to 40 or 48 to
-    keep that rare.
+    lines share a block by chance; beyond a billion distinct lines, raise `block_bits` to 40 or 48
+    to keep that rare.
     """
 
     min_percent: int = 80
@@ -94,15 +94,41 @@ class SimHash:
     def similar(self, a: Column, b: Column) -> Column:
         """Whether two normalised lines are alike enough by edits.
 
-        The cost of a distance grows with its limit, so tighter limits are tried first.
+        The true distance takes quadratic time, so two linear upper bounds get the first say.
         """
         longer = F.greatest(F.length(a), F.length(b)).cast("long")
         limit = F.floor(longer * (100 - self.min_percent) / 100).cast("int")
-        tight, middle, full = [
-            F.call_function("levenshtein", a, b, F.shiftright(limit, halvings)) >= 0
-            for halvings in (4, 2, 0)
-        ]
-        return tight | middle | full
+        surely = (_word_replacements(a, b) <= limit) | (_unshared_characters(a, b) <= limit)
+        return surely | (F.call_function("levenshtein", a, b, limit) >= 0)
+
+
+def _word_replacements(a: Column, b: Column) -> Column:
+    """The most edits that turning each word into the other line's word at its place can take."""
+
+    def edits(x: Column, y: Column) -> Column:
+        space = (x.isNull() | y.isNull()).cast("int")
+        return F.when(x == y, 0).otherwise(F.greatest(F.length(x), F.length(y)) + space)
+
+    each = F.zip_with(F.split(a, " "), F.split(b, " "), edits)
+    return F.aggregate(each, F.lit(0).cast("long"), lambda total, more: total + more)
+
+
+def _unshared_characters(a: Column, b: Column) -> Column:
+    """The edits that delete and insert all words but those which begin a shared three-word run.
+
+    If the shared runs do not come in the same order in both lines, no word is kept.
+    """
+
+    def runs(line: Column) -> Column:
+        return F.regexp_extract_all(line, F.lit(r"(?<![^ ])(?=([^ ]+ [^ ]+ [^ ]+))"), 1)
+
+    def add_first_word(total: Column, run: Column) -> Column:
+        return total + F.instr(run, " ")
+
+    shared = F.array_intersect(runs(a), runs(b))
+    kept = F.aggregate(shared, F.lit(0).cast("long"), add_first_word)
+    in_order = shared == F.array_intersect(runs(b), runs(a))
+    return F.length(a) - 2 * F.when(in_order, kept).otherwise(0) + F.length(b)
 
 
 def normalised(line: Column) -> Column:
