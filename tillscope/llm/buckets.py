@@ -3,8 +3,9 @@
 The groups are exactly those that verifying every pair within every bucket would give. But a link
 between nodes that are already connected changes nothing, so most pairs are never formed:
 
-1. Each member of a bucket is compared with the bucket's first member. That joins a group of near
-   copies, however large, with one comparison per member.
+1. Each member of a bucket is compared with its leader, the member that has the most company in all
+   its buckets. Among edited copies that is the one nearest the original, so a group of any size is
+   joined with one comparison per member.
 2. Members that this leaves outside a bucket's main group are screened against the members of other
    groups, by sketch and inside a join, in tiles of bounded size.
 3. Of the pairs that pass, one is verified for each two groups, and the others only if that fails.
@@ -41,14 +42,15 @@ def linked_groups(
     `sketch`. `texts_of` gives the `node` and `text` for some of those rows. Two nodes are linked
     if they share a bucket, their sketches are `plausible` and their texts are `similar`.
     """
-    members = stage(_followers(nodes))
-    named = members.select(F.explode(F.array("node", "first")).alias("node")).distinct()
-    named = broadcast_if_few(materialize(named))
+    entries = stage(_shared_entries(nodes))
+    company = materialize(entries.groupBy("node").agg(F.sum("others").alias("company")))
+    members = materialize(_followers(entries, company))
+    named = broadcast_if_few(company.select("node"))
     involved = materialize(nodes.drop("buckets").join(named, "node", "left_semi"))
     sketches = involved.select("node", "sketch")
     texts = stage(texts_of(involved).groupBy("node").agg(F.any_value("text").alias("text")))
 
-    spokes = members.select(F.col("node").alias("high"), F.col("first").alias("low")).distinct()
+    spokes = members.select(F.col("node").alias("high"), F.col("leader").alias("low")).distinct()
     stars = star_components(_passing(_passing(spokes, sketches, plausible), texts, similar))
 
     pending = _across_groups(members, stars, sketches, plausible)
@@ -64,16 +66,19 @@ def linked_groups(
     return stars
 
 
-def _followers(sketches: DataFrame) -> DataFrame:
-    """Each `node` of each `bucket` but the smallest, with that one as `first`."""
-    entries = sketches.select("node", F.explode("buckets").alias("bucket"))
-    shared = stage(
-        entries.groupBy("bucket")
-        .agg(F.min("node").alias("first"), F.count("*").alias("size"))
-        .where(F.col("size") > 1)
-        .drop("size")
-    )
-    return entries.join(broadcast_if_few(shared), "bucket").where(F.col("node") != F.col("first"))
+def _shared_entries(nodes: DataFrame) -> DataFrame:
+    """Each `node` of each `bucket` that also holds some `others`."""
+    entries = nodes.select("node", F.explode("buckets").alias("bucket"))
+    sizes = entries.groupBy("bucket").agg((F.count("*") - 1).alias("others"))
+    return entries.join(broadcast_if_few(stage(sizes.where(F.col("others") > 0))), "bucket")
+
+
+def _followers(entries: DataFrame, company: DataFrame) -> DataFrame:
+    """Each `node` of each `bucket` beside the bucket's `leader`, without the leader's own row."""
+    leader = F.max(F.struct("company", "node"))["node"].alias("leader")
+    leaders = entries.join(company, "node").groupBy("bucket").agg(leader)
+    led = lookup(entries.drop("others"), leaders, ["bucket"])
+    return led.where(F.col("node") != F.col("leader"))
 
 
 def _passing(pairs: DataFrame, values: DataFrame, test: PairTest) -> DataFrame:
@@ -88,7 +93,7 @@ def _across_groups(
     members: DataFrame, stars: DataFrame, sketches: DataFrame, plausible: PairTest
 ) -> DataFrame:
     """The plausible pairs that share a bucket but not yet a group, with their two groups."""
-    grouped = materialize(with_component(members.drop("first"), stars, "node", "group"))
+    grouped = materialize(with_component(members.drop("leader"), stars, "node", "group"))
     mixed = (
         grouped.groupBy("bucket", "group")
         .count()
