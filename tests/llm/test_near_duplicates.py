@@ -19,7 +19,7 @@ from tests.llm.corpora import (
     with_clashing_columns,
     words,
 )
-from tillscope.llm import queries
+from tillscope.llm import buckets, queries
 from tillscope.llm.buckets import linked_groups
 from tillscope.llm.minhash import MinHash, drop_near_duplicates, near_duplicates
 from tillscope.llm.staging import BROADCAST_KEYS_SETTING
@@ -41,6 +41,21 @@ def test_chains_and_near_misses_match_brute_force(spark, corpus, settings):
         assert_job_matches_sql(spark, queries.near_duplicates, folder)
 
 
+def test_pages_of_one_template_are_set_aside_without_being_paired(table, monkeypatch):
+    template, screened, across = prose(0, 150), [], buckets._across_groups
+    texts = [f"{template} {prose(n, 25)}" for n in range(1, 2001)]
+    texts.append(f"{texts[7]} again")
+
+    def counting(unsettled, plausible):
+        screened.append(unsettled.agg(F.sum("outsiders")).first()[0] or 0)
+        return across(unsettled, plausible)
+
+    monkeypatch.setattr(buckets, "_across_groups", counting)
+    result = near_duplicates(table("documents", enumerate(texts)))
+    assert rows_of(result.where("NOT kept").select("doc_id", "component_id")) == [(2000, 7)]
+    assert screened[0] < len(texts)
+
+
 def test_the_threshold_is_inclusive_and_odd_ids_have_a_result(table):
     first, second = words(1, 104), words(2, 104)
     rows = [(1, first), (2, first[:84]), (3, second), (4, second[:83]), (None, first)]
@@ -89,9 +104,9 @@ def test_stars_find_the_components_of_paths_hubs_and_random_links(spark):
     assert_rows(stars, [(node, low) for node, low in expected.items() if node != low])
 
 
-def test_a_crowded_bucket_loses_no_link_when_its_first_member_is_a_stranger(spark):
+def test_a_crowded_bucket_loses_no_link_when_its_leader_is_a_stranger(spark):
     random = Random(0)
-    values = dict(enumerate([-100, *(random.randrange(900) for _ in range(400))]))
+    values = dict(enumerate([*(random.randrange(900) for _ in range(400)), -100]))
     nodes = spark.createDataFrame(values.items(), "node long, text long").select(
         "*", F.array(F.lit(1)).alias("buckets"), F.col("text").alias("sketch")
     )

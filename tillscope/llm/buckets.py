@@ -11,6 +11,7 @@ between nodes that are already connected changes nothing, so most pairs are neve
 3. Of the pairs that pass, one is verified for each two groups, and the others only if that fails.
 
 Only step 2 can grow faster than the input, when many members of one bucket are unlike each other.
+A caller that can prove which members have no partner at all can keep those out of it.
 """
 
 from __future__ import annotations
@@ -29,18 +30,25 @@ PairTest = Callable[[Column, Column], Column]
 
 _TILE_SIDE = 128
 
+# Up to this many members, screening a bucket is cheaper than looking for its loners.
+_CROWD = 16
+
 
 def linked_groups(
     nodes: DataFrame,
     texts_of: Callable[[DataFrame], DataFrame],
     plausible: PairTest,
     similar: PairTest,
+    loners: Callable[[DataFrame, DataFrame], DataFrame] | None = None,
 ) -> DataFrame:
     """The components of linked nodes, as `star_components` gives them.
 
     `nodes` is a staged table with one row per `node`, its `buckets` (an array of keys) and a small
     `sketch`. `texts_of` gives the `node` and `text` for some of those rows. Two nodes are linked
     if they share a bucket, their sketches are `plausible` and their texts are `similar`.
+
+    `loners` gets rows of `bucket`, `node` and `sketch` with those nodes' texts, and returns rows
+    that are certain to be similar to no other in their bucket. It saves work but changes no result.
     """
     entries = stage(_shared_entries(nodes))
     company = materialize(entries.groupBy("node").agg(F.sum("others").alias("company")))
@@ -53,7 +61,14 @@ def linked_groups(
     spokes = members.select(F.col("node").alias("high"), F.col("leader").alias("low")).distinct()
     stars = star_components(_passing(_passing(spokes, sketches, plausible), texts, similar))
 
-    pending = _across_groups(members, stars, sketches, plausible)
+    grouped = materialize(with_component(members.drop("leader"), stars, "node", "group"))
+    if loners:
+        crowded = materialize(_unsettled(grouped, sketches).where(F.col("members") > _CROWD))
+        if not crowded.isEmpty():
+            alone = loners(crowded, texts.join(crowded, "node", "left_semi"))
+            grouped = materialize(grouped.join(alone, ["bucket", "node"], "left_anti"))
+
+    pending = _across_groups(_unsettled(grouped, sketches), plausible)
     for choose in (_one_for_each_two_groups, lambda pairs: pairs):
         pending = materialize(pending)
         if pending.isEmpty():
@@ -89,23 +104,26 @@ def _passing(pairs: DataFrame, values: DataFrame, test: PairTest) -> DataFrame:
     return joined.where(test(F.col("high_value"), F.col("low_value"))).select(*pairs.columns)
 
 
-def _across_groups(
-    members: DataFrame, stars: DataFrame, sketches: DataFrame, plausible: PairTest
-) -> DataFrame:
-    """The plausible pairs that share a bucket but not yet a group, with their two groups."""
-    grouped = materialize(with_component(members.drop("leader"), stars, "node", "group"))
+def _unsettled(grouped: DataFrame, sketches: DataFrame) -> DataFrame:
+    """The members of buckets that hold several groups, with their sketches and the `main` group."""
     mixed = (
         grouped.groupBy("bucket", "group")
         .count()
         .groupBy("bucket")
         .agg(
             F.max(F.struct("count", "group"))["group"].alias("main"),
-            F.ceil(F.sum("count") / _TILE_SIDE).alias("rows"),
-            F.ceil((F.sum("count") - F.max("count")) / _TILE_SIDE).alias("columns"),
+            F.sum("count").alias("members"),
+            (F.sum("count") - F.max("count")).alias("outsiders"),
         )
-        .where(F.col("columns") > 0)
+        .where(F.col("outsiders") > 0)
     )
-    unsettled = lookup(lookup(grouped, mixed, ["bucket"], "inner"), sketches, ["node"], "inner")
+    return lookup(lookup(grouped, mixed, ["bucket"], "inner"), sketches, ["node"], "inner")
+
+
+def _across_groups(unsettled: DataFrame, plausible: PairTest) -> DataFrame:
+    """The plausible pairs that share a bucket but not yet a group, with their two groups."""
+    counts = {"rows": F.col("members"), "columns": F.col("outsiders")}
+    unsettled = unsettled.withColumns({name: F.ceil(n / _TILE_SIDE) for name, n in counts.items()})
     outsider = F.col("group") != F.col("main")
 
     def tiled(side: DataFrame, own: str, every: str, name: str) -> DataFrame:

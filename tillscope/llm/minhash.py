@@ -12,6 +12,7 @@ full sets confirm it. A pair right at the threshold is missed about once in 100,
 from __future__ import annotations
 
 import math
+from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import lru_cache
 
@@ -24,7 +25,7 @@ from pyspark.sql import functions as F
 from tillscope.llm.buckets import linked_groups
 from tillscope.llm.staging import broadcast_if_few
 from tillscope.llm.stars import with_component
-from tillscope.llm.tasks import matrix_rows, per_text
+from tillscope.llm.tasks import matrix_rows, per_text, slices
 from tillscope.llm.words import Words, offsets_of, ranges
 from tillscope.operators.joins import lookup
 from tillscope.sources.folders import materialize
@@ -68,7 +69,7 @@ class MinHash:
 
     def sketch(self, texts: pa.Array) -> pa.StructArray:
         """Each text's set size, a digest of the set, its band keys, and a sketch for screening."""
-        shingles, sizes = _shingle_sets(Words.split(pc.ascii_lower(texts)), self.shingle_words)
+        shingles, sizes = self._hashed_sets(texts)
         minima = self._minima(shingles, sizes)
         running = np.concatenate([np.zeros(1, np.uint64), np.cumsum(shingles)])
         parts = {
@@ -122,6 +123,38 @@ class MinHash:
 
         return F.arrow_udf(compare, "boolean")(a, b)
 
+    def loners(self, members: DataFrame, texts: DataFrame) -> DataFrame:
+        """The members of buckets that have too many shingles of their own to reach the threshold.
+
+        Pages that fill one template with different words are of this kind, and crowd its buckets.
+        """
+        own = (
+            texts.mapInArrow(self._holders, "shingle long, node long, holders long")
+            .groupBy("shingle")
+            .agg(F.min("node").alias("node"), F.sum("holders").alias("holders"))
+            .where(F.col("holders") == 1)
+            .groupBy("node")
+            .count()
+        )
+        smallest = members.groupBy("bucket").agg(F.min("sketch.size").alias("smallest"))
+        most_shared = F.col("sketch.size") - F.col("count")
+        least_union = F.col("count") + F.greatest("smallest", most_shared)
+        sized = lookup(members.join(own, "node"), smallest, ["bucket"])
+        return sized.where(100 * most_shared < self.min_percent * least_union)
+
+    def _holders(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Per slice of texts and distinct shingle: how many of them hold it, and one that does."""
+        for batch in batches:
+            for rows in (batch[part] for part in slices(batch["text"])):
+                shingles, sizes = self._hashed_sets(rows["text"])
+                distinct, first, holders = np.unique(shingles, True, return_counts=True)
+                nodes = np.repeat(rows["node"].to_numpy(), sizes)[first]
+                columns = distinct.view(np.int64), nodes, holders
+                yield pa.record_batch(list(columns), ["shingle", "node", "holders"])
+
+    def _hashed_sets(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        return _shingle_sets(Words.split(pc.ascii_lower(texts)), self.shingle_words)
+
     def _shingles(self, text: bytes) -> set[tuple[bytes, ...]]:
         words = text.lower().split()
         return set(zip(*(words[n:] for n in range(min(self.shingle_words, len(words))))))
@@ -204,7 +237,7 @@ def _classified(docs: DataFrame, minhash: MinHash) -> DataFrame:
     def texts_of(wanted: DataFrame) -> DataFrame:
         return texts.join(broadcast_if_few(wanted.select("node")), "node", "left_semi")
 
-    stars = linked_groups(classes, texts_of, minhash.plausible, minhash.similar)
+    stars = linked_groups(classes, texts_of, minhash.plausible, minhash.similar, minhash.loners)
     grouped = with_component(classes.select("digest", "node", "first_id"), stars, "node", "group")
     firsts = grouped.groupBy("group").agg(F.min("first_id").alias("component_id"))
     components = lookup(grouped, firsts, ["group"]).select("digest", "component_id")
