@@ -63,10 +63,13 @@ class Words:
 
 
 class WordCache:
-    """Remembers what a function gave for words, and starts afresh when it holds too much."""
+    """Remembers what a function gave for words, in bounded memory.
 
-    _MAX_BYTES = 96 << 20
-    _ENTRY_BYTES = 100
+    Frequent words turn up early, so a full cache forgets the half that it learned last.
+    """
+
+    _MAX_BYTES = 112 << 20
+    _ENTRY_BYTES = 180
 
     def __init__(self, compute: Callable[[list[bytes]], Iterable]):
         self._compute = compute
@@ -76,7 +79,8 @@ class WordCache:
     def __call__(self, words: list[bytes]) -> list:
         """The function's value for each of the distinct `words`."""
         if self._bytes > self._MAX_BYTES:
-            self._known, self._bytes = {}, 0
+            while self._bytes > self._MAX_BYTES // 2:
+                self._bytes -= len(self._known.popitem()[0]) + self._ENTRY_BYTES
         values = list(map(self._known.get, words))
         places = [place for place, value in enumerate(values) if value is None]
         new = [words[place] for place in places]
