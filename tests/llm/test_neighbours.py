@@ -77,9 +77,9 @@ def test_probing_retrieves_every_code_within_the_radius_and_few_beyond():
     random = np.random.default_rng(0)
     flipped = random.random((4000, 128)) < np.linspace(0, 0.5, 4000)[:, None] ** 0.5
     codes = np.packbits(flipped, axis=1).view(np.uint64)
-    distances, retrieved = hamming(codes, codes[0]), []
-    for rows, radius in MultiIndex(codes).probe(codes[0]):
-        retrieved += rows.tolist()
-        assert set(np.flatnonzero(distances <= radius)) <= set(retrieved)
+    index, distances, retrieved = MultiIndex(codes), hamming(codes, codes[0]), set()
+    for radius in range(129):
+        retrieved.update(index.probe(codes[0], radius - 1, radius))
+        assert set(np.flatnonzero(distances <= radius)) <= retrieved
         assert radius > 16 or len(retrieved) < 1000
     assert sorted(retrieved) == list(range(4000))

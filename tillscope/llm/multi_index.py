@@ -2,13 +2,12 @@
 
 Codes are the signs of a rotation learned by iterative quantization (Gong and Lazebnik, 2011).
 Multi-index hashing (Norouzi, Punjani and Fleet, 2012) splits each code into m substrings and
-indexes each. Two codes less than m * (s + 1) bits apart have a substring at most s bits apart, so
-probing every substring to distance s retrieves every code within that radius.
+indexes each. If two codes are at most m * s + a bits apart, one of the first a + 1 substrings is
+within s bits or one of the others within s - 1. Probing that far retrieves every such code.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import cache
 from statistics import NormalDist
@@ -65,26 +64,25 @@ class MultiIndex:
 
     def __init__(self, codes: np.ndarray):
         substrings = codes.view(np.uint16)
-        self._size, self._tables = substrings.shape
-        self._table_starts = np.arange(self._tables, dtype=np.int32) * _KEYS
+        self.tables = substrings.shape[1]
+        self._table_starts = np.arange(self.tables) * _KEYS
         keys = (substrings + self._table_starts).ravel()
-        self._rows = (np.argsort(keys, kind="stable") // self._tables).astype(np.int32)
-        self._counts = np.bincount(keys, minlength=self._tables * _KEYS).astype(np.int32)
+        self._rows = np.argsort(keys, kind="stable") // self.tables
+        self._counts = np.bincount(keys, minlength=self.tables * _KEYS).astype(np.int32)
         self._ends = np.cumsum(self._counts, dtype=np.int32)
         self._filled = self._counts > 0
 
-    def probe(self, code: np.ndarray) -> Iterator[tuple[np.ndarray, int]]:
-        """Step by step, the rows newly retrieved and the radius within which none is missing."""
-        own = code.view(np.uint16) + self._table_starts
-        seen = np.zeros(self._size, bool)
-        for distance in range(SUBSTRING_BITS + 1):
-            keys = (own[:, None] ^ _flips(distance)).ravel()
-            keys = keys.compress(self._filled.take(keys))
-            counts = self._counts.take(keys)
-            shifts = np.repeat(self._ends.take(keys) - np.cumsum(counts), counts)
-            before = seen.copy()
-            seen[self._rows.take(shifts + np.arange(len(shifts)))] = True
-            yield np.flatnonzero(seen ^ before), self._tables * (distance + 1) - 1
+    def probe(self, code: np.ndarray, covered: int, radius: int) -> np.ndarray:
+        """The rows that widening the search from radius `covered` turns up, with repeats."""
+        own, probed = code.view(np.uint16) + self._table_starts, []
+        for step in range(covered + 1, radius + 1):
+            distance, table = divmod(step, self.tables)
+            probed.append(own[table] ^ _flips(distance))
+        keys = np.concatenate(probed)
+        keys = keys.compress(self._filled.take(keys))
+        counts = self._counts.take(keys)
+        shifts = np.repeat(self._ends.take(keys) - np.cumsum(counts), counts)
+        return self._rows.take(shifts + np.arange(len(shifts)))
 
 
 class Shard:
@@ -104,20 +102,23 @@ class Shard:
         so far. Probing stops once it is covered, so close neighbours make for a short search.
         """
         code = self._coder.encode(query[None])[0]
-        best, scores, radius = np.zeros(0, np.int64), np.zeros(0), np.inf
-        for rows, covered in self._index.probe(code):
-            rows = rows[hamming(self._codes.take(rows, axis=0), code) <= radius]
+        best, scores = np.zeros(0, np.int64), np.zeros(0)
+        seen, covered, radius = np.zeros(len(self._ids), bool), -1, 64 * len(code)
+        while covered < radius:
+            before, wider = seen.copy(), min(covered + self._index.tables, radius)
+            seen[self._index.probe(code, covered, wider)] = True
+            rows, covered = np.flatnonzero(seen ^ before), wider
+            rows = rows.compress(hamming(self._codes.take(rows, axis=0), code) <= radius)
             rows = rows[self._ids[rows] != query_id]
             best = np.concatenate([best, self._ids[rows]])
             # Unlike a matrix product, this gives equal vectors equal scores wherever they lie.
-            scores = np.concatenate([scores, np.einsum("ij,j->i", self._vectors[rows], query)])
+            products = np.einsum("ij,j->i", self._vectors.take(rows, axis=0), query)
+            scores = np.concatenate([scores, products])
             if len(scores) >= k:
                 worst = np.partition(scores, -k)[-k]
                 best, scores = best[scores >= worst], scores[scores >= worst]
                 cosines = worst / (np.linalg.norm(query) * self._norm_range)
-                radius = self._coder.radius(cosines.min())
-            if covered >= radius:
-                break
+                radius = min(radius, int(self._coder.radius(cosines.min())))
         order = np.lexsort((best, -scores))[:k]
         return best[order], scores[order]
 
@@ -136,4 +137,4 @@ def _bit_errors(cosine: np.ndarray | float, bits: int) -> tuple[np.ndarray, np.n
 
 @cache
 def _flips(distance: int) -> np.ndarray:
-    return np.flatnonzero(np.bitwise_count(np.arange(_KEYS)) == distance).astype(np.int32)
+    return np.flatnonzero(np.bitwise_count(np.arange(_KEYS)) == distance)
