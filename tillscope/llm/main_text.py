@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from tillscope.llm.lstm import SequenceLabeller
 from tillscope.llm.page_blocks import VECTOR_SIZE, block_vectors, blocks_of
 from tillscope.llm.page_layouts import Layouts, labelled_by_markup
+from tillscope.llm.staging import hash_sample
 from tillscope.llm.tasks import per_text
 
 
@@ -31,12 +32,8 @@ def fit_labeller(
     The sample is up to `max_pages` pages of up to `max_page_bytes` each, chosen by a hash. Without
     any, the labeller learns from layouts alone.
     """
-    sample = (
-        pages.select("html")
-        .where(F.octet_length("html") <= max_page_bytes)
-        .orderBy(F.xxhash64("html"))
-        .limit(max_pages)
-    )
+    eligible = pages.select("html").where(F.octet_length("html") <= max_page_bytes)
+    sample = hash_sample(eligible, "html", max_pages, among=pages.count())
     return train_labeller([row.html for row in sample.collect()], layouts, steps)
 
 

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
 from tillscope.llm.multi_index import Coder, Shard
+from tillscope.llm.staging import hash_sample
 from tillscope.operators.joins import spread
 from tillscope.sources.folders import materialize
 from tillscope.sources.shipping import ship_library
@@ -56,7 +57,7 @@ def nearest_neighbours(
     vectors, queries = vectors.where(length == dimension), queries.where(length == dimension)
 
     most_rows = max(1, _MAX_COMPONENTS // dimension)
-    sample = vectors.orderBy(F.xxhash64("vec_id")).limit(min(sample_rows, most_rows)).toArrow()
+    sample = hash_sample(vectors, "vec_id", min(sample_rows, most_rows), among=size).toArrow()
     coder = Coder.fit(_matrix(sample, dimension), bits, k, recall)
     shards = -(-size // min(shard_rows, most_rows))
     blocks = max(1, -(-queries.count() // min(block_rows, most_rows)))

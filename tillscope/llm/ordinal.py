@@ -20,7 +20,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillscope.llm.features import DIMENSION, VECTOR, SparseRows, TextFeatures
+from tillscope.llm.staging import hash_sample
 from tillscope.llm.tasks import per_text
+from tillscope.sources.folders import materialize
 
 # The default bound on the rated texts that a model is fitted on.
 MAX_EXAMPLES = 8000
@@ -64,13 +66,10 @@ def rated_sample(docs: DataFrame, ratings: DataFrame, max_examples: int) -> Data
     A document rated several times gets its lower median grade. Null ids and grades, and ratings
     of unknown documents, are ignored. Only ids are shuffled to make the choice.
     """
-    grades = ratings.where(F.col("grade").isNotNull()).groupBy("doc_id")
-    chosen = (
-        grades.agg(F.expr("percentile_disc(0.5) WITHIN GROUP (ORDER BY grade)").alias("grade"))
-        .join(docs.select("doc_id"), "doc_id", "left_semi")
-        .orderBy(F.xxhash64("doc_id"))
-        .limit(max_examples)
-    )
+    median = F.expr("percentile_disc(0.5) WITHIN GROUP (ORDER BY grade)").alias("grade")
+    grades = ratings.where(F.col("grade").isNotNull()).groupBy("doc_id").agg(median)
+    rated = materialize(grades.join(docs.select("doc_id"), "doc_id", "left_semi"))
+    chosen = hash_sample(rated, "doc_id", max_examples, among=rated.count())
     examples = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
     return examples.groupBy("doc_id", "grade").agg(F.max("text").alias("text"))
 

@@ -35,3 +35,12 @@ def broadcast_if_few(keys: DataFrame, counted: DataFrame | None = None) -> DataF
     limit = keys.sparkSession.conf.get(BROADCAST_KEYS_SETTING, str(_DEFAULT_BROADCAST_KEYS))
     count = (keys if counted is None else counted).count()
     return F.broadcast(keys) if count <= int(limit) else keys
+
+
+def hash_sample(rows: DataFrame, key: str, size: int, among: int) -> DataFrame:
+    """Up to `size` distinct rows, those whose `key` has the lowest hash, out of `among` or so.
+
+    Nearly all rows are ruled out where they lie, or each partition would send `size` candidates.
+    """
+    draw = F.shiftrightunsigned(F.xxhash64(key), 11) / float(2**53)
+    return rows.where(draw * among < 2 * size + 100).distinct().orderBy(draw).limit(size)
