@@ -24,8 +24,8 @@ from tillscope.operators.joins import lookup
 from tillscope.sources.folders import materialize
 
 _LETTER = r"\p{L}\p{N}\p{M}"
-# Any gap between words that is not already a single space.
-_UNTIDY_GAP = rf"[^{_LETTER}](?:[^{_LETTER}]+|(?<! ))"
+# Any gap between words that is not already a single space. Letters fail its first test at once.
+_UNTIDY_GAP = rf"\P{{L}}(?<![{_LETTER}])(?:[^{_LETTER}]+|(?<! ))"
 
 # One 64-bit sum counts the votes for eight bits, in a byte each. A line with more distinct words
 # than a byte can count is represented by those of lowest hash. They lie all over the line and are
@@ -35,6 +35,10 @@ _EACH_LANE = 0x0101_0101_0101_0101
 _VOTERS = 127
 _MAJORITY_BIT = 6
 
+# From this length on, comparing a line piece by piece is much cheaper than comparing it whole.
+_LONG_LINE = 800
+_PIECE = 200
+
 
 @dataclass(frozen=True)
 class SimHash:
@@ -94,23 +98,41 @@ class SimHash:
     def similar(self, a: Column, b: Column) -> Column:
         """Whether two normalised lines are alike enough by edits.
 
-        The true distance takes quadratic time, so two linear upper bounds get the first say.
+        The true distance takes quadratic time, so cheaper upper bounds get the first say.
         """
         longer = F.greatest(F.length(a), F.length(b)).cast("long")
         limit = F.floor(longer * (100 - self.min_percent) / 100).cast("int")
-        surely = (_word_replacements(a, b) <= limit) | (_unshared_characters(a, b) <= limit)
-        return surely | (F.call_function("levenshtein", a, b, limit) >= 0)
+        bounded = (_unshared_characters(a, b) <= limit) | (_piecewise_edits(a, b) <= limit)
+        # Behind a plain OR, Spark would compute the later tests' shared parts for every pair.
+        return (
+            F.when(_word_replacements(a, b) <= limit, True)
+            .when((longer >= _LONG_LINE) & bounded, True)
+            .otherwise(F.call_function("levenshtein", a, b, limit) >= 0)
+        )
+
+
+def _piecewise_edits(a: Column, b: Column) -> Column:
+    """The edits that turn each piece of a line into the other line's piece at its place."""
+
+    def edits(x: Column, y: Column) -> Column:
+        return F.coalesce(F.levenshtein(x, y), F.length(x), F.length(y))
+
+    pieces = [F.regexp_extract_all(line, F.lit(f".{{1,{_PIECE}}}"), 0) for line in (a, b)]
+    return _total(F.zip_with(*pieces, edits))
+
+
+def _total(counts: Column) -> Column:
+    return F.aggregate(counts, F.lit(0).cast("long"), lambda total, more: total + more)
 
 
 def _word_replacements(a: Column, b: Column) -> Column:
-    """The most edits that turning each word into the other line's word at its place can take."""
+    """The edits that turn each word into the other line's word at its place."""
 
     def edits(x: Column, y: Column) -> Column:
-        space = (x.isNull() | y.isNull()).cast("int")
-        return F.when(x == y, 0).otherwise(F.greatest(F.length(x), F.length(y)) + space)
+        with_its_space = F.length(F.coalesce(x, y)) + 1
+        return F.when(x == y, 0).otherwise(F.coalesce(F.levenshtein(x, y), with_its_space))
 
-    each = F.zip_with(F.split(a, " "), F.split(b, " "), edits)
-    return F.aggregate(each, F.lit(0).cast("long"), lambda total, more: total + more)
+    return _total(F.zip_with(F.split(a, " "), F.split(b, " "), edits))
 
 
 def _unshared_characters(a: Column, b: Column) -> Column:
@@ -122,11 +144,8 @@ def _unshared_characters(a: Column, b: Column) -> Column:
     def runs(line: Column) -> Column:
         return F.regexp_extract_all(line, F.lit(r"(?<![^ ])(?=([^ ]+ [^ ]+ [^ ]+))"), 1)
 
-    def add_first_word(total: Column, run: Column) -> Column:
-        return total + F.instr(run, " ")
-
     shared = F.array_intersect(runs(a), runs(b))
-    kept = F.aggregate(shared, F.lit(0).cast("long"), add_first_word)
+    kept = _total(F.transform(shared, lambda run: F.instr(run, " ")))
     in_order = shared == F.array_intersect(runs(b), runs(a))
     return F.length(a) - 2 * F.when(in_order, kept).otherwise(0) + F.length(b)
 
@@ -197,12 +216,12 @@ def deduplicate_lines(docs: DataFrame, simhash: SimHash = SimHash()) -> DataFram
         .agg(F.collect_list("line_number").alias("kept"))
     )
     rows = docs.select("doc_id", F.xxhash64("text").alias("version"), F.struct("*").alias("row"))
-    lines = F.col("lines")
+    lines, firsts = F.col("lines"), F.coalesce("kept", F.array())
     exempt = F.filter(
-        F.sequence(F.lit(0), F.array_size(lines) - 1),
+        F.array_except(F.sequence(F.lit(0), F.array_size(lines) - 1), firsts),
         lambda number: F.col("doc_id").isNull() | ~lines[number].rlike(f"[{_LETTER}]"),
     )
-    numbers = F.sort_array(F.array_union(F.coalesce("kept", F.array()), exempt))
+    numbers = F.sort_array(F.concat(firsts, exempt))
     n_lines = F.coalesce(F.array_size(lines), F.lit(0)).cast("long")
     cleaned = (
         F.col("row")
