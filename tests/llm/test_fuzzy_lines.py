@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import string
-from itertools import combinations
+from itertools import combinations, product
 from random import Random
 
 import duckdb
@@ -34,17 +34,22 @@ def test_the_first_occurrence_stays_and_odd_rows_have_a_result(table):
     line, giant = prose(1, 400), prose(2, 60_000)
     reordered = " ".join(reversed(line.split()))
     many = "\n".join(f"w{n}" for n in range(5000))
+    # From w100 on, these lines are chained together by single edits in five characters.
+    unchained = "\n".join(f"w{n}" for n in range(101))
+    unlike = "\n".join(prose(n, 3) for n in range(10, 5010))
     cases = [
         (1, f"Hello, World!\n{line}\n\nhello   world", f"Hello, World!\n{line}\n", 4, 1),
         (2, f"{edited(line, 1, 3)}\n---\nÉté 1\r\n{reordered}", f"---\nÉté 1\r\n{reordered}", 4, 1),
-        (3, "été 1\n---\nété 2", "---\nété 2", 3, 1),
-        (3, "été 1\n---\nété 2", "---\nété 2", 3, 1),
+        (3, "été 1\n---\nété 2", "---", 3, 2),
+        (3, "été 1\n---\nété 2", "---", 3, 2),
         (3, "HELLO WORLD", "", 1, 1),
         (4, None, None, 0, 0),
         (5, "", "", 1, 0),
         (None, "hello world", "hello world", 1, 0),
-        (6, f"{giant}\n{many}", f"{giant}\n{many}", 5001, 0),
+        (6, f"{giant}\n{many}", f"{giant}\n{unchained}", 5001, 4899),
         (7, f"{many}\nmine\n{giant}", "mine", 5002, 5001),
+        (8, f"été 1\n{unlike}", unlike, 5001, 1),
+        (8, f"été 1\n{unlike}", unlike, 5001, 1),
     ]
     docs = with_clashing_columns(table("documents", [case[:2] for case in cases]))
     cleaned = deduplicate_lines(docs)
@@ -59,16 +64,13 @@ def test_groups_match_comparing_all_pairs(spark, corpus):
     lines = [edited(prose(n % 4, 40), n % 3, seed=100 + n) for n in range(120)]
     lines += [" ".join(Random(n).sample(words(0, 40), 40)) for n in range(10)]
     Random(0).shuffle(lines)
-    blocks = fingerprints(spark, lines)
+    nodes = range(len(lines))
 
     def linked(a: int, b: int) -> bool:
-        changes = [x ^ y for x, y in zip(blocks[a], blocks[b])]
-        if all(changes) or 4 * sum(map(int.bit_count, changes)) > 32 * len(changes):
-            return False
-        (edits,) = duckdb.execute("SELECT levenshtein(?, ?)", [lines[a], lines[b]]).fetchone()
+        [(edits,)] = duckdb.execute("SELECT levenshtein(?, ?)", [lines[a], lines[b]]).fetchall()
         return 5 * edits <= max(len(lines[a]), len(lines[b]))
 
-    groups = smallest_reachable(blocks, [pair for pair in combinations(blocks, 2) if linked(*pair)])
+    groups = smallest_reachable(nodes, [pair for pair in combinations(nodes, 2) if linked(*pair)])
     assert 14 <= len(set(groups.values())) < len(set(lines))
     assert_rows(
         line_dedup(spark, corpus(documents=enumerate(lines))).select("doc_id", "text"),
@@ -76,6 +78,26 @@ def test_groups_match_comparing_all_pairs(spark, corpus):
     )
 
 
+def test_edited_copies_go_as_the_plain_edit_distance_says(table):
+    # Made-up lines: one word changed, a fifth of the words changed, a prefix, and scattered typos.
+    changes = [
+        lambda line, seed: edited(line, 1, seed),
+        lambda line, seed: edited(line, max(1, len(line.split()) // 5), seed),
+        lambda line, seed: prose(seed, 30)[: len(line) // 5] + line,
+        lambda line, seed: "".join("0" if n % 16 == 3 else c for n, c in enumerate(line)),
+    ]
+    pairs = []
+    for seed, (size, change, _) in enumerate(product([2, 5, 10, 25, 100], changes, range(20))):
+        pairs.append((prose(seed, size), change(prose(seed, size), 10_000 + seed)))
+    rule = "SELECT 5 * levenshtein($1, $2) <= greatest(length($1), length($2))"
+    alike = {n for n, pair in enumerate(pairs) if duckdb.execute(rule, pair).fetchall()[0][0]}
+
+    cleaned = deduplicate_lines(table("documents", enumerate(map("\n".join, pairs))))
+    found = {row.doc_id for row in cleaned.where("n_removed > 0").collect()}
+    assert 300 < len(alike) < len(pairs) and found <= alike
+    assert len(found) >= 0.99 * len(alike)
+
+
 def test_each_bit_is_the_majority_of_the_words_bits(spark):
     letters = list(string.ascii_lowercase)
     blocks = fingerprints(spark, [*letters, "a b c c", " ".join(letters)])

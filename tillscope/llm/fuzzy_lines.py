@@ -3,12 +3,14 @@
 A line is normalised to its lower-case letters and digits, with one space between words. Its SimHash
 (Charikar, 2002) is the bitwise majority of its distinct words' hashes, so lines with mostly the
 same words differ in few bits. The SimHash is cut into blocks. By the pigeonhole principle, lines
-that differ in fewer bits than there are blocks have an equal block, and many more distant ones do
-too. Lines with an equal block are linked if their edit similarity is high enough, and of each
-connected group only the first occurrence stays.
-
-Copies that are equal once normalised are always found. An edited copy is found with a chance that
-rises with the line's length and with the number of blocks. No Python runs on the executors.
+that differ in fewer bits than there are blocks have an equal block. That reaches only the closest
+copies, so lines also meet by bands of their character n-grams (see `line_grams`). Lines that meet
+are linked if their edit similarity is high enough, and of each connected group only the first
+occurrence stays.
+
+Copies that are equal once normalised are always found, and those with changed, added or dropped
+words nearly always. A copy with a typo in most of its words keeps few n-grams and can be missed.
+No Python runs on the executors.
 """
 
 from __future__ import annotations
@@ -19,6 +21,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillscope.llm.buckets import linked_groups
+from tillscope.llm.line_grams import gram_sketches, share_grams
 from tillscope.llm.staging import broadcast_if_few, once, stage
 from tillscope.operators.joins import lookup
 from tillscope.sources.folders import materialize
@@ -42,7 +45,7 @@ _PIECE = 200
 
 @dataclass(frozen=True)
 class SimHash:
-    """Link lines that agree in one of `blocks` blocks and are `min_percent` alike by edits.
+    """Link lines that share one of `blocks` blocks or a band, and are `min_percent` alike.
 
     Edit similarity is one minus the Levenshtein distance over the longer line's length. Unrelated
     lines share a block by chance; beyond a billion distinct lines, raise `block_bits` to 40 or 48
@@ -170,13 +173,17 @@ def surviving_lines(docs: DataFrame, simhash: SimHash = SimHash()) -> DataFrame:
         .where(F.col("text") != "")
         .groupBy(F.xxhash64("text").alias("node"))
         .agg(F.min("place").alias("place"), F.any_value("text").alias("text"))
+        .select("node", "place.*", "text")
     )
-    lines = stage(simhash.fingerprints(distinct))
-    keys = [F.xxhash64(F.lit(n), F.col("sketch")[n]) for n in range(simhash.blocks)]
+    grams = gram_sketches(distinct, simhash.min_percent).select("node", "bands", "grams")
+    sketched = simhash.fingerprints(distinct).join(grams.hint("merge"), "node")
+    sketch = F.struct(F.col("sketch").alias("blocks"), "grams")
+    lines = stage(sketched.select("node", place.alias("place"), sketch.alias("sketch"), "bands"))
+    keys = [F.xxhash64(F.lit(n), F.col("sketch.blocks")[n]) for n in range(simhash.blocks)]
     stars = linked_groups(
-        lines.withColumn("buckets", F.array(*keys)),
+        lines.withColumn("buckets", F.concat(F.array(*keys), "bands")).drop("bands"),
         lambda wanted: _line_texts(texts, wanted),
-        simhash.plausible,
+        lambda a, b: _worth_comparing(a, b, simhash),
         simhash.similar,
     )
 
@@ -187,6 +194,14 @@ def surviving_lines(docs: DataFrame, simhash: SimHash = SimHash()) -> DataFrame:
     return lines.join(broadcast_if_few(materialize(later)), "node", "left_anti").select("place.*")
 
 
+def _worth_comparing(a: Column, b: Column, simhash: SimHash) -> Column:
+    """Whether two lines' lengths allow a link, and their words or their n-grams are alike."""
+    lengths = a.grams["length"], b.grams["length"]
+    in_reach = 100 * F.least(*lengths) >= simhash.min_percent * F.greatest(*lengths)
+    alike = simhash.plausible(a.blocks, b.blocks) | share_grams(a.grams, b.grams)
+    return F.when(in_reach, alike).otherwise(False)
+
+
 def _line_texts(texts: DataFrame, wanted: DataFrame) -> DataFrame:
     """Read the `wanted` lines from their documents again, which is cheaper than storing all."""
     by_document = wanted.groupBy("place.doc_id", "place.version").agg(
