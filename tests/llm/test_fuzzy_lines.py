@@ -108,6 +108,14 @@ def test_each_bit_is_the_majority_of_the_words_bits(spark):
     assert (np.max(singles, axis=0).sum(axis=1) == 32).all()
 
 
+def test_every_word_of_a_long_line_votes(spark):
+    vocabulary, sizes = words(0, 1000), [127, 128, 254, 255, 1000]
+    blocks = fingerprints(spark, [*vocabulary, *(" ".join(vocabulary[:size]) for size in sizes)])
+    bits = np.array([blocks[n] for n in sorted(blocks)])[:, :, None] >> np.arange(64) & 1
+    for size, line in zip(sizes, bits[len(vocabulary) :]):
+        assert (line == (2 * bits[:size].sum(axis=0) > size)).all()
+
+
 def test_most_paragraphs_with_one_changed_word_share_a_block(spark):
     originals = [prose(n, 100) for n in range(200)]
     blocks = fingerprints(spark, originals + [edited(line, 1, 999) for line in originals])

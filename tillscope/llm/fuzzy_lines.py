@@ -31,11 +31,10 @@ _LETTER = r"\p{L}\p{N}\p{M}"
 _UNTIDY_GAP = rf"\P{{L}}(?<![{_LETTER}])(?:[^{_LETTER}]+|(?<! ))"
 
 # One 64-bit sum counts the votes for eight bits, in a byte each. A line with more distinct words
-# than a byte can count is represented by those of lowest hash. They lie all over the line and are
-# the same in its near copies, so this costs no recall.
+# than a byte can count is tallied in several batches, whose counts are then added at full width.
 _LANES = 8
 _EACH_LANE = 0x0101_0101_0101_0101
-_VOTERS = 127
+_BATCH = 127
 _MAJORITY_BIT = 6
 
 # From this length on, comparing a line piece by piece is much cheaper than comparing it whole.
@@ -66,30 +65,25 @@ class SimHash:
         """Replace each distinct row's normalised `text` by `sketch`, the blocks of its SimHash."""
         keys = lines.drop("text").columns
         words = F.array_distinct(F.transform(F.split("text", " "), lambda word: F.xxhash64(word)))
-        lowest = F.slice(F.sort_array("words"), 1, _VOTERS)
-        voters = F.when(F.size("words") > _VOTERS, lowest).otherwise(F.col("words"))
 
         per_block = self.block_bits // _LANES
         counters = [divmod(n, _LANES) for n in range(self.blocks * per_block)]
         ballots = {f"ballot_{n}": F.xxhash64(F.lit(n), "voter") for n, _ in counters}
         tallies = [F.expr(f"sum((ballot_{n} >>> {bit}) & {_EACH_LANE})") for n, bit in counters]
-        # With this padding, a lane reaches the majority bit once over half the votes are in.
-        padding = F.expr(f"({2**_MAJORITY_BIT - 1} - count(*) div 2) * {_EACH_LANE}")
-        majorities = [
-            f"((((tallies[{n}] + padding) >>> {_MAJORITY_BIT}) & {_EACH_LANE}) << {n % per_block})"
-            for n in range(len(counters))
-        ]
+        majorities = [f"(majorities[{n}] << {n % per_block})" for n in range(len(counters))]
         blocks = [
             F.expr(" | ".join(majorities[start : start + per_block]))
             for start in range(0, len(counters), per_block)
         ]
         return (
             lines.select(*keys, words.alias("words"))
-            .select(*keys, F.explode(voters).alias("voter"))
+            .select(*keys, F.posexplode_outer("words").alias("turn", "voter"))
             .withColumns(ballots)
+            .groupBy(*keys, F.expr(f"turn div {_BATCH}"))
+            .agg(F.array(*tallies).alias("tallies"), F.count("*").alias("voters"))
             .groupBy(*keys)
-            .agg(F.array(*tallies).alias("tallies"), padding.alias("padding"))
-            .withColumn("tallies", once(F.col("tallies")))
+            .agg(F.collect_list("tallies").alias("batches"), F.sum("voters").alias("voters"))
+            .withColumn("majorities", once(_majorities(len(counters))))
             .select(*keys, F.array(*blocks).alias("sketch"))
         )
 
@@ -114,6 +108,23 @@ class SimHash:
         )
 
 
+def _majorities(counters: int) -> Column:
+    """For each counter of the `batches`, a 1 in the lanes that over half the `voters` chose."""
+    # With this padding, a lane reaches the majority bit once over half the votes are in.
+    padding = f"({2**_MAJORITY_BIT - 1} - voters div 2) * {_EACH_LANE}"
+    in_bytes = [
+        F.expr(f"((batches[0][{n}] + {padding}) >>> {_MAJORITY_BIT}) & {_EACH_LANE}")
+        for n in range(counters)
+    ]
+    lanes = " | ".join(
+        f"if(2 * aggregate(batches, 0L, (votes, batch) -> votes + ((batch[n] >>> {shift}) & 255))"
+        f" > voters, {1 << shift}L, 0L)"
+        for shift in range(0, 64, 64 // _LANES)
+    )
+    in_longs = F.expr(f"transform(sequence(0, {counters - 1}), n -> {lanes})")
+    return F.when(F.col("voters") <= _BATCH, F.array(*in_bytes)).otherwise(in_longs)
+
+
 def _piecewise_edits(a: Column, b: Column) -> Column:
     """The edits that turn each piece of a line into the other line's piece at its place."""
 
