@@ -16,7 +16,7 @@ from tests.comparing import assert_rows, rows_of
 from tillscope.operators import ordered
 from tillscope.operators.batches import batch_limits, within_keys_of
 from tillscope.operators.calendar import every_day
-from tillscope.operators.chains import expected_gain
+from tillscope.operators.chains import expected_gain, returns_and_gains
 from tillscope.operators.components import connected_components
 from tillscope.operators.joins import join_null_safe, join_to_stream, lookup, salted_lookup
 from tillscope.operators.ranking import first_per_key, last_per_key
@@ -183,3 +183,12 @@ def test_a_tight_loop_between_hubs_is_solved_although_bypassing_them_is_unafford
         moves += [(hub, leaf, 1000, 0), (leaf, hub, 1000, 0)]
     chain = table(spark, "state int, target int, weight long, gain long", moves)
     assert_rows(expected_gain(chain, shortcuts_per_pass=0), [(n, 0.25) for n in range(3000)])
+
+
+def test_returns_are_solved_without_gathering_the_chain_in_a_task(spark, monkeypatch):
+    for gathering in ("applyInPandas", "applyInArrow"):
+        monkeypatch.setattr(f"pyspark.sql.GroupedData.{gathering}", None)
+    rows = [("a", "a", 2, 0), ("a", "b", 1, 0), ("a", None, 1, 0)]
+    rows += [("b", "a", 1, 0), ("b", None, 9, 9)]
+    moves = spark.createDataFrame(rows, "state string, target string, weight long, gain long")
+    assert_rows(returns_and_gains(moves), [("a", 40 / 19, 9 / 19), ("b", 20 / 19, 18 / 19)])

@@ -7,28 +7,20 @@ state must be able to reach an end.
 
 from __future__ import annotations
 
-from collections.abc import Callable
-
-import numpy as np
-import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillscope.functions.labels import all_present, is_true
 from tillscope.functions.numbers import as_double, or_zero
-from tillscope.operators.joins import lookup, spread, union_all
+from tillscope.operators.joins import lookup, union_all
 from tillscope.operators.ordered import along, sum_before
 from tillscope.sources.folders import materialize
-from tillscope.sources.shipping import ship_library
 
 _STEPS_PER_PASS = 10
 
 # A state is slow if more than this share of the walks from it is still going after a pass.
 _SLOW = 0.05
 
-_SMALLEST_BASIS = 32
-_PRECISION = 1e-14
-
 
 def expected_gain(
     moves: DataFrame, tolerance: float = 1e-11, shortcuts_per_pass: int = 5_000_000
@@ -56,20 +48,42 @@ def expected_gain(
         was_open = most_open
 
 
-def returns_and_gains(moves: DataFrame, states_per_task: int = 256) -> DataFrame:
+def returns_and_gains(moves: DataFrame, states_per_block: int = 256) -> DataFrame:
     """For a walk from each `state`: its expected `visits` to that state, and its expected `gain`.
 
-    This takes a linear system per state. A task holds the distinct moves as a sparse matrix and
-    solves a block of states one after another, so no value is ever kept per pair of states.
+    The visits to a state are the expected gain in a copy of the chain that pays 1 for each of them.
+    A block of such copies is solved at a time, by joins, so that no task holds a whole chain.
     """
-    ship_library(moves.sparkSession)
-    blocks = moves.select("state").distinct().count() // states_per_task + 1
-    dealt = moves.select("state", "target", "weight", "gain").withColumns(
-        {"home": F.pmod(F.hash("state"), F.lit(blocks))}
+    totals = moves.groupBy("state").agg(F.sum("weight").alias("total"))
+    states = materialize(totals.withColumn("number", F.monotonically_increasing_id()))
+    targets = states.select(F.col("state").alias("target"), F.col("number").alias("next"))
+    numbered = lookup(lookup(moves, states, ["state"]), targets, ["target"])
+    numbered = materialize(numbered.select("number", "next", "weight", "gain"))
+
+    def within(copy: Column, number: str) -> Column:
+        return F.concat(copy.cast("string"), F.lit(":"), F.col(number).cast("string"))
+
+    own, original = F.col("number"), F.lit(-1)
+    ends = {"state": within(F.col("copy"), "number"), "target": within(F.col("copy"), "next")}
+    wanted = union_all(
+        states.select("number", F.lit(name).alias("name"), within(copy, "number").alias("state"))
+        for name, copy in (("visits", own), ("gain", original))
     )
-    dealt = dealt.withColumn("block", F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))))
-    schema = moves.select("state").schema.add("visits", "double").add("gain", "double")
-    return spread(dealt, "block").groupBy("block").applyInPandas(_solve_block, schema)
+    blocks, solved = max(1, -(-states.count() // states_per_block)), []
+    for block in range(blocks):
+        chosen = states.where(F.pmod(F.hash("state"), F.lit(blocks)) == block)
+        chosen = chosen.withColumn("copy", own)
+        copies = [
+            numbered.drop("gain").crossJoin(F.broadcast(chosen.select("copy"))),
+            chosen.select("copy", "number", F.lit(0).alias("weight"), F.col("total").alias("gain")),
+        ]
+        if block == 0:
+            copies.append(numbered.withColumn("copy", original))
+        values = expected_gain(union_all(copies).withColumns(ends))
+        solved.append(materialize(wanted.join(values, "state")))
+
+    answers = union_all(solved).groupBy("number").pivot("name", ["visits", "gain"]).sum("value")
+    return states.join(answers, "number").select("state", "visits", "gain")
 
 
 def _step(chain: DataFrame, values: DataFrame) -> DataFrame:
@@ -129,44 +143,3 @@ def _bypassed(chain: DataFrame, slow: DataFrame, allowance: int) -> DataFrame:
         .withColumns({name: F.col(name) * F.col("share") for name in ("weight", "gain")})
     )
     return _normalized(union_all([marked.where(~replaced), shortcuts]))
-
-
-def _solve_block(moves: pd.DataFrame) -> pd.DataFrame:
-    moves = moves.sort_values(["state", "target"])
-    origins, states = pd.factorize(moves.state)
-    targets, totals = states.get_indexer(moves.target), np.bincount(origins, moves.weight)
-    gains = np.bincount(origins, moves.gain.fillna(0)) / totals
-    shares = np.where(targets < 0, 0, moves.weight / totals[origins])
-
-    def unexplained(visits: np.ndarray) -> np.ndarray:
-        """The visits to each state, less those that come by a move."""
-        return visits - np.bincount(targets.clip(0), visits[origins] * shares, len(states))
-
-    solved = []
-    for state in np.unique(origins[moves.home == moves.block]):
-        visits = _solve(unexplained, np.eye(1, len(states), state)[0])
-        solved.append((states[state], visits[state], visits @ gains))
-    return pd.DataFrame(solved, columns=["state", "visits", "gain"])
-
-
-def _solve(times: Callable[[np.ndarray], np.ndarray], wanted: np.ndarray) -> np.ndarray:
-    """The x with times(x) = wanted, by restarted GMRES, whose basis grows if progress is slow."""
-    solution, residual, size = np.zeros_like(wanted), wanted, _SMALLEST_BASIS
-    while (error := np.linalg.norm(residual)) > _PRECISION * (1 + np.abs(solution).sum()):
-        basis, projected = np.zeros((size + 1, len(wanted))), np.zeros((size + 1, size))
-        basis[0] = residual / error
-        for n in range(1, size + 1):
-            image = times(basis[n - 1])
-            for _ in range(2):
-                projected[:n, n - 1] += (parts := basis[:n] @ image)
-                image -= parts @ basis[:n]
-            projected[n, n - 1] = np.linalg.norm(image)
-            if projected[n, n - 1] <= _PRECISION:
-                break
-            basis[n] = image / projected[n, n - 1]
-        steps = np.linalg.lstsq(projected[: n + 1, :n], error * np.eye(n + 1)[0], rcond=0)[0]
-        solution = solution + steps @ basis[:n]
-        residual = wanted - times(solution)
-        if np.linalg.norm(residual) > error / 10:
-            size = min(2 * size, max(size, len(wanted)))
-    return solution
