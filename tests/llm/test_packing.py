@@ -70,6 +70,16 @@ def test_a_flood_of_repeated_rows_is_packed_in_several_pools(table):
     assert len({row.sequence_id >> 32 for row in placed.collect()}) >= 5
 
 
+@pytest.mark.parametrize("lengths", [[16] * 400, Random(0).choices(range(1, 60), k=400)])
+def test_underfull_sequences_of_different_pools_merge(spark, lengths):
+    rows = [(doc_id, 0, length) for doc_id, length in enumerate(lengths)]
+    pieces = spark.createDataFrame(rows, "doc_id long, piece int, length long")
+    placed = pack(pieces, 128, pool_size=40)
+    assert_rows(placed.drop("sequence_id", "offset"), rows)
+    filled = fills(placed)
+    assert max(filled) <= 128 and len(filled) == -(-sum(lengths) // 128)
+
+
 def test_exchanges_empty_a_bin_that_best_fit_needs():
     start = best_fit([5, 4, 3, 3, 3, 2], 10)
     assert len(start) == 3

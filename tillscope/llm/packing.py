@@ -8,7 +8,7 @@ unsigned 32-bit integers in a binary column, which a training job can map straig
 from __future__ import annotations
 
 from collections.abc import Iterator
-from itertools import chain
+from itertools import chain, groupby
 
 import numpy as np
 import pyarrow as pa
@@ -22,6 +22,7 @@ from tillscope.llm.staging import broadcast_if_few
 from tillscope.llm.tasks import per_worker, slices
 from tillscope.llm.tokenizer_files import broadcast_tokenizer
 from tillscope.llm.words import WordCache, Words, offsets_of, ranges
+from tillscope.operators.joins import union_all
 from tillscope.sources.folders import materialize
 from tillscope.sources.shipping import ship_library
 
@@ -62,10 +63,12 @@ def pack(pieces: DataFrame, capacity: int, pool_size: int = 16_384) -> DataFrame
     """Add `sequence_id` and `offset` to pieces (`doc_id`, `piece`, `length`), replacing old ones.
 
     A hash deals the pieces into pools of about `pool_size`, so each pool has the corpus's mix of
-    lengths and fits a task. A pool is packed by best fit and tightened by exchanges. Pieces of
-    equal length are placed in order of id, so the layout does not depend on partitioning unless
-    one id is repeated so often that its pool has to be split. A length that is null or outside
-    1 to `capacity` fails the job, and no pieces give no rows.
+    lengths and fits a task. A pool is packed by best fit and tightened by exchanges. The sequences
+    left underfull are then pooled anew for more exchanges, for as long as that saves a sequence.
+
+    Pieces of equal length are placed in order of id, so the layout does not depend on partitioning
+    unless one id is repeated so often that its pool has to be split. A length that is null or
+    outside 1 to `capacity` fails the job, and no pieces give no rows.
     """
     ship_library(pieces.sparkSession)
     row = F.struct(*[pieces[f"`{name}`"] for name in pieces.drop("sequence_id", "offset").columns])
@@ -77,11 +80,9 @@ def pack(pieces: DataFrame, capacity: int, pool_size: int = 16_384) -> DataFrame
         "row", (F.col("pool") + pools * F.pmod(F.xxhash64("n"), "parts")).alias("pool")
     )
 
-    def place(pool: pa.Table) -> pa.Table:
-        return _place(pool, capacity)
-
-    schema = pooled.select("row").schema.add("sequence_id", "long").add("offset", "long")
-    placed = pooled.groupBy("pool").applyInArrow(place, schema)
+    placed = _place_pools(pooled, capacity)
+    if pools > 1:
+        placed = _tighten_across_pools(placed, capacity, pool_size)
     return placed.select("row.*", "sequence_id", "offset")
 
 
@@ -172,6 +173,48 @@ def _pieces(doc_ids: pa.Array, ids: np.ndarray, sizes: np.ndarray, capacity: int
     )
 
 
+def _tighten_across_pools(placed: DataFrame, capacity: int, pool_size: int) -> DataFrame:
+    """Deal whole underfull sequences into new pools and tighten those, until that saves none.
+
+    The emptiest sequences of the old pools have most to gain, so they share as few pools as fit.
+    """
+    full, before, pools = [], None, None
+    while True:
+        placed = materialize(placed)
+        loose = placed.where(F.col("fill") < capacity)
+        totals = loose.agg(
+            F.count("*"), F.count_if("tail"), F.count_if(F.col("offset") == 0), F.sum("row.length")
+        )
+        pieces, in_tails, sequences, tokens = totals.first()
+        after, last_id = placed.agg(F.count_if(F.col("offset") == 0), F.max("sequence_id")).first()
+        if pools == 1 or after == before or sequences == -(-(tokens or 0) // capacity):
+            return union_all([*full, placed])
+
+        full.append(placed.where(F.col("fill") == capacity))
+        before, pools = sequences, -(-pieces // pool_size)
+        among = F.when(F.col("tail"), -(-in_tails // pool_size)).otherwise(pools)
+        pool = (last_id >> 32) + 1 + F.pmod(F.xxhash64("sequence_id"), among)
+        placed = _place_pools(loose.select("row", "sequence_id", pool.alias("pool")), capacity)
+
+
+def _place_pools(pooled: DataFrame, capacity: int) -> DataFrame:
+    """Each `row`'s place, its sequence's `fill`, and whether that is the pool's emptiest `tail`."""
+
+    def place(pool: pa.Table) -> pa.Table:
+        return _place(pool, capacity)
+
+    schema = pooled.select("row").schema.add("sequence_id", "long").add("offset", "long")
+    schema = schema.add("fill", "long").add("tail", "boolean")
+    return pooled.groupBy("pool").applyInArrow(place, schema)
+
+
+def _held_lengths(pool: pa.Table) -> list[list[int]]:
+    """The lengths in each of the sequences that the pool's pieces already belong to."""
+    lengths = pc.struct_field(pool["row"], "length")
+    slots = sorted(zip(pool["sequence_id"].to_pylist(), lengths.to_pylist()))
+    return [[length for _, length in held] for _, held in groupby(slots, lambda slot: slot[0])]
+
+
 def _place(pool: pa.Table, capacity: int) -> pa.Table:
     by_length = [("length", "ascending"), ("doc_id", "ascending"), ("piece", "ascending")]
     rows = pool["row"].combine_chunks()
@@ -180,7 +223,9 @@ def _place(pool: pa.Table, capacity: int) -> pa.Table:
     if lengths.min() < 1 or lengths.max() > capacity:
         raise ValueError(f"every piece must have 1 to {capacity} tokens")
 
-    bins = tighten(best_fit(lengths.tolist(), capacity), capacity)
+    fresh = "sequence_id" not in pool.column_names
+    bins = tighten(best_fit(lengths.tolist(), capacity) if fresh else _held_lengths(pool), capacity)
+    fills = np.array([sum(held) for held in bins])
     counts = np.array([len(held) for held in bins])
     numbers = np.repeat(np.arange(len(bins)), counts)
     slots = np.fromiter(chain.from_iterable(bins), np.int64)
@@ -188,5 +233,10 @@ def _place(pool: pa.Table, capacity: int) -> pa.Table:
     offsets = starts - starts[offsets_of(counts)[numbers]]
     # Bins hold only lengths. The n-th shortest slot goes to the n-th shortest piece.
     order = np.argsort(slots, kind="stable")
-    sequence_ids = (pool["pool"][0].as_py() << 32) + numbers
-    return pa.table({"row": rows, "sequence_id": sequence_ids[order], "offset": offsets[order]})
+    places = {
+        "sequence_id": (pool["pool"][0].as_py() << 32) + numbers,
+        "offset": offsets,
+        "fill": fills[numbers],
+        "tail": numbers == fills.argmin(),
+    }
+    return pa.table({"row": rows, **{name: values[order] for name, values in places.items()}})
