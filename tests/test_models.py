@@ -12,10 +12,11 @@ from pyspark.sql import functions as F
 
 from tests.comparing import rows_of
 from tests.shops import at, records
-from tillscope.models import propensity, queries, user_value
+from tillscope.models import marketing_mix, propensity, queries, user_value
 from tillscope.models.rates import BINOMIAL, POISSON, RateModel
 from tillscope.models.segments import MEASURES, Segmentation
 from tillscope.sources.extracts import Extracts, literal_table
+from tillscope.sources.folders import materialize
 
 CUTOFF = date(2026, 6, 1)
 
@@ -186,6 +187,15 @@ def test_scrambled_spend_promises_no_gain(spark, planted, job):
         assert channel.daily_revenue_change == 0
 
 
+def test_response_curves_never_broadcast_the_days(spark):
+    days = spark.range(30).selectExpr("'email' AS channel", "date_from_unix_date(int(id)) AS day")
+    spend = materialize(days.selectExpr("*", "double(day(day)) AS spend", "15.5D AS usual_spend"))
+    outcomes = materialize(days.selectExpr("*", "'revenue' AS outcome", "1D AS value"))
+    curves = marketing_mix.response_curves(spend, outcomes)
+    assert len(curves.collect()) == 1
+    assert "Broadcast" not in curves._jdf.queryExecution().executedPlan().toString()
+
+
 def test_the_proposed_budget_keeps_the_total_and_stays_near_observed_spend(spark, sample_dir):
     plan = queries.marketing_mix_budget(spark, sample_dir).toPandas()
     assert plan.proposed_daily_spend.sum() == pytest.approx(plan.daily_spend.sum())

@@ -27,7 +27,8 @@ from tillscope.channels.sales import daily_revenue
 from tillscope.channels.spend import ledger
 from tillscope.functions.labels import all_present, is_true
 from tillscope.functions.numbers import as_double, clamp, or_zero, ratio
-from tillscope.operators.joins import spread, union_all
+from tillscope.operators.joins import union_all
+from tillscope.operators.sizing import task_count
 from tillscope.sources.folders import materialize
 
 OUTCOMES = ("signups", "revenue")
@@ -224,9 +225,13 @@ def _moments(spend: DataFrame, outcomes: DataFrame) -> DataFrame:
 
     held_out = F.floor(variables["t"] / 7) % _HELD_OUT_WEEKS == 0
     sets = {"every": F.lit(True), "training": ~held_out, "held_out": held_out}
+    # Both sides pack into so few bytes that Spark would broadcast millions of their rows.
+    observed = _with_pressures(spend, series).hint("merge").join(outcomes, [*series, "day"])
+    # The grid multiplies each day only where its series lies, so the copies are never shuffled.
     return (
-        _with_pressure(spend, series)
-        .join(outcomes, [*series, "day"])
+        observed.repartition(task_count(observed), *series)
+        .select("*", F.posexplode("pressures").alias("fading", "pressure"))
+        .withColumn("carry_over", F.lit(_CARRY_OVERS)[F.col("fading")])
         .withColumn("half_point", F.explode(F.lit(_HALF_POINTS)))
         .groupBy(*series, "outcome", "carry_over", "half_point")
         .agg(*[on(days).alias(name) for name, days in sets.items()])
@@ -254,18 +259,29 @@ def _funded_share(market: list[str]) -> Column:
     return clamp(1 - (needed - funds) / equally_good, 0.0, 1.0)
 
 
-def _with_pressure(spend: DataFrame, series: list[str]) -> DataFrame:
-    """One row per day and `carry_over`, with the fading mean of spend so far over the usual."""
-    so_far = Window.partitionBy(*series).orderBy("day")
-    carry_over, past = F.col("carry_over"), F.col("past")
-    faded = F.aggregate(past, F.lit(0.0), lambda total, amount: total * carry_over + amount)
-    weights = (1 - F.pow(carry_over, F.size(past))) / (1 - carry_over)
+def _with_pressures(spend: DataFrame, series: list[str]) -> DataFrame:
+    """Each day's `pressures`: per carry-over, the fading mean of spend so far over the usual."""
+
+    def running(carry_over: float) -> Column:
+        def extended(totals: Column, amount: Column) -> Column:
+            return F.concat(totals, F.array(F.element_at(totals, -1) * carry_over + amount))
+
+        totals = F.aggregate("days.spend", F.array(F.lit(0.0)), extended)
+        return F.slice(totals, 2, F.size("days"))
+
+    def pressure(faded: str, carry_over: float) -> Column:
+        weights = (1 - F.pow(F.lit(carry_over), F.col("earlier") + 1)) / (1 - carry_over)
+        return F.col("today")[faded] / weights / F.col("today.days.usual_spend")
+
+    fadings = {f"faded_{n}": carry_over for n, carry_over in enumerate(_CARRY_OVERS)}
+    pressures = F.array(*[pressure(*fading) for fading in fadings.items()])
     return (
-        spread(spend, *series)
-        .withColumn("past", F.collect_list("spend").over(so_far))
-        .withColumn("carry_over", F.explode(F.lit(_CARRY_OVERS)))
-        .withColumn("pressure", faded / weights / F.col("usual_spend"))
-        .drop("past")
+        spend.repartition(task_count(spend), *series)
+        .groupBy(*series)
+        .agg(F.sort_array(F.collect_list(F.struct("day", "spend", "usual_spend"))).alias("days"))
+        .withColumns({name: running(carry_over) for name, carry_over in fadings.items()})
+        .select(*series, F.posexplode(F.arrays_zip("days", *fadings)).alias("earlier", "today"))
+        .select(*series, F.col("today.days.day").alias("day"), pressures.alias("pressures"))
     )
 
 
