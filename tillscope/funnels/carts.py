@@ -14,6 +14,7 @@ from tillscope.funnels.stages import flags_per
 from tillscope.operators.joins import union_all
 from tillscope.operators.ordered import along, following
 from tillscope.operators.ranking import top_k
+from tillscope.operators.sizing import computed_in_small_tasks
 from tillscope.preparation.events import is_event
 
 _CART = ["session_id", "product_id"]
@@ -25,7 +26,7 @@ def _cart_events(events: DataFrame) -> DataFrame:
 
 def leakiest_products(events: DataFrame, products: DataFrame, k: int = 10) -> DataFrame:
     """Per product type, the `k` products that lose the most value between cart and purchase."""
-    losses = (
+    losses = computed_in_small_tasks(
         flags_per(_cart_events(events), *_CART)
         .where("added")
         .groupBy("product_id")

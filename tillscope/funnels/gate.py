@@ -11,6 +11,7 @@ from tillscope.functions.labels import all_present, first_that_applies, is_true
 from tillscope.functions.numbers import money
 from tillscope.funnels.stages import flags_per
 from tillscope.operators.joins import lookup
+from tillscope.operators.sizing import computed_in_small_tasks
 from tillscope.preparation.events import distinct_events, is_event
 
 _PAIR = ["session_id", "product_id"]
@@ -24,7 +25,7 @@ def strict_flags(events: DataFrame, products: DataFrame) -> DataFrame:
     regulated = is_true("requires_ffl")
     added = F.col("viewed") & F.col("added")
     past_gate = added & (F.col("ffl_submitted") | ~regulated)
-    return (
+    return computed_in_small_tasks(
         flags_per(events.where(all_present(*_PAIR)), *_PAIR)
         .join(products, "product_id")
         .select(

@@ -16,36 +16,36 @@ def funnel_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def funnel_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The sessions that viewed, added and purchased, from the event log alone."""
-    return reports.funnel_counts(Extracts(spark, data_dir).events)
+    return reports.funnel_counts(Extracts(spark, data_dir).split_events)
 
 
 def funnel_by_segment(spark: SparkSession, data_dir: str) -> DataFrame:
     """The gated funnel and its rates for every state and product type."""
-    shop = Extracts(spark, data_dir)
-    return reports.funnel_report(shop.events, shop.users, shop.products, ["state", "product_type"])
+    shop, segment = Extracts(spark, data_dir), ["state", "product_type"]
+    return reports.funnel_report(shop.split_events, shop.users, shop.products, segment)
 
 
 def funnel_dropoff(spark: SparkSession, data_dir: str) -> DataFrame:
     """The share of sessions kept and lost at each stage, marking the step that loses most."""
-    return reports.dropoff(Extracts(spark, data_dir).events)
+    return reports.dropoff(Extracts(spark, data_dir).split_events)
 
 
 def funnel_cube(spark: SparkSession, data_dir: str) -> DataFrame:
     """Funnel counts by state, channel and product type, with exact subtotals for drill-down."""
     shop = Extracts(spark, data_dir)
-    return reports.cube(shop.events, shop.users, shop.products)
+    return reports.cube(shop.split_events, shop.users, shop.products)
 
 
 def experiment_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
     """The gated funnel per experiment arm, to see at which step a treatment acts."""
     shop = Extracts(spark, data_dir)
-    return reports.by_experiment_arm(shop.assignments, shop.events, shop.products)
+    return reports.by_experiment_arm(shop.assignments, shop.split_events, shop.products)
 
 
 def strict_funnel_flags(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per session and product, the stages reached when each needs the earlier ones."""
     shop = Extracts(spark, data_dir)
-    return gate.strict_flags(shop.events, shop.products)
+    return gate.strict_flags(shop.split_events, shop.products)
 
 
 def gate_audit(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -63,7 +63,7 @@ def gated_order_backlog(spark: SparkSession, data_dir: str) -> DataFrame:
 def leakiest_products(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per product type, the ten products that lose the most value between cart and purchase."""
     shop = Extracts(spark, data_dir)
-    return carts.leakiest_products(shop.events, shop.products)
+    return carts.leakiest_products(shop.split_events, shop.products)
 
 
 def abandoned_carts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -101,14 +101,14 @@ def score_stage_rates(spark: SparkSession, data_dir: str) -> DataFrame:
 def restricted_state_friction(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per product type, how much less often shoppers in restricted states add and buy."""
     shop = Extracts(spark, data_dir)
-    steps = rates.observed_steps(shop.events, shop.users, shop.products)
+    steps = rates.observed_steps(shop.split_events, shop.users, shop.products)
     return rates.restricted_state_friction(steps)
 
 
 def fit_stage_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     """The planning rates, learned from real traffic."""
     shop = Extracts(spark, data_dir)
-    return rates.fit_rates(rates.observed_steps(shop.events, shop.users, shop.products))
+    return rates.fit_rates(rates.observed_steps(shop.split_events, shop.users, shop.products))
 
 
 def dealer_wait_times(spark: SparkSession, data_dir: str, cutoff: str = "2026-06-29") -> DataFrame:

@@ -20,6 +20,7 @@ from tillscope.functions.inference import Proportion, pooled_z
 from tillscope.functions.labels import all_present, is_one_of, translate
 from tillscope.functions.numbers import ratio, sum_where
 from tillscope.funnels.stages import flags_per
+from tillscope.operators.sizing import computed_in_small_tasks
 from tillscope.preparation.events import is_event, with_user_and_product
 
 # The restricted factor is sought between exp(-64) and exp(64), by halving the step this often.
@@ -73,7 +74,7 @@ def observed_steps(
     usable = events.where(is_event(VIEW, ADD, PURCHASE) & all_present(*unit))
     viewers = flags_per(usable, *unit).where("viewed")
     steps = F.stack(F.lit(2), F.lit("add"), "views", "adds", F.lit("purchase"), "adds", "purchases")
-    return (
+    return computed_in_small_tasks(
         with_user_and_product(viewers, users, products)
         .groupBy("product_type", is_one_of("state", restricted_states).alias("restricted"))
         .agg(

@@ -25,6 +25,7 @@ from tillscope.funnels.stages import (
     with_step_rates,
 )
 from tillscope.operators.joins import union_all
+from tillscope.operators.sizing import computed_in_small_tasks
 from tillscope.preparation.events import is_event, with_user_and_product
 
 # The cube's dimensions, each with the flag that says whether a row is grouped by it.
@@ -110,7 +111,7 @@ def cube(
         .agg(*grouped, *reached_in_any(stages))
     )
     grand_total = events.sparkSession.range(1).select(*[F.lit(False).alias(f) for f in flags])
-    return (
+    return computed_in_small_tasks(
         union_all([examples, grand_total])
         .groupBy(*flags, *columns)
         .agg(*[sum_where(F.col(stage), "sessions").alias(stage) for stage in stages])

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from tillscope.domain import STAGE_FLAGS
 from tillscope.functions.labels import all_present, is_true
 from tillscope.functions.numbers import ratio
+from tillscope.operators.sizing import computed_in_small_tasks
 from tillscope.preparation.events import is_event
 
 Stages = Mapping[str, Column]
@@ -73,7 +74,8 @@ def flags_per(events: DataFrame, *by: Column | str) -> DataFrame:
 def count_sessions(flags: DataFrame, stages: Iterable[str], by: Sequence[str] = ()) -> DataFrame:
     """Count the sessions in each stage, from one row of flags per `by` and session."""
     has_session = all_present("session_id")
-    return flags.groupBy(*by).agg(*[F.count_if(F.col(s) & has_session).alias(s) for s in stages])
+    counts = [F.count_if(F.col(stage) & has_session).alias(stage) for stage in stages]
+    return computed_in_small_tasks(flags.groupBy(*by).agg(*counts))
 
 
 def sessions_per_stage(events: DataFrame, stages: Stages, by: Sequence[str] = ()) -> DataFrame:

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillscope.functions.labels import constant
+from tillscope.operators.sizing import read_in_small_tasks
 from tillscope.sources import schemas
 from tillscope.sources.folders import Folder
 from tillscope.sources.jdbc import Database
@@ -60,6 +61,11 @@ class Extracts:
             return self._warehouse.table(name).read()
         return scan_table(self.spark, self.folder, name)
 
+    @property
+    def split_events(self) -> DataFrame:
+        """`events` in small splits, for jobs that keep a group in memory for every few rows."""
+        return read_in_small_tasks(self.spark, lambda spark: Extracts(spark, self.folder).events)
+
     def shop_tables(self) -> dict[str, DataFrame]:
         """The six shop tables by name, parents first."""
         return {name: self.table(name) for name in schemas.SHOP_TABLES}
