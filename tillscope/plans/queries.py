@@ -124,7 +124,7 @@ def format_report_metrics(
 def format_report_lines(spark: SparkSession, data_dir: str, budget: str | None = None) -> DataFrame:
     """The gated funnel with its percentages, and the best and worst channel, as display text."""
     shop, costs = Extracts(spark, data_dir), acquisition.budget_table(spark, budget)
-    funnel = funnel_report(shop.events, shop.users, shop.products)
+    funnel = funnel_report(shop.split_events, shop.users, shop.products)
     return reports.display_lines(funnel, acquisition.channel_cac(shop.users, costs))
 
 
