@@ -19,6 +19,7 @@ GROUPING_JOBS = [
     "funnel_cube",
     "strict_funnel_flags",
     "format_report_lines",
+    "funnel_report",
 ]
 
 

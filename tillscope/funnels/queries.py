@@ -11,7 +11,7 @@ from tillscope.sources.extracts import Extracts
 def funnel_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The sessions reaching each stage, the dealer step included, and five step rates."""
     shop = Extracts(spark, data_dir)
-    return reports.funnel_report(shop.events, shop.users, shop.products)
+    return reports.funnel_report(shop.split_events, shop.users, shop.products)
 
 
 def funnel_counts(spark: SparkSession, data_dir: str) -> DataFrame:
