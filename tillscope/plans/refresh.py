@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tillscope.functions.clock import date_of, reading
 from tillscope.functions.labels import all_present
 from tillscope.funnels.stages import basic_stages, event_flags, reached
+from tillscope.operators.sizing import computed_in_small_tasks, in_small_tasks
 from tillscope.preparation.events import distinct_events
 from tillscope.sources.warehouse import Warehouse
 
@@ -42,7 +43,7 @@ class DailyFunnel:
         if newest is not None or not self.sessions.exists():
             run = progress.get("run", 0) + 1
             seen = _session_days(new, reading(newest)).withColumn("run", F.lit(run))
-            self.sessions.append(seen, read_through=newest, run=run)
+            self.sessions.append(in_small_tasks(seen), read_through=newest, run=run)
         if self.days.progress != self.sessions.progress:
             self.days.upsert(self._restated_days(), **self.sessions.progress)
 
@@ -51,7 +52,7 @@ class DailyFunnel:
         # As a list of constants, which the calendar bounds, the days let the scan skip all others.
         new = seen.where(F.col("run") > self.days.progress.get("run", 0))
         touched = new.agg(F.collect_set(F.col("event_date").cast("string"))).first()[0]
-        return (
+        return computed_in_small_tasks(
             seen.where(F.col("event_date").isin([date_of(F.lit(day)) for day in touched]))
             .groupBy("event_date", "session_id")
             .agg(F.sum("events").alias("events"), *reached(stages))
