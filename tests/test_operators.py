@@ -13,7 +13,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from tests.comparing import assert_rows, rows_of
-from tillscope.operators import ordered
+from tillscope.operators import chains, ordered
 from tillscope.operators.batches import batch_limits, within_keys_of
 from tillscope.operators.calendar import every_day
 from tillscope.operators.chains import expected_gain, returns_and_gains
@@ -177,6 +177,21 @@ def test_chain_values_converge_through_a_long_corridor_and_a_tight_loop(spark):
     assert_rows(values, enumerate(np.linalg.solve(balance, gains).tolist()))
 
 
+def test_a_small_lagging_loop_does_not_keep_the_whole_chain_stepping(spark, monkeypatch):
+    dice, step, steps = np.random.default_rng(0), chains._step, []
+    weights, gains = np.zeros((32, 32), int), dice.integers(0, 60, 32)
+    weights[:30, :30] = dice.integers(1, 6, (30, 30))
+    weights[30, 31], weights[31, 30], gains[30:] = 30, 30, (0, 60)
+    moves = [(a, b, int(weights[a, b]), 0) for a, b in np.argwhere(weights).tolist()]
+    moves += [(state, None, 60, int(gain)) for state, gain in enumerate(gains)]
+    monkeypatch.setattr(chains, "_step", lambda *frames: steps.append(1) or step(*frames))
+
+    values = expected_gain(table(spark, "state int, target int, weight long, gain long", moves))
+    exact = np.linalg.solve(np.diag(weights.sum(axis=1) + 60) - weights, gains)
+    assert dict(rows_of(values)) == pytest.approx(dict(enumerate(exact)), abs=1e-11)
+    assert len(steps) <= 20
+
+
 def test_a_tight_loop_between_hubs_is_solved_although_bypassing_them_is_unaffordable(spark):
     moves = [(0, 1, 10**9, 0), (1, 0, 10**9, 0), (0, None, 4, 1)]
     for leaf, hub in product(range(2, 3000), (0, 1)):

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tillscope.domain import ADD, DEALER_FORM, PURCHASE, REMOVE, VIEW
 from tillscope.functions.labels import all_present, is_true, translate
-from tillscope.functions.numbers import clamp, or_zero, ratio
+from tillscope.functions.numbers import clamp, ratio
 from tillscope.operators.chains import expected_gain
 from tillscope.operators.joins import union_all
 from tillscope.operators.ordered import along, following, previous
@@ -97,16 +97,18 @@ def purchase_chance_by_product(events: DataFrame) -> DataFrame:
     """
     columns = ["session_id", "product_id", "event_timestamp"]
     usable = events.where(is_event(VIEW, PURCHASE) & all_present(*columns))
-    steps = distinct_events(usable.withColumn("buys", is_event(PURCHASE)), *columns, "buys")
-    steps = steps.withColumn("step", F.struct("product_id", "buys"))
+    steps = usable.select("event_id", *columns, is_event(PURCHASE).alias("buys"))
+    onward = {f"next_{name}": following(name) for name in ("event_id", "product_id", "buys")}
+    # Copies of an event lie side by side, so keeping the last spares them a shuffle of their own.
+    last_copy = ~F.col("event_id").eqNullSafe(F.col("next_event_id"))
     moves = materialize(
-        along(steps, ["session_id"], _IN_ORDER, {"next": following("step")})
-        .where(~F.col("buys"))
+        along(steps, ["session_id"], _IN_ORDER, onward)
+        .where(last_copy & ~F.col("buys"))
         .groupBy(
             F.col("product_id").alias("state"),
-            F.when(~F.col("next.buys"), F.col("next.product_id")).alias("target"),
+            F.when(~F.col("next_buys"), F.col("next_product_id")).alias("target"),
         )
-        .agg(F.count("*").alias("weight"), F.count_if(is_true("next.buys")).alias("gain"))
+        .agg(F.count("*").alias("weight"), F.count_if(is_true("next_buys")).alias("gain"))
     )
     direct = moves.groupBy("state").agg(
         F.sum("weight").alias("views"), ratio(F.sum("gain"), F.sum("weight")).alias("direct_chance")
@@ -115,5 +117,5 @@ def purchase_chance_by_product(events: DataFrame) -> DataFrame:
         F.col("state").alias("product_id"),
         "views",
         "direct_chance",
-        clamp(or_zero("value"), 0.0, 1.0).alias("chance"),
+        clamp(F.greatest("value", "direct_chance"), 0.0, 1.0).alias("chance"),
     )

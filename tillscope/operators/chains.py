@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillscope.functions.labels import all_present, is_true
-from tillscope.functions.numbers import as_double, or_zero
+from tillscope.functions.numbers import as_double, clamp, or_zero, ratio
 from tillscope.operators.joins import lookup, union_all
 from tillscope.operators.ordered import along, sum_before
 from tillscope.sources.folders import materialize
@@ -21,28 +21,39 @@ _STEPS_PER_PASS = 10
 # A state is slow if more than this share of the walks from it is still going after a pass.
 _SLOW = 0.05
 
+# Once at most this share of the values still changes, only those changes are passed on.
+_FEW = 0.1
+
 
 def expected_gain(
     moves: DataFrame, tolerance: float = 1e-11, shortcuts_per_pass: int = 5_000_000
 ) -> DataFrame:
     """The `value` of each `state`: the gain that a random walk from there can expect to collect.
 
-    This is value iteration that also tracks the share of walks still `open`, which bounds the
-    error, and it stops only when that share is below `tolerance` everywhere. Every pass bypasses
-    some slow states, adding up to `shortcuts_per_pass` moves or as many as the chain began with.
+    This is value iteration that also tracks the share of walks still `open`. That share bounds the
+    error, and so does the last step's change times a walk's expected length. It stops only when
+    one of the bounds is below `tolerance` everywhere.
+
+    A slow pass bypasses some slow states, adding up to `shortcuts_per_pass` moves or as many as the
+    chain began with. A fast one leaps ahead to an estimate, which spares about half of the steps.
     """
     chain = _normalized(moves)
     allowance = max(shortcuts_per_pass, chain.count())
     values = chain.select("state").distinct().withColumns({"value": F.lit(0.0), "open": F.lit(1.0)})
-    was_open = 1.0
+    was_open, steps, leaps = 1.0, 0, 0
     while True:
-        for _ in range(_STEPS_PER_PASS):
-            values = _step(chain, values)
-        values = materialize(values)
-        most_open = values.agg(or_zero(F.max("open"))).first()[0]
-        if most_open <= tolerance:
-            return values.select("state", or_zero("value").alias("value"))
-        if most_open > _SLOW * was_open:
+        values, steps = _pass(chain, values), steps + _STEPS_PER_PASS
+        most_open, states = values.agg(or_zero(F.max("open")), F.count("*")).first()
+        if most_open * (1 + leaps) <= tolerance:
+            return values.select("state", "value")
+        if most_open <= _SLOW * was_open:
+            # A walk's expected length is at most steps / (1 - most_open). Half of the tolerance
+            # is for the changes that are negligible now, and half for those that become so.
+            unsettled = F.abs("gained") > tolerance / 2 * (1 - most_open) / steps
+            if values.where(unsettled).count() <= _FEW * states:
+                return _settled(chain, values, unsettled)
+            values, leaps = _leap(values), leaps + 1
+        else:
             slow = values.where(F.col("open") > _SLOW * was_open).select("state")
             chain = _bypassed(chain, slow, allowance)
         was_open = most_open
@@ -86,6 +97,47 @@ def returns_and_gains(moves: DataFrame, states_per_block: int = 256) -> DataFram
     return states.join(answers, "number").select("state", "visits", "gain")
 
 
+def _pass(chain: DataFrame, values: DataFrame) -> DataFrame:
+    """Several steps, with the value `gained` and the share of walks `ended` in the last one."""
+    for _ in range(_STEPS_PER_PASS - 1):
+        values = _step(chain, values)
+    values = materialize(values)
+    both = union_all([_step(chain, values), values.toDF("state", "old_value", "old_open")])
+    now, before = (
+        {name: or_zero(F.sum(prefix + name)) for name in ("value", "open")}
+        for prefix in ("", "old_")
+    )
+    return materialize(
+        both.groupBy("state").agg(
+            *[total.alias(name) for name, total in now.items()],
+            (now["value"] - before["value"]).alias("gained"),
+            (before["open"] - now["open"]).alias("ended"),
+        )
+    )
+
+
+def _leap(values: DataFrame) -> DataFrame:
+    """Let the open walks gain what those that just ended did, erring by their share at most."""
+    likely_gain = clamp(or_zero(ratio("gained", "ended")), -1.0, 1.0)
+    return values.withColumn("value", F.col("value") + F.col("open") * likely_gain)
+
+
+def _settled(chain: DataFrame, values: DataFrame, unsettled: Column) -> DataFrame:
+    """Pass what `unsettled` states have `gained` back along their moves, until there are none."""
+    changes = values.where(unsettled).select("state", F.lit(0.0).alias("value"), "gained")
+    changes = materialize(changes)
+    passed_on = [(F.col("weight") * F.col("gained")).alias(name) for name in ("value", "gained")]
+    while not changes.where(unsettled).isEmpty():
+        news = changes.where(unsettled).select(F.col("state").alias("target"), "gained")
+        reached = lookup(chain, news, ["target"], "inner").select("state", *passed_on)
+        changes = materialize(
+            union_all([reached, changes.withColumn("gained", F.when(~unsettled, F.col("gained")))])
+            .groupBy("state")
+            .agg(F.sum("value").alias("value"), F.sum("gained").alias("gained"))
+        )
+    return union_all([values, changes]).groupBy("state").agg(F.sum("value").alias("value"))
+
+
 def _step(chain: DataFrame, values: DataFrame) -> DataFrame:
     """Lengthen every walk by one move at its front."""
     onward = chain.where(all_present("target")).select("state", "target", "weight")
