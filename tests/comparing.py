@@ -10,16 +10,13 @@ import duckdb
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from tillscope.sources import schemas
-
 
 def duck(folder: str | Path) -> duckdb.DuckDBPyConnection:
-    """A DuckDB connection with a view on each of the folder's shop tables and feeds."""
+    """A DuckDB connection with a view on each of the folder's tables."""
     connection = duckdb.connect()
-    for name in (*schemas.SHOP_TABLES, *schemas.FEEDS):
-        path = Path(folder, f"{name}.parquet")
+    for path in Path(folder).glob("*.parquet"):
         files = path / "*.parquet" if path.is_dir() else path
-        connection.execute(f"CREATE VIEW {name} AS FROM read_parquet('{files}')")
+        connection.execute(f"CREATE VIEW {path.stem} AS FROM read_parquet('{files}')")
     return connection
 
 
