@@ -20,7 +20,9 @@ from tests.llm.corpora import (
     words,
 )
 from tillscope.llm.fuzzy_lines import SimHash, deduplicate_lines
+from tillscope.llm.line_grams import gram_fields, gram_sketches, share_grams
 from tillscope.llm.queries import line_dedup
+from tillscope.sources.folders import materialize
 
 
 def fingerprints(spark, lines: list[str]) -> dict[int, list[int]]:
@@ -98,6 +100,28 @@ def test_edited_copies_go_as_the_plain_edit_distance_says(table):
     assert len(found) >= 0.99 * len(alike)
 
 
+def test_the_compiled_screen_counts_marks_at_the_longer_lines_level(spark):
+    lines = [edited(prose(0, 60), n, seed=n)[: 190 + 7 * n % 25] for n in range(40)]
+    numbered = spark.createDataFrame(enumerate(lines), "node long, text string")
+    sketches = materialize(gram_sketches(numbered, 80))
+    marks, levels = {}, {}
+    for node, level, minima in rows_of(sketches.select("node", "level", "minima")):
+        levels[node] = level
+        marks[node] = dict(enumerate(np.array(minima).view(np.uint16).reshape(-1, 80) & 15, level))
+
+    def alike(a: int, b: int) -> bool:
+        level = max(levels[a], levels[b])
+        return bool((marks[a][level] == marks[b][level]).sum() >= 20)
+
+    flat = sketches.select("node", F.struct(*gram_fields(80)))
+    pairs = flat.toDF("a", "x").crossJoin(flat.toDF("b", "y"))
+    screened = pairs.select("a", "b", share_grams(F.col("x"), F.col("y"), 80))
+    expected = [(a, b, alike(a, b)) for a, b in product(levels, repeat=2)]
+    assert len(set(levels.values())) == len({row[2] for row in expected}) == 2
+    assert "lambda" not in plan_of(screened)
+    assert_rows(screened, expected)
+
+
 def test_each_bit_is_the_majority_of_the_words_bits(spark):
     letters = list(string.ascii_lowercase)
     blocks = fingerprints(spark, [*letters, "a b c c", " ".join(letters)])
