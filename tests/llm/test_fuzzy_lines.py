@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 import string
 from itertools import combinations, product
 from random import Random
@@ -19,6 +20,7 @@ from tests.llm.corpora import (
     with_clashing_columns,
     words,
 )
+from tillscope.llm import fuzzy_lines
 from tillscope.llm.fuzzy_lines import SimHash, deduplicate_lines
 from tillscope.llm.line_grams import gram_fields, gram_sketches, share_grams
 from tillscope.llm.queries import line_dedup
@@ -172,3 +174,31 @@ def test_a_megabyte_line_with_insertions_needs_no_quadratic_comparison(spark):
     start, end = prose(1, 70_000), prose(2, 70_000)
     pair = spark.createDataFrame([(f"{start} {end}", f"new {start} words {end}")], ["a", "b"])
     assert rows_of(pair.select(SimHash().similar(F.col("a"), F.col("b")))) == [(True,)]
+
+
+def test_anchors_bound_the_distance_closely_when_words_are_added_and_dropped(spark):
+    cases = []
+    for seed in range(100):
+        line = [f"é{word}" for word in words(seed, 80)]
+        cases.append((" ".join(line), " ".join(["new", *line[:30], *line[31:60], "ü", *line[60:]])))
+    bound = fuzzy_lines._anchored_edits(F.col("a"), F.col("b"), F.lit(120))
+    pairs = spark.createDataFrame(cases, "a string, b string")
+    distances = rows_of(pairs.select(F.levenshtein("a", "b"), bound))
+    assert all(true <= bounded <= true + 10 for true, bounded in distances)
+
+
+def test_hashing_is_compiled_and_leaves_out_no_gram(spark, settings, capsys):
+    lines = [prose(n, 20)[:length] for n, length in enumerate(range(33, 64))]
+    numbered = materialize(spark.createDataFrame(enumerate(lines), "node long, text string"))
+    grams = [(n, f"   {t}   "[i : i + 4]) for n, t in enumerate(lines) for i in range(len(t) + 3)]
+    draw = "min(xxhash64({}, xxhash64(encode(gram, 'UTF-32'))) ^ shiftleft({}L, 61)) & 65535"
+    minima = F.array(*[F.expr(draw.format(*divmod(n, 8))) for n in range(80)])
+    expected = spark.createDataFrame(grams, "node long, gram string").groupBy("node").agg(minima)
+    with settings({"spark.sql.adaptive.enabled": "false"}):
+        sketches = gram_sketches(numbered, 80)
+        sketches.explain("codegen")
+    sizes = re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out)
+    # The JVM only interprets methods of over 8,000 bytes.
+    assert max(map(int, sizes)) <= 8000
+    packed = rows_of(sketches.select("node", "minima"))
+    assert_rows(expected, [(n, np.array(longs).view(np.uint16).tolist()) for n, longs in packed])
