@@ -9,6 +9,7 @@ from random import Random
 
 import duckdb
 import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
 from tests.comparing import assert_rows, rows_of
@@ -202,3 +203,12 @@ def test_hashing_is_compiled_and_leaves_out_no_gram(spark, settings, capsys):
     assert max(map(int, sizes)) <= 8000
     packed = rows_of(sketches.select("node", "minima"))
     assert_rows(expected, [(n, np.array(longs).view(np.uint16).tolist()) for n, longs in packed])
+
+
+@pytest.mark.parametrize("blocks, block_bits", [(6, 32), (9, 8), (3, 24), (2, 64)])
+def test_packing_a_simhash_keeps_every_bit(spark, blocks, block_bits):
+    simhash = SimHash(blocks=blocks, block_bits=block_bits)
+    lines = spark.createDataFrame([(n, prose(n, 9)) for n in range(50)], "node long, text string")
+    plain = sum(F.bit_count(F.col("sketch")[n]) for n in range(blocks))
+    packed = sum(map(F.bit_count, simhash.packed(F.col("sketch"))))
+    assert all(a == b for a, b in rows_of(simhash.fingerprints(lines).select(plain, packed)))
