@@ -13,7 +13,7 @@ from tillscope.llm import buckets, fuzzy_lines
 from tillscope.llm.fuzzy_lines import SimHash
 from tillscope.llm.line_grams import BANDS, gram_sketches
 from tillscope.operators.joins import union_all
-from tillscope.sources.folders import Folder, materialize, shared_folder
+from tillscope.sources.folders import Folder, materialize
 
 
 @pytest.fixture
@@ -43,13 +43,14 @@ def test_a_large_corpus_takes_one_band_or_block_at_a_time(lines):
     assert_rows(entries(0, 1).drop("pass"), [row[1:] for row in in_turn])
 
 
-def test_the_pairs_of_single_passes_do_not_stay_on_disk(spark):
+def test_the_pairs_of_single_passes_do_not_stay_on_disk(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("tillscope.sources.folders.shared_folder", lambda spark: str(tmp_path))
     nodes = materialize(spark.range(12).coalesce(1).selectExpr("id AS node", "id AS sketch"))
     passes = [
         nodes.where(F.col("node").between(n, n + 2)).withColumn("bucket", F.col("node") * 0 + n)
         for n in range(10)
     ]
-    scratch = Folder(spark, f"{shared_folder(spark)}/tillscope")
+    scratch = Folder(spark, f"{tmp_path}/tillscope")
     before = len(scratch.names())
     pairs = buckets._within_buckets(passes, lambda a, b: a != b)
     assert_rows(pairs, [(b, a) for a, b in combinations(range(12), 2) if b - a <= 2])
